@@ -1,0 +1,39 @@
+"""Tables kept in hash buckets of the employee id, so that a merge rewrites only the buckets it touches."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from musterlake.sources.warehouse import Release, Table
+
+DEFAULT_BUCKETS = 64
+MAX_BUCKETS = 8_192
+ROWS_PER_BUCKET = 1_000_000
+
+
+def buckets_for(expected_rows: int) -> int:
+    """A bucket count that suits a table of this size."""
+    return min(MAX_BUCKETS, max(4, expected_rows // ROWS_PER_BUCKET))
+
+
+@dataclass(frozen=True)
+class Buckets:
+    count: int
+
+    @classmethod
+    def of(cls, release: Release, table: Table, count_if_new: int) -> Buckets:
+        """A stored table keeps the count that it was created with."""
+        if not 1 <= count_if_new <= MAX_BUCKETS:
+            raise ValueError(f"the bucket count must lie between 1 and {MAX_BUCKETS}")
+        return cls(int(release.tag(table, "buckets") or count_if_new))
+
+    @property
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64("employee_id"), self.count).cast("int")
+
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """The part keys of the buckets that hold any of the rows' ids: at most ``count``."""
+        return [str(number) for number in rows.agg(F.collect_set(self.number)).first()[0]]
