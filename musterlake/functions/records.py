@@ -19,7 +19,7 @@ _CSV_LINE = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD})){{{len(EMPLOYEE_FIELDS) -
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "end of line"
-_JSON_FIELDS = ", ".join(f"`{name}`: {'variant' if name == 'salary' else 'string'}" for name in (*EMPLOYEE_FIELDS, _SEAL))
+_JSON_FIELDS = ", ".join(f"`{name}`: string" for name in (*EMPLOYEE_FIELDS, _SEAL))
 
 
 def csv_fields(line: Column) -> Column:
@@ -34,15 +34,18 @@ def csv_record(fields: Column) -> Column:
 
 
 def json_fields(line: Column) -> Column:
-    """The employee fields of a line that is exactly one JSON object; otherwise null."""
-    return _sole_object(line, f"struct<{_JSON_FIELDS}>")
+    """The line with the ``texts`` of its employee fields, which are null unless it is exactly one JSON object."""
+    return F.struct(line.alias("line"), _sole_object(line, f"struct<{_JSON_FIELDS}>").alias("texts"))
 
 
 def json_record(fields: Column) -> Column:
     """The typed record of ``json_fields``; null if pay is no JSON number or the date is unreadable."""
-    salary, salary_type = fields["salary"], json_type(fields["salary"])
-    texts = {name: fields[name] for name in EMPLOYEE_FIELDS} | {"salary": F.when(salary_type != "null", salary_type)}
-    return _record(fields.isNotNull(), texts, F.when(salary_type == "number", salary.try_cast("double")))
+    line, texts = fields["line"], {name: fields["texts"][name] for name in EMPLOYEE_FIELDS}
+    # As text, 7 and "7" look alike. The few lines that could hold the latter are parsed again to tell.
+    may_be_quoted = line.contains(F.concat(F.lit('"'), texts["salary"], F.lit('"'))) | line.contains("\\")
+    as_written = F.from_json(line, "salary double", _STRICT_JSON)["salary"]
+    salary = F.when(may_be_quoted, as_written).otherwise(texts["salary"].try_cast("double"))
+    return _record(fields["texts"].isNotNull(), texts, salary)
 
 
 def json_members(line: Column) -> Column:

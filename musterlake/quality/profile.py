@@ -69,7 +69,8 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], one_in: int = 1_000)
         F.count("*").alias("row_count"),
         *[F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked).alias(name) for name in fields],
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because merging no sketches at all is an error rather than an empty result.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("row_count").alias("row_count"),
         *[F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in fields],
     )

@@ -20,6 +20,20 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+# A refresh is many short jobs, and a stream repeats them. These settings trim what each costs to set up.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the recommended settings. The library gives the same results without them."""
+    return SparkSession.builder.appName("musterlake").config(map=SESSION_SETTINGS)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder, which every executor can reach and which outlives them.
 

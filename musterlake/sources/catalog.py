@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from musterlake.schemas import quoted
 
+RESERVED_PROPERTIES = frozenset({"collation", "comment", "external", "location", "owner", "path", "provider"})
+
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")

@@ -16,7 +16,7 @@ from musterlake.sources.folders import Folder
 READERS = {"csv": (csv_fields, csv_record), "json": (json_fields, json_record)}
 
 # A file restored from an archive is named <landing time in microseconds>~<escaped original name>.restored
-_RESTORED_NAME = r"\A(-?[0-9]{1,18})~((?:[\w.~-]|\+[0-9A-F]{2})*+)\.restored\z"
+_RESTORED = ".restored"
 
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
@@ -96,7 +96,7 @@ def restore_files(archive: DataFrame, folder: str) -> str:
                 hidden = f"{root}/.{uuid4().hex}"
                 with system.open_output_stream(hidden) as stream:
                     stream.write(content)
-                system.move(hidden, f"{root}/{micros}~{quote(name, safe='').replace('%', '+')}.restored")
+                system.move(hidden, f"{root}/{micros}~{quote(name, safe='').replace('%', '+')}{_RESTORED}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files = archive.select("file_name", F.unix_micros("landed_at").alias("micros"), F.col("file_text").cast("binary"))
@@ -105,10 +105,13 @@ def restore_files(archive: DataFrame, folder: str) -> str:
 
 
 def _line_columns(file_format: str) -> list[Column]:
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    is_restored = name.rlike(_RESTORED_NAME)
-    original_name = F.url_decode(F.translate(F.regexp_extract(name, _RESTORED_NAME, 2), "+", "%"))
-    landed_at = F.timestamp_micros(F.substring_index(name, "~", 1).cast("long"))
+    listed = F.col("_metadata.file_name")
+    name = F.when(listed.contains("%"), F.url_decode(F.replace(listed, F.lit("+"), F.lit("%2B")))).otherwise(listed)
+    is_restored = listed.like(f"%~%{_RESTORED}")
+    micros = F.substring_index(listed, "~", 1)
+    escaped = listed.substr(F.length(micros) + 2, F.length(listed) - F.length(micros) - len(f"~{_RESTORED}"))
+    original_name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%")))
+    landed_at = F.timestamp_micros(micros.cast("long"))
     line = F.col("value")
     return [
         F.lit(file_format).alias("file_format"),

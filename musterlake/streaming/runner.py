@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,9 @@ from musterlake.sources.warehouse import Draft, Warehouse
 
 BatchStep = Callable[[Draft, DataFrame, int], object]
 
+# A stream copies the session's settings as it starts, so starts with settings of their own take turns.
+_STARTING = threading.Lock()
+
 
 def start_stream(
     rows: DataFrame,
@@ -56,7 +60,7 @@ def start_stream(
     )
     # Left alone, Spark looks up each new file in a task of its own.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with settings(spark, {**listing, **(options or {})}):
+    with _STARTING, settings(spark, {**listing, **(options or {})}):
         return writer.start()
 
 
