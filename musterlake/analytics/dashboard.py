@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK
-from musterlake.functions.dates import each_between, month_number, month_number_of, month_start
+from musterlake.functions.dates import month_number, month_number_of, month_start
 from musterlake.functions.employee import tenure_category
-from musterlake.functions.numbers import or_zero, percentage
+from musterlake.functions.numbers import each_between, or_zero, percentage
 from musterlake.operators.shaping import grand_total, month_rows, union_all
 from musterlake.plans.silver import read_silver, with_finite_pay
 from musterlake.plans.totals import merge_totals, unit_totals

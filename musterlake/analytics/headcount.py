@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK
-from musterlake.functions.dates import each_between, month_number, month_number_of, month_start, utc_date
+from musterlake.functions.dates import month_number, month_number_of, month_start, utc_date
 from musterlake.functions.employee import defaulted, has_id, status_is
-from musterlake.functions.numbers import or_zero, percentage
+from musterlake.functions.numbers import each_between, or_zero, percentage
 from musterlake.operators.shaping import latest_per_key, month_rows, union_all
 from musterlake.plans.feed import CHANGE_ORDER, is_delete
 from musterlake.session import materialize

@@ -10,6 +10,7 @@ from musterlake.functions.numbers import is_positive_finite
 from musterlake.operators.dominance import count_dominating
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.quantiles import exact_quantiles, histogram
+from musterlake.operators.skew import look_up
 from musterlake.plans.silver import read_silver, with_finite_pay
 from musterlake.session import materialize, run_together
 from musterlake.sources.inputs import read_input
@@ -35,7 +36,8 @@ def pay_positions(silver: DataFrame) -> DataFrame:
         silver.sparkSession, [lambda: _title_medians(salaries), lambda: _workforce_percentiles(salaries)]
     )
     ratio = (F.col("salary") / F.col("median_salary")).alias("pay_ratio")
-    return paid.join(medians, "job_title").join(percentiles, "salary").select(*paid.columns, ratio, "workforce_percentile")
+    placed = look_up(look_up(paid, percentiles, ["salary"]), medians, ["job_title"])
+    return placed.select(*paid.columns, ratio, "workforce_percentile")
 
 
 def pay_outliers(silver: DataFrame, limit: float = 6.0) -> DataFrame:
@@ -46,11 +48,11 @@ def pay_outliers(silver: DataFrame, limit: float = 6.0) -> DataFrame:
     paid = with_finite_pay(silver).select("employee_id", "job_title", "salary")
     salaries = histogram(paid, "job_title", "salary")
     offset = F.col("salary") - F.col("median_salary")
-    distances = salaries.join(_title_medians(salaries), "job_title").withColumn("distance", F.abs(offset))
+    distances = look_up(salaries, _title_medians(salaries), ["job_title"]).withColumn("distance", F.abs(offset))
     norms = exact_quantiles(distances, ["job_title", "median_salary"], "distance", {"median_deviation": 0.5})
     deviation = F.col("median_deviation")
     return (
-        paid.join(materialize(norms.where(deviation > 0), "pay_norms"), "job_title")
+        look_up(paid, materialize(norms.where(deviation > 0), "pay_norms"), ["job_title"])
         .where(F.abs(offset) > limit * deviation)
         .select(*paid.columns, "median_salary", deviation, (offset / deviation).alias("score"))
     )
@@ -91,7 +93,7 @@ def best_paid(silver: DataFrame, places: int = 10) -> DataFrame:
         .where(F.col("pay_rank") <= places)
         .join(earners.groupBy("department").agg(F.sum("salary").alias("payroll")), "department")
     )
-    return earners.join(materialize(top_salaries, "top_salaries"), ["department", "salary"]).select(
+    return look_up(earners, materialize(top_salaries, "top_salaries"), ["department", "salary"]).select(
         "department",
         "employee_id",
         "salary",
@@ -114,8 +116,8 @@ def compressed_pay(silver: DataFrame) -> DataFrame:
         .select(*PEER_GROUP, "hire_date", F.max("best").over(later_days).alias("best_later"))
     )
     return (
-        numbered.join(overtaken, "row_id")
-        .join(best_later, [*PEER_GROUP, "hire_date"])
+        look_up(numbered, materialize(best_later, "best_later"), [*PEER_GROUP, "hire_date"])
+        .join(overtaken, "row_id")
         .select(
             *peers.columns,
             F.col("dominated_by").alias("better_paid_later_hires"),

@@ -58,7 +58,7 @@ def _merge(warehouse: Warehouse, options: Options) -> None:
     """Merge a Parquet batch of feed changes into the current table and the history."""
     changes = conform(warehouse.spark.read.parquet(options.source), FEED_SCHEMA)
     merge_batch(warehouse, changes, options.source, options.buckets)
-    merge_history(warehouse, changes, options.buckets)
+    merge_history(warehouse, changes)
 
 
 def _recluster(warehouse: Warehouse, options: Options) -> None:
@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", help="keep running at this interval, such as '5 minutes'; default: take what has arrived")
     option = command(_merge)
     option("--source", required=True)
-    option("--buckets", type=int, default=DEFAULT_BUCKETS, help="only used when the tables are created")
+    option("--buckets", type=int, default=DEFAULT_BUCKETS, help="only used when the table is created")
     command(_recluster)
     option = command(_rollover, dated=True)
     option("--source", help="the rows that silver was built from; default: published bronze")

@@ -42,9 +42,3 @@ def month_number_of(day: date) -> int:
 
 def month_start(number: Column | str) -> Column:
     return F.add_months(F.date_from_unix_date(F.lit(0)), number)
-
-
-def each_between(first: Column | int, last: Column | int) -> Column:
-    """One row per whole number from ``first`` to ``last``; none if ``first`` is the greater."""
-    first, last = F.lit(first), F.lit(last)
-    return F.explode(F.when(first <= last, F.sequence(first, last)))

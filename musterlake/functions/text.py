@@ -19,7 +19,7 @@ def folded(text: Column | str) -> Column:
 
 def looks_like_email(text: Column) -> Column:
     """There is an ``@`` with a dot somewhere after it."""
-    return text.like("%@%.%")
+    return F.position(F.lit("."), text, F.instr(text, "@")) > 0
 
 
 def strict_number(text: Column) -> Column:

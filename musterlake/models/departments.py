@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterlake.functions.text import folded
 from musterlake.models.folds import fold_of, for_other_folds
 from musterlake.operators.shaping import stack_fields
+from musterlake.operators.skew import look_up
 from musterlake.policy import UNKNOWN
 from musterlake.session import materialize
 from musterlake.sources.inputs import read_input
@@ -65,7 +66,7 @@ def suggested_departments(bronze: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("score", "department"))["department"].alias("likeliest"))
     )
     return (
-        rows.join(materialize(answers, "department_answers"), ["fold", *CLUES], "left")
+        look_up(rows, materialize(answers, "department_answers"), ["fold", *CLUES], "left")
         .join(F.broadcast(folds), "fold", "left")
         .select("employee_id", "department", "is_labelled", F.coalesce("likeliest", "largest").alias("suggested_department"))
     )

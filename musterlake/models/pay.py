@@ -12,6 +12,7 @@ from musterlake.functions.numbers import or_zero
 from musterlake.functions.text import folded
 from musterlake.models.folds import fold_of, for_other_folds
 from musterlake.operators.linear import solve
+from musterlake.operators.skew import look_up
 from musterlake.plans.silver import read_silver, with_finite_pay
 from musterlake.policy import PLAUSIBLE_SALARY
 from musterlake.session import materialize
@@ -50,7 +51,7 @@ def expected_salaries(bronze: DataFrame, penalty: float = 1.0) -> DataFrame:
     scored = rows.join(F.broadcast(baselines), "fold", "left")
     for name in features:
         term = scored.withColumn("unknown", _unknown(F.lit(name), name))
-        scored = term.join(effects.toDF("unknown", f"{name}_effect"), "unknown", "left")
+        scored = look_up(term, effects.toDF("unknown", f"{name}_effect"), ["unknown"], "left")
     estimate = F.exp(sum((or_zero(f"{name}_effect") for name in features), F.col("baseline")))
     lowest, highest = (F.lit(float(limit)) for limit in PLAUSIBLE_SALARY)
     expected = F.when(F.isnotnull("baseline"), F.least(F.greatest(estimate, lowest), highest))

@@ -28,14 +28,14 @@ def segment_workforce(silver: DataFrame, clock: RunClock, segments: int = 5, see
     summary of the points. The best is then refined over all of them, which takes only a pass or two.
     """
     rows = with_finite_pay(silver).select("employee_id", "salary", F.datediff(clock.today, "hire_date").alias("tenure_days"))
-    point = _standard_scores(rows, [F.log("salary"), F.log1p("tenure_days")])
-    points = histogram(rows, "salary", "tenure_days").select(point[0].alias("x"), point[1].alias("y"), "frequency")
-    cell = [F.round(F.asinh(axis) * _CELLS_PER_UNIT) for axis in "xy"]
+    scores = dict(zip("xy", _standard_scores(rows, [F.log("salary"), F.log1p("tenure_days")])))
+    points = histogram(rows, "salary", "tenure_days").withColumns(scores)
+    cell = [F.rint(F.asinh(axis) * _CELLS_PER_UNIT) for axis in "xy"]
     grid = _means(points, *cell)
     if not len(grid):
         return rows.withColumn("segment", F.lit(1))
     centres = _refined(points, _best_start(grid, segments, np.random.default_rng(seed)), segments)
-    return rows.withColumn("segment", _nearest(point, centres) + 1)
+    return rows.withColumns(scores).select(*rows.columns, (_nearest(centres) + 1).alias("segment"))
 
 
 def _standard_scores(rows: DataFrame, values: list[Column]) -> list[Column]:
@@ -54,14 +54,17 @@ def _means(points: DataFrame, *groups: Column) -> np.ndarray:
     return np.column_stack([column.to_numpy().astype(float) for column in ordered.columns])
 
 
-def _distances(point: list[Column], centres: np.ndarray) -> Column:
-    offsets = [(point[0] - float(x), point[1] - float(y)) for x, y in centres]
-    return F.array(*[across * across + up * up for across, up in offsets])
+def _closest(centres: np.ndarray) -> Column:
+    """The squared ``distance`` from a point to its nearest centre, and that centre's ``number``."""
+    offers = []
+    for number, (x, y) in enumerate(centres.tolist()):
+        across, up = F.col("x") - x, F.col("y") - y
+        offers.append(F.struct((across * across + up * up).alias("distance"), F.lit(number).alias("number")))
+    return F.array_min(F.array(*offers))
 
 
-def _nearest(point: list[Column], centres: np.ndarray) -> Column:
-    distances = _distances(point, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nearest(centres: np.ndarray) -> Column:
+    return _closest(centres)["number"]
 
 
 def _best_start(grid: np.ndarray, segments: int, random: np.random.Generator) -> np.ndarray:
@@ -89,19 +92,18 @@ def _weighted_means(owners: np.ndarray, places: np.ndarray, weights: np.ndarray)
 
 def _refined(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray:
     """Lloyd's iteration over all points. Returns the centres, ordered by the mean pay of their members."""
-    point = [F.col("x"), F.col("y")]
     for _ in range(MAX_PASSES):
         if len(centres) < segments:
-            gap, *farthest = points.agg(F.max(F.struct(F.array_min(_distances(point, centres)), *point))).first()[0]
+            gap, *farthest = points.agg(F.max(F.struct(_closest(centres)["distance"], "x", "y"))).first()[0]
             if gap > 0:
                 centres = np.vstack([centres, farthest])
                 continue
-        members = _means(points, _nearest(point, centres))
+        members = _means(points, _nearest(centres))
         means, had_empty = members[:, 1:3], len(members) < len(centres)
         centres = centres[members[:, 0].astype(int)]
         if had_empty:
             continue
-        moving = points.where(_nearest(point, centres) != _nearest(point, means)).agg(F.sum("frequency")).first()[0]
+        moving = points.where(_nearest(centres) != _nearest(means)).agg(F.sum("frequency")).first()[0]
         if (moving or 0) <= SETTLED_SHARE * members[:, -1].sum():
             return centres[np.lexsort((means[:, 1], means[:, 0]))]
         centres = means

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterlake.operators.skew import look_up
 from musterlake.session import materialize
 
 
@@ -44,5 +45,5 @@ def _choose_names(graph: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    joined = rows.join(renaming.toDF(column, "new_name"), column, "left")
+    joined = look_up(rows, renaming.toDF(column, "new_name"), [column], "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

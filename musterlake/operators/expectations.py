@@ -33,6 +33,15 @@ class Expectation:
         return self.predicate.eqNullSafe(True)
 
 
+@dataclass(frozen=True)
+class Enforced:
+    """The rows that passed the drop rules, the outcome of each rule, and the number of rows that were checked."""
+
+    kept: DataFrame
+    counts: DataFrame
+    checked: int
+
+
 class RuleViolation(Exception):
     """Rows break a fail rule. ``broken`` maps each such rule to its rows; ``counts`` covers all rules."""
 
@@ -80,7 +89,7 @@ def rule_counts(rows: DataFrame, rules: Sequence[Expectation], by: Sequence[str]
     return totals.select(*by, "checked", listed).withColumn("failed", failed).drop("checked")
 
 
-def enforce(rows: DataFrame, rules: Sequence[Expectation]) -> tuple[DataFrame, DataFrame]:
+def enforce(rows: DataFrame, rules: Sequence[Expectation]) -> Enforced:
     """Count the rules now, and return the rows to keep with the counts, or raise ``RuleViolation``.
 
     The count is a job of its own over only the checked columns. A check inside the writing plan can be
@@ -92,4 +101,5 @@ def enforce(rows: DataFrame, rules: Sequence[Expectation]) -> tuple[DataFrame, D
     broken = {outcome.rule: outcome.failed for outcome in outcomes if outcome.action == FAIL and outcome.failed}
     if broken:
         raise RuleViolation(broken, counts)
-    return drop_violations(rows, rules), counts
+    checked = outcomes[0].passed + outcomes[0].failed if outcomes else rows.count()
+    return Enforced(drop_violations(rows, rules), counts, checked)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterlake.functions.dates import each_between
-from musterlake.session import materialize
+from musterlake.functions.numbers import each_between
+from musterlake.operators.skew import look_up
+from musterlake.session import materialize, shuffle_partitions
 
 IDS_PER_TILE = 512
 
@@ -20,26 +21,26 @@ def within_one_edit(rows: DataFrame, id_column: str, block: Sequence[str], text:
     first, and only true matches are expanded to ids. If many ids share a text, they are dealt into tiles,
     so that their part of the result is made by many tasks.
     """
-    entries = materialize(rows.select(*block, F.col(text).alias("text"), F.col(id_column).alias("id")).distinct(), "texts")
-    texts = materialize(entries.groupBy(*block, "text").agg(F.count("*").alias("ids")), "text_counts")
-    equal = texts.where(F.col("ids") > 1).select(*block, "text", "ids", "text", "ids")
-    matches = _one_edit_apart(texts, block).union(equal)
-    matches = materialize(matches, "text_matches")
+    entries = rows.select(F.struct(F.struct(*block).alias("block"), F.col(text).alias("text")).alias("key"), id_column)
+    entries = materialize(entries.toDF("key", "id").distinct(), "entries")
+    tiles = F.ceil(F.count("*") / IDS_PER_TILE).alias("tiles")
+    texts = entries.groupBy("key").agg(tiles, (F.count("*") > 1).alias("is_shared"))
+    # Stored, so that every reader, and a repeated task, sees the same numbers.
+    texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()), "texts")
 
-    def tiles(ids: str) -> Column:
-        return F.ceil(F.col(ids) / IDS_PER_TILE)
+    equal = texts.where("is_shared").select("key", "tiles", "key", "tiles")
+    matches = materialize(_one_edit_apart(texts).union(equal), "matches")
+    matched = matches.select("key_a", "tiles_a").union(matches.select("key_b", "tiles_b")).toDF("key", "tiles")
+    tiled = look_up(entries, materialize(matched.distinct(), "matched"), ["key"])
+    tiled = tiled.select("key", F.pmod(F.xxhash64("id"), "tiles"), "id")
 
-    matched_texts = matches.select(
-        *block, F.inline(F.array(*[F.struct(F.col(f"text_{s}").alias("text"), F.col(f"ids_{s}").alias("ids")) for s in "ab"]))
-    ).distinct()
-    tiled = entries.join(matched_texts, [*block, "text"]).select(*block, "text", F.pmod(F.xxhash64("id"), tiles("ids")), "id")
     pairs = matches
     for side in "ab":
-        place = [*block, f"text_{side}", f"tile_{side}"]
-        pairs = pairs.withColumn(f"tile_{side}", each_between(0, tiles(f"ids_{side}") - 1))
-        pairs = pairs.join(tiled.toDF(*place, side), place)
+        place = [f"key_{side}", f"tile_{side}"]
+        pairs = pairs.withColumn(f"tile_{side}", each_between(0, F.col(f"tiles_{side}") - 1))
+        pairs = pairs.repartition(shuffle_partitions(rows.sparkSession), *place).join(tiled.toDF(*place, side), place)
 
-    distance = (F.col("text_a") != F.col("text_b")).cast("int")
+    distance = (F.col("key_a") != F.col("key_b")).cast("int")
     return (
         pairs.where(F.when(distance == 0, F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b")))
         .groupBy(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
@@ -47,20 +48,24 @@ def within_one_edit(rows: DataFrame, id_column: str, block: Sequence[str], text:
     )
 
 
-def _one_edit_apart(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+def _one_edit_apart(texts: DataFrame) -> DataFrame:
     """Each text is listed under itself and under every form with one character deleted.
 
-    Texts one edit apart share such a form, and few others can, so an equality join finds all of them
-    in a block of any size.
+    Texts one edit apart share such a form, and few others can, so an equality join finds all of them in a
+    block of any size. Only a hash of the form and the text's number are shuffled; candidates are then checked.
     """
-    text, cut = F.col("text"), F.col("cut")
+    text, cut = F.col("key.text"), F.col("cut")
     form = F.when(cut == 0, text).otherwise(F.overlay(text, F.lit(""), cut, F.lit(1)))
     repeats_a_form = (cut > 1) & (F.substring(text, cut, 1) == F.substring(text, cut - 1, 1))
     listed = (
         texts.withColumn("cut", each_between(0, F.length(text)))
         .where(~repeats_a_form)
-        .select(F.xxhash64(*block, form), *block, "text", "ids")
+        .select(F.xxhash64("key.block", form), "number")
     )
-    a, b = (listed.toDF("form", *block, f"text_{side}", f"ids_{side}") for side in "ab")
-    is_match = (F.col("text_a") < F.col("text_b")) & (F.levenshtein("text_a", "text_b", 1) == 1)
-    return a.join(b.hint("merge"), ["form", *block]).where(is_match).drop("form")
+    # The hint stops Spark from broadcasting the forms, whose number it underestimates.
+    sharing = listed.toDF("form", "a").join(listed.toDF("form", "b").hint("merge"), "form")
+    candidates = sharing.where(F.col("a") < F.col("b")).select("a", "b")
+    for side in "ab":
+        candidates = candidates.join(texts.select("number", "key", "tiles").toDF(side, f"key_{side}", f"tiles_{side}"), side)
+    is_match = (F.col("key_a.block") == F.col("key_b.block")) & (F.levenshtein("key_a.text", "key_b.text", 1) == 1)
+    return candidates.where(is_match).select("key_a", "tiles_a", "key_b", "tiles_b")

@@ -17,14 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterlake.functions.numbers import or_zero
-from musterlake.session import shuffle_partitions
-
-SLICES_PER_PARTITION = 8
-MIN_SLICE_ROWS = 1_000
-SAMPLES_PER_SLICE = 32
-
-# Bounds the cuts and the slice summaries, which are the only things that are collected or broadcast.
-MAX_CUTS = 65_536
+from musterlake.operators.skew import GROUP, group_of, sample_slices, slice_size
 
 _HOT = "_hot_group"
 _SLICE = "_slice"
@@ -119,9 +112,7 @@ def order_groups(
     size, which otherwise follows from the row count and the session's shuffle partitions.
     """
     row_count = rows.count()
-    if slice_rows is None:
-        slice_rows = max(MIN_SLICE_ROWS, row_count // (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-    slice_rows = max(slice_rows, row_count // MAX_CUTS + 1)
+    slice_rows = slice_size(rows, row_count, slice_rows)
     cuts = _find_cuts(rows, keys, order, slice_rows) if row_count > slice_rows else None
     if cuts is None or cuts.num_rows == 0:
         return OrderedGroups(rows, tuple(order), tuple(keys), is_split=False)
@@ -135,13 +126,11 @@ def order_groups(
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> pa.Table:
     """One row per oversized group, with the ascending positions at which its next slice starts."""
-    spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(_group_of(keys).alias("_group"), F.struct(*order).alias("position"))
-    sample = sample.sample(fraction=spacing / slice_rows, seed=1)
-    numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy("_group").orderBy("position")))
+    sample, per_slice = sample_slices(rows, keys, slice_rows, F.struct(*order).alias("position"))
+    numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy(GROUP).orderBy("position")))
     cuts = (
-        numbered.where(F.col("number") % spacing == 0)
-        .groupBy("_group")
+        numbered.where(F.col("number") % per_slice == 0)
+        .groupBy(GROUP)
         .agg(F.sort_array(F.collect_set("position")).alias(_CUTS))
         .toArrow()
     )
@@ -151,7 +140,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
 def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
     hot_groups = rows.sparkSession.createDataFrame(cuts)
     if keys:
-        rows = rows.withColumn("_group", _group_of(keys)).join(F.broadcast(hot_groups), "_group", "left")
+        rows = rows.select("*", group_of(keys)).join(F.broadcast(hot_groups), GROUP, "left")
     else:
         rows = rows.withColumns({name: hot_groups.select(name).scalar() for name in (_HOT, _CUTS)})
 
@@ -162,12 +151,7 @@ def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         is_past = F.get(_CUTS, F.col(_SLICE) + (step - 1)) <= position
         rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_past, step).otherwise(0))
-    return rows.drop("_group", _CUTS)
-
-
-def _group_of(keys: Sequence[str]) -> Column:
-    """The keys as one value, in which null equals null."""
-    return F.struct(*keys) if keys else F.lit(0)
+    return rows.drop(GROUP, _CUTS)
 
 
 def _across_slices() -> WindowSpec:

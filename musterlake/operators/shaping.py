@@ -35,11 +35,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*[name if name in keys else f"latest.{name}" for name in rows.columns])
 
 
-def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring equal values of ``columns`` together for writing. Adaptive execution splits oversized groups."""
-    return rows.hint("rebalance", *columns).sortWithinPartitions(*columns)
-
-
 def month_rows(spark: SparkSession, months: range) -> DataFrame:
     """One row per month number. Added to facts before grouping, it keeps months without any in the result."""
     return spark.range(months.start, months.stop, numPartitions=1).select(F.col("id").cast("int").alias("month"))

@@ -15,8 +15,8 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 def buckets_for(expected_rows: int) -> int:
-    """A bucket count that suits a table of this size."""
-    return min(MAX_BUCKETS, max(4, expected_rows // ROWS_PER_BUCKET))
+    """A bucket count that suits a table of this size. Mid-sized tables get enough to keep a few cores busy."""
+    return min(MAX_BUCKETS, max(2, min(16, expected_rows // 100_000), expected_rows // ROWS_PER_BUCKET))
 
 
 @dataclass(frozen=True)

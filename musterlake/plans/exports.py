@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterlake.functions.dates import each_between
 from musterlake.functions.employee import has_id
+from musterlake.functions.numbers import each_between
 from musterlake.functions.text import exact_text, names_where
 from musterlake.schemas import EMPLOYEE_TYPES, RECORD_FIELDS
 from musterlake.session import small_frame

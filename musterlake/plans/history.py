@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK
-from musterlake.functions.dates import utc_midnight
+from musterlake.functions.dates import utc_date, utc_midnight
 from musterlake.functions.employee import has_id
 from musterlake.operators.ordered import order_groups
-from musterlake.operators.shaping import latest_per_key
-from musterlake.plans.buckets import DEFAULT_BUCKETS, Buckets, buckets_for
+from musterlake.operators.shaping import latest_per_key, union_all
+from musterlake.operators.skew import look_up
 from musterlake.plans.feed import CHANGE_ORDER, is_delete
-from musterlake.session import materialize, run_together
+from musterlake.session import materialize
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Route, Table, Warehouse
 
@@ -21,6 +23,8 @@ TRACKED_FIELDS = ("department", "job_title", "salary", "location", "status")
 HISTORY = Table("employee_history", "Dated versions of each employee's post, pay and status", {"quality": "silver"})
 HISTORY_CHANGES = Table("employee_history_changes", "Every change behind the history", {"quality": "internal"})
 
+_OPEN = "open"
+
 
 def versions(changes: DataFrame) -> DataFrame:
     """The versions that a complete set of changes describes. ``valid_to`` is exclusive, and null while current.
@@ -47,43 +51,48 @@ def versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(warehouse: Warehouse, changes: DataFrame, bucket_count: int = DEFAULT_BUCKETS) -> DataFrame:
+def merge_history(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Fold newly arrived changes into the stored history, and return it.
 
-    Only the ids in ``changes`` are rebuilt, from all changes ever seen for them. The versions alone would
-    not do: a change that altered nothing opens a version once a late change lands just before it.
+    Only the ids in ``changes`` are rebuilt, and only from the version in force before their earliest new
+    change. That takes the stored changes, not just the versions: a change that altered nothing opens a
+    version once a late change lands just before it.
+
+    Versions are stored by the year in which they ended. Years before the earliest new change are neither
+    read nor rewritten.
     """
     draft = warehouse.draft()
-    buckets = Buckets.of(draft, HISTORY, bucket_count)
     arrived = changes.where(has_id()).select("employee_id", *CHANGE_ORDER, "change_type", *TRACKED_FIELDS)
+    arrived = draft.append(HISTORY_CHANGES, arrived)
     if draft.has(HISTORY):
-        earlier = draft.read(HISTORY_CHANGES)
-        logged, affected, touched = run_together(
-            warehouse.spark,
-            [
-                lambda: draft.append(HISTORY_CHANGES, arrived),
-                lambda: materialize(arrived.select("employee_id").distinct(), "affected"),
-                lambda: buckets.touched_by(arrived),
-            ],
-        )
-        rebuilt = versions(earlier.join(affected, "employee_id", "left_semi").unionByName(logged))
-        history = draft.read(HISTORY, touched).join(affected, "employee_id", "left_anti").unionByName(rebuilt)
+        first_year = arrived.agg(F.year(utc_date(F.min("changed_at")))).first()[0] or math.inf
+        touched = [part for part in draft.listings[HISTORY.name].parts if part == _OPEN or int(part) >= first_year]
+        stored = draft.read(HISTORY, touched)
+        restarts = _restarts(stored, arrived)
+        replayed = look_up(draft.read(HISTORY_CHANGES), restarts, ["employee_id"]).where("changed_at >= restart")
+        kept = look_up(stored, restarts, ["employee_id"], "left").where("restart IS NULL OR valid_from < restart")
+        history = kept.drop("restart").unionByName(versions(replayed))
     else:
-        history, touched = versions(draft.append(HISTORY_CHANGES, arrived)), []
+        history, touched = versions(arrived), []
 
-    draft.split(
-        history.withColumn("bucket", buckets.number).hint("rebalance", "bucket"),
-        [Route(HISTORY.tagged(buckets=buckets.count), history.columns)],
-        part=F.col("bucket"),
-        replacing=touched,
-    )
+    year_ended = F.coalesce(F.year(utc_date("valid_to")).cast("string"), F.lit(_OPEN))
+    draft.split(history, [Route(HISTORY, history.columns)], part=year_ended, replacing=touched)
     return draft.commit().read(HISTORY)
 
 
+def _restarts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each id with new changes, the instant from which its versions have to be derived again."""
+    earliest = materialize(arrived.groupBy("employee_id").agg(F.min("changed_at").alias("earliest")), "earliest")
+    starts = look_up(stored.select("employee_id", "valid_from"), earliest, ["employee_id"])
+    preceding = starts.where("valid_from < earliest")
+    restart = F.coalesce(F.max("valid_from"), F.min("earliest")).alias("restart")
+    return materialize(union_all([earliest, preceding]).groupBy("employee_id").agg(restart), "restarts")
+
+
 def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of what arrived before the reporting year, merge in the rest, and return it."""
     feed = read_input(spark, data_dir, "employee_feed")
     is_backlog = F.col("ingestion_timestamp") < utc_midnight(F.trunc(REPORTING_CLOCK.today, "year"))
     warehouse = Warehouse.scratch(spark, "history")
-    merge_history(warehouse, feed.where(is_backlog), buckets_for(feed.count()))
+    merge_history(warehouse, feed.where(is_backlog))
     return merge_history(warehouse, feed.where(~is_backlog))

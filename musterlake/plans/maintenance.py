@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK, RunClock
 from musterlake.operators.expectations import without_failing
-from musterlake.operators.shaping import clustered, union_all
+from musterlake.operators.shaping import union_all
+from musterlake.operators.skew import clustered
 from musterlake.plans.gold import ALL_REPORTS, stage_reports
 from musterlake.plans.silver import (
     CLUSTER_COLUMNS,
@@ -38,7 +39,8 @@ def recluster(warehouse: Warehouse) -> DataFrame:
     draft = warehouse.draft()
     rows = draft.read(SILVER)
     listing = draft.listings[SILVER.name]
-    draft.replace(Table(SILVER.name, listing.description, listing.tags), clustered(rows, CLUSTER_COLUMNS))
+    as_described = Table(SILVER.name, listing.description, listing.tags)
+    draft.replace(as_described, clustered(rows, CLUSTER_COLUMNS, rows.count()))
     return draft.commit().read(SILVER)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from musterlake.functions import employee
 from musterlake.functions.numbers import is_positive_finite
 from musterlake.functions.text import folded, looks_like_email
 from musterlake.operators.expectations import DROP, FAIL, WARN, Expectation, drop_violations, enforce
-from musterlake.operators.shaping import clustered
+from musterlake.operators.skew import clustered
 from musterlake.policy import PLAUSIBLE_SALARY
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
@@ -33,7 +34,12 @@ def enrich_employees(bronze: DataFrame, clock: RunClock, keep: Sequence[Column |
 
     This is one ``select`` on purpose: each expression sees the delivered value, not a cleaned one.
     """
-    return bronze.select(
+    return bronze.select(*_silver_columns(clock), *keep)
+
+
+@lru_cache
+def _silver_columns(clock: RunClock) -> tuple[Column | str, ...]:
+    return (
         "employee_id",
         employee.full_name("first_name", "last_name").alias("full_name"),
         "first_name",
@@ -50,7 +56,6 @@ def enrich_employees(bronze: DataFrame, clock: RunClock, keep: Sequence[Column |
         employee.status_is("active").alias("is_active"),
         F.col("ingestion_timestamp").alias("bronze_ingestion_timestamp"),
         clock.stamp.alias("silver_processed_timestamp"),
-        *keep,
     )
 
 
@@ -91,13 +96,14 @@ def stage_silver(
     The rows replace silver, or are added to it if they are a stream's batch. A broken fail rule raises
     before anything is written. Returns the new rows as stored.
     """
-    kept, counts = enforce(enrich_employees(bronze, clock), employee_rules(clock.today) if rules is None else rules)
+    enforced = enforce(enrich_employees(bronze, clock), employee_rules(clock.today) if rules is None else rules)
+    rows = clustered(enforced.kept, CLUSTER_COLUMNS, enforced.checked)
     write = draft.replace if batch_id is None else draft.append
     stored, _ = run_together(
         bronze.sparkSession,
         [
-            lambda: write(SILVER.tagged(as_of=clock.as_of), clustered(kept, CLUSTER_COLUMNS)),
-            lambda: record_counts(draft, counts, clock, batch_id),
+            lambda: write(SILVER.tagged(as_of=clock.as_of), rows),
+            lambda: record_counts(draft, enforced.counts, clock, batch_id),
         ],
     )
     return stored

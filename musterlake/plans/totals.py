@@ -8,6 +8,7 @@ instead of reading the whole table again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,39 +23,49 @@ _COUNTS = ("employee_count", "active_count", "inactive_count", "salary_count", "
 
 def unit_totals(silver: DataFrame) -> DataFrame:
     """Each silver row as the totals of one employee. A null ``is_active`` is neither active nor inactive."""
-    is_active, salary = F.col("is_active"), F.col("salary").cast("double")
-    return silver.withColumns(
-        {
-            "employee_count": F.lit(1),
-            "active_count": is_active.eqNullSafe(True).cast("int"),
-            "inactive_count": is_active.eqNullSafe(False).cast("int"),
-            "salary_count": salary.isNotNull().cast("int"),
-            "tenure_count": F.isnotnull("tenure_years").cast("int"),
-            "salary_sum": salary,
-            "salary_min": salary,
-            "salary_max": salary,
-            "tenure_sum": F.col("tenure_years"),
-        }
-    )
+    return silver.withColumns(_unit_columns())
 
 
 def merge_totals(totals: DataFrame, keys: Sequence[Column | str] = REPORT_KEYS, *further: Column) -> DataFrame:
     """One row of totals per value of ``keys``, with any ``further`` aggregates."""
-    return totals.groupBy(*keys).agg(
+    return totals.groupBy(*keys).agg(*_merged_columns(), *further)
+
+
+# Building an expression takes many calls into the JVM, and a stream needs these in every batch.
+@cache
+def _unit_columns() -> dict[str, Column]:
+    is_active, salary = F.col("is_active"), F.col("salary").cast("double")
+    return {
+        "employee_count": F.lit(1),
+        "active_count": is_active.eqNullSafe(True).cast("int"),
+        "inactive_count": is_active.eqNullSafe(False).cast("int"),
+        "salary_count": salary.isNotNull().cast("int"),
+        "tenure_count": F.isnotnull("tenure_years").cast("int"),
+        "salary_sum": salary,
+        "salary_min": salary,
+        "salary_max": salary,
+        "tenure_sum": F.col("tenure_years"),
+    }
+
+
+@cache
+def _merged_columns() -> tuple[Column, ...]:
+    return (
         *[or_zero(F.sum(name)).alias(name) for name in _COUNTS],
         F.sum("salary_sum").alias("salary_sum"),
         F.min("salary_min").alias("salary_min"),
         F.max("salary_max").alias("salary_max"),
         F.sum("tenure_sum").cast("decimal(20,2)").alias("tenure_sum"),
-        *further,
     )
 
 
+@cache
 def mean_salary() -> Column:
     """0 without employees; null if any salary is not finite."""
     return money(or_zero(F.try_divide("salary_sum", "salary_count"))).alias("avg_salary_zar")
 
 
+@cache
 def mean_tenure() -> Column:
     """0 without employees. Rounded through six places, as SQL's ``avg`` of a two-place decimal is."""
     return fixed(or_zero(F.round(F.try_divide("tenure_sum", "tenure_count"), 6)), 10).alias("avg_tenure_years")

@@ -7,9 +7,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterlake.functions.dates import MICROS_PER_SECOND, each_between, micros_between, utc_date
+from musterlake.functions.dates import MICROS_PER_SECOND, micros_between, utc_date
 from musterlake.functions.employee import salary_band
-from musterlake.functions.numbers import or_zero
+from musterlake.functions.numbers import each_between, or_zero
 from musterlake.functions.records import json_members, json_type
 from musterlake.operators.quantiles import exact_quantiles
 from musterlake.operators.shaping import stack_fields, union_all

@@ -9,6 +9,7 @@ from musterlake.functions.employee import has_id
 from musterlake.functions.text import folded, looks_like_email, names_where
 from musterlake.operators.components import connected_components
 from musterlake.operators.near_matches import within_one_edit
+from musterlake.operators.skew import look_up
 from musterlake.schemas import EMPLOYEE_FIELDS, RECORD_FIELDS
 from musterlake.session import materialize
 from musterlake.sources.inputs import read_input
@@ -56,7 +57,7 @@ def people(rows: DataFrame) -> DataFrame:
     return (
         uses.select("employee_id")
         .distinct()
-        .join(linked.join(clusters, "cluster"), "employee_id", "left")
+        .join(look_up(linked, materialize(clusters, "people"), ["cluster"]), "employee_id", "left")
         .select(
             "employee_id",
             F.coalesce("person_id", "employee_id").alias("person_id"),

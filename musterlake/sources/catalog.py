@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -12,43 +13,53 @@ from musterlake.schemas import quoted
 RESERVED_PROPERTIES = frozenset({"collation", "comment", "external", "location", "owner", "path", "provider"})
 
 
-def ensure_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")
-
-
-def register_table(
-    spark: SparkSession,
-    database: str,
-    name: str,
-    *,
-    schema: StructType,
-    location: str,
-    description: str,
-    tags: Mapping[str, str],
-) -> None:
-    """Point ``database.name`` at the Parquet files in ``location``.
-
-    The table is external, so redefining it touches no files. A managed table of the same name is
-    somebody else's data and is refused.
-    """
-    full_name = f"{quoted(database)}.{quoted(name)}"
-    properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in tags.items())
-    if spark.catalog.tableExists(full_name):
-        known = spark.catalog.getTable(full_name)
-        if known.tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} exists and is not an external table")
-        same_columns = spark.table(full_name).schema.simpleString() == schema.simpleString()
-        if same_columns and known.description == description:
-            spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_literal(location)}")
-            if properties:
-                spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ({properties})")
-            return
-        spark.sql(f"DROP TABLE {full_name}")
-    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-    spark.sql(
-        f"CREATE TABLE {full_name} ({columns}) USING parquet LOCATION {_literal(location)} "
-        f"COMMENT {_literal(description)}" + (f" TBLPROPERTIES ({properties})" if properties else "")
-    )
+@dataclass(frozen=True)
+class Definition:
+    """An external Parquet table. ``location`` may be a pattern that names several folders."""
+
+    schema: StructType
+    description: str
+    location: str | None = None
+    tags: Mapping[str, str] | None = None
+
+
+class Database:
+    """A database of the session's catalog. Its tables are external, so redefining one touches no files."""
+
+    def __init__(self, spark: SparkSession, name: str, location: str) -> None:
+        self._spark = spark
+        self._name = quoted(name)
+        self._defined: dict[str, Definition] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {_literal(location)}")
+
+    def define(self, name: str, wanted: Definition) -> None:
+        """Create a table or bring it up to date. Unless its columns change, it never stops being readable."""
+        table = f"{self._name}.{quoted(name)}"
+        known = self._defined.get(name) or self._find(table)
+        properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in wanted.tags.items())
+        if known and (known.schema, known.description) == (wanted.schema, wanted.description):
+            if known.location != wanted.location:
+                self._spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(wanted.location)}")
+            if properties and known.tags != wanted.tags:
+                self._spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({properties})")
+        else:
+            if known:
+                self._spark.sql(f"DROP TABLE {table}")
+            columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in wanted.schema)
+            self._spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_literal(wanted.location)} "
+                f"COMMENT {_literal(wanted.description)} {properties and f'TBLPROPERTIES ({properties})'}"
+            )
+        self._defined[name] = wanted
+
+    def _find(self, table: str) -> Definition | None:
+        if not self._spark.catalog.tableExists(table):
+            return None
+        found = self._spark.catalog.getTable(table)
+        # Dropping a managed table would delete somebody else's data.
+        if found.tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        return Definition(self._spark.table(table).schema, found.description)
 
 
 def _literal(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from musterlake.functions.records import csv_fields, csv_record, json_fields, json_record
 from musterlake.operators.shaping import union_all
+from musterlake.session import session_with
 from musterlake.sources.folders import Folder
 
 READERS = {"csv": (csv_fields, csv_record), "json": (json_fields, json_record)}
@@ -21,7 +23,9 @@ _RESTORED = ".restored"
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """A reader that takes each file once, however old its modification time, in batches of about ``batch_bytes``."""
-    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    # Left alone, Spark looks up each new file in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    reader = session_with(spark, listing).readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
@@ -54,13 +58,10 @@ def content_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, file_formats: Iterable[str]) -> DataFrame:
     """Add the typed employee fields to each line, and ``is_accepted``. Only a rejected line keeps its text."""
-    readers = {name: READERS[name] for name in file_formats}
-    split = lines.withColumns(
-        {name: F.when(F.col("file_format") == name, fields(F.col("line"))) for name, (fields, _) in readers.items()}
-    )
-    record = F.coalesce(*[typed(F.col(name)) for name, (_, typed) in readers.items()])
+    fields, records = zip(*map(_parsing_steps, file_formats))
     is_accepted = F.col("record").isNotNull()
-    return split.withColumn("record", record).select(
+    parsed = lines.select("*", *fields).withColumn("record", F.coalesce(*records))
+    return parsed.select(
         "record.*",
         "ingestion_timestamp",
         "source_file",
@@ -104,6 +105,14 @@ def restore_files(archive: DataFrame, folder: str) -> str:
     return location
 
 
+@cache
+def _parsing_steps(file_format: str) -> tuple[Column, Column]:
+    to_fields, to_record = READERS[file_format]
+    fields = F.when(F.col("file_format") == file_format, to_fields(F.col("line")))
+    return fields.alias(f"{file_format}_fields"), to_record(F.col(f"{file_format}_fields"))
+
+
+@cache
 def _line_columns(file_format: str) -> list[Column]:
     listed = F.col("_metadata.file_name")
     name = F.when(listed.contains("%"), F.url_decode(F.replace(listed, F.lit("+"), F.lit("%2B")))).otherwise(listed)

@@ -51,16 +51,13 @@ def start_stream(
         draft.progress[name] = batch_id
         draft.commit()
 
-    spark = rows.sparkSession
     writer = (
         rows.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.folder / f"streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    # Left alone, Spark looks up each new file in a task of its own.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with _STARTING, settings(spark, {**listing, **(options or {})}):
+    with _STARTING, settings(rows.sparkSession, options or {}):
         return writer.start()
 
 

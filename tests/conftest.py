@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from musterlake.operators import skew
 from musterlake.session import session_builder
 from musterlake.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables, write_empty_tables
@@ -30,6 +32,14 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_slices() -> Iterator[None]:
+    """Treat a few hundred rows of one key as hot, so that small tables take the paths that large ones do."""
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(skew, "MIN_SLICE_ROWS", 200)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

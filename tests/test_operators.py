@@ -17,8 +17,9 @@ from musterlake.operators.dominance import count_dominating
 from musterlake.operators.expectations import DROP, FAIL, Expectation, RuleViolation, enforce, rule_counts, without_failing
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.quantiles import exact_quantiles, histogram
-from musterlake.session import small_frame
-from tests.helpers import assert_same_rows
+from musterlake.operators.skew import clustered, look_up
+from musterlake.session import settings, small_frame
+from tests.helpers import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,23 @@ def test_a_hot_key_is_spread_even_if_its_leading_order_column_is_constant(spark)
     assert largest_window < 3_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_look_up_equals_a_join(spark, skewed, how):
+    table = small_frame(spark, [("hot", 1), ("key 3", 2), (None, 3), ("unused", 4)], "key string, found int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = look_up(skewed, table, ["key"], how)
+        assert "_salt" in plan_of(found)
+        assert_same_rows(found, skewed.join(table, "key", how))
+
+
+def test_a_hot_cluster_of_exact_copies_is_written_by_several_tasks_and_the_others_by_one(spark):
+    rows = spark.range(0, 1_200_000, numPartitions=12).select(F.greatest(F.col("id") % 60 - 30, F.lit(0)).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = clustered(rows, ["key"], 1_200_000).select("key", F.spark_partition_id()).distinct().collect()
+    tasks = Counter(key for key, _ in placed)
+    assert tasks.pop(0) > 2 and set(tasks.values()) == {1}
+
+
 def test_quantiles_equal_numpy(spark):
     random = Random(2)
     rows = [("hot", random.uniform(-5, 5)) for _ in range(3_000)]
@@ -127,9 +145,9 @@ def test_each_rule_sees_every_row_and_null_is_a_violation(spark):
         enforce(rows, rules)
     assert raised.value.broken == {"given": 1}
 
-    kept, counts = enforce(rows, without_failing(rules))
-    assert kept.collect() == [(1,)]
-    assert counts.collect() == [("small", "drop", 1, 2), ("given", "warn", 2, 1)]
+    enforced = enforce(rows, without_failing(rules))
+    assert (enforced.kept.collect(), enforced.checked) == ([(1,)], 3)
+    assert enforced.counts.collect() == [("small", "drop", 1, 2), ("given", "warn", 2, 1)]
 
 
 def test_no_rules_give_no_counts(spark):
