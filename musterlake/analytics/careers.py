@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK, RunClock
 from musterlake.functions.dates import utc_date, utc_period
-from musterlake.functions.employee import defaulted, has_id, status_is
+from musterlake.functions.employee import defaulted, has_department, has_id, status_is
 from musterlake.functions.numbers import is_positive_finite
 from musterlake.functions.scales import step_on
 from musterlake.functions.text import folded
 from musterlake.plans.feed import in_change_order, is_delete
-from musterlake.policy import SALARY_BANDS, UNKNOWN
+from musterlake.policy import SALARY_BANDS
 from musterlake.sources.inputs import read_input
 
 # HyperLogLog with 2^14 registers has a standard error below 1%.
@@ -46,8 +46,7 @@ def spells_of_leave(feed: DataFrame, clock: RunClock) -> DataFrame:
 
 def transfers(feed: DataFrame) -> DataFrame:
     """Moves between each pair of departments. A new spelling, or a gap without a department, is no move."""
-    placed = feed.withColumn("department", folded("department"))
-    placed = placed.where(~is_delete() & ~F.col("department").isin("", UNKNOWN.lower()))
+    placed = feed.where(~is_delete() & has_department()).withColumn("department", folded("department"))
     return (
         in_change_order(placed, "department")
         .with_previous("before", "department")
@@ -91,7 +90,10 @@ def employees_with_changes(feed: DataFrame) -> DataFrame:
         .groupBy(utc_period("changed_at", "month").alias("month_start"), defaulted("department"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("employee_id", _SKETCH_BITS).alias("ids"))
         .cube("month_start", "department")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("approx_employees"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("approx_employees"),
+        )
     )
 
 

@@ -120,9 +120,8 @@ def hiring_by_month(silver: DataFrame, months: range) -> DataFrame:
     hires, year_ago = F.col("hires"), F.col("hires_year_ago")
     return (
         monthly_hires(silver, range(months.start - 12, months.stop))
-        .withColumns(
-            {"hires_12m": F.sum(hires).over(by_month.rowsBetween(-11, 0)), "hires_year_ago": F.lag(hires, 12).over(by_month)}
-        )
+        .withColumn("hires_12m", F.sum(hires).over(by_month.rowsBetween(-11, 0)))
+        .withColumn("hires_year_ago", F.lag(hires, 12).over(by_month))
         .where(F.col("month") >= months.start)
         .select(
             "department",

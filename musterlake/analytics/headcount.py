@@ -83,21 +83,6 @@ def intake_retention(feed: DataFrame, last_month: int) -> DataFrame:
 
 def restatements(feed: DataFrame, months: range) -> DataFrame:
     """Each month-end headcount as it could be reported at the time, and as it stands now that late changes are in."""
-    made = F.greatest(_month_of("changed_at"), F.lit(months.start))
-    changes = feed.where(has_id()).select(
-        "employee_id",
-        F.struct(*CHANGE_ORDER, _is_employed().alias("employed")).alias("change"),
-        made.alias("made"),
-        F.greatest(made, _month_of("ingestion_timestamp")).alias("known"),
-    )
-    by_month = Window.partitionBy("employee_id").orderBy("month")
-    states = (
-        changes.withColumn("month", F.explode(F.array_distinct(F.array("made", "known"))))
-        .where(F.col("month") < months.stop)
-        .groupBy("employee_id", "month")
-        .agg(F.max("change").alias("final"), F.max(F.when(F.col("month") == F.col("known"), F.col("change"))).alias("reported"))
-        .withColumns({view: F.max(view).over(by_month)["employed"].eqNullSafe(True) for view in ("final", "reported")})
-    )
     final, reported = F.col("final"), F.col("reported")
     figures = {
         "reported_headcount": reported,
@@ -105,10 +90,16 @@ def restatements(feed: DataFrame, months: range) -> DataFrame:
         "missed": final & ~reported,
         "overcounted": reported & ~final,
     }
-    steps = {name: counts.cast("int") - F.lag(counts.cast("int"), 1, 0).over(by_month) for name, counts in figures.items()}
+    by_month = Window.partitionBy("employee_id").orderBy("month")
     totals = [or_zero(F.sum(name)).alias(name) for name in figures]
-    monthly_steps = states.withColumns(steps).groupBy("month").agg(*totals)
-    lasting = monthly_steps.withColumn("month", each_between(F.col("month"), months[-1]))
+    steps = (
+        _employment_in_both_views(feed, months)
+        .withColumns({name: counts.cast("int") for name, counts in figures.items()})
+        .withColumns({name: F.col(name) - F.lag(name, default=0).over(by_month) for name in figures})
+        .groupBy("month")
+        .agg(*totals)
+    )
+    lasting = steps.withColumn("month", each_between(F.col("month"), months[-1]))
     return (
         union_all([lasting, month_rows(feed.sparkSession, months)])
         .groupBy(month_start("month").alias("month_start"))
@@ -116,6 +107,29 @@ def restatements(feed: DataFrame, months: range) -> DataFrame:
     )
 
 
+def _employment_in_both_views(feed: DataFrame, months: range) -> DataFrame:
+    """Whether an id is employed, at the end of each month in which that can change.
+
+    The ``final`` view counts a change from the month it was made in, the ``reported`` one once it has arrived too.
+    """
+    made = F.greatest(_month_of("changed_at"), F.lit(months.start))
+    changes = feed.where(has_id()).select(
+        "employee_id",
+        F.struct(*CHANGE_ORDER, _is_employed().alias("employed")).alias("change"),
+        made.alias("made"),
+        F.greatest(made, _month_of("ingestion_timestamp")).alias("known"),
+    )
+    once_known = F.when(F.col("month") == F.col("known"), F.col("change"))
+    by_month = Window.partitionBy("employee_id").orderBy("month")
+    return (
+        changes.withColumn("month", F.explode(F.array_distinct(F.array("made", "known"))))
+        .where(F.col("month") < months.stop)
+        .groupBy("employee_id", "month")
+        .agg(F.max("change").alias("final"), F.max(once_known).alias("reported"))
+        .withColumns({view: F.max(view).over(by_month)["employed"].eqNullSafe(True) for view in ("final", "reported")})
+    )
+
+
 def projected_headcount(feed: DataFrame, end_month: int, years: int = 10) -> DataFrame:
     """Each department's headcount in the coming years, if the year before ``end_month`` kept repeating.
 
@@ -147,7 +161,7 @@ def projected_headcount(feed: DataFrame, end_month: int, years: int = 10) -> Dat
 
 
 def _yearly_steps(flows: DataFrame) -> DataFrame:
-    """The ``rate`` from each origin to each department. A row from each to itself holds its ``intake`` and size ``now``."""
+    """The ``rate`` from each origin to each department, and for each a row with its ``intake`` and size ``now``."""
     origin, count = F.col("origin"), F.col("count")
     arrivals = flows.select("department", count.alias("now"), F.when(origin.isNull(), count).alias("intake"))
     departments = (

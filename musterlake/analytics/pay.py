@@ -22,8 +22,8 @@ PEER_GROUP = ("department", "job_title")
 
 def pay_benchmarks(silver: DataFrame) -> DataFrame:
     """Salary percentiles per job title and location, and per title over all locations (a null location)."""
-    places = F.explode(F.array("location", F.lit(None))).alias("location")
-    salaries = histogram(with_finite_pay(silver).select("job_title", places, "salary"), "job_title", "location", "salary")
+    in_both = with_finite_pay(silver).withColumn("location", F.explode(F.array("location", F.lit(None))))
+    salaries = histogram(in_both, "job_title", "location", "salary")
     percentiles = exact_quantiles(salaries, ["job_title", "location"], "salary", BENCHMARKS)
     return percentiles.withColumnRenamed("value_count", "employee_count")
 
@@ -65,7 +65,9 @@ def _title_medians(salaries: DataFrame) -> DataFrame:
 
 def _workforce_percentiles(salaries: DataFrame) -> DataFrame:
     frequency = F.col("frequency")
-    ranked = order_groups(salaries.select("salary", frequency), [], ["salary"])
+    # Everybody here is paid, so the workforce is a single hot group and is sliced like any other.
+    paid = salaries.select("salary", frequency, (F.col("salary") > 0).alias("is_paid"))
+    ranked = order_groups(paid, ["is_paid"], ["salary"])
     counted = ranked.with_sums(running={"reached": frequency}, whole={"workforce": frequency}).rows
     percentile = (F.max("reached") * 100 / F.max("workforce")).alias("workforce_percentile")
     return materialize(counted.groupBy("salary").agg(percentile), "pay_percentiles")

@@ -1,7 +1,9 @@
 WITH changes AS {{distinct_changes}},
 followed AS (
     SELECT *, unnest(range(date_diff('month', cohort_month, DATE '2026-05-01')))::INTEGER AS months_since
-    FROM (SELECT employee_id, date_trunc('month', min(made_utc))::DATE AS cohort_month FROM changes GROUP BY employee_id)
+    FROM (
+        SELECT employee_id, date_trunc('month', min(made_utc))::DATE AS cohort_month FROM changes GROUP BY employee_id
+    )
 )
 SELECT
     cohort_month,

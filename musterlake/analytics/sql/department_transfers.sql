@@ -1,4 +1,9 @@
-SELECT from_department, to_department, count(*) AS moves, count(DISTINCT employee_id) AS employees, max(changed_at) AS last_moved_at
+SELECT
+    from_department,
+    to_department,
+    count(*) AS moves,
+    count(DISTINCT employee_id) AS employees,
+    max(changed_at) AS last_moved_at
 FROM (
     SELECT
         *,

@@ -3,7 +3,8 @@ employed AS {{employed_at_month_starts(changes)}},
 people AS MATERIALIZED (
     SELECT at_start, at_end
     FROM (SELECT employee_id, department AS at_start FROM employed WHERE instant = DATE '2025-05-01')
-    FULL JOIN (SELECT employee_id, department AS at_end FROM employed WHERE instant = DATE '2026-05-01') USING (employee_id)
+    FULL JOIN (SELECT employee_id, department AS at_end FROM employed WHERE instant = DATE '2026-05-01')
+        USING (employee_id)
 ),
 departments AS MATERIALIZED (
     SELECT
@@ -22,7 +23,8 @@ rates AS MATERIALIZED (
         if(a.opening = 0, (origin = target)::DOUBLE, ifnull(moved, 0) / a.opening) AS rate
     FROM departments AS a
     CROSS JOIN departments AS b
-    LEFT JOIN (SELECT *, count(*) AS moved FROM people GROUP BY ALL) ON at_start = a.department AND at_end = b.department
+    LEFT JOIN (SELECT *, count(*) AS moved FROM people GROUP BY ALL)
+        ON at_start = a.department AND at_end = b.department
 ),
 projection(department, years_ahead, headcount) AS (
     SELECT department, 0, closing::DOUBLE FROM departments

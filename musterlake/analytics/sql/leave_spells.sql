@@ -15,4 +15,5 @@ SELECT
     ends.status AS next_status,
     greatest(ifnull(ends.made_utc::DATE, DATE '2026-05-03') - starts.made_utc::DATE, 0)::INTEGER AS leave_days
 FROM starts
-ASOF LEFT JOIN (FROM changes WHERE NOT on_leave) AS ends ON starts.employee_id = ends.employee_id AND starts.place < ends.place
+ASOF LEFT JOIN (FROM changes WHERE NOT on_leave) AS ends
+    ON starts.employee_id = ends.employee_id AND starts.place < ends.place

@@ -3,8 +3,9 @@ employed AS {{employed_at_month_starts(changes)}},
 both_ends AS (
     SELECT month_start, at_start, at_end, unnest(list_distinct([at_start, at_end])) AS department
     FROM (SELECT instant AS month_start, employee_id, department AS at_start FROM employed)
-    FULL JOIN (SELECT (instant - INTERVAL 1 MONTH)::DATE AS month_start, employee_id, department AS at_end FROM employed)
-        USING (month_start, employee_id)
+    FULL JOIN (
+        SELECT (instant - INTERVAL 1 MONTH)::DATE AS month_start, employee_id, department AS at_end FROM employed
+    ) USING (month_start, employee_id)
 )
 SELECT
     month_start,

@@ -16,7 +16,7 @@ from musterlake.plans.bronze import BRONZE
 from musterlake.plans.buckets import DEFAULT_BUCKETS
 from musterlake.plans.current import merge_batch
 from musterlake.plans.history import merge_history
-from musterlake.plans.maintenance import recluster, roll_over
+from musterlake.plans.maintenance import compact, recluster, roll_over
 from musterlake.plans.refresh import inventory, refresh, refresh_from_files, refresh_generated
 from musterlake.schemas import BRONZE_SCHEMA, FEED_SCHEMA, SchemaMismatch, conform
 from musterlake.session import session_builder
@@ -66,6 +66,11 @@ def _recluster(warehouse: Warehouse, options: Options) -> None:
     recluster(warehouse)
 
 
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Merge a table's small appends into well-sized files."""
+    compact(warehouse, options.table)
+
+
 def _rollover(warehouse: Warehouse, options: Options) -> None:
     """Move silver and the reports to a later as-of date."""
     bronze = warehouse.spark.read.parquet(options.source) if options.source else warehouse.read(BRONZE)
@@ -123,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", required=True)
     option("--buckets", type=int, default=DEFAULT_BUCKETS, help="only used when the table is created")
     command(_recluster)
+    option = command(_compact)
+    option("table")
     option = command(_rollover, dated=True)
     option("--source", help="the rows that silver was built from; default: published bronze")
     option = command(_show)

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from musterlake.functions.numbers import from_hundredths, or_zero
 from musterlake.functions.scales import label_on
-from musterlake.policy import DAYS_PER_YEAR, DEFAULT_LABELS, NOT_SPECIFIED, SALARY_BANDS, TENURE_CATEGORIES, Scale
+from musterlake.functions.text import folded
+from musterlake.policy import (
+    DAYS_PER_YEAR,
+    DEFAULT_LABELS,
+    NOT_SPECIFIED,
+    SALARY_BANDS,
+    TENURE_CATEGORIES,
+    UNKNOWN,
+    Scale,
+)
 
 
 def has_id() -> Column:
@@ -16,6 +25,11 @@ def has_id() -> Column:
     return employee_id.isNotNull() & (employee_id != "")
 
 
+def has_department() -> Column:
+    """The department is given, and is neither blank nor any spelling of the stand-in for a missing one."""
+    return F.isnotnull("department") & ~folded("department").isin("", UNKNOWN.lower())
+
+
 def defaulted(name: str) -> Column:
     """The label column ``name`` with its stand-in for null. Empty text is a label like any other."""
     return F.coalesce(name, F.lit(DEFAULT_LABELS[name])).alias(name)

@@ -15,22 +15,27 @@ from musterlake.schemas import EMPLOYEE_FIELDS
 
 # One RFC 4180 field. Possessive quantifiers keep the match linear on very long fields.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_CSV_LINE = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD})){{{len(EMPLOYEE_FIELDS) - 1}}}\z"
+_CSV_LINE = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "end of line"
 _JSON_FIELDS = ", ".join(f"`{name}`: string" for name in (*EMPLOYEE_FIELDS, _SEAL))
 
+# How the SQL type of a variant begins, for every JSON type but numbers.
+_JSON_TYPES = "STRI:string,BOOL:boolean,VOID:null,OBJE:object,ARRA:array"
+
 
 def csv_fields(line: Column) -> Column:
-    """The still quoted fields of a line that has exactly the ten employee fields; otherwise null."""
-    return F.when(line.rlike(_CSV_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),")))
+    """The unquoted fields of a line; null if its quoting is broken. Most lines have no quotes and need no pattern."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    unquoted = F.when(line.rlike(_CSV_LINE), F.transform(as_written, _unquoted))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def csv_record(fields: Column) -> Column:
-    """The typed record of ``csv_fields``, with empty fields as null; null if pay or date is unreadable."""
-    texts = {name: _unquoted(F.get(fields, position)) for position, name in enumerate(EMPLOYEE_FIELDS)}
-    return _record(fields.isNotNull(), texts, strict_number(texts["salary"]))
+    """The typed record of exactly ten ``csv_fields``, empty ones as null; null if pay or date is unreadable."""
+    texts = {name: F.nullif(F.get(fields, position), F.lit("")) for position, name in enumerate(EMPLOYEE_FIELDS)}
+    return _record(F.size(fields) == len(EMPLOYEE_FIELDS), texts, strict_number(texts["salary"]))
 
 
 def json_fields(line: Column) -> Column:
@@ -56,9 +61,7 @@ def json_members(line: Column) -> Column:
 def json_type(value: Column) -> Column:
     """How a variant was written: string, number, boolean, null, object or array."""
     sql_type = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 4)
-    names = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(lookup, sql_type), F.lit("number"))
+    return F.coalesce(F.try_element_at(F.str_to_map(F.lit(_JSON_TYPES)), sql_type), F.lit("number"))
 
 
 def _sole_object(line: Column, object_type: str) -> Column:
@@ -78,7 +81,7 @@ def _sole_object(line: Column, object_type: str) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _record(is_well_formed: Column, texts: dict[str, Column], salary: Column) -> Column:

@@ -38,7 +38,7 @@ def leave_risks(exports: DataFrame) -> DataFrame:
     dates = [str(export_date) for export_date in export_dates(exports)]
     features = _features()
     number = F.array_position(F.lit(dates).cast("array<date>"), F.col("export_date")).alias("export")
-    described = exports.where(_is_staff()).select("employee_id", number, *[f.alias(name) for name, f in features.items()])
+    described = exports.where(_is_staff()).withColumns(features).select("employee_id", number, *features)
     # An id's copies are reduced to one row per export, which bounds the window.
     staff = latest_per_key(described, ["employee_id", "export"], list(features))
     next_seen = F.lead("export").over(Window.partitionBy("employee_id").orderBy("export"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterlake.functions.employee import has_department
 from musterlake.functions.text import folded
 from musterlake.models.folds import fold_of, for_other_folds
 from musterlake.operators.shaping import stack_fields
 from musterlake.operators.skew import look_up
-from musterlake.policy import UNKNOWN
 from musterlake.session import materialize
 from musterlake.sources.inputs import read_input
 
@@ -18,58 +18,64 @@ CLUES = ("job_title", "location")
 # Each department is treated as if it had this many more employees, drawn from the whole workforce.
 SMOOTHING = 10.0
 
+_CASE = ["fold", *CLUES]
+_CLUE = ["fold", "field_name", "field_value"]
+
 
 def suggested_departments(bronze: DataFrame) -> DataFrame:
     """The likeliest department of every row, learned from other employees whose department is known.
 
-    Rows are read once to count and once to receive the answer. In between, each combination of clues is scored
-    once, against only the departments in which one of its clues was seen. If none was, the largest is suggested.
+    Rows are only counted, and then receive their answer. In between, each combination of clues is scored once,
+    against only the departments in which one of its clues was seen. If none was, the largest is suggested.
     """
-    is_labelled = (~folded("department").isin("", UNKNOWN.lower())).eqNullSafe(True)
     rows = bronze.select(
         "employee_id",
         "department",
-        is_labelled.alias("is_labelled"),
-        fold_of(bronze.where(is_labelled)),
+        has_department().alias("is_labelled"),
+        fold_of(bronze.where(has_department())),
         *[F.coalesce(folded(name), F.lit("")).alias(name) for name in CLUES],
     )
-    cases = materialize(rows.groupBy("fold", *CLUES, "department", "is_labelled").count(), "department_cases")
-    clues = {name: F.col(name) for name in CLUES}
-    clue = ["fold", "field_name", "field_value"]
-    seen = materialize(
-        for_other_folds(stack_fields(cases.where("is_labelled"), clues, keep=["fold", "department", "count"]))
-        .groupBy(*clue, "department")
-        .agg(F.sum("count").alias("together")),
-        "department_clues",
-    )
+    cases = materialize(rows.groupBy(*_CASE, "department", "is_labelled").count(), "department_cases")
+    taught = for_other_folds(_by_clue(cases.where("is_labelled")))
+    seen = materialize(taught.groupBy(*_CLUE, "department").agg(F.sum("count").alias("together")), "department_clues")
 
-    size = F.sum("together") / len(CLUES)
-    priors = seen.groupBy("fold", "department").agg(size.alias("size"))
-    folds = priors.groupBy("fold").agg(
-        F.sum("size").alias("workforce"), F.max(F.struct("size", "department"))["department"].alias("largest")
-    )
-    expected = SMOOTHING * F.col("with_clue") / F.col("workforce")
-    evidence = (
-        seen.join(seen.groupBy(*clue).agg(F.sum("together").alias("with_clue")), clue)
-        .join(priors, ["fold", "department"])
-        .join(F.broadcast(folds), "fold")
-        .select(*clue, "department", "size", F.log1p(F.col("together") / expected).alias("evidence"))
+    sizes = seen.groupBy("fold", "department").agg((F.sum("together") / len(CLUES)).alias("size"))
+    one_per_fold = F.broadcast(
+        sizes.groupBy("fold").agg(
+            F.sum("size").alias("workforce"), F.max(F.struct("size", "department"))["department"].alias("largest")
+        )
     )
+    evidence = _evidence(seen.join(one_per_fold, "fold")).join(sizes, ["fold", "department"])
+    answers = materialize(_likeliest(cases.select(_CASE).distinct(), evidence), "department_answers")
+
+    suggestion = F.coalesce("likeliest", "largest").alias("suggested_department")
+    answered = look_up(rows, answers, _CASE, "left").join(one_per_fold, "fold", "left")
+    return answered.select("employee_id", "department", "is_labelled", suggestion)
+
+
+def _by_clue(cases: DataFrame) -> DataFrame:
+    return stack_fields(cases, {name: F.col(name) for name in CLUES}, keep=cases.columns)
 
+
+def _evidence(seen: DataFrame) -> DataFrame:
+    """The log of how much likelier a clue makes a department than if the two had never been seen together."""
+    with_clue = seen.groupBy(_CLUE).agg(F.sum("together").alias("with_clue"))
+    imagined = SMOOTHING * F.col("with_clue") / F.col("workforce")
+    evidence = F.log1p(F.col("together") / imagined).alias("evidence")
+    return seen.join(with_clue, _CLUE).select(*_CLUE, "department", evidence)
+
+
+def _likeliest(cases: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Scores are rounded so that a tie goes by the department's name, not by the order of additions."""
     without_evidence = F.log("size") - len(CLUES) * F.log(F.col("size") + SMOOTHING)
-    answers = (
-        stack_fields(cases.select("fold", *CLUES).distinct(), clues, keep=["fold", *CLUES])
-        .join(evidence, clue)
-        .groupBy("fold", *CLUES, "department", "size")
+    return (
+        _by_clue(cases)
+        .join(evidence, _CLUE)
+        .groupBy(*_CASE, "department", "size")
         .agg(F.round(without_evidence + F.sum("evidence"), 9).alias("score"))
-        .groupBy("fold", *CLUES)
+        .groupBy(_CASE)
         .agg(F.max(F.struct("score", "department"))["department"].alias("likeliest"))
     )
-    return (
-        look_up(rows, materialize(answers, "department_answers"), ["fold", *CLUES], "left")
-        .join(F.broadcast(folds), "fold", "left")
-        .select("employee_id", "department", "is_labelled", F.coalesce("likeliest", "largest").alias("suggested_department"))
-    )
 
 
 def department_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def forecast_hires(silver: DataFrame, first_month: int) -> DataFrame:
     def hires_where(condition: Column) -> Column:
         return F.sum(F.when(condition, hires))
 
-    growth = (hires_where(years_back <= 2) + STEADYING_HIRES) / (hires_where(years_back.between(2, 3)) + STEADYING_HIRES)
+    newer, older = (hires_where(years_back.between(back, back + 1)) + STEADYING_HIRES for back in (1, 2))
+    growth = newer / older
     per_recent_hire = or_zero(F.try_divide(hires_where(years_back == 1) * growth, recent_hires))
     seasons = [
         (hires_where(F.col("season") == season) + STEADYING_HIRES / 12) / (F.sum(hires) + STEADYING_HIRES)

@@ -1,17 +1,21 @@
-"""Pay as a product of factors: ridge regression of log salary on labels."""
+"""Pay as a product of factors: ridge regression of log salary on labels.
+
+One pass counts how often two labels occur together. Those counts are the normal equations, whose size depends
+on the labels in use and not on the rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import product
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterlake.functions.numbers import or_zero
 from musterlake.functions.text import folded
 from musterlake.models.folds import fold_of, for_other_folds
 from musterlake.operators.linear import solve
+from musterlake.operators.shaping import stack_fields
 from musterlake.operators.skew import look_up
 from musterlake.plans.silver import read_silver, with_finite_pay
 from musterlake.policy import PLAUSIBLE_SALARY
@@ -20,8 +24,10 @@ from musterlake.sources.inputs import read_input
 
 PAY_FACTORS = ("department", "job_title", "location")
 
-# The largest error that is left in any effect.
-_PRECISION = 1e-6
+# The largest error that the solver leaves in any effect.
+_PRECISION = 1e-10
+
+_LABEL_PAIR = ("factor", "label", "other_factor", "other_label")
 
 
 def factor_effects(silver: DataFrame, penalty: float = 10.0) -> DataFrame:
@@ -29,76 +35,67 @@ def factor_effects(silver: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     ``penalty`` weighs the squared effects, which draws labels with few employees towards no effect.
     """
-    terms, _ = _fit(with_finite_pay(silver).withColumn("fold", F.lit(0)), PAY_FACTORS, penalty)
-    return terms.select("factor", "label", F.col("rows").alias("employee_count"), F.exp("solution").alias("pay_multiplier"))
+    everyone = with_finite_pay(silver).withColumn("fold", F.lit(0))
+    return _effects(_label_pairs(everyone, PAY_FACTORS), penalty).select(
+        "factor", "label", F.col("rows").alias("employee_count"), F.exp("solution").alias("pay_multiplier")
+    )
 
 
 def expected_salaries(bronze: DataFrame, penalty: float = 1.0) -> DataFrame:
     """The salary that each row's role, place and year of hire suggest, learned from other employees' plausible pay."""
     is_training = F.col("salary").between(*PLAUSIBLE_SALARY).eqNullSafe(True)
-    features = {f"{name}_label": folded(name) for name in PAY_FACTORS} | {"hire_year": F.year("hire_date").cast("string")}
+    factors = {f"{name}_label": folded(name) for name in PAY_FACTORS}
+    factors["hire_year"] = F.year("hire_date").cast("string")
     rows = bronze.select(
         "employee_id",
         "job_title",
         "salary",
         is_training.alias("is_training"),
         fold_of(bronze.where(is_training)),
-        *[F.coalesce(label, F.lit("")).alias(name) for name, label in features.items()],
+        *[F.coalesce(label, F.lit("")).alias(name) for name, label in factors.items()],
     )
-    terms, baselines = _fit(rows.where("is_training"), list(features), penalty, share=for_other_folds)
-    effects = materialize(terms.select("unknown", "solution"), "pay_effects")
-
-    scored = rows.join(F.broadcast(baselines), "fold", "left")
-    for name in features:
-        term = scored.withColumn("unknown", _unknown(F.lit(name), name))
-        scored = look_up(term, effects.toDF("unknown", f"{name}_effect"), ["unknown"], "left")
-    estimate = F.exp(sum((or_zero(f"{name}_effect") for name in features), F.col("baseline")))
+    seen_by_each_model = for_other_folds(_label_pairs(rows.where("is_training"), list(factors)))
+    effects = materialize(_effects(seen_by_each_model, penalty), "pay_effects")
+
+    one_per_fold = effects.select("fold", "baseline").dropDuplicates(["fold"])
+    scored = rows.join(F.broadcast(one_per_fold), "fold", "left")
+    for name in factors:
+        own_effects = effects.where(F.col("factor") == name).select("fold", "label", "solution")
+        scored = look_up(scored, own_effects.toDF("fold", name, f"{name}_effect"), ["fold", name], "left")
+
+    estimate = F.exp(sum((or_zero(f"{name}_effect") for name in factors), F.col("baseline")))
     lowest, highest = (F.lit(float(limit)) for limit in PLAUSIBLE_SALARY)
     expected = F.when(F.isnotnull("baseline"), F.least(F.greatest(estimate, lowest), highest))
     return scored.select("employee_id", "job_title", "salary", "is_training", expected.alias("expected_salary"))
 
 
-def _fit(
-    rows: DataFrame,
-    factors: Sequence[str],
-    penalty: float,
-    share: Callable[[DataFrame], DataFrame] = lambda statistics: statistics,
-) -> tuple[DataFrame, DataFrame]:
-    """One model per ``fold``: each label's effect as ``solution``, and each fold's mean log salary as ``baseline``.
+def _label_pairs(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The ``rows`` and summed ``log_pay`` of every two labels that occur together in a fold."""
+    cells = rows.groupBy("fold", *factors).agg(F.count("*").alias("rows"), F.sum(F.log("salary")).alias("log_pay"))
+    labels = {name: F.col(name) for name in factors}
+    singles = stack_fields(cells, labels, keep=cells.columns).toDF(*cells.columns, "factor", "label")
+    return _summed(stack_fields(singles, labels, keep=singles.columns).toDF(*cells.columns, *_LABEL_PAIR))
 
-    One pass counts how often two labels occur together. Those counts are the normal equations, whose size
-    depends on the labels in use and not on the rows. ``share`` says which models learn from which counts.
-    """
-    label_pairs = [
-        F.struct(F.lit(one).alias("factor"), F.col(one).alias("label"), F.lit(two).alias("beside"), F.col(two).alias("its_label"))
-        for one, two in product(factors, repeat=2)
-    ]
-    pair, sums = ["fold", "factor", "label", "beside", "its_label"], [F.sum(name).alias(name) for name in ("rows", "log_pay")]
-    together = (
-        rows.groupBy("fold", *factors)
-        .agg(F.count("*").alias("rows"), F.sum(F.log("salary")).alias("log_pay"))
-        .select("fold", "rows", "log_pay", F.inline(F.array(*label_pairs)))
-        .groupBy(*pair)
-        .agg(*sums)
-    )
-    equations = materialize(
-        share(together)
-        .groupBy(*pair)
-        .agg(*sums)
-        .withColumns({"unknown": _unknown("factor", "label"), "other": _unknown("beside", "its_label")}),
-        "normal_equations",
-    )
 
-    is_diagonal = F.col("factor") == F.col("beside")
-    terms = equations.where(is_diagonal)
-    baselines = terms.groupBy("fold").agg((F.sum("log_pay") / F.sum("rows")).alias("baseline"))
-    targets = terms.join(F.broadcast(baselines), "fold").withColumn("target", F.col("log_pay") - F.col("rows") * F.col("baseline"))
-    entries = equations.withColumn("entry", F.col("rows") + F.when(is_diagonal, penalty).otherwise(0.0))
-    return terms.join(solve(entries, targets, tolerance=penalty * _PRECISION), "unknown"), baselines
+def _summed(label_pairs: DataFrame) -> DataFrame:
+    return label_pairs.groupBy("fold", *_LABEL_PAIR).agg(*[F.sum(name).alias(name) for name in ("rows", "log_pay")])
 
 
-def _unknown(factor: Column | str, label: Column | str) -> Column:
-    return F.xxhash64("fold", factor, label)
+def _effects(label_pairs: DataFrame, penalty: float) -> DataFrame:
+    """One model per ``fold``: each label's effect as ``solution``, beside the mean log salary as ``baseline``."""
+    unknowns = {
+        "unknown": F.xxhash64("fold", "factor", "label"),
+        "other": F.xxhash64("fold", "other_factor", "other_label"),
+    }
+    equations = materialize(_summed(label_pairs).withColumns(unknowns), "normal_equations")
+    is_diagonal = F.col("factor") == F.col("other_factor")
+    entries = equations.withColumn("entry", F.col("rows") + F.when(is_diagonal, penalty).otherwise(0.0))
+
+    labels = equations.where(is_diagonal).select("unknown", "fold", "factor", "label", "rows", "log_pay")
+    one_per_fold = labels.groupBy("fold").agg((F.sum("log_pay") / F.sum("rows")).alias("baseline"))
+    labels = labels.join(F.broadcast(one_per_fold), "fold")
+    targets = labels.withColumn("target", F.col("log_pay") - F.col("rows") * F.col("baseline"))
+    return labels.join(solve(entries, targets, tolerance=penalty * _PRECISION), "unknown")
 
 
 def pay_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def segment_workforce(silver: DataFrame, clock: RunClock, segments: int = 5, see
     A point is log salary and log tenure, each as a standard score. Several starts are tried on a small grid
     summary of the points. The best is then refined over all of them, which takes only a pass or two.
     """
-    rows = with_finite_pay(silver).select("employee_id", "salary", F.datediff(clock.today, "hire_date").alias("tenure_days"))
+    tenure_days = F.datediff(clock.today, "hire_date").alias("tenure_days")
+    rows = with_finite_pay(silver).select("employee_id", "salary", tenure_days)
     scores = dict(zip("xy", _standard_scores(rows, [F.log("salary"), F.log1p("tenure_days")])))
     points = histogram(rows, "salary", "tenure_days").withColumns(scores)
     cell = [F.rint(F.asinh(axis) * _CELLS_PER_UNIT) for axis in "xy"]

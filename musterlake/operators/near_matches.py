@@ -66,6 +66,7 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
     sharing = listed.toDF("form", "a").join(listed.toDF("form", "b").hint("merge"), "form")
     candidates = sharing.where(F.col("a") < F.col("b")).select("a", "b")
     for side in "ab":
-        candidates = candidates.join(texts.select("number", "key", "tiles").toDF(side, f"key_{side}", f"tiles_{side}"), side)
+        described = texts.select("number", "key", "tiles").toDF(side, f"key_{side}", f"tiles_{side}")
+        candidates = candidates.join(described, side)
     is_match = (F.col("key_a.block") == F.col("key_b.block")) & (F.levenshtein("key_a.text", "key_b.text", 1) == 1)
     return candidates.where(is_match).select("key_a", "tiles_a", "key_b", "tiles_b")

@@ -138,11 +138,8 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
 
 
 def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
-    hot_groups = rows.sparkSession.createDataFrame(cuts)
-    if keys:
-        rows = rows.select("*", group_of(keys)).join(F.broadcast(hot_groups), GROUP, "left")
-    else:
-        rows = rows.withColumns({name: hot_groups.select(name).scalar() for name in (_HOT, _CUTS)})
+    hot_groups = F.broadcast(rows.sparkSession.createDataFrame(cuts))
+    rows = rows.select("*", group_of(keys)).join(hot_groups, GROUP, "left")
 
     # A binary search, written as plain projections so that it stays in generated code.
     rows = rows.withColumn(_SLICE, F.lit(0))

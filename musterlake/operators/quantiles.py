@@ -16,7 +16,9 @@ def histogram(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return materialize(rows.groupBy(*columns).agg(F.count("*").alias("frequency")), "histogram")
 
 
-def exact_quantiles(frequencies: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    frequencies: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
     """One row per group with its ``value_count`` and one column per named fraction.
 
     ``frequencies`` holds finite values with their ``frequency``; a value may be listed more than once.

@@ -47,7 +47,7 @@ def sample_slices(rows: DataFrame, keys: Sequence[str], slice_rows: int, *column
 
 def group_of(keys: Sequence[str]) -> Column:
     """The keys as one value, in which null equals null."""
-    return (F.struct(*keys) if keys else F.lit(0)).alias(GROUP)
+    return F.struct(*keys).alias(GROUP)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from musterlake.plans.feed import CHANGE_ORDER, arrival_quarter, is_delete, last
 from musterlake.schemas import EMPLOYEE_FIELDS
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
-from musterlake.sources.warehouse import Draft, Route, Table, Warehouse
+from musterlake.sources.warehouse import INTERNAL, Draft, Route, Table, Warehouse
 
 REJECTED_CHANGES = Table("rejected_changes", "Changes that were not applied, and why", {"quality": "quarantine"})
 
@@ -34,7 +34,7 @@ class CurrentTable:
 
     @property
     def deletions(self) -> Table:
-        return Table(f"{self.table.name}_deleted", f"Ids deleted from {self.table.name}", {"quality": "internal"})
+        return Table(f"{self.table.name}_deleted", f"Ids deleted from {self.table.name}", INTERNAL)
 
     def merge(self, draft: Draft, changes: DataFrame, bucket_count: int = DEFAULT_BUCKETS) -> list[str]:
         """Merge ``changes`` into the draft, ignoring rows without an id; return the rewritten buckets.
@@ -78,7 +78,7 @@ def merge_batch(warehouse: Warehouse, changes: DataFrame, batch_name: str, bucke
         warehouse.spark,
         [
             lambda: CURRENT_EMPLOYEES.merge(draft, changes, bucket_count),
-            lambda: draft.append(REJECTED_CHANGES, rejected, part=batch_name),
+            lambda: draft.append(REJECTED_CHANGES, rejected, part=f"batch {batch_name}"),
         ],
     )
     draft.commit()

@@ -24,9 +24,9 @@ from musterlake.plans.totals import mean_salary, mean_tenure, merge_totals, unit
 from musterlake.policy import NOT_SPECIFIED, SALARY_BANDS, TENURE_CATEGORIES, UNKNOWN
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
-from musterlake.sources.warehouse import Draft, Release, Table, Warehouse
+from musterlake.sources.warehouse import INTERNAL, Draft, Release, Table, Warehouse
 
-TOTALS = Table("report_totals", "Additive totals from which the reports are made", {"quality": "internal"})
+TOTALS = Table("report_totals", "Additive totals from which the reports are made", INTERNAL)
 
 
 @dataclass(frozen=True)

@@ -16,12 +16,12 @@ from musterlake.operators.skew import look_up
 from musterlake.plans.feed import CHANGE_ORDER, is_delete
 from musterlake.session import materialize
 from musterlake.sources.inputs import read_input
-from musterlake.sources.warehouse import Route, Table, Warehouse
+from musterlake.sources.warehouse import INTERNAL, Route, Table, Warehouse
 
 TRACKED_FIELDS = ("department", "job_title", "salary", "location", "status")
 
 HISTORY = Table("employee_history", "Dated versions of each employee's post, pay and status", {"quality": "silver"})
-HISTORY_CHANGES = Table("employee_history_changes", "Every change behind the history", {"quality": "internal"})
+HISTORY_CHANGES = Table("employee_history_changes", "Every change behind the history", INTERNAL)
 
 _OPEN = "open"
 

@@ -1,4 +1,4 @@
-"""Upkeep of a stored silver table between full refreshes."""
+"""Upkeep of stored tables between full refreshes."""
 
 from __future__ import annotations
 
@@ -37,13 +37,17 @@ def recluster(warehouse: Warehouse) -> DataFrame:
     with ``PublishConflict`` rather than losing them.
     """
     draft = warehouse.draft()
-    rows = draft.read(SILVER)
-    listing = draft.listings[SILVER.name]
-    as_described = Table(SILVER.name, listing.description, listing.tags)
-    draft.replace(as_described, clustered(rows, CLUSTER_COLUMNS, rows.count()))
+    draft.compact(SILVER.name, lambda rows: clustered(rows, CLUSTER_COLUMNS, rows.count()))
     return draft.commit().read(SILVER)
 
 
+def compact(warehouse: Warehouse, name: str) -> DataFrame:
+    """Merge the many small appends of any other table, such as bronze or a log, into well-sized files."""
+    draft = warehouse.draft()
+    draft.compact(name, lambda rows: rows.hint("rebalance"))
+    return draft.commit().read(name)
+
+
 def file_spread(stored_silver: DataFrame) -> DataFrame:
     """How many files a read of each department and status has to open."""
     file = F.col("_metadata.file_path") if stored_silver.inputFiles() else F.lit("")

@@ -17,10 +17,10 @@ from musterlake.plans.silver import RULE_COUNTS, SILVER, record_counts, stage_si
 from musterlake.schemas import BRONZE_SCHEMA, conform
 from musterlake.session import run_together
 from musterlake.sources.generator import generate_employees
-from musterlake.sources.inputs import read_input
+from musterlake.sources.inputs import read_archives, read_input
 from musterlake.sources.replay import ArchiveReplay
 from musterlake.sources.warehouse import Draft, Release, Table, Warehouse
-from musterlake.streaming.drops import load_landed_files, read_archives
+from musterlake.streaming.drops import load_landed_files
 
 REFRESH_LOG = Table("refresh_log", "The outcome of each refresh and the rules that stopped it", {"quality": "audit"})
 

@@ -112,7 +112,8 @@ def stage_silver(
 def record_counts(draft: Draft, counts: DataFrame, clock: RunClock, batch_id: int | None = None) -> DataFrame:
     """Keep rule counts with their run time. Repeating a run replaces its counts."""
     stamped = counts.withColumns({"run_time": clock.stamp, "batch_id": F.lit(batch_id).cast("long")})
-    return draft.append(RULE_COUNTS, stamped, part=f"{clock.as_of} {clock.run_time.isoformat()} {batch_id}")
+    run = f"as of {clock.as_of} at {clock.run_time.isoformat()}"
+    return draft.append(RULE_COUNTS, stamped, part=run if batch_id is None else None)
 
 
 def silver_rows(bronze: DataFrame, clock: RunClock) -> DataFrame:

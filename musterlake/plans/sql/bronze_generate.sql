@@ -18,7 +18,7 @@ vocabulary AS (
             || 'Maluleke Mkhize Modise Motaung Mudau Nel Ntuli Pillay Sebola Tau Venter Xaba', ' '
         ) AS last_names,
         ['Engineering', 'Sales', 'Marketing', 'HR', 'Finance', 'Operations', 'IT', 'Customer Support'] AS departments,
-        ['Manager', 'Senior Analyst', 'Analyst', 'Coordinator', 'Specialist', 'Director', 'Associate', 'Lead'] AS titles,
+        ['Manager', 'Senior Analyst', 'Analyst', 'Coordinator', 'Specialist', 'Director', 'Associate', 'Lead'] AS jobs,
         [
             'Johannesburg', 'Cape Town', 'Durban', 'Pretoria',
             'Port Elizabeth', 'Bloemfontein', 'East London', 'Polokwane'
@@ -30,7 +30,7 @@ SELECT
     last_names[1 + d['lname'] % 24] AS last_name,
     printf('employee%d@company.com', k) AS email,
     departments[1 + d['dept'] % 8] AS department,
-    titles[1 + d['job'] % 8] AS job_title,
+    jobs[1 + d['job'] % 8] AS job_title,
     (300000 + d['salary'] % 1200000)::DOUBLE AS salary,
     DATE '2020-01-01' + (d['hire'] % 1800)::INTEGER AS hire_date,
     locations[1 + d['loc'] % 8] AS location,

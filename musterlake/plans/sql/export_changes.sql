@@ -26,7 +26,9 @@ SELECT
     employee_id,
     CASE WHEN count(earlier) = 0 THEN 'added' WHEN count(later) = 0 THEN 'removed' ELSE 'changed' END AS change_kind,
     string_agg(
-        ['first_name', 'last_name', 'email', 'department', 'job_title', 'salary', 'hire_date', 'location', 'status'][field],
+        [
+            'first_name', 'last_name', 'email', 'department', 'job_title', 'salary', 'hire_date', 'location', 'status'
+        ][field],
         ',' ORDER BY field
     ) FILTER (earlier IS NOT NULL AND later IS NOT NULL) AS changed_fields
 FROM value_sets

@@ -11,7 +11,8 @@ blocks AS (
 ),
 scrambled AS (
     SELECT * REPLACE (
-        [(w * 32768 + w // 131072) * 461845907 % 4294967296 FOR w IN [v * 3432918353 % 4294967296 FOR v IN words]] AS words
+        [(w * 32768 + w // 131072) * 461845907 % 4294967296 FOR w IN [v * 3432918353 % 4294967296 FOR v IN words]]
+        AS words
     )
     FROM blocks
 ),

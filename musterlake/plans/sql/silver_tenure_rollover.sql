@@ -3,7 +3,7 @@ WITH staff AS (
         employee_id,
         hire_date,
         [
-            if(days >= 0, ['Entry Level', 'Mid Level', 'Senior Level'][1 + (days >= 730)::INT + (days >= 1825)::INT], NULL)
+            [NULL, 'Entry Level', 'Mid Level', 'Senior Level'][1 + len([d FOR d IN [0, 730, 1825] IF days >= d])]
             FOR days IN [DATE '2026-05-03' - hire_date, DATE '2026-06-03' - hire_date]
         ] AS categories
     FROM {{silver_enrich}}

@@ -28,12 +28,14 @@ def mix_drift(exports: DataFrame) -> DataFrame:
     ``distance`` is the total variation distance: the share of rows that would have to change their value.
     """
     fields = {name: F.col(name) for name in DEFAULT_LABELS} | {"salary_band": salary_band(F.col("salary"))}
-    counts = stack_fields(exports, fields, keep=["export_date"]).groupBy("export_date", "field_name", "field_value").count()
+    values = stack_fields(exports, fields, keep=["export_date"])
+    counts = values.groupBy(values.columns).count()
 
     # One row per export, so the calendar bounds what is collected and broadcast.
     sizes = sorted(exports.groupBy("export_date").count().collect())
     sides = [(*export, later[0], export is later) for earlier, later in pairwise(sizes) for export in (earlier, later)]
-    comparisons = small_frame(exports.sparkSession, sides, "export_date date, size long, later_date date, is_later boolean")
+    schema = "export_date date, size long, later_date date, is_later boolean"
+    comparisons = small_frame(exports.sparkSession, sides, schema)
 
     share, is_later = F.col("count") / F.col("size"), F.col("is_later")
     return (

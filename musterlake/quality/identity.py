@@ -1,4 +1,4 @@
-"""Where ids and people do not match one to one: repeated ids, double entries and returning staff."""
+"""Whatever is counted more than once: repeated ids, double entries, returning staff and files sent again."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from musterlake.functions.employee import has_id
 from musterlake.functions.text import folded, looks_like_email, names_where
 from musterlake.operators.components import connected_components
 from musterlake.operators.near_matches import within_one_edit
+from musterlake.operators.shaping import union_all
 from musterlake.operators.skew import look_up
 from musterlake.schemas import EMPLOYEE_FIELDS, RECORD_FIELDS
 from musterlake.session import materialize
-from musterlake.sources.inputs import read_input
+from musterlake.sources.inputs import read_archives, read_input
 
 # An address that more ids than this have used is a shared mailbox, not a person's.
 MAX_IDS_PER_ADDRESS = 5
@@ -83,6 +84,34 @@ def _address_links(uses: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(uploads: DataFrame) -> DataFrame:
+    """Archived uploads whose text had landed before, with that first file and the number of lines they repeat.
+
+    ``uploads`` also has a ``file_format``. Only a digest of each text is shuffled.
+    """
+    text = F.col("file_text")
+    body = F.when(F.col("file_format") == "csv", F.regexp_replace(text, r"\A[^\n]*+", "")).otherwise(text)
+    lines = F.size(F.array_remove(F.split(body, r"\r?\n"), "")).cast("long").alias("repeated_lines")
+    files = uploads.select("file_format", "file_name", "landed_at", F.sha2(text, 256).alias("digest"), lines)
+    files = materialize(files, "digests").where(F.col("repeated_lines") > 0)
+
+    first = F.min(F.struct("landed_at", "file_name"))
+    originals = files.groupBy("file_format", "digest").agg(
+        first["file_name"].alias("first_file_name"), first["landed_at"].alias("first_landed_at")
+    )
+    return (
+        look_up(files, materialize(originals, "originals"), ["file_format", "digest"])
+        .where(F.col("file_name") != F.col("first_file_name"))
+        .select("file_format", "file_name", "landed_at", "first_file_name", "first_landed_at", "repeated_lines")
+    )
+
+
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV and JSON uploads that were sent again under a new name, and so count twice in the reports."""
+    archives = read_archives(spark, data_dir, "csv", "json")
+    return resent_files(union_all(rows.withColumn("file_format", F.lit(name)) for name, rows in archives.items()))
+
+
 def duplicate_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once in the current export and so inflate its headcounts."""
     return repeated_ids(read_input(spark, data_dir, "bronze_employees"))

@@ -65,9 +65,10 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], one_in: int = 1_000)
     With the size used here no such value is missed, and no estimate is off by half the threshold.
     """
     tracked, listed = F.lit(8 * one_in), F.lit(2 * one_in)
-    sketches = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+    texts = rows.select(*[F.col(name).cast("string") for name in fields])
+    sketches = texts.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
         F.count("*").alias("row_count"),
-        *[F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked).alias(name) for name in fields],
+        *[F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in fields],
     )
     # Grouped by a constant, because merging no sketches at all is an error rather than an empty result.
     merged = sketches.groupBy(F.lit(True)).agg(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK
+from musterlake.functions.numbers import percentage
 from musterlake.operators.expectations import DROP, FAIL, broken_rules, flag_rows, passes_all, rule_counts
-from musterlake.plans.silver import employee_rules, record_counts, silver_enrich
+from musterlake.plans.silver import employee_rules, enrich_employees, record_counts, silver_enrich
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Route, Table, Warehouse
 
@@ -37,6 +38,20 @@ def quarantine_exports(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     return draft.commit().read(QUARANTINE)
 
 
+def rule_trend(exports: DataFrame) -> DataFrame:
+    """Each rule's outcome in each export, as of that export's date, beside its failure rate in the one before."""
+    enriched = enrich_employees(exports, REPORTING_CLOCK, keep=["export_date"])
+    failed_pct = percentage(F.col("failed"), F.col("passed") + F.col("failed"))
+    previous = F.lag(failed_pct).over(Window.partitionBy("rule").orderBy("export_date"))
+    counts = rule_counts(enriched, employee_rules(F.col("export_date")), by=["export_date"])
+    return counts.withColumns({"failed_pct": failed_pct, "previous_failed_pct": previous})
+
+
+def export_rule_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the quality of the past exports got better or worse, rule by rule."""
+    return rule_trend(read_input(spark, data_dir, "employee_exports"))
+
+
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every row of the current export, with one pass flag per rule."""
     rules = employee_rules(REPORTING_CLOCK.today)

@@ -1,7 +1,8 @@
 SELECT
     employee_id,
     count(*) AS row_count,
-    count(DISTINCT (first_name, last_name, email, department, job_title, salary, hire_date, location, status)) AS record_count,
+    count(DISTINCT (first_name, last_name, email, department, job_title, salary, hire_date, location, status))
+        AS record_count,
     concat_ws(
         ',',
         if(count(DISTINCT [first_name]) > 1, 'first_name', NULL),

@@ -14,13 +14,19 @@ days AS (
         count(change_id) AS change_count,
         median(delay) AS median_delay_seconds,
         max(delay) AS max_delay_seconds
-    FROM (SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date FROM changes)
+    FROM (
+        SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date FROM changes
+    )
     LEFT JOIN changes USING (load_date)
     GROUP BY load_date
 )
 SELECT
     *,
     if(count(*) OVER earlier = 28, median(change_count::DOUBLE) OVER earlier, NULL) AS usual_changes,
-    CASE WHEN change_count < usual_changes / 2 THEN 'low' WHEN change_count > usual_changes * 2 THEN 'high' ELSE 'none' END AS alert
+    CASE
+        WHEN change_count < usual_changes / 2 THEN 'low'
+        WHEN change_count > usual_changes * 2 THEN 'high'
+        ELSE 'none'
+    END AS alert
 FROM days
 WINDOW earlier AS (ORDER BY load_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)

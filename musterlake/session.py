@@ -93,16 +93,6 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def session_with(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
-    """A session on the same cluster with the same settings, but for ``values``."""
-    sibling = spark.newSession()
-    defaults = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **values}.items():
-        if defaults.get(key) != value:
-            sibling.conf.set(key, str(value))
-    return sibling
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,8 +1,13 @@
-"""Published tables under SQL names, with their descriptions and tags, for dashboards and ad-hoc queries."""
+"""Published tables under SQL names, with their descriptions and tags, for dashboards and ad-hoc queries.
+
+A table's folders are the partitions of an external table, ``<name>_folders``. Readers use the view ``<name>``,
+which selects the current folders, so a single ``ALTER VIEW`` switches them over. No statement here touches a file.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -12,54 +17,87 @@ from musterlake.schemas import quoted
 
 RESERVED_PROPERTIES = frozenset({"collation", "comment", "external", "location", "owner", "path", "provider"})
 
+_FOLDER = "stored_folder"
+
 
 @dataclass(frozen=True)
 class Definition:
-    """An external Parquet table. ``location`` may be a pattern that names several folders."""
-
     schema: StructType
     description: str
-    location: str | None = None
-    tags: Mapping[str, str] | None = None
+    tags: Mapping[str, str]
+    folders: Sequence[str]
 
 
 class Database:
-    """A database of the session's catalog. Its tables are external, so redefining one touches no files."""
+    """A database of the session's catalog, which is created if it does not exist."""
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
-        self._spark = spark
-        self._name = quoted(name)
+        self._spark, self._name, self._location = spark, quoted(name), location
         self._defined: dict[str, Definition] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {_literal(location)}")
 
     def define(self, name: str, wanted: Definition) -> None:
-        """Create a table or bring it up to date. Unless its columns change, it never stops being readable."""
-        table = f"{self._name}.{quoted(name)}"
-        known = self._defined.get(name) or self._find(table)
-        properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in wanted.tags.items())
-        if known and (known.schema, known.description) == (wanted.schema, wanted.description):
-            if known.location != wanted.location:
-                self._spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(wanted.location)}")
-            if properties and known.tags != wanted.tags:
-                self._spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({properties})")
-        else:
-            if known:
-                self._spark.sql(f"DROP TABLE {table}")
+        """Create the SQL name or bring it up to date."""
+        known = self._defined.get(name)
+        if known == wanted:
+            return
+        sql = self._spark.sql
+        view, table = f"{self._name}.{quoted(name)}", f"{self._name}.{quoted(name + '_folders')}"
+        schema, description, attached = self._stored(view, table, known)
+
+        if schema != wanted.schema:
+            if schema is not None:
+                sql(f"DROP TABLE {table}")
             columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in wanted.schema)
-            self._spark.sql(
-                f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_literal(wanted.location)} "
-                f"COMMENT {_literal(wanted.description)} {properties and f'TBLPROPERTIES ({properties})'}"
+            sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({_FOLDER} string) "
+                f"LOCATION {_literal(f'{self._location}/{name}')}"
             )
+            attached = set()
+
+        folders = {_key(folder): folder for folder in wanted.folders}
+        if added := sorted(folders.keys() - attached):
+            places = " ".join(f"{_partition(key)} LOCATION {_literal(folders[key])}" for key in added)
+            sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {places}")
+
+        is_current = f"{_FOLDER} IN ({', '.join(map(_literal, folders))})" if folders else "false"
+        rows = f"SELECT {', '.join(map(quoted, wanted.schema.names))} FROM {table} WHERE {is_current}"
+        pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in wanted.tags.items())
+        properties = f"TBLPROPERTIES ({pairs})" if pairs else ""
+        if description != wanted.description:
+            sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_literal(wanted.description)} {properties} AS {rows}")
+        else:
+            sql(f"ALTER VIEW {view} AS {rows}")
+            if properties and (known is None or known.tags != wanted.tags):
+                sql(f"ALTER VIEW {view} SET {properties}")
+
+        if outdated := sorted(attached - folders.keys()):
+            sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(_partition, outdated))}")
         self._defined[name] = wanted
 
-    def _find(self, table: str) -> Definition | None:
-        if not self._spark.catalog.tableExists(table):
-            return None
-        found = self._spark.catalog.getTable(table)
-        # Dropping a managed table would delete somebody else's data.
-        if found.tableType != "EXTERNAL":
+    def _stored(
+        self, view: str, table: str, known: Definition | None
+    ) -> tuple[StructType | None, str | None, set[str]]:
+        """The schema, description and folder keys that the catalog holds now."""
+        catalog = self._spark.catalog
+        if known:
+            return known.schema, known.description, set(map(_key, known.folders))
+        if not catalog.tableExists(table):
+            return None, None, set()
+        # Dropping a managed table, or its partitions, would delete somebody else's data.
+        if catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
-        return Definition(self._spark.table(table).schema, found.description)
+        description = catalog.getTable(view).description if catalog.tableExists(view) else None
+        attached = {row.partition.split("=")[1] for row in self._spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        return self._spark.table(table).drop(_FOLDER).schema, description, attached
+
+
+def _key(folder: str) -> str:
+    return hashlib.sha256(folder.encode()).hexdigest()[:20]
+
+
+def _partition(key: str) -> str:
+    return f"PARTITION ({_FOLDER} = {_literal(key)})"
 
 
 def _literal(text: str) -> str:

@@ -21,3 +21,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = INPUT_SCHEMAS[name]
     rows = conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), schema)
     return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
+def read_archives(spark: SparkSession, data_dir: str, *file_formats: str) -> dict[str, DataFrame]:
+    """The archived uploads of each file format: one row per file."""
+    return {file_format: read_input(spark, data_dir, f"{file_format}_drops") for file_format in file_formats}

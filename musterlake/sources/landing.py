@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from functools import cache
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from musterlake.functions.records import csv_fields, csv_record, json_fields, json_record
 from musterlake.operators.shaping import union_all
-from musterlake.session import session_with
+from musterlake.session import settings
 from musterlake.sources.folders import Folder
 
 READERS = {"csv": (csv_fields, csv_record), "json": (json_fields, json_record)}
@@ -23,12 +24,16 @@ _RESTORED = ".restored"
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """A reader that takes each file once, however old its modification time, in batches of about ``batch_bytes``."""
-    # Left alone, Spark looks up each new file in a task of its own.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    reader = session_with(spark, listing).readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
+def bulk_listing(spark: SparkSession) -> AbstractContextManager:
+    """While this holds, a stream looks up its new files in one task per core, not one task per file."""
+    tasks = spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def arriving_lines(spark: SparkSession, folders: Mapping[str, str], batch_bytes: int | None = None) -> DataFrame:
     """A stream of every line of every file in ``folders``, which maps a file format to its folder."""
     unknown = set(folders) - set(READERS)
@@ -125,7 +130,7 @@ def _line_columns(file_format: str) -> list[Column]:
     return [
         F.lit(file_format).alias("file_format"),
         F.when(is_restored, original_name).otherwise(name).alias("source_file"),
-        F.when(is_restored, landed_at).otherwise(F.col("_metadata.file_modification_time")).alias("ingestion_timestamp"),
+        F.coalesce(F.when(is_restored, landed_at), "_metadata.file_modification_time").alias("ingestion_timestamp"),
         F.col("_metadata.file_path").alias("file_key"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),

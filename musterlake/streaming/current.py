@@ -22,7 +22,7 @@ from musterlake.plans.silver import employee_rules, enrich_employees
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
 from musterlake.sources.replay import TableReplay
-from musterlake.sources.warehouse import Draft, Table, Warehouse
+from musterlake.sources.warehouse import INTERNAL, Draft, Table, Warehouse
 from musterlake.streaming.runner import drain_each, start_stream
 
 CLEAN_EMPLOYEES = CurrentTable(
@@ -30,12 +30,14 @@ CLEAN_EMPLOYEES = CurrentTable(
     ("employee_id", "full_name", "email", "department", "salary", "hire_date", "status", "is_active"),
 )
 PLACEMENTS = CurrentTable(
-    Table("placements", "The department and active pay of each employee", {"quality": "internal"}),
+    Table("placements", "The department and active pay of each employee", INTERNAL),
     ("employee_id", "department", "is_active", "active_pay"),
 )
-BUCKET_TOTALS = Table("placement_totals", "Headcount and payroll per bucket and department", {"quality": "internal"})
+BUCKET_TOTALS = Table("placement_totals", "Headcount and payroll per bucket and department", INTERNAL)
 LIVE_DEPARTMENTS = Table(
-    "live_departments", "Live headcount and payroll per department", {"quality": "gold", "report_type": "live_headcount"}
+    "live_departments",
+    "Live headcount and payroll per department",
+    {"quality": "gold", "report_type": "live_headcount"},
 )
 
 _LIVE_FIGURES = ("employee_count", "active_count", "active_payroll_zar")
@@ -58,15 +60,15 @@ def follow_clean_employees(
         for rule in employee_rules(clock.today)
         if rule.action == DROP
     ]
-    counts = passes_all(rules, FAIL, DROP)
+    is_valid, failed_rules = passes_all(rules, FAIL, DROP), broken_rules(rules).alias("failed_rules")
 
     def apply(draft: Draft, batch: DataFrame, batch_id: int) -> None:
         cleaned = enrich_employees(batch, clock, keep=[*CHANGE_ORDER, "change_type", F.struct("*").alias("delivered")])
-        rejected = cleaned.where(~counts.eqNullSafe(True)).select("delivered.*", broken_rules(rules).alias("failed_rules"))
+        rejected = cleaned.where(~is_valid.eqNullSafe(True)).select("delivered.*", failed_rules)
         run_together(
             warehouse.spark,
             [
-                lambda: CLEAN_EMPLOYEES.merge(draft, cleaned.where(counts), bucket_count),
+                lambda: CLEAN_EMPLOYEES.merge(draft, cleaned.where(is_valid), bucket_count),
                 lambda: draft.append(REJECTED_CHANGES, rejected),
             ],
         )

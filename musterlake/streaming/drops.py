@@ -12,11 +12,11 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from musterlake.operators.shaping import union_all
 from musterlake.plans.bronze import BRONZE
 from musterlake.schemas import LANDED_SCHEMA, schema_of
-from musterlake.sources.inputs import read_input
-from musterlake.sources.landing import arriving_lines, content_lines, parse_lines
+from musterlake.sources.inputs import read_archives
+from musterlake.sources.landing import arriving_lines, bulk_listing, content_lines, parse_lines
 from musterlake.sources.replay import ArchiveReplay
 from musterlake.sources.warehouse import Draft, Route, Table, Warehouse
-from musterlake.streaming.runner import drain, drain_each, start_stream
+from musterlake.streaming.runner import drain, start_stream
 
 REJECTED_LINES = Table("rejected_lines", "Uploaded lines that could not be read", {"quality": "quarantine"})
 FILE_LEDGER = Table("file_ledger", "Accepted and rejected lines of each uploaded file", {"quality": "audit"})
@@ -54,7 +54,8 @@ def watch_landing_folders(
 
 def load_landed_files(warehouse: Warehouse, folders: Mapping[str, str], batch_bytes: int | None = None) -> None:
     """Load the files that are new since the last call, and return. Files already loaded are not opened again."""
-    drain(watch_landing_folders(warehouse, folders, batch_bytes=batch_bytes))
+    with bulk_listing(warehouse.spark):
+        drain(watch_landing_folders(warehouse, folders, batch_bytes=batch_bytes))
 
 
 def _ledger(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -65,13 +66,10 @@ def _ledger(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
-def read_archives(spark: SparkSession, data_dir: str, *file_formats: str) -> dict[str, DataFrame]:
-    return {file_format: read_input(spark, data_dir, f"{file_format}_drops") for file_format in file_formats}
-
-
 def _ingest_archive(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "uploads")
-    load_landed_files(warehouse, ArchiveReplay(read_archives(spark, data_dir, file_format)).land_all())
+    folders = ArchiveReplay(read_archives(spark, data_dir, file_format)).land_all()
+    load_landed_files(warehouse, folders)
     return warehouse.read(BRONZE).drop("file_format")
 
 
@@ -89,5 +87,6 @@ def stream_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the uploads of both formats land over time, with restarts in between, and return the ledger."""
     replay = ArchiveReplay(read_archives(spark, data_dir, "csv", "json"))
     warehouse = Warehouse.scratch(spark, "uploads")
-    drain_each(replay.deliveries(), lambda: watch_landing_folders(warehouse, replay.folders))
+    for _ in replay.deliveries():
+        load_landed_files(warehouse, replay.folders)
     return warehouse.read(FILE_LEDGER)

@@ -12,10 +12,11 @@ from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, Strin
 from musterlake.functions.records import json_members, json_type
 from musterlake.functions.text import strict_date
 from musterlake.schemas import EMPLOYEE_TYPES, schema_of
-from musterlake.sources.landing import arriving_lines, content_lines
+from musterlake.sources.inputs import read_archives
+from musterlake.sources.landing import arriving_lines, bulk_listing, content_lines
 from musterlake.sources.replay import ArchiveReplay
 from musterlake.sources.warehouse import Draft, Route, Table, Warehouse
-from musterlake.streaming.drops import REJECTED_LINES, REJECTED_SCHEMA, read_archives
+from musterlake.streaming.drops import REJECTED_LINES, REJECTED_SCHEMA
 from musterlake.streaming.runner import drain_each, start_stream
 
 WIDENING_BRONZE = Table(
@@ -121,5 +122,6 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the JSON uploads land over time, with restarts in between, and return the widened table."""
     replay = ArchiveReplay(read_archives(spark, data_dir, "json"))
     warehouse = Warehouse.scratch(spark, "widening")
-    drain_each(replay.deliveries(), lambda: watch_evolving_json(warehouse, replay.folders["json"]))
+    with bulk_listing(spark):
+        drain_each(replay.deliveries(), lambda: watch_evolving_json(warehouse, replay.folders["json"]))
     return warehouse.read(WIDENING_BRONZE)

@@ -19,7 +19,16 @@ from musterlake.operators.expectations import Expectation, without_failing
 from musterlake.operators.shaping import union_all
 from musterlake.plans.bronze import BRONZE
 from musterlake.plans.feed import arrival_quarter
-from musterlake.plans.gold import ALL_REPORTS, REPORTS, STATUSES, SUMMARY, Report, stage_reports, totals_are_current, workforce_share
+from musterlake.plans.gold import (
+    ALL_REPORTS,
+    REPORTS,
+    STATUSES,
+    SUMMARY,
+    Report,
+    stage_reports,
+    totals_are_current,
+    workforce_share,
+)
 from musterlake.plans.silver import SILVER, employee_rules, stage_silver
 from musterlake.schemas import BRONZE_SCHEMA, conform
 from musterlake.sources.inputs import read_input

@@ -12,6 +12,10 @@ SELECT
     quarter_start,
     input_rows,
     bad_id_rows,
-    CASE WHEN quarter_start = stop THEN 'failed' WHEN quarter_start > stop THEN 'not_reached' ELSE 'published' END AS outcome,
+    CASE
+        WHEN quarter_start = stop THEN 'failed'
+        WHEN quarter_start > stop THEN 'not_reached'
+        ELSE 'published'
+    END AS outcome,
     if(outcome = 'published', kept_rows, 0) AS silver_rows
 FROM quarters, stopping

@@ -26,7 +26,7 @@ ODD_VALUES = {
     "first_name": [None, "", " ", " Ada ", "ADA", "Ада"],
     "last_name": [None, "", "Quil", "Quilll", "uill", "Qiull", " QUILL", "Quíll", "Qu𝓲ll", "Q", "Z", "x" * 300],
     "email": [None, "", "@.", "a.b@c", " Shared@Staff.Example ", "\tshared@staff.example", " a@b.c", "a\n@\n."],
-    "department": [None, "", "Unknown", " unknown", "billing", "Billing ", 'Risk, "Audit"', "ÉTUDES", "études", "￿", "𐀀"],
+    "department": [None, "", "Unknown", " unknown", "billing", "Billing ", 'Risk, "Audit"', "ÉTÉ", "été", "ｚ", "𐀀"],
     "job_title": [None, "", "Not Specified", "clerk", "Clerk ", "back\\slash", "note " * 600],
     "salary": [None, 0.0, -0.0, -1.0, 0.01, 249_999.0, 250_000.0, 399_999.99, 400_000.0, 700_000.0, 999_999.0]
     + [1_000_000.0, 1_300_000.0, 1_234_567.89, 2_000_000.0, 2_000_000.05, 2_000_001.0, 45_000_000.0],
@@ -35,8 +35,9 @@ ODD_VALUES = {
     "location": [None, "", "Unknown", "NORTHTOWN", " Northtown"],
     "status": [None, "", "ACTIVE", " Active", "on leave", "On Leave ", "TERMINATED", " Terminated", "Unknown"],
 }
-ODD_IDS = [" ", "emp00001", "EMP00001 ", "EMP￿", "EMP𐀀"]
+ODD_IDS = [" ", "emp00001", "EMP00001 ", "EMPｚ", "EMP𐀀"]
 EXPORT_DATES = [date(2025, 4, 30), date(2025, 7, 31), date(2025, 10, 31)]
+SAME_LOCAL_TIME = [utc(2025, 11, 2, 8, 30), utc(2025, 11, 2, 9, 30)]
 FILE_NAMES = ["plain", "_hidden", ".dot", "with space+plus", "a/b:c*[1]{2}", "100%25.gz", "Ünï 𐀀", "-1~x.restored"]
 
 BROKEN_CSV_LINES = [
@@ -96,13 +97,14 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     ids = [f"EMP{number:05d}" for number in range(1, 400)] + ODD_IDS
     staff = [_record(random, employee_id) for employee_id in [*ids, *random.sample(ids, 100), *["EMP00000"] * 250]]
     not_finite = [
-        staff[0] | {"department": f"Pay {pay}", "status": "Suspended", "salary": pay} for pay in (math.nan, math.inf, 1e300)
+        staff[0] | {"department": f"Pay {pay}", "status": "Suspended", "salary": pay}
+        for pay in (math.nan, math.inf, 1e300)
     ]
     bronze = staff + random.sample(staff, 30) + not_finite * (seed % 2 == 0)
     return _write(
         folder,
         {
-            "bronze_employees": [row | {"ingestion_timestamp": utc(2025, 11, 2, random.choice([8, 9]), 30)} for row in bronze],
+            "bronze_employees": [row | {"ingestion_timestamp": random.choice(SAME_LOCAL_TIME)} for row in bronze],
             "employee_exports": _exports(random, staff + not_finite),
             "employee_feed": _feed(random, staff + not_finite),
             "csv_drops": _drops(random, staff, _csv_line, BROKEN_CSV_LINES[2:] + [" "], ",".join(EMPLOYEE_FIELDS)),
@@ -169,13 +171,15 @@ def _feed(random: Random, staff: list[dict]) -> list[dict]:
             record |= dict.fromkeys(RECORD_FIELDS)
         if arrived.year == 2026 and random.random() < 0.01:
             record["employee_id"] = random.choice([None, ""])
-        rows.append({"change_id": change_id, "change_type": kind, "changed_at": made, "ingestion_timestamp": arrived} | record)
+        record |= {"change_id": change_id, "change_type": kind, "changed_at": made, "ingestion_timestamp": arrived}
+        rows.append(record)
     return rows + random.sample(rows, 200)
 
 
 def _csv_line(random: Random, record: dict) -> str:
     text = io.StringIO()
-    csv.writer(text, lineterminator="", quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record.values())
+    quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    csv.writer(text, lineterminator="", quoting=quoting).writerow(record.values())
     return text.getvalue()
 
 
@@ -186,11 +190,12 @@ def _json_line(random: Random, record: dict) -> str:
 
 def _drops(random: Random, staff: list[dict], to_line, broken: list[str], header: str) -> list[dict]:
     texts = ["", header]
-    for number in range(len(FILE_NAMES) - len(texts)):
+    for number in range(4):
         lines = [to_line(random, record) for record in random.sample(staff, 40)] + broken + ["", header]
         first = [header, "", lines[0]][number % 3]
         ending = random.choice(["\n", "\r\n"])
         texts.append(ending.join([first, *random.sample(lines, len(lines))]) + random.choice(["", ending]))
+    texts += [texts[1], texts[-1]]
     return [
         {"file_name": name, "landed_at": utc(2025, 1 + number, 1, 12, 0, 0, 123_456), "file_text": text}
         for number, (name, text) in enumerate(zip(random.sample(FILE_NAMES, len(FILE_NAMES)), texts))

@@ -82,7 +82,7 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -41,7 +41,8 @@ def test_frequent_values_of_the_feed(spark, data_dir):
 def test_frequent_values_among_far_more_values_than_a_sketch_holds(spark):
     number = F.col("id")
     value = F.when(number % 3 == 0, -1).when(number % 1_000 < 200, -2 - number % 1_000).when(number < 900, -999)
-    rows = spark.range(0, 300_000, numPartitions=7).select(value.otherwise(number).alias("value"), F.lit(None).alias("none"))
+    columns = {"value": value.otherwise(number), "none": F.lit(None)}
+    rows = spark.range(0, 300_000, numPartitions=7).withColumns(columns)
     found = frequent_values(rows, ["value", "none"]).collect()
     assert_frequent({row.field_value: row.approx_rows for row in found}, rows.toArrow()["value"].to_pylist())
 

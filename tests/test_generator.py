@@ -32,7 +32,8 @@ def test_ids_grow_past_five_digits_and_stay_unique(spark):
 
 
 def test_a_row_does_not_depend_on_the_size_or_partitions_of_the_table(spark):
-    first_of_many = generate_employees(spark, 200_000, CLOCK).where(F.col("employee_id").between("EMP00001", "EMP00050"))
+    many = generate_employees(spark, 200_000, CLOCK)
+    first_of_many = many.where(F.col("employee_id").between("EMP00001", "EMP00050"))
     assert_same_rows(first_of_many, generate_employees(spark, 50, CLOCK))
 
 
@@ -47,7 +48,9 @@ def test_the_demonstration_company_has_51_of_200_in_the_middle_band(spark):
 
 
 def test_the_vocabulary_can_be_replaced(spark):
-    vocabulary = Vocabulary(departments=("Stores",), statuses=(("Away", 1),), first_hire_date=date(2001, 2, 3), hiring_days=1)
+    vocabulary = Vocabulary(
+        departments=("Stores",), statuses=(("Away", 1),), first_hire_date=date(2001, 2, 3), hiring_days=1
+    )
     found = generate_employees(spark, 20, CLOCK, vocabulary).select("department", "status", "hire_date").distinct()
     assert [tuple(row) for row in found.collect()] == [("Stores", "Away", date(2001, 2, 3))]
 

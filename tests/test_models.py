@@ -28,7 +28,8 @@ def data_dir(request) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [pay_factor_effects, salary_model, department_suggestion, attrition_model, workforce_segments, hiring_forecast]
+    "job",
+    [pay_factor_effects, salary_model, department_suggestion, attrition_model, workforce_segments, hiring_forecast],
 )
 def test_no_rows_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
@@ -46,18 +47,21 @@ def test_pay_effects_equal_a_dense_ridge_regression(spark, data_dir):
 
 def test_expected_salaries_are_plausible_and_beat_the_median(spark, data_dir, sample_dir):
     found = salary_model(spark, data_dir).toArrow()
-    sql = "SELECT employee_id, job_title, salary, (salary BETWEEN 25e4 AND 2e6) IS true AS is_training FROM bronze_employees"
+    sql = """SELECT employee_id, job_title, salary, (salary BETWEEN 250000 AND 2000000) IS true AS is_training
+             FROM bronze_employees"""
     assert_same_rows(found.drop_columns("expected_salary"), query(data_dir, sql))
     rows = found.to_pandas()
     assert rows.expected_salary.between(250_000, 2_000_000).all()
     if data_dir == sample_dir:
         known = rows[rows.is_training]
-        assert (known.salary - known.expected_salary).abs().mean() <= 0.6 * (known.salary - known.salary.median()).abs().mean()
+        error = (known.salary - known.expected_salary).abs().mean()
+        assert error <= 0.6 * (known.salary - known.salary.median()).abs().mean()
 
 
 def test_suggested_departments_are_real_and_beat_the_largest(spark, data_dir, sample_dir):
     found = department_suggestion(spark, data_dir).toArrow()
-    sql = """SELECT employee_id, department, (lower(trim(department, ' ')) NOT IN ('', 'unknown')) IS true AS is_labelled
+    sql = """SELECT employee_id, department,
+                    (lower(trim(department, ' ')) NOT IN ('', 'unknown')) IS true AS is_labelled
              FROM bronze_employees"""
     assert_same_rows(found.drop_columns("suggested_department"), query(data_dir, sql))
     rows = found.to_pandas()
@@ -72,7 +76,8 @@ def test_nobody_is_scored_by_their_own_rows(spark):
     rows = frame(spark, [first, first, second])
     salaries = {row.employee_id: row.expected_salary for row in expected_salaries(rows).collect()}
     assert salaries == pytest.approx({"A": 900_000, "B": 300_000})
-    assert {row.employee_id: row.suggested_department for row in suggested_departments(rows).collect()} == {"A": "Y", "B": "X"}
+    suggestions = {row.employee_id: row.suggested_department for row in suggested_departments(rows).collect()}
+    assert suggestions == {"A": "Y", "B": "X"}
 
 
 def test_only_the_sole_teacher_goes_without_an_answer(spark):
@@ -87,8 +92,10 @@ def test_only_the_sole_teacher_goes_without_an_answer(spark):
 def test_leavers_had_the_higher_risks(spark, data_dir, sample_dir):
     found = attrition_model(spark, data_dir).toArrow()
     is_staff = "employee_id <> '' AND lower(status) IS DISTINCT FROM 'terminated'"
-    sql = f"""SELECT DISTINCT employee_id, employee_id NOT IN (SELECT employee_id FROM bronze_employees WHERE {is_staff}) AS has_left
-              FROM employee_exports WHERE {is_staff} AND export_date = (SELECT max(export_date) FROM employee_exports)"""
+    sql = f"""SELECT DISTINCT employee_id,
+                     employee_id NOT IN (SELECT employee_id FROM bronze_employees WHERE {is_staff}) AS has_left
+              FROM employee_exports
+              WHERE {is_staff} AND export_date = (SELECT max(export_date) FROM employee_exports)"""
     assert_same_rows(found.drop_columns("leave_risk"), query(data_dir, sql))
     rows = found.to_pandas()
     assert rows.leave_risk.between(0, 1).all()
@@ -104,7 +111,8 @@ def test_a_single_export_gives_everybody_the_same_risk(spark):
 
 def test_segments_are_tight_settled_and_numbered_by_pay(spark, data_dir):
     found = workforce_segments(spark, data_dir).toArrow()
-    sql = f"SELECT employee_id, salary, (DATE '2026-05-03' - hire_date)::INT AS tenure_days FROM ({statement('paid_rows')})"
+    sql = f"""SELECT employee_id, salary, (DATE '2026-05-03' - hire_date)::INT AS tenure_days
+              FROM ({statement("paid_rows")})"""
     assert_same_rows(found.drop_columns("segment"), query(data_dir, sql))
     rows = found.to_pandas()
     points = np.column_stack([np.log(rows.salary.astype(float)), np.log1p(rows.tenure_days)])
@@ -139,7 +147,8 @@ def test_the_forecast_beats_repeating_last_year(spark, data_dir, sample_dir):
     rows = found.to_pandas().merge(actual.to_pandas())
     assert all(0 <= forecast < math.inf for forecast in rows.forecast_hires)
     if data_dir == sample_dir:
-        error, naive_error = (((rows[guess] - rows.actual_hires) ** 2).sum() for guess in ("forecast_hires", "hires_year_ago"))
+        error = ((rows.forecast_hires - rows.actual_hires) ** 2).sum()
+        naive_error = ((rows.hires_year_ago - rows.actual_hires) ** 2).sum()
         assert error <= 0.8 * naive_error
 
 

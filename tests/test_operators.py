@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from musterlake.operators import linear, near_matches
 from musterlake.operators.components import connected_components
 from musterlake.operators.dominance import count_dominating
-from musterlake.operators.expectations import DROP, FAIL, Expectation, RuleViolation, enforce, rule_counts, without_failing
+from musterlake.operators.expectations import (
+    DROP,
+    FAIL,
+    Expectation,
+    RuleViolation,
+    enforce,
+    rule_counts,
+    without_failing,
+)
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.quantiles import exact_quantiles, histogram
 from musterlake.operators.skew import clustered, look_up
@@ -26,11 +34,11 @@ from tests.helpers import assert_same_rows, plan_of
 def skewed(spark):
     random = Random(1)
     keys = ["hot"] * 10 + [None] * 5 + [f"key {number}" for number in range(15)]
-    rows = [(random.choice(keys), random.randrange(5), serial, random.choice([None, 1, 2, 3])) for serial in range(3_000)]
+    rows = [(random.choice(keys), random.randrange(5), n, random.choice([None, 1, 2, 3])) for n in range(3_000)]
     return small_frame(spark, rows, "key string, day int, serial int, value int")
 
 
-@pytest.mark.parametrize("keys, slice_rows", [(["key"], 1), (["key"], 200), (["key"], 10_000), ([], 100)])
+@pytest.mark.parametrize("keys, slice_rows", [(["key"], 1), (["key"], 200), (["key"], 10_000), (["key", "day"], 100)])
 def test_sliced_windows_equal_plain_ones(skewed, keys, slice_rows):
     found = (
         order_groups(skewed, keys, ["day", "serial"], slice_rows=slice_rows)
@@ -95,7 +103,7 @@ def test_dominance_counts_equal_comparing_all_pairs(spark, days):
     random = Random(3)
     rows = [(n, random.choice("aab"), random.choice(days), float(random.randrange(40))) for n in range(1_500)]
     stored = small_frame(spark, rows, "n long, key string, day int, pay double")
-    expected = Counter(n for (n, k, d, p), (_, key, day, pay) in product(rows, rows) if key == k and day > d and pay > p)
+    expected = Counter(a[0] for a, b in product(rows, rows) if b[1] == a[1] and b[2] > a[2] and b[3] > a[3])
     assert dict(count_dominating(stored, "n", ["key"], F.col("day"), F.col("pay")).collect()) == expected
 
 
@@ -104,7 +112,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     star = [("star", f"star {n}") for n in range(300)]
     ring = [("ring a", "ring b"), ("ring b", "ring c"), ("ring c", "ring a"), ("ring b", "ring a"), ("alone", "alone")]
     members = defaultdict(list)
-    for vertex, component in connected_components(small_frame(spark, chain + star + ring, "a string, b string")).collect():
+    edges = small_frame(spark, chain + star + ring, "a string, b string")
+    for vertex, component in connected_components(edges).collect():
         members[component].append(vertex.split()[0])
     assert sorted(members.values()) == [["chain"] * 601, ["ring"] * 3, ["star"] * 301]
 
@@ -123,7 +132,8 @@ def test_near_matches_equal_comparing_all_pairs(spark, monkeypatch):
     for (a, block_a, text_a), (b, block_b, text_b) in combinations(sorted(rows), 2):
         if a != b and block_a == block_b and edits(text_a, text_b) <= 1:
             expected[a, b] = min(edits(text_a, text_b), expected.get((a, b), 1))
-    found = near_matches.within_one_edit(small_frame(spark, rows, "n int, block int, word string"), "n", ["block"], "word")
+    words = small_frame(spark, rows, "n int, block int, word string")
+    found = near_matches.within_one_edit(words, "n", ["block"], "word")
     assert sorted(found.collect()) == sorted((*pair, distance) for pair, distance in expected.items())
 
 
@@ -133,7 +143,8 @@ def test_both_solvers_equal_numpy(spark, monkeypatch, max_local_entries):
     random = np.random.default_rng(5)
     half, targets = random.normal(size=(4, 4)), random.normal(size=4)
     matrix = half @ half.T + np.eye(4)
-    entries = small_frame(spark, [(*at, entry) for at, entry in np.ndenumerate(matrix)], "unknown long, other long, entry double")
+    cells = [(*at, entry) for at, entry in np.ndenumerate(matrix)]
+    entries = small_frame(spark, cells, "unknown long, other long, entry double")
     found = linear.solve(entries, small_frame(spark, enumerate(targets), "unknown long, target double"), 1e-9)
     assert [row.solution for row in sorted(found.collect())] == pytest.approx(np.linalg.solve(matrix, targets))
 

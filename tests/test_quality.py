@@ -94,7 +94,8 @@ def test_the_audit_sample_ignores_row_order_and_copies_and_varies_evenly_with_th
     shuffled = union_all([rows, rows.limit(5_000)]).orderBy(F.rand(1))
     assert_same_rows(sample_departments(shuffled, seed=1), sample_departments(rows, seed=1))
 
-    one, other = ({int(row.employee_id) for row in sample_departments(rows, seed, one_in=4).collect()} for seed in (1, 2))
+    samples = [sample_departments(rows, seed, one_in=4).collect() for seed in (1, 2)]
+    one, other = ({int(row.employee_id) for row in sample} for sample in samples)
     assert len(one) == len(other) == 5_000
     assert len(one & other) == pytest.approx(1_250, abs=120)
     assert list(Counter(number // 4_000 for number in one).values()) == pytest.approx([1_000] * 5, abs=110)

@@ -37,7 +37,8 @@ def test_a_refresh_is_described_clustered_and_repeatable(spark, warehouse, awkwa
         assert spark.catalog.getTable(f"{warehouse.database}.{table.name}").description
     assert [second.tag(table, "quality") for table in PUBLISHED] == ["bronze", "silver", *["gold"] * 5]
     counts = records(second.read(RULE_COUNTS))
-    assert [(row["passed"] + row["failed"], row["run_time"]) for row in counts] == [(source.count(), CLOCK.run_time)] * 8
+    assert [row["passed"] + row["failed"] for row in counts] == [source.count()] * 8
+    assert {row["run_time"] for row in counts} == {CLOCK.run_time}
     assert_clustered(second.read(SILVER))
 
 
@@ -65,7 +66,8 @@ def test_a_resumed_run_takes_over_the_layers_that_were_finished(spark, warehouse
     assert not warehouse.latest().listings
 
     built = []
-    release = refresh(Warehouse(spark, warehouse.folder.path), source, CLOCK, run_id="night/1", on_layer_built=built.append)
+    reopened = Warehouse(spark, warehouse.folder.path)
+    release = refresh(reopened, source, CLOCK, run_id="night/1", on_layer_built=built.append)
     assert built == ["gold"]
     assert (release.read(SILVER).count(), SUMMARY.read(release).first().total_employees) == (2, 2)
 

@@ -45,9 +45,9 @@ CASES = [
     ({"salary": 2_000_000.05}, {}, ""),
     ({"salary": 2_000_001.0}, {}, UNUSUAL_PAY),
     ({"salary": math.nan}, {"salary_band": TOP}, UNUSUAL_PAY),
-    ({"hire_date": days_ago(0)}, {"tenure_years": Decimal("0.00"), "tenure_category": "Entry Level"}, ""),
-    ({"hire_date": days_ago(-30)}, {"tenure_years": Decimal("0.00"), "tenure_category": "Entry Level"}, "valid_hire_date"),
-    ({"hire_date": None}, {"tenure_years": Decimal("0.00"), "tenure_category": "Senior Level"}, "valid_hire_date"),
+    ({"hire_date": days_ago(0)}, {"tenure_years": 0, "tenure_category": "Entry Level"}, ""),
+    ({"hire_date": days_ago(-30)}, {"tenure_years": 0, "tenure_category": "Entry Level"}, "valid_hire_date"),
+    ({"hire_date": None}, {"tenure_years": 0, "tenure_category": "Senior Level"}, "valid_hire_date"),
     ({"hire_date": days_ago(729)}, {"tenure_years": Decimal("2.00"), "tenure_category": "Entry Level"}, ""),
     ({"hire_date": days_ago(730)}, {"tenure_years": Decimal("2.00"), "tenure_category": "Mid Level"}, ""),
     ({"hire_date": days_ago(1824)}, {"tenure_years": Decimal("4.99"), "tenure_category": "Mid Level"}, ""),

@@ -9,7 +9,7 @@ import pytest
 
 from musterlake.analytics import careers, dashboard, headcount, pay
 from musterlake.plans import bronze, current, drills, exports, gold, history, maintenance, refresh, silver
-from musterlake.quality import configured, drift, identity, profile, reconcile, rules
+from musterlake.quality import configured, drift, identity, mending, profile, reconcile, rules
 from musterlake.statements import statement
 from musterlake.streaming import current as live
 from musterlake.streaming import drops, layers, monitors
@@ -49,6 +49,9 @@ JOBS = [
     rules.quality_flags,
     rules.quality_metrics,
     rules.quality_quarantine,
+    rules.export_rule_trend,
+    mending.mended_department_report,
+    identity.resent_uploads,
     configured.quality_configured_rules,
     profile.bronze_column_profile,
     profile.label_variants,

@@ -27,7 +27,8 @@ LINE = "E1,Ada,Quill,a@b.c,Billing,Clerk,500000,2020-01-01,Northtown,Active"
 LINES = [
     ("csv", LINE, {"salary": 500_000.0, "hire_date": date(2020, 1, 1), "status": "Active"}),
     ("csv", ',"",,,,,,,,', dict.fromkeys(EMPLOYEE_FIELDS)),
-    ("csv", ' E ,"a,""b""",#\\,,,,"-1.50",,,', {"employee_id": " E ", "first_name": 'a,"b"', "last_name": "#\\", "salary": -1.5}),
+    ("csv", ' E ,"a,""b""",#\\,,,,,,,', {"employee_id": " E ", "first_name": 'a,"b"', "last_name": "#\\"}),
+    ("csv", ',,,,,,"-1.50",,,', {"salary": -1.5}),
     ("csv", '"' + 'x""' * 50_000 + '",,,,,,,,,', {"employee_id": 'x"' * 50_000}),
     ("csv", ",,,,,,,2024-02-29,,", {"hire_date": date(2024, 2, 29)}),
     ("csv", ",,,,,,,2023-02-29,,", None),
@@ -53,7 +54,8 @@ LINES = [
 @pytest.fixture(scope="module")
 def parsed(spark) -> dict[int, dict]:
     rows = [(file_format, str(number), None, line) for number, (file_format, line, _) in enumerate(LINES)]
-    lines = small_frame(spark, rows, "file_format string, source_file string, ingestion_timestamp timestamp, line string")
+    schema = "file_format string, source_file string, ingestion_timestamp timestamp, line string"
+    lines = small_frame(spark, rows, schema)
     return {int(row["source_file"]): row for row in records(parse_lines(lines.repartition(2), ["csv", "json"]))}
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from musterlake.plans.maintenance import compact
 from musterlake.session import work_folder
 from musterlake.sources.warehouse import PublishConflict, Route, Table, Warehouse
 
@@ -49,12 +50,20 @@ def test_sql_users_see_the_rows_description_and_tags(spark, warehouse):
     assert dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) == {"quality": "test", "step": "1"}
 
 
-def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
-    warehouse.replace(OTHERS, spark.range(1))
-    spark.range(3).write.saveAsTable(f"{warehouse.database}.numbers")
-    with pytest.raises(ValueError, match="not an external table"):
+@pytest.mark.parametrize("name", ["numbers", "numbers_folders"])
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, name):
+    spark.range(3).write.saveAsTable(f"{warehouse.database}.{name}")
+    with pytest.raises((ValueError, PySparkException), match=name):
         warehouse.replace(NUMBERS, spark.range(1))
-    assert ids(spark.table(f"{warehouse.database}.numbers")) == [0, 1, 2]
+    assert ids(spark.table(f"{warehouse.database}.{name}")) == [0, 1, 2]
+
+
+def test_a_later_process_takes_over_the_sql_names_and_no_file_is_lost(spark, warehouse):
+    earlier = warehouse.replace(NUMBERS, spark.range(1))
+    Warehouse(spark, warehouse.folder.path, warehouse.database).replace(NUMBERS, spark.range(5, 7))
+    assert ids(spark.table(f"{warehouse.database}.numbers")) == [5, 6]
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.database}.numbers_folders").count() == 1
+    assert ids(earlier) == [0]
 
 
 def test_names_and_tags_that_the_catalog_would_refuse_are_refused_before_any_write():
@@ -101,6 +110,16 @@ def test_appended_rows_may_add_columns_but_not_change_them(spark, warehouse):
     assert sorted(spark.table(f"{warehouse.database}.numbers").collect()) == [(0, None), (1, "new")]
 
 
+def test_compacting_merges_appends_and_leaves_named_parts(spark, warehouse):
+    draft = warehouse.draft()
+    for number, part in enumerate([None, None, "kept"]):
+        draft.append(NUMBERS, spark.range(number, number + 1, numPartitions=1), part)
+    draft.commit()
+    assert ids(compact(warehouse, "numbers")) == [0, 1, 2]
+    assert len(warehouse.read(NUMBERS).inputFiles()) == 2
+    assert ids(warehouse.latest().read(NUMBERS, ["kept"])) == [2]
+
+
 def test_old_releases_stay_readable_and_their_folders_are_listed_as_unused(spark, warehouse):
     for size in range(1, 6):
         warehouse.replace(NUMBERS, spark.range(0, size, numPartitions=1))
