@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from musterlake.functions.employee import has_id, status_is
 from musterlake.functions.numbers import or_zero
 from musterlake.functions.text import folded
+from musterlake.operators.quantiles import histogram
 from musterlake.operators.shaping import latest_per_key
 from musterlake.plans.exports import export_dates
 from musterlake.policy import DAYS_PER_YEAR
@@ -44,12 +45,17 @@ def leave_risks(exports: DataFrame) -> DataFrame:
     next_seen = F.lead("export").over(Window.partitionBy("employee_id").orderBy("export"))
     staff = materialize(staff.withColumn("label", (~next_seen.eqNullSafe(F.col("export") + 1)).cast("double")), "staff")
 
-    training, latest = staff.where(F.col("export") < len(dates)), staff.where(F.col("export") == len(dates))
-    examples, leavers = training.agg(F.count("*"), or_zero(F.sum("label"))).first()
+    latest = staff.where(F.col("export") == len(dates))
+    # Features are coarse, so equal examples merge, and each step of learning reads cells rather than employees.
+    training = histogram(staff.where(F.col("export") < len(dates)), *features, "label")
+    weight = F.col("frequency")
+    examples, leavers = training.agg(or_zero(F.sum(weight)), or_zero(F.sum(weight * F.col("label")))).first()
     if leavers in (0, examples):
         return latest.select("employee_id", F.lit((leavers + 1) / (examples + 2)).alias("leave_risk"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
-    learner = LogisticRegression(regParam=PRIOR_WEIGHT / examples, standardization=False, maxIter=50, tol=1e-5)
+    learner = LogisticRegression(
+        weightCol="frequency", regParam=PRIOR_WEIGHT / examples, standardization=False, maxIter=50, tol=1e-5
+    )
     scored = learner.fit(hasher.transform(training)).transform(hasher.transform(latest))
     return scored.select("employee_id", vector_to_array("probability")[1].alias("leave_risk"))
 
@@ -69,8 +75,8 @@ def _features() -> dict[str, Column]:
     pay = F.when(salary.between(*_BELIEVABLE_SALARY), F.log2(salary / _TYPICAL_SALARY))
     tenure = F.when(days.between(*_BELIEVABLE_TENURE_DAYS), F.log((F.greatest(days, F.lit(0)) + 30) / DAYS_PER_YEAR))
     return {
-        "pay": or_zero(pay),
-        "tenure": or_zero(tenure),
+        "pay": F.rint(or_zero(pay) * 4) / 4,
+        "tenure": F.rint(or_zero(tenure) * 2) / 2,
         "lacks_pay": pay.isNull().cast("double"),
         "lacks_tenure": tenure.isNull().cast("double"),
         **{name: folded(name) for name in ("status", "job_title", "department")},

@@ -15,7 +15,7 @@ from musterlake.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``vertex, component`` for each vertex that the two columns of ``edges`` link to another.
+    """The stored ``vertex, component`` for each vertex that the two columns of ``edges`` link to another.
 
     A component is named after an arbitrary one of its vertices.
     """
@@ -23,12 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings: list[DataFrame] = []
     while not renamings or not graph.isEmpty():
         renamings.append(_choose_names(graph, seed=len(renamings)))
-        graph = _stored_graph(_renamed(_renamed(graph, "left", renamings[-1]), "right", renamings[-1]))
+        graph = _stored_graph(_renamed(graph, renamings[-1], "left", "right"))
 
     # Later passes are smaller, so composing from the last keeps the joins small.
     components = renamings.pop()
     while renamings:
-        components = _renamed(renamings.pop(), "component", components)
+        components = materialize(_renamed(renamings.pop(), components, "component"), "components")
     return components
 
 
@@ -44,6 +44,9 @@ def _choose_names(graph: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("vertex").agg(F.min("offer")["name"].alias("component")), "names")
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    joined = look_up(rows, renaming.toDF(column, "new_name"), [column], "left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+def _renamed(rows: DataFrame, renaming: DataFrame, *columns: str) -> DataFrame:
+    renamed = rows
+    for column in columns:
+        joined = look_up(renamed, renaming.toDF(column, "new_name"), [column], "left", keys_as_in=rows)
+        renamed = joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
+    return renamed

@@ -14,13 +14,15 @@ MAX_LOCAL_ENTRIES = 2_000_000
 MAX_STEPS = 10_000
 
 
-def solve(entries: DataFrame, targets: DataFrame, tolerance: float) -> DataFrame:
+def solve(
+    entries: DataFrame, targets: DataFrame, tolerance: float, max_local_entries: int = MAX_LOCAL_ENTRIES
+) -> DataFrame:
     """The ``unknown, solution`` that leaves a residual of at most ``tolerance``.
 
     ``entries`` lists the stored matrix as ``unknown, other, entry``, with both halves and the diagonal.
     ``targets`` is the right-hand side as ``unknown, target``. Unknowns are 64-bit numbers.
     """
-    solver = _solve_in_memory if entries.count() <= MAX_LOCAL_ENTRIES else _solve_on_cluster
+    solver = _solve_in_memory if entries.count() <= max_local_entries else _solve_on_cluster
     return solver(entries.select("unknown", "other", "entry"), targets.select("unknown", "target"), tolerance)
 
 

@@ -11,10 +11,10 @@ from musterlake.functions.numbers import each_between
 from musterlake.operators.skew import look_up
 from musterlake.session import materialize, shuffle_partitions
 
-IDS_PER_TILE = 512
 
-
-def within_one_edit(rows: DataFrame, id_column: str, block: Sequence[str], text: str) -> DataFrame:
+def within_one_edit(
+    rows: DataFrame, id_column: str, block: Sequence[str], text: str, ids_per_tile: int = 512
+) -> DataFrame:
     """``id_a < id_b, distance`` for all ids that have rows in one block with texts at most one edit apart.
 
     None of the columns may be null. ``distance`` is the lowest over the ids' rows. Distinct texts are matched
@@ -23,7 +23,7 @@ def within_one_edit(rows: DataFrame, id_column: str, block: Sequence[str], text:
     """
     entries = rows.select(F.struct(F.struct(*block).alias("block"), F.col(text).alias("text")).alias("key"), id_column)
     entries = materialize(entries.toDF("key", "id").distinct(), "entries")
-    tiles = F.ceil(F.count("*") / IDS_PER_TILE).alias("tiles")
+    tiles = F.ceil(F.count("*") / ids_per_tile).alias("tiles")
     texts = entries.groupBy("key").agg(tiles, (F.count("*") > 1).alias("is_shared"))
     # Stored, so that every reader, and a repeated task, sees the same numbers.
     texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()), "texts")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from musterlake.functions.numbers import or_zero
 from musterlake.operators.skew import GROUP, group_of, sample_slices, slice_size
+from musterlake.session import materialize
 
 _HOT = "_hot_group"
 _SLICE = "_slice"
@@ -103,24 +104,33 @@ class OrderedGroups:
 
 
 def order_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, slice_rows: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    copies_are_spare: bool = False,
+    slice_rows: int | None = None,
 ) -> OrderedGroups:
     """Prepare windows over the groups of ``keys``, ascending by the non-null ``order`` columns.
 
-    Rows that tie in ``order`` stay in one slice. Planning reads the key and order columns twice, to count
-    and to sample them, so pass stored rows rather than a costly plan. ``slice_rows`` overrides the slice
-    size, which otherwise follows from the row count and the session's shuffle partitions.
+    Planning reads the key and order columns twice, to count and to sample them, so pass stored rows rather
+    than a costly plan. ``slice_rows`` overrides the slice size, which otherwise follows from the row count.
+
+    No cut can part rows that tie in ``order``. If such rows are always copies, of which one serves as well as
+    many, set ``copies_are_spare``: should they ever fill whole slices, they are removed first.
     """
     row_count = rows.count()
-    slice_rows = slice_size(rows, row_count, slice_rows)
-    cuts = _find_cuts(rows, keys, order, slice_rows) if row_count > slice_rows else None
+    size = slice_size(rows, row_count, slice_rows)
+    cuts = _find_cuts(rows, keys, order, size) if row_count > size else None
     if cuts is None or cuts.num_rows == 0:
         return OrderedGroups(rows, tuple(order), tuple(keys), is_split=False)
+    if copies_are_spare and pc.any(cuts["has_long_tie"]).as_py():
+        return order_groups(materialize(rows.distinct(), "without_copies"), keys, order, slice_rows=slice_rows)
 
     # Windows partition by these copies, not by the keys. Otherwise Spark would skip the shuffle for
     # input that is already partitioned by key, and a hot group would stay in one task after all.
     cold_keys = {f"_cold_{key}": F.when(F.col(_HOT).isNull(), F.col(key)) for key in keys}
-    sliced = _assign_slices(rows, keys, order, cuts).withColumns(cold_keys)
+    sliced = _assign_slices(rows, keys, order, cuts.drop_columns("has_long_tie")).withColumns(cold_keys)
     return OrderedGroups(sliced, tuple(order), (*cold_keys, _HOT, _SLICE), is_split=True)
 
 
@@ -128,10 +138,11 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
     """One row per oversized group, with the ascending positions at which its next slice starts."""
     sample, per_slice = sample_slices(rows, keys, slice_rows, F.struct(*order).alias("position"))
     numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy(GROUP).orderBy("position")))
+    positions = F.collect_set("position")
     cuts = (
         numbered.where(F.col("number") % per_slice == 0)
         .groupBy(GROUP)
-        .agg(F.sort_array(F.collect_set("position")).alias(_CUTS))
+        .agg(F.sort_array(positions).alias(_CUTS), (F.size(positions) < F.count("*")).alias("has_long_tie"))
         .toArrow()
     )
     return cuts.append_column(_HOT, pa.array(range(cuts.num_rows), pa.int32()))

@@ -24,8 +24,8 @@ SAMPLES_PER_SLICE = 32
 # Bounds the hot keys and their slices, which are all that is ever collected or broadcast about them.
 MAX_SLICES = 65_536
 
-# A cluster is split only into pieces that are worth a file of their own.
-MIN_FILE_ROWS = 100_000
+# A cluster smaller than this is always written as one piece.
+MIN_SPLIT_CLUSTER_ROWS = 100_000
 
 GROUP = "_group"
 _WAYS = "_ways"
@@ -50,16 +50,19 @@ def group_of(keys: Sequence[str]) -> Column:
     return F.struct(*keys).alias(GROUP)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, keys_as_in: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with a stored ``table`` that has one row per key.
 
     A table within the session's broadcast threshold is broadcast. Beyond it both sides are shuffled, with
     the rows of a hot key dealt out over several tasks, each of which gets a copy of that key's table row.
+    If ``rows`` are costly to compute, hot keys can be sought in ``keys_as_in``, a cheaper frame with the same keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    row_count = rows.count()
-    hot = _hot_keys(rows, keys, row_count, slice_size(rows, row_count))
+    sampled = rows if keys_as_in is None else keys_as_in
+    hot = _hot_keys(sampled, keys, sampled.count())
     if hot is None:
         return rows.join(table, list(keys), how)
     copies = _with_ways(table, keys, hot).withColumn(_SALT, each_between(0, F.col(_WAYS) - 1)).drop(_WAYS)
@@ -68,19 +71,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 def clustered(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
     """Bring equal values of ``columns`` together for writing. ``row_count`` may be a rough figure."""
-    hot = _hot_keys(rows, columns, row_count, max(MIN_FILE_ROWS, slice_size(rows, row_count)))
+    hot = _hot_keys(rows, columns, row_count, MIN_SPLIT_CLUSTER_ROWS)
     if hot is None:
         return rows.hint("rebalance", *columns).sortWithinPartitions(*columns)
     return _salted(rows, columns, hot).hint("rebalance", *columns, _SALT).drop(_SALT).sortWithinPartitions(*columns)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int, slice_rows: int) -> DataFrame | None:
-    """The keys that fill two slices or more, and how many; None if there are none."""
-    if row_count < 2 * slice_rows:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int, min_rows: int = 0) -> DataFrame | None:
+    """The keys with at least two slices and ``min_rows`` rows, and their number of slices; None if there are none."""
+    slice_rows = slice_size(rows, row_count)
+    min_ways = max(2, min_rows // slice_rows)
+    if row_count < min_ways * slice_rows:
         return None
     sample, per_slice = sample_slices(rows, keys, slice_rows)
     ways = F.floor(F.count("*") / per_slice).alias(_WAYS)
-    hot = sample.groupBy(GROUP).agg(ways).where(F.col(_WAYS) > 1).toArrow()
+    hot = sample.groupBy(GROUP).agg(ways).where(F.col(_WAYS) >= min_ways).toArrow()
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
@@ -90,5 +95,5 @@ def _with_ways(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFram
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """The salt does not depend on row order, so a repeated task deals the same. The partition parts exact copies."""
-    dealt = F.pmod(F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id()), _WAYS)
+    dealt = F.pmod(F.hash(*map(quoted, rows.columns)).cast("long") + F.spark_partition_id(), _WAYS)
     return _with_ways(rows, keys, hot).withColumn(_SALT, F.when(F.col(_WAYS) > 1, dealt).otherwise(0)).drop(_WAYS)

@@ -40,7 +40,7 @@ class CurrentTable:
         """Merge ``changes`` into the draft, ignoring rows without an id; return the rewritten buckets.
 
         The batch is first reduced to one row per id, which absorbs a hot id. Stored rows are then shuffled
-        once, a bucket to a task, and come out as one file per bucket, sorted by id.
+        once, a bucket to a task, and come out as one file per bucket.
         """
         buckets = Buckets.of(draft, self.table, bucket_count)
         touched = buckets.touched_by(changes.where(has_id()))

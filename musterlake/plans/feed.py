@@ -35,4 +35,4 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def in_change_order(changes: DataFrame, *columns: Column | str) -> OrderedGroups:
     """Each id's changes in the order they were made, with only ``columns`` beside the id and that order."""
     narrow = changes.where(has_id()).select("employee_id", *CHANGE_ORDER, *columns)
-    return order_groups(narrow, ["employee_id"], CHANGE_ORDER)
+    return order_groups(narrow, ["employee_id"], CHANGE_ORDER, copies_are_spare=True)

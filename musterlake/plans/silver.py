@@ -14,7 +14,7 @@ from musterlake.functions.numbers import is_positive_finite
 from musterlake.functions.text import folded, looks_like_email
 from musterlake.operators.expectations import DROP, FAIL, WARN, Expectation, drop_violations, enforce
 from musterlake.operators.skew import clustered
-from musterlake.policy import PLAUSIBLE_SALARY
+from musterlake.policy import DEFAULT_LABELS, PLAUSIBLE_SALARY
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Draft, Table, Warehouse
@@ -39,26 +39,36 @@ def enrich_employees(bronze: DataFrame, clock: RunClock, keep: Sequence[Column |
 
 @lru_cache
 def _silver_columns(clock: RunClock) -> tuple[Column | str, ...]:
+    cleaned = _cleaned_columns()
     return (
         "employee_id",
         employee.full_name("first_name", "last_name").alias("full_name"),
         "first_name",
         "last_name",
-        folded("email").alias("email"),
-        employee.defaulted("department"),
-        employee.defaulted("job_title"),
-        employee.defaulted("location"),
-        employee.stored_salary("salary").alias("salary"),
+        *[cleaned[name] for name in ("email", "department", "job_title", "location", "salary")],
         employee.salary_band(F.col("salary")).alias("salary_band"),
         "hire_date",
         *[value.alias(name) for name, value in tenure_columns(clock).items()],
-        employee.defaulted("status"),
+        cleaned["status"],
         employee.status_is("active").alias("is_active"),
         F.col("ingestion_timestamp").alias("bronze_ingestion_timestamp"),
         clock.stamp.alias("silver_processed_timestamp"),
     )
 
 
+def clean_employees(bronze: DataFrame) -> DataFrame:
+    """The delivered fields with the values that silver gives them. This is all that the rules need."""
+    return bronze.withColumns(_cleaned_columns())
+
+
+def _cleaned_columns() -> dict[str, Column]:
+    return {
+        "email": folded("email").alias("email"),
+        "salary": employee.stored_salary("salary").alias("salary"),
+        **{name: employee.defaulted(name) for name in DEFAULT_LABELS},
+    }
+
+
 def tenure_columns(clock: RunClock) -> dict[str, Column]:
     """The silver columns that depend on the as-of date."""
     days = F.datediff(clock.today, "hire_date")

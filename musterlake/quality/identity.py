@@ -22,14 +22,17 @@ MAX_IDS_PER_ADDRESS = 5
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """Each id with several rows, its number of different records, and the fields in which they conflict.
 
-    A field conflicts if its extremes differ or it is null on only some records, so no values are gathered.
+    Repeats are found from the id column alone, and only their records are compared. A field conflicts if its
+    extremes differ or it is null on only some records, so no values are gathered.
     """
+    repeated = materialize(rows.groupBy("employee_id").count().where("count > 1").drop("count"), "repeated_ids")
     record_count = F.count("*")
     conflicts = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, record_count - 1) for name in RECORD_FIELDS
     }
     return (
-        rows.groupBy(*EMPLOYEE_FIELDS)
+        look_up(rows, repeated, ["employee_id"], "left_semi")
+        .groupBy(*EMPLOYEE_FIELDS)
         .count()
         .groupBy("employee_id")
         .agg(
@@ -37,7 +40,6 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
             record_count.alias("record_count"),
             names_where(conflicts).alias("conflicting_fields"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -53,7 +55,7 @@ def people(rows: DataFrame) -> DataFrame:
     """Each id with the smallest id, and the number of ids, that chains of shared work addresses lead to."""
     address = F.when(looks_like_email(F.col("email")), folded("email")).alias("address")
     uses = materialize(rows.where(has_id()).select("employee_id", address).distinct(), "addresses")
-    linked = materialize(connected_components(_address_links(uses)).toDF("employee_id", "cluster"), "clusters")
+    linked = connected_components(_address_links(uses)).toDF("employee_id", "cluster")
     clusters = linked.groupBy("cluster").agg(F.min("employee_id").alias("person_id"), F.count("*").alias("id_count"))
     return (
         uses.select("employee_id")

@@ -12,7 +12,7 @@ from musterlake.operators.expectations import WARN, passes_all
 from musterlake.operators.shaping import union_all
 from musterlake.plans.feed import CHANGE_ORDER, is_delete, last_changes
 from musterlake.plans.gold import DEPARTMENTS, publish_report
-from musterlake.plans.silver import SILVER, employee_rules, enrich_employees
+from musterlake.plans.silver import SILVER, clean_employees, employee_rules
 from musterlake.schemas import EMPLOYEE_FIELDS
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Release, Warehouse
@@ -31,7 +31,7 @@ def reconcile_layers(bronze: DataFrame, release: Release, clock: RunClock) -> Da
     is_warned = ~passes_all(rules, WARN).eqNullSafe(True)
     layers = union_all(
         [
-            enrich_employees(bronze, clock)
+            clean_employees(bronze)
             .groupBy("department")
             .agg(
                 F.count("*").alias("bronze_rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterlake.clock import REPORTING_CLOCK
 from musterlake.functions.numbers import percentage
 from musterlake.operators.expectations import DROP, FAIL, broken_rules, flag_rows, passes_all, rule_counts
-from musterlake.plans.silver import employee_rules, enrich_employees, record_counts, silver_enrich
+from musterlake.plans.silver import clean_employees, employee_rules, record_counts, silver_enrich
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Route, Table, Warehouse
 
@@ -40,10 +40,9 @@ def quarantine_exports(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
 
 def rule_trend(exports: DataFrame) -> DataFrame:
     """Each rule's outcome in each export, as of that export's date, beside its failure rate in the one before."""
-    enriched = enrich_employees(exports, REPORTING_CLOCK, keep=["export_date"])
     failed_pct = percentage(F.col("failed"), F.col("passed") + F.col("failed"))
     previous = F.lag(failed_pct).over(Window.partitionBy("rule").orderBy("export_date"))
-    counts = rule_counts(enriched, employee_rules(F.col("export_date")), by=["export_date"])
+    counts = rule_counts(clean_employees(exports), employee_rules(F.col("export_date")), by=["export_date"])
     return counts.withColumns({"failed_pct": failed_pct, "previous_failed_pct": previous})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -70,8 +71,8 @@ RULE_SCHEMA = schema_of(
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Check ``rows`` against ``schema``, widen narrower numbers and put the declared columns first.
 
-    Further columns are kept after them. Text is never parsed into a number or a date here: that
-    would hide a wrong input behind nulls.
+    Further columns are kept after them, and a time without a zone is taken as UTC. Text is never parsed
+    into a number or a date here: that would hide a wrong input behind nulls.
     """
     found = {field.name: field.dataType for field in rows.schema}
     faults = []
@@ -84,7 +85,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         raise SchemaMismatch("; ".join(faults))
     if list(found.items())[: len(schema)] == [(field.name, field.dataType) for field in schema]:
         return rows
-    declared = [F.col(field.name).cast(field.dataType) for field in schema]
+    declared = [_converted(field, found[field.name]) for field in schema]
     further = [quoted(name) for name in found if name not in schema.names]
     return rows.select(*declared, *further)
 
@@ -99,4 +100,13 @@ def _can_stand_for(found: DataType, declared: DataType) -> bool:
         return isinstance(found, NumericType)
     if isinstance(declared, LongType):
         return isinstance(found, IntegralType)
+    if isinstance(declared, TimestampType):
+        return isinstance(found, (TimestampType, TimestampNTZType))
     return found.simpleString() == declared.simpleString()
+
+
+def _converted(declared: StructField, found: DataType) -> Column:
+    value = F.col(declared.name)
+    if isinstance(found, TimestampNTZType):
+        value = F.concat(value.cast("string"), F.lit("Z"))
+    return value.cast(declared.dataType).alias(declared.name)

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a task that routes rows to a few tables write them as they come, without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from musterlake.schemas import quoted
+from musterlake.session import run_together
 
 RESERVED_PROPERTIES = frozenset({"collation", "comment", "external", "location", "owner", "path", "provider"})
 
@@ -36,11 +38,14 @@ class Database:
         self._defined: dict[str, Definition] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {_literal(location)}")
 
-    def define(self, name: str, wanted: Definition) -> None:
-        """Create the SQL name or bring it up to date."""
-        known = self._defined.get(name)
-        if known == wanted:
-            return
+    def define(self, definitions: Mapping[str, Definition]) -> None:
+        """Create these SQL names or bring them up to date."""
+        outdated = [(name, wanted) for name, wanted in definitions.items() if wanted != self._defined.get(name)]
+        run_together(self._spark, [partial(self._define, name, wanted) for name, wanted in outdated])
+
+    def _define(self, name: str, wanted: Definition) -> None:
+        # Forgotten until all statements are through, so that after an error the catalog is asked again.
+        known = self._defined.pop(name, None)
         sql = self._spark.sql
         view, table = f"{self._name}.{quoted(name)}", f"{self._name}.{quoted(name + '_folders')}"
         schema, description, attached = self._stored(view, table, known)

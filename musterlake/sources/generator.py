@@ -12,31 +12,29 @@ from musterlake.clock import RunClock
 from musterlake.functions.draws import numbered_email, padded_id, pick, uniform_amount, uniform_date, weighted_pick
 
 
-def _listed(text: str) -> tuple[str, ...]:
-    return tuple(text.split(", "))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """What synthetic employees are drawn from. A draw is a position, so the order of each list matters."""
 
-    first_names: tuple[str, ...] = _listed(
-        "Amahle, Andile, Anika, Ayanda, Boitumelo, Dineo, Farouk, Hendrik, Imani, Karabo, Katlego, Khanyi, "
-        "Lesedi, Lwazi, Marike, Neo, Olwethu, Pieter, Priya, Refilwe, Sanele, Tumelo, Vusi, Yolanda"
+    first_names: tuple[str, ...] = (
+        "Amahle", "Andile", "Anika", "Ayanda", "Boitumelo", "Dineo", "Farouk", "Hendrik",
+        "Imani", "Karabo", "Katlego", "Khanyi", "Lesedi", "Lwazi", "Marike", "Neo",
+        "Olwethu", "Pieter", "Priya", "Refilwe", "Sanele", "Tumelo", "Vusi", "Yolanda",
     )
-    last_names: tuple[str, ...] = _listed(
-        "Adams, Baloyi, Botha, Chauke, Coetzee, Daniels, Govender, Gumede, Hlongwane, Jacobs, Kekana, Langa, "
-        "Maluleke, Mkhize, Modise, Motaung, Mudau, Nel, Ntuli, Pillay, Sebola, Tau, Venter, Xaba"
+    last_names: tuple[str, ...] = (
+        "Adams", "Baloyi", "Botha", "Chauke", "Coetzee", "Daniels", "Govender", "Gumede",
+        "Hlongwane", "Jacobs", "Kekana", "Langa", "Maluleke", "Mkhize", "Modise", "Motaung",
+        "Mudau", "Nel", "Ntuli", "Pillay", "Sebola", "Tau", "Venter", "Xaba",
     )
     # The demonstration company's departments, job titles, offices and statuses (with their weights).
-    departments: tuple[str, ...] = _listed(
-        "Engineering, Sales, Marketing, HR, Finance, Operations, IT, Customer Support"
+    departments: tuple[str, ...] = (
+        "Engineering", "Sales", "Marketing", "HR", "Finance", "Operations", "IT", "Customer Support",
     )
-    job_titles: tuple[str, ...] = _listed(
-        "Manager, Senior Analyst, Analyst, Coordinator, Specialist, Director, Associate, Lead"
+    job_titles: tuple[str, ...] = (
+        "Manager", "Senior Analyst", "Analyst", "Coordinator", "Specialist", "Director", "Associate", "Lead",
     )
-    locations: tuple[str, ...] = _listed(
-        "Johannesburg, Cape Town, Durban, Pretoria, Port Elizabeth, Bloemfontein, East London, Polokwane"
+    locations: tuple[str, ...] = (
+        "Johannesburg", "Cape Town", "Durban", "Pretoria", "Port Elizabeth", "Bloemfontein", "East London", "Polokwane",
     )
     statuses: tuple[tuple[str, int], ...] = (("Active", 80), ("On Leave", 20))
     # Its mail domain, its range of yearly pay in rand and its period of hiring.

@@ -18,8 +18,11 @@ from musterlake.sources.folders import Folder
 
 READERS = {"csv": (csv_fields, csv_record), "json": (json_fields, json_record)}
 
-# A file restored from an archive is named <landing time in microseconds>~<escaped original name>.restored
-_RESTORED = ".restored"
+# A file restored from an archive is named restored~<landing time in microseconds>~<escaped original name>~
+# A name too long for a file system goes on in subfolders.
+_RESTORED = "/restored~"
+_NAME_LIMIT = 200
+_NAME_BREAK = "/-"
 
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
@@ -99,10 +102,14 @@ def restore_files(archive: DataFrame, folder: str) -> str:
             system, root = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
         for batch in batches:
             for name, micros, content in zip(*(column.to_pylist() for column in batch.columns)):
-                hidden = f"{root}/.{uuid4().hex}"
+                escaped = quote(name, safe="").replace("~", "%7E").replace("%", "+")
+                pieces = [escaped[start : start + _NAME_LIMIT] for start in range(0, len(escaped), _NAME_LIMIT)]
+                hidden, path = f"{root}/.{uuid4().hex}", f"{root}{_RESTORED}{micros}~{_NAME_BREAK.join(pieces)}~"
                 with system.open_output_stream(hidden) as stream:
                     stream.write(content)
-                system.move(hidden, f"{root}/{micros}~{quote(name, safe='').replace('%', '+')}{_RESTORED}")
+                if len(pieces) > 1:
+                    system.create_dir(path.rsplit("/", 1)[0])
+                system.move(hidden, path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files = archive.select("file_name", F.unix_micros("landed_at").alias("micros"), F.col("file_text").cast("binary"))
@@ -119,19 +126,18 @@ def _parsing_steps(file_format: str) -> tuple[Column, Column]:
 
 @cache
 def _line_columns(file_format: str) -> list[Column]:
-    listed = F.col("_metadata.file_name")
-    name = F.when(listed.contains("%"), F.url_decode(F.replace(listed, F.lit("+"), F.lit("%2B")))).otherwise(listed)
-    is_restored = listed.like(f"%~%{_RESTORED}")
-    micros = F.substring_index(listed, "~", 1)
-    escaped = listed.substr(F.length(micros) + 2, F.length(listed) - F.length(micros) - len(f"~{_RESTORED}"))
-    original_name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%")))
-    landed_at = F.timestamp_micros(micros.cast("long"))
+    path = F.col("_metadata.file_path")
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    is_restored = path.contains(_RESTORED) & path.endswith("~")
+    carried = F.split(F.replace(F.substring_index(path, _RESTORED, -1), F.lit(_NAME_BREAK)), "~")
+    landed_at = F.timestamp_micros(carried[0].cast("long"))
+    original_name = F.url_decode(F.replace(carried[1], F.lit("+"), F.lit("%")))
     line = F.col("value")
     return [
         F.lit(file_format).alias("file_format"),
         F.when(is_restored, original_name).otherwise(name).alias("source_file"),
         F.coalesce(F.when(is_restored, landed_at), "_metadata.file_modification_time").alias("ingestion_timestamp"),
-        F.col("_metadata.file_path").alias("file_key"),
+        path.alias("file_key"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     ]

@@ -32,7 +32,9 @@ _COLUMN_NAME = r"\A[a-z][a-z0-9_]{0,63}\z"
 _COLUMN_TYPES = {"number": DoubleType(), "boolean": BooleanType()}
 
 
-def watch_evolving_json(warehouse: Warehouse, folder: str, *, every: str | None = None) -> StreamingQuery:
+def watch_evolving_json(
+    warehouse: Warehouse, folder: str, *, max_fields: int = MAX_FIELDS, every: str | None = None
+) -> StreamingQuery:
     """Append every JSON object that lands in ``folder``, widening the table when new keys appear.
 
     A new key in snake case becomes a column of its commonest type; objects and arrays are kept as JSON text.
@@ -47,7 +49,7 @@ def watch_evolving_json(warehouse: Warehouse, folder: str, *, every: str | None
     def load(draft: Draft, lines: DataFrame, batch_id: int) -> None:
         stored = draft.listings[WIDENING_BRONZE.name].schema
         fields = {column.name: column.dataType for column in stored if column.name not in _OWN_TYPES}
-        added = new_fields(lines, fields)
+        added = new_fields(lines, fields, max_fields)
         draft.split(
             _typed(content_lines(lines), fields | added),
             [
@@ -60,7 +62,7 @@ def watch_evolving_json(warehouse: Warehouse, folder: str, *, every: str | None
     return start_stream(lines, warehouse, "evolving_uploads", load, every=every)
 
 
-def new_fields(lines: DataFrame, fields: Mapping[str, DataType]) -> dict[str, DataType]:
+def new_fields(lines: DataFrame, fields: Mapping[str, DataType], max_fields: int) -> dict[str, DataType]:
     """The keys in these lines that deserve a column and have none yet, most used first."""
     key = F.col("key")
     uses = (
@@ -74,7 +76,7 @@ def new_fields(lines: DataFrame, fields: Mapping[str, DataType]) -> dict[str, Da
         uses.groupBy(key)
         .agg(F.max_by("json_type", F.struct("count", "json_type")).alias("json_type"), F.sum("count").alias("uses"))
         .orderBy(F.desc("uses"), key)
-        .limit(max(MAX_FIELDS - len(fields), 0))
+        .limit(max(max_fields - len(fields), 0))
     )
     return {row.key: _COLUMN_TYPES.get(row.json_type, StringType()) for row in chosen.collect()}
 

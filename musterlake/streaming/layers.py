@@ -59,16 +59,18 @@ def refresh_continuously(
 
     A batch costs the same however large silver has grown, because reports come from stored totals. A batch
     that breaks a fail rule stops the stream with nothing of it published. All rows are judged as of one day:
-    to move on, stop the stream, call ``roll_over`` and start it again with the new clock.
+    to move on, stop the stream, call ``roll_over`` and start it again with the new clock. A stream that keeps
+    running stamps each batch with the time at which it is processed, not with the clock's run time.
     """
 
     def add(draft: Draft, batch: DataFrame, batch_id: int) -> None:
         if draft.tag(SILVER, "as_of") not in (None, str(clock.as_of)):
             raise ValueError(f"silver is as of {draft.tag(SILVER, 'as_of')}; roll it over to {clock.as_of} first")
         can_add = totals_are_current(draft)
-        added = stage_silver(draft, batch, clock, rules, batch_id)
+        batch_clock = RunClock(clock.as_of, RunClock.now().run_time) if every else clock
+        added = stage_silver(draft, batch, batch_clock, rules, batch_id)
         if reports:
-            stage_reports(draft, clock, reports, added=added if can_add else None)
+            stage_reports(draft, batch_clock, reports, added=added if can_add else None)
 
     return start_stream(conform(arriving, BRONZE_SCHEMA), warehouse, "silver", add, every=every)
 

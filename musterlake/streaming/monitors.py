@@ -1,27 +1,27 @@
-"""Streams that count what comes through the change feed, using Spark's state store."""
+"""Streams that count what comes through the change feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterlake.clock import RunClock
 from musterlake.functions.dates import MICROS_PER_DAY, micros_between, utc_date, utc_period
 from musterlake.functions.employee import defaulted
 from musterlake.operators.expectations import rule_counts
 from musterlake.plans.feed import is_delete
-from musterlake.plans.silver import employee_rules, enrich_employees
+from musterlake.plans.silver import clean_employees, employee_rules
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
 from musterlake.sources.replay import TableReplay
-from musterlake.sources.warehouse import Draft, Table, Warehouse
+from musterlake.sources.warehouse import INTERNAL, Draft, Table, Warehouse
 from musterlake.streaming.runner import drain_each, start_stream
 
 DAILY_RULE_COUNTS = Table("daily_rule_counts", "Rule outcomes per arrival day of the feed", {"quality": "audit"})
 WEEKLY_CHANGES = Table(
     "weekly_changes", "HR changes per week and department", {"quality": "gold", "report_type": "change_activity"}
 )
+COUNTED_CHANGES = Table("counted_changes", "The changes that the weekly counts include", INTERNAL)
 LATE_CHANGES = Table("late_changes", "Changes that arrived over a week after they were made", {"quality": "quarantine"})
 
 LATE_AFTER_DAYS = 7
@@ -31,23 +31,13 @@ _CHANGE_COUNTS = {"inserts": "insert", "updates": "update", "deletes": "delete"}
 # The state is one row per day, so more partitions would only mean more checkpoint files.
 _TINY_STATE = {"spark.sql.shuffle.partitions": 2}
 
-# The state is one key per change, which belongs on disk rather than on the executors' heaps.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def follow_rule_counts(changes: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
     """Keep the outcomes of the eight rules per UTC arrival day. Hire dates are judged as of that day.
 
     Deletes carry no record and are left out. No rule stops this stream.
     """
-    load_date = utc_date("ingestion_timestamp").alias("load_date")
-    records = enrich_employees(changes.where(~is_delete()), RunClock.now(), keep=[load_date])
+    records = clean_employees(changes.where(~is_delete())).withColumn("load_date", utc_date("ingestion_timestamp"))
     counts = rule_counts(records, employee_rules(F.col("load_date")), by=["load_date"])
 
     def publish(draft: Draft, all_days: DataFrame, batch_id: int) -> None:
@@ -58,46 +48,47 @@ def follow_rule_counts(changes: DataFrame, warehouse: Warehouse, *, every: str |
     )
 
 
-def follow_weekly_changes(
-    changes: DataFrame, warehouse: Warehouse, *, remember_for: str | None = None, every: str | None = None
-) -> StreamingQuery:
+def follow_weekly_changes(changes: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
     """Count each change once, in the week it was made, and copy late arrivals to a side table.
 
-    By default every change id is remembered, so the counts are exact in any order of delivery. If the feed
-    is known to be delivered in order of ``ingestion_timestamp``, give or take an interval such as
-    ``"30 days"``, pass that as ``remember_for`` and older ids are forgotten.
+    A watermark would lose changes that are delivered out of order, and without one Spark's state would grow
+    for ever. So the changes already counted are kept in a table. A redelivery repeats its first arrival time,
+    and therefore a batch is compared only with the part of that table that lies in its own span of arrivals.
     """
-    if remember_for:
-        changes = changes.withWatermark("ingestion_timestamp", remember_for)
-    first_deliveries = changes.dropDuplicates(["change_id", "ingestion_timestamp"])
-
-    def add_counts(draft: Draft, batch: DataFrame) -> None:
-        on_time = {name: ~_is_late() & (F.col("change_type") == kind) for name, kind in _CHANGE_COUNTS.items()}
-        flags = on_time | {"late_changes": _is_late()}
-        counts = batch.select(
-            utc_period("changed_at", "week").alias("week_start"),
-            defaulted("department"),
-            *[flag.cast("long").alias(name) for name, flag in flags.items()],
-        )
-        if draft.has(WEEKLY_CHANGES):
-            counts = counts.unionByName(draft.read(WEEKLY_CHANGES))
-        draft.replace(WEEKLY_CHANGES, counts.groupBy("week_start", "department").sum(*flags).toDF(*counts.columns))
+    is_late = micros_between("changed_at", "ingestion_timestamp") > LATE_AFTER_DAYS * MICROS_PER_DAY
+    described = changes.select(
+        "change_id",
+        # As a number, because Spark by default writes instants without the statistics that let it skip files.
+        F.unix_micros("ingestion_timestamp").alias("arrived"),
+        utc_period("changed_at", "week").alias("week_start"),
+        defaulted("department"),
+        F.when(~is_late, F.col("change_type")).alias("timely_type"),
+        F.when(is_late, F.struct("*")).alias("late_change"),
+    )
 
     def publish(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            run_together(
-                warehouse.spark,
-                [lambda: add_counts(draft, batch), lambda: draft.append(LATE_CHANGES, batch.where(_is_late()))],
-            )
-        finally:
-            batch.unpersist()
+        new = draft.append(COUNTED_CHANGES, _not_yet_counted(draft, batch))
+        late = new.where(F.isnotnull("late_change")).select("late_change.*")
+        run_together(warehouse.spark, [lambda: _add_counts(draft, new), lambda: draft.append(LATE_CHANGES, late)])
+
+    return start_stream(described, warehouse, "weekly_changes", publish, every=every)
+
 
-    return start_stream(first_deliveries, warehouse, "weekly_changes", publish, every=every, options=_LARGE_STATE)
+def _not_yet_counted(draft: Draft, batch: DataFrame) -> DataFrame:
+    if not draft.has(COUNTED_CHANGES):
+        return batch.distinct()
+    span = batch.agg(F.min("arrived"), F.max("arrived")).first()
+    counted = draft.read(COUNTED_CHANGES).where(F.col("arrived").between(*span))
+    return batch.distinct().join(counted, "change_id", "left_anti")
 
 
-def _is_late() -> Column:
-    return micros_between("changed_at", "ingestion_timestamp") > LATE_AFTER_DAYS * MICROS_PER_DAY
+def _add_counts(draft: Draft, new: DataFrame) -> None:
+    flags = {name: F.col("timely_type").eqNullSafe(kind) for name, kind in _CHANGE_COUNTS.items()}
+    flags["late_changes"] = F.isnull("timely_type")
+    counts = new.select("week_start", "department", *[flag.cast("long").alias(name) for name, flag in flags.items()])
+    if draft.has(WEEKLY_CHANGES):
+        counts = counts.unionByName(draft.read(WEEKLY_CHANGES))
+    draft.replace(WEEKLY_CHANGES, counts.groupBy("week_start", "department").sum(*flags).toDF(*counts.columns))
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

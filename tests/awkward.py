@@ -38,7 +38,7 @@ ODD_VALUES = {
 ODD_IDS = [" ", "emp00001", "EMP00001 ", "EMPｚ", "EMP𐀀"]
 EXPORT_DATES = [date(2025, 4, 30), date(2025, 7, 31), date(2025, 10, 31)]
 SAME_LOCAL_TIME = [utc(2025, 11, 2, 8, 30), utc(2025, 11, 2, 9, 30)]
-FILE_NAMES = ["plain", "_hidden", ".dot", "with space+plus", "a/b:c*[1]{2}", "100%25.gz", "Ünï 𐀀", "-1~x.restored"]
+FILE_NAMES = ["plain", "_hidden", ".dot", "with space+plus", "a/b:c*[1]{2}", "100%25.gz", "Ü𐀀_" * 30, "restored~1~x~"]
 
 BROKEN_CSV_LINES = [
     " ",

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,36 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark, "test")
+
+
+def _run_of(test: pytest.Item) -> tuple[Callable, str] | None:
+    given = test.callspec.params if hasattr(test, "callspec") else {}
+    return (given["job"], given["tables"]) if "job" in given else None
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests of whole jobs come last, so that those jobs can run in the background meanwhile."""
+    items.sort(key=lambda test: _run_of(test) is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_runs(request, spark, small_slices) -> Iterator[dict[tuple, Future]]:
+    """The jobs of the selected tests, a few at a time: on small tables a single job leaves most cores idle."""
+    own_session, pool = spark.newSession(), ThreadPoolExecutor(3)
+
+    def run(job: Callable, folder: str) -> pa.Table:
+        return job(own_session, folder).toArrow()
+
+    wanted = dict.fromkeys(filter(None, map(_run_of, request.session.items)))
+    yield {(job, tables): pool.submit(run, job, request.getfixturevalue(tables)) for job, tables in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data_dir(request, tables) -> str:
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture
+def result(background_runs, job, tables) -> pa.Table:
+    return background_runs[job, tables].result()

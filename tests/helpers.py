@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from musterlake.clock import REPORTING_CLOCK
@@ -19,6 +21,11 @@ from musterlake.sources.inputs import INPUT_SCHEMAS
 CLOCK = REPORTING_CLOCK
 
 
+def runs(*jobs: Callable, on: Sequence[str] = ("sample_dir", "awkward_dir", "empty_dir")) -> pytest.MarkDecorator:
+    """Repeat a test for each job and set of tables. It gets the job's ``result`` and the tables' ``data_dir``."""
+    return pytest.mark.parametrize("job, tables", list(product(jobs, on)))
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
@@ -64,6 +71,10 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def rows_of(table: pa.Table) -> list[Row]:
+    return [Row(**record) for record in table.to_pylist()]
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a data folder."""
     with duckdb.connect() as connection:

@@ -5,23 +5,17 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from musterlake.analytics.careers import approx_distinct_employees
 from musterlake.analytics.pay import TREND_QUANTILES, approx_salary_quantiles
 from musterlake.quality.profile import approx_frequent_values, frequent_values
-from tests.helpers import query
-
-
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+from tests.helpers import query, rows_of, runs
 
 
 def by_key(data_dir: str, sql: str) -> dict[tuple, tuple]:
     """The rows of a query, keyed by their first two columns."""
-    return {row[:2]: row[2:] for row in zip(*query(data_dir, sql).to_pydict().values())}
+    return {row[:2]: row[2:] for row in rows_of(query(data_dir, sql))}
 
 
 def assert_frequent(found: dict, values: list) -> None:
@@ -32,8 +26,9 @@ def assert_frequent(found: dict, values: list) -> None:
         assert abs(estimate - exact[value]) <= len(values) / 2_000
 
 
-def test_frequent_values_of_the_feed(spark, data_dir):
-    found = approx_frequent_values(spark, data_dir).collect()
+@runs(approx_frequent_values)
+def test_frequent_values_of_the_feed(result, data_dir):
+    found = rows_of(result)
     for field, values in query(data_dir, "SELECT employee_id, email, hire_date FROM employee_feed").to_pydict().items():
         assert_frequent({row.field_value: row.approx_rows for row in found if row.field_name == field}, values)
 
@@ -47,7 +42,8 @@ def test_frequent_values_among_far_more_values_than_a_sketch_holds(spark):
     assert_frequent({row.field_value: row.approx_rows for row in found}, rows.toArrow()["value"].to_pylist())
 
 
-def test_salary_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
+@runs(approx_salary_quantiles)
+def test_salary_quantiles_are_within_one_percent_of_their_rank(result, data_dir):
     exact = by_key(
         data_dir,
         """SELECT export_date, label, list(salary)
@@ -55,7 +51,7 @@ def test_salary_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
            WHERE isfinite(salary) AND salary > 0
            GROUP BY export_date, ROLLUP (label)""",
     )
-    found = approx_salary_quantiles(spark, data_dir).collect()
+    found = rows_of(result)
     assert Counter(row[:2] for row in found) == Counter(exact.keys())
     for row in found:
         salaries, estimates = np.array(exact[row[:2]][0]), list(row[3:])
@@ -66,7 +62,8 @@ def test_salary_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
             assert (salaries <= estimate).sum() >= (fraction - 0.01) * len(salaries) - 1
 
 
-def test_distinct_employees_are_within_four_percent(spark, data_dir):
+@runs(approx_distinct_employees)
+def test_distinct_employees_are_within_four_percent(result, data_dir):
     exact = by_key(
         data_dir,
         """SELECT month, label, count(*), count(DISTINCT employee_id)
@@ -79,7 +76,7 @@ def test_distinct_employees_are_within_four_percent(spark, data_dir):
            GROUP BY CUBE (month, label)
            HAVING count(*) > 0""",
     )
-    found = approx_distinct_employees(spark, data_dir).collect()
+    found = rows_of(result)
     assert Counter(row[:2] for row in found) == Counter(exact.keys())
     for row in found:
         row_count, employees = exact[row[:2]]

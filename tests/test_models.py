@@ -19,38 +19,38 @@ from musterlake.models.segments import segment_workforce, workforce_segments
 from musterlake.plans.silver import read_silver, silver_rows
 from musterlake.schemas import EXPORT_SCHEMA
 from musterlake.statements import statement
-from tests.helpers import CLOCK, assert_same_rows, employee, frame, query
+from tests.helpers import CLOCK, assert_same_rows, employee, frame, query, rows_of, runs
 
+FILLED = ["sample_dir", "awkward_dir"]
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
 
+@runs(pay_factor_effects, salary_model, department_suggestion, on=["empty_dir"])
+def test_nothing_to_learn_from_gives_no_rows(result):
+    assert result.num_rows == 0
 
-@pytest.mark.parametrize(
-    "job",
-    [pay_factor_effects, salary_model, department_suggestion, attrition_model, workforce_segments, hiring_forecast],
-)
-def test_no_rows_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+
+@runs(attrition_model, workforce_segments, hiring_forecast, on=["empty_dir"])
+def test_nobody_to_score_gives_no_rows(result):
+    assert result.num_rows == 0
 
 
-def test_pay_effects_equal_a_dense_ridge_regression(spark, data_dir):
+@runs(pay_factor_effects, on=FILLED)
+def test_pay_effects_equal_a_dense_ridge_regression(result, data_dir):
     paid = query(data_dir, statement("paid_rows")).to_pandas()
     design = pd.get_dummies(paid[list(PAY_FACTORS)], prefix_sep="=").astype(float)
     log_pay = np.log(paid.pay) - np.log(paid.pay).mean()
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ log_pay)
-    found = {f"{row.factor}={row.label}": row for row in pay_factor_effects(spark, data_dir).collect()}
+    found = {f"{row.factor}={row.label}": row for row in rows_of(result)}
     assert {term: row.employee_count for term, row in found.items()} == design.sum().to_dict()
     assert [found[term].pay_multiplier for term in design] == pytest.approx(np.exp(effects), rel=1e-5)
 
 
-def test_expected_salaries_are_plausible_and_beat_the_median(spark, data_dir, sample_dir):
-    found = salary_model(spark, data_dir).toArrow()
+@runs(salary_model, on=FILLED)
+def test_expected_salaries_are_plausible_and_beat_the_median(result, data_dir, sample_dir):
     sql = """SELECT employee_id, job_title, salary, (salary BETWEEN 250000 AND 2000000) IS true AS is_training
              FROM bronze_employees"""
-    assert_same_rows(found.drop_columns("expected_salary"), query(data_dir, sql))
-    rows = found.to_pandas()
+    assert_same_rows(result.drop_columns("expected_salary"), query(data_dir, sql))
+    rows = result.to_pandas()
     assert rows.expected_salary.between(250_000, 2_000_000).all()
     if data_dir == sample_dir:
         known = rows[rows.is_training]
@@ -58,13 +58,13 @@ def test_expected_salaries_are_plausible_and_beat_the_median(spark, data_dir, sa
         assert error <= 0.6 * (known.salary - known.salary.median()).abs().mean()
 
 
-def test_suggested_departments_are_real_and_beat_the_largest(spark, data_dir, sample_dir):
-    found = department_suggestion(spark, data_dir).toArrow()
+@runs(department_suggestion, on=FILLED)
+def test_suggested_departments_are_real_and_beat_the_largest(result, data_dir, sample_dir):
     sql = """SELECT employee_id, department,
                     (lower(trim(department, ' ')) NOT IN ('', 'unknown')) IS true AS is_labelled
              FROM bronze_employees"""
-    assert_same_rows(found.drop_columns("suggested_department"), query(data_dir, sql))
-    rows = found.to_pandas()
+    assert_same_rows(result.drop_columns("suggested_department"), query(data_dir, sql))
+    rows = result.to_pandas()
     known = rows[rows.is_labelled]
     assert rows.suggested_department.isin(known.department).all()
     if data_dir == sample_dir:
@@ -89,15 +89,15 @@ def test_only_the_sole_teacher_goes_without_an_answer(spark):
     assert suggestions == {"A": None, "B": "Billing"}
 
 
-def test_leavers_had_the_higher_risks(spark, data_dir, sample_dir):
-    found = attrition_model(spark, data_dir).toArrow()
+@runs(attrition_model, on=FILLED)
+def test_leavers_had_the_higher_risks(result, data_dir, sample_dir):
     is_staff = "employee_id <> '' AND lower(status) IS DISTINCT FROM 'terminated'"
     sql = f"""SELECT DISTINCT employee_id,
                      employee_id NOT IN (SELECT employee_id FROM bronze_employees WHERE {is_staff}) AS has_left
               FROM employee_exports
               WHERE {is_staff} AND export_date = (SELECT max(export_date) FROM employee_exports)"""
-    assert_same_rows(found.drop_columns("leave_risk"), query(data_dir, sql))
-    rows = found.to_pandas()
+    assert_same_rows(result.drop_columns("leave_risk"), query(data_dir, sql))
+    rows = result.to_pandas()
     assert rows.leave_risk.between(0, 1).all()
     if data_dir == sample_dir:
         leavers, stayers = (rows.leave_risk[rows.has_left == left].to_numpy() for left in (True, False))
@@ -109,12 +109,12 @@ def test_a_single_export_gives_everybody_the_same_risk(spark):
     assert sorted(leave_risks(export).collect()) == [("A", 0.5), ("B", 0.5)]
 
 
-def test_segments_are_tight_settled_and_numbered_by_pay(spark, data_dir):
-    found = workforce_segments(spark, data_dir).toArrow()
+@runs(workforce_segments, on=FILLED)
+def test_segments_are_tight_settled_and_numbered_by_pay(result, data_dir):
     sql = f"""SELECT employee_id, salary, (DATE '2026-05-03' - hire_date)::INT AS tenure_days
               FROM ({statement("paid_rows")})"""
-    assert_same_rows(found.drop_columns("segment"), query(data_dir, sql))
-    rows = found.to_pandas()
+    assert_same_rows(result.drop_columns("segment"), query(data_dir, sql))
+    rows = result.to_pandas()
     points = np.column_stack([np.log(rows.salary.astype(float)), np.log1p(rows.tenure_days)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(rows.segment) == {1, 2, 3, 4, 5}
@@ -137,14 +137,14 @@ def test_few_distinct_points_each_get_a_segment(spark, salaries, segments):
     assert [row.segment for row in segment_workforce(silver, CLOCK).orderBy("salary").collect()] == segments
 
 
-def test_the_forecast_beats_repeating_last_year(spark, data_dir, sample_dir):
-    found = hiring_forecast(spark, data_dir).toArrow()
+@runs(hiring_forecast, on=FILLED)
+def test_the_forecast_beats_repeating_last_year(result, data_dir, sample_dir):
     sql = f"""SELECT department, month_start, hires AS actual_hires, hires_year_ago FROM ({statement("hiring_trend")})
               WHERE month_start >= DATE '2025-05-01' AND department IN (
                   SELECT department FROM ({statement("silver_employees")}) WHERE hire_date < DATE '2025-05-01')"""
     actual = query(data_dir, sql)
-    assert_same_rows(found.drop_columns("forecast_hires"), actual.drop_columns("hires_year_ago"))
-    rows = found.to_pandas().merge(actual.to_pandas())
+    assert_same_rows(result.drop_columns("forecast_hires"), actual.drop_columns("hires_year_ago"))
+    rows = result.to_pandas().merge(actual.to_pandas())
     assert all(0 <= forecast < math.inf for forecast in rows.forecast_hires)
     if data_dir == sample_dir:
         error = ((rows.forecast_hires - rows.actual_hires) ** 2).sum()

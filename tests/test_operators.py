@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from musterlake.operators import linear, near_matches
 from musterlake.operators.components import connected_components
 from musterlake.operators.dominance import count_dominating
 from musterlake.operators.expectations import (
@@ -23,6 +22,8 @@ from musterlake.operators.expectations import (
     rule_counts,
     without_failing,
 )
+from musterlake.operators.linear import solve
+from musterlake.operators.near_matches import within_one_edit
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.quantiles import exact_quantiles, histogram
 from musterlake.operators.skew import clustered, look_up
@@ -67,6 +68,12 @@ def test_a_hot_key_is_spread_even_if_its_leading_order_column_is_constant(spark)
     assert largest_window < 3_000
 
 
+def test_a_flood_of_spare_copies_is_removed_before_it_reaches_a_window(spark):
+    rows = spark.range(9_000).select(F.lit("hot").alias("key"), F.greatest("id", F.lit(3_000)).alias("serial"))
+    assert order_groups(rows, ["key"], ["serial"], copies_are_spare=True).rows.count() == 6_000
+    assert order_groups(rows, ["key"], ["serial"]).rows.count() == 9_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_look_up_equals_a_join(spark, skewed, how):
     table = small_frame(spark, [("hot", 1), ("key 3", 2), (None, 3), ("unused", 4)], "key string, found int")
@@ -118,13 +125,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(members.values()) == [["chain"] * 601, ["ring"] * 3, ["star"] * 301]
 
 
-def test_near_matches_equal_comparing_all_pairs(spark, monkeypatch):
+def test_near_matches_equal_comparing_all_pairs(spark):
     def edits(a: str, b: str) -> int:
         if not a or not b:
             return len(a + b)
         return min(edits(a[1:], b[1:]) + (a[0] != b[0]), edits(a[1:], b) + 1, edits(a, b[1:]) + 1)
 
-    monkeypatch.setattr(near_matches, "IDS_PER_TILE", 4)
     random = Random(4)
     texts = ["".join(random.choices("ab𐀀", k=random.randint(1, 4))) for _ in range(60)] + ["aab"] * 30
     rows = [(random.randrange(70), random.randrange(2), text) for text in texts]
@@ -133,19 +139,19 @@ def test_near_matches_equal_comparing_all_pairs(spark, monkeypatch):
         if a != b and block_a == block_b and edits(text_a, text_b) <= 1:
             expected[a, b] = min(edits(text_a, text_b), expected.get((a, b), 1))
     words = small_frame(spark, rows, "n int, block int, word string")
-    found = near_matches.within_one_edit(words, "n", ["block"], "word")
+    found = within_one_edit(words, "n", ["block"], "word", ids_per_tile=4)
     assert sorted(found.collect()) == sorted((*pair, distance) for pair, distance in expected.items())
 
 
 @pytest.mark.parametrize("max_local_entries", [1_000, 0])
-def test_both_solvers_equal_numpy(spark, monkeypatch, max_local_entries):
-    monkeypatch.setattr(linear, "MAX_LOCAL_ENTRIES", max_local_entries)
+def test_both_solvers_equal_numpy(spark, max_local_entries):
     random = np.random.default_rng(5)
     half, targets = random.normal(size=(4, 4)), random.normal(size=4)
     matrix = half @ half.T + np.eye(4)
     cells = [(*at, entry) for at, entry in np.ndenumerate(matrix)]
     entries = small_frame(spark, cells, "unknown long, other long, entry double")
-    found = linear.solve(entries, small_frame(spark, enumerate(targets), "unknown long, target double"), 1e-9)
+    right_side = small_frame(spark, enumerate(targets), "unknown long, target double")
+    found = solve(entries, right_side, 1e-9, max_local_entries)
     assert [row.solution for row in sorted(found.collect())] == pytest.approx(np.linalg.solve(matrix, targets))
 
 

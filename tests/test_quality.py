@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from musterlake.operators.shaping import union_all
 from musterlake.plans.exports import changes_between_exports
-from musterlake.quality import configured
-from musterlake.quality.configured import STEWARDED, enforce_configured
+from musterlake.quality.configured import MAX_RULES, STEWARDED, enforce_configured
 from musterlake.quality.identity import people
 from musterlake.quality.rules import PASSED, QUARANTINE, quarantine_exports
 from musterlake.quality.sampling import audit_sample, sample_departments
 from musterlake.schemas import EXPORT_SCHEMA, RULE_SCHEMA
 from musterlake.session import small_frame
 from musterlake.sources.inputs import read_input
-from tests.helpers import assert_same_rows, employee, frame, query
+from tests.helpers import assert_same_rows, employee, frame, query, rows_of, runs
 
 APRIL, JULY = date(2026, 4, 30), date(2026, 7, 31)
 
@@ -51,10 +50,10 @@ def test_stewards_rules_drop_rows_and_a_broken_fail_rule_publishes_none(spark, w
     assert failed == {"has_email": 1, "pay_floor": 0, "short_id": 1, "unusable": None}
 
 
-def test_too_many_rules_are_refused_rather_than_cut_short(spark, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr(configured, "MAX_RULES", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        enforce_configured(warehouse, frame(spark, []), read_input(spark, awkward_dir, "quality_rules"))
+def test_too_many_rules_are_refused_rather_than_cut_short(spark, warehouse):
+    rules = [(f"rule {n}", "email", "not_null", "warn", None, None, None, None) for n in range(MAX_RULES + 1)]
+    with pytest.raises(ValueError, match=f"more than {MAX_RULES}"):
+        enforce_configured(warehouse, frame(spark, []), small_frame(spark, rules, RULE_SCHEMA))
 
 
 def test_changes_are_found_across_more_exports_than_a_number_has_bits(spark):
@@ -76,13 +75,12 @@ def test_five_ids_may_share_an_address_but_six_may_not(spark):
     assert sizes == {("earlier", 6): 6} | {(f"six {number}", 1): 1 for number in range(6)}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_the_audit_sample_has_the_exact_size_in_every_department(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
+@runs(audit_sample)
+def test_the_audit_sample_has_the_exact_size_in_every_department(result, data_dir):
     sql = "SELECT ifnull(department, 'Unknown'), list(DISTINCT employee_id) FROM bronze_employees GROUP BY 1"
-    strata = dict(zip(*query(data_dir, sql).to_pydict().values()))
+    strata = dict(rows_of(query(data_dir, sql)))
     drawn = defaultdict(list)
-    for department, employee_id, *sizes in audit_sample(spark, data_dir).collect():
+    for department, employee_id, *sizes in rows_of(result):
         drawn[department].append(employee_id)
         assert sizes == [len(strata[department]), math.ceil(len(strata[department]) / 50)]
     for department, ids in strata.items():

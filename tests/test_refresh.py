@@ -17,7 +17,7 @@ from musterlake.plans.silver import CLUSTER_COLUMNS, RULE_COUNTS, SILVER, silver
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Warehouse
 from musterlake.statements import statement
-from tests.helpers import CLOCK, assert_same_rows, employee, frame, query, records
+from tests.helpers import CLOCK, assert_same_rows, employee, frame, query, records, runs
 
 PUBLISHED = [BRONZE, SILVER, *[report.table for report in ALL_REPORTS]]
 
@@ -90,12 +90,10 @@ def test_reclustering_keeps_rows_tags_and_the_old_files(spark, warehouse, awkwar
     assert warehouse.latest().tag(SILVER, "steward") == "people team"
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_reclustered_silver_holds_each_pair_in_one_file(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
-    spread = silver_recluster(spark, data_dir).toArrow()
-    assert_same_rows(spread.drop_columns("file_count"), query(data_dir, statement("cluster_contents")))
-    assert set(spread["file_count"].to_pylist()) <= {1}
+@runs(silver_recluster)
+def test_reclustered_silver_holds_each_pair_in_one_file(result, data_dir):
+    assert_same_rows(result.drop_columns("file_count"), query(data_dir, statement("cluster_contents")))
+    assert set(result["file_count"].to_pylist()) <= {1}
 
 
 def test_a_rollover_equals_a_full_refresh_at_the_new_date(spark, warehouse, awkward_dir):

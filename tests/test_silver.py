@@ -13,7 +13,7 @@ from musterlake.operators.expectations import broken_rules
 from musterlake.plans.silver import employee_rules, enrich_employees, read_silver, silver_rows
 from musterlake.policy import SALARY_BANDS
 from musterlake.schemas import BRONZE_SCHEMA, SchemaMismatch, conform
-from tests.helpers import CLOCK, days_ago, employee, frame, plan_of, records
+from tests.helpers import CLOCK, days_ago, employee, frame, plan_of, records, utc
 
 ENTRY, MID, SENIOR, EXECUTIVE, TOP = SALARY_BANDS.labels
 UNUSUAL_PAY = "reasonable_salary_range"
@@ -108,6 +108,12 @@ def test_whole_number_pay_is_widened_and_further_columns_are_kept(spark):
     assert conform(source, BRONZE_SCHEMA).dtypes == [*frame(spark, []).dtypes, ("site.code", "string")]
 
 
+def test_a_time_without_a_zone_is_taken_as_utc(spark):
+    without_zone = F.lit("2026-03-08 02:30:00.000001").cast("timestamp_ntz")
+    (row,) = records(conform(frame(spark, [employee()]).withColumn("ingestion_timestamp", without_zone), BRONZE_SCHEMA))
+    assert row["ingestion_timestamp"] == utc(2026, 3, 8, 2, 30, 0, 1)
+
+
 def test_a_wrong_input_is_refused_with_all_its_faults(spark):
     source = frame(spark, [employee()]).drop("email").withColumn("salary", F.lit("7"))
     with pytest.raises(SchemaMismatch, match="email is missing; salary is string, not double"):

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pytest
-
 from musterlake.analytics import careers, dashboard, headcount, pay
 from musterlake.plans import bronze, current, drills, exports, gold, history, maintenance, refresh, silver
 from musterlake.quality import configured, drift, identity, mending, profile, reconcile, rules
 from musterlake.statements import statement
 from musterlake.streaming import current as live
 from musterlake.streaming import drops, layers, monitors
-from tests.helpers import assert_same_rows, query
+from tests.helpers import assert_same_rows, query, runs
 
 JOBS = [
     bronze.bronze_generate,
@@ -83,26 +78,10 @@ JOBS = [
 
 # A drained stream equals its batch counterpart, so the two share a statement.
 SHARED_STATEMENTS = {"stream_silver": "silver_employees", "stream_gold_summary": "gold_summary"}
-TABLES = ["sample_dir", "awkward_dir", "empty_dir"]
-
-
-@pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple, Future]]:
-    """The selected jobs, run a few at a time: on such small tables a single job leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_sql"]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["job"], case["tables"]): pool.submit(
-            lambda job, folder: job(spark, folder).toArrow(), case["job"], request.getfixturevalue(case["tables"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", TABLES)
-@pytest.mark.parametrize("job", JOBS)
-def test_job_matches_sql(request, results, job, tables):
-    expected = query(request.getfixturevalue(tables), statement(SHARED_STATEMENTS.get(job.__name__, job.__name__)))
-    assert_same_rows(results[job, tables].result(), expected)
-    assert expected.num_rows or tables == "empty_dir"
+@runs(*JOBS)
+def test_job_matches_sql(job, result, data_dir, empty_dir):
+    expected = query(data_dir, statement(SHARED_STATEMENTS.get(job.__name__, job.__name__)))
+    assert_same_rows(result, expected)
+    assert expected.num_rows or data_dir == empty_dir

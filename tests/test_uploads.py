@@ -14,11 +14,10 @@ from musterlake.schemas import EMPLOYEE_FIELDS
 from musterlake.session import settings, small_frame
 from musterlake.sources.landing import parse_lines
 from musterlake.statements import statement
-from musterlake.streaming import evolution
 from musterlake.streaming.drops import FILE_LEDGER, REJECTED_LINES, load_landed_files
 from musterlake.streaming.evolution import WIDENING_BRONZE, stream_schema_evolution, watch_evolving_json
 from musterlake.streaming.runner import drain
-from tests.helpers import query, records, utc
+from tests.helpers import query, records, runs, utc
 
 HEADER = ",".join(EMPLOYEE_FIELDS)
 LINE = "E1,Ada,Quill,a@b.c,Billing,Clerk,500000,2020-01-01,Northtown,Active"
@@ -93,12 +92,11 @@ def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, warehouse,
     assert warehouse.read(FILE_LEDGER).collect() == [("csv", "big.csv", 2_999, 0)]
 
 
-def test_new_keys_widen_the_table_and_misfits_are_rescued(warehouse, tmp_path, monkeypatch):
+def test_new_keys_widen_the_table_and_misfits_are_rescued(warehouse, tmp_path):
     def land(name: str, *objects: object) -> None:
         (tmp_path / name).write_text("\n".join(map(json.dumps, objects)))
-        drain(watch_evolving_json(warehouse, str(tmp_path)))
+        drain(watch_evolving_json(warehouse, str(tmp_path), max_fields=len(EMPLOYEE_FIELDS) + 3))
 
-    monkeypatch.setattr(evolution, "MAX_FIELDS", len(EMPLOYEE_FIELDS) + 3)
     land("1.json", {"employee_id": "A", "salary": 5, "hire_date": "2020-01-01", "grade": None}, "no object")
     first_files = set(warehouse.read(WIDENING_BRONZE).inputFiles())
     land("2.json", {"employee_id": "B", "grade": 3, "remote": True, "shifts": {"night": [1]}})
@@ -115,16 +113,15 @@ def test_new_keys_widen_the_table_and_misfits_are_rescued(warehouse, tmp_path, m
     assert [row.line for row in warehouse.read(REJECTED_LINES).collect()] == ['"no object"']
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
-def test_every_uploaded_object_can_be_rebuilt_from_the_widened_table(request, spark, tables):
+@runs(stream_schema_evolution, on=["sample_dir", "empty_dir"])
+def test_every_uploaded_object_can_be_rebuilt_from_the_widened_table(result, data_dir):
     def canonical(pairs: dict) -> str:
         nested = {key: json.loads(v) for key, v in pairs.items() if isinstance(v, str) and v.startswith(("{", "["))}
         numbers = {key: float(value) for key, value in pairs.items() if type(value) is int}
         given = {key: value for key, value in (pairs | nested | numbers).items() if value is not None}
         return json.dumps(given, sort_keys=True, default=str)
 
-    data_dir = request.getfixturevalue(tables)
-    table = stream_schema_evolution(spark, data_dir).drop("ingestion_timestamp", "source_file")
-    rebuilt = [canonical(row | json.loads(row.pop("rescued_values") or "{}")) for row in records(table)]
+    rows = result.drop_columns(["ingestion_timestamp", "source_file"]).to_pylist()
+    rebuilt = [canonical(row | json.loads(row.pop("rescued_values") or "{}")) for row in rows]
     sent = query(data_dir, statement("json_objects"))["object"].drop_null().to_pylist()
     assert sorted(rebuilt) == sorted(canonical(json.loads(line)) for line in sent)

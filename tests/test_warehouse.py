@@ -129,6 +129,15 @@ def test_old_releases_stay_readable_and_their_folders_are_listed_as_unused(spark
     assert len(reopened.unused_folders(releases_kept=2)) == 3
 
 
+def test_the_folders_of_a_resumable_run_are_not_unused(spark, warehouse):
+    stopped = warehouse.draft("tonight")
+    stopped.replace(NUMBERS, spark.range(1))
+    stopped.remember(NUMBERS)
+    stopped.replace(OTHERS, spark.range(1))
+    (unused,) = warehouse.unused_folders()
+    assert "others" in unused
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
