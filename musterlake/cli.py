@@ -45,6 +45,8 @@ def _generate(warehouse: Warehouse, options: Options) -> None:
 def _load(warehouse: Warehouse, options: Options) -> None:
     """Add newly landed CSV and JSON files to bronze, then refresh silver and the reports."""
     folders = {name: folder for name, folder in (("csv", options.csv), ("json", options.json)) if folder}
+    if not folders:
+        raise SystemExit("load needs --csv, --json or both")
     _list(refresh_from_files(warehouse, folders, _clock(options)))
 
 

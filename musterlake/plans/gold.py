@@ -43,7 +43,9 @@ class Report:
         return self._in_order(self.from_totals(unit_totals(silver), clock))
 
     def from_totals(self, totals: DataFrame, clock: RunClock) -> DataFrame:
-        return self.figures(totals).withColumn("report_generated_at", clock.stamp)
+        """The report for storing. It normally fills a single file, so a local sort puts that in order too."""
+        rows, order = self.figures(totals).withColumn("report_generated_at", clock.stamp), self.order()
+        return rows.sortWithinPartitions(*order) if order else rows
 
     def read(self, release: Release) -> DataFrame:
         """The published report, in order."""

@@ -114,9 +114,12 @@ def _fitted(value: Column, data_type: DataType) -> Column:
     """A variant as ``data_type``; null if it was not written as such. Anything fits into text."""
     if isinstance(data_type, DateType):
         return strict_date(value.try_cast("string"))
-    for written_as, column_type in _COLUMN_TYPES.items():
-        if data_type == column_type:
-            return F.when(json_type(value) == written_as, value.try_cast(data_type))
+    if isinstance(data_type, BooleanType):
+        return F.when(json_type(value) == "boolean", value.try_cast(data_type))
+    if isinstance(data_type, DoubleType):
+        # Beyond 2^53 a double would change the last digits of a whole number, such as a long id.
+        number = value.try_cast(data_type)
+        return F.when((json_type(value) == "number") & (F.abs(number) < 2**53), number)
     return value.try_cast("string")
 
 

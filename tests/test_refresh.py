@@ -14,6 +14,7 @@ from musterlake.plans.gold import ALL_REPORTS, SUMMARY
 from musterlake.plans.maintenance import recluster, roll_over, silver_recluster
 from musterlake.plans.refresh import REFRESH_LOG, refresh
 from musterlake.plans.silver import CLUSTER_COLUMNS, RULE_COUNTS, SILVER, silver_rows
+from musterlake.policy import SALARY_BANDS
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Warehouse
 from musterlake.statements import statement
@@ -118,6 +119,10 @@ def test_the_command_line_publishes_and_shows_tables(spark, tmp_path, capsys):
     assert "quality_employment_status" in capsys.readouterr().out
     assert main(["show", *target, "quality_summary_report"]) == 0
     assert "|30 " in capsys.readouterr().out
+    assert main(["show", *target, "quality_salary_distribution"]) == 0
+    shown = capsys.readouterr().out
+    places = [shown.index(label) for label in SALARY_BANDS.labels]
+    assert places == sorted(places)
 
 
 def test_the_command_line_reports_refused_input(spark, tmp_path, capsys):

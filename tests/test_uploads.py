@@ -100,7 +100,7 @@ def test_new_keys_widen_the_table_and_misfits_are_rescued(warehouse, tmp_path):
     land("1.json", {"employee_id": "A", "salary": 5, "hire_date": "2020-01-01", "grade": None}, "no object")
     first_files = set(warehouse.read(WIDENING_BRONZE).inputFiles())
     land("2.json", {"employee_id": "B", "grade": 3, "remote": True, "shifts": {"night": [1]}})
-    misfits = {"grade": "G4", "salary": "R5", "hire_date": "soon", "Odd \"Key\"": 1, "source_file": "x", "too_many": 1}
+    misfits = {"grade": 2**60 + 1, "salary": "R5", "hire_date": "soon", 'A "Key"': 1, "source_file": "x", "more": 1}
     land("3.json", {"employee_id": "C", **misfits})
 
     table = warehouse.read(WIDENING_BRONZE)
