@@ -96,7 +96,8 @@ class OrderedGroups:
             .agg(*[summary.alias(name) for name, summary in summaries.items()])
             .select(_HOT, _SLICE, carried.alias("_carried"))
         )
-        joined = per_slice.join(F.broadcast(carry), [_HOT, _SLICE], "left")
+        # One row per hot slice, so it is bounded. Stored, so that a later step does not work it out again.
+        joined = per_slice.join(F.broadcast(materialize(carry, "carry")), [_HOT, _SLICE], "left")
         return replace(self, sliced=joined.withColumns(corrected).drop("_carried"))
 
     def _within_slice(self) -> WindowSpec:

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stack_fields(rows: DataFrame, fields: Mapping[str, Column], keep: Sequence[str | Column] = ()) -> DataFrame:
+def stack_fields(rows: DataFrame, fields: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and field, as ``field_name`` and ``field_value``, beside the ``keep`` columns."""
-    pairs = [F.struct(F.lit(name).alias("field_name"), value.alias("field_value")) for name, value in fields.items()]
-    return rows.select(*keep, F.inline(F.array(*pairs)))
+    return rows.unpivot(list(keep), [value.alias(name) for name, value in fields.items()], "field_name", "field_value")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -51,9 +51,12 @@ def changes_between_exports(exports: DataFrame) -> DataFrame:
         .groupBy("employee_id", "page", "field", "value")
         .agg(F.bit_or(_bit("bit")).alias("held_by"))
     )
+    comparisons = min(len(dates) - 1, _COMPARISONS_PER_PAGE)
+    held_by_all = (1 << (comparisons + 1)) - 1
     is_held_later = F.bit_get("held_by", F.col("bit"))
     differences = (
-        held.withColumn("bit", each_between(1, min(len(dates) - 1, _COMPARISONS_PER_PAGE)))
+        held.where(F.col("held_by") != held_by_all)
+        .withColumn("bit", each_between(1, comparisons))
         .where(is_held_later != F.bit_get("held_by", F.col("bit") - 1))
         .join(calendar, ["page", "bit"])
         .groupBy("export_date", "employee_id")

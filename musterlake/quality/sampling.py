@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from musterlake.functions.employee import defaulted, has_id
 from musterlake.functions.numbers import quotient
+from musterlake.operators.skew import look_up
+from musterlake.session import materialize
 from musterlake.sources.inputs import read_input
 
 # The leading bits of a ticket that make up its lot: 4,096 equally likely lots per department.
@@ -19,13 +21,9 @@ def sample_departments(rows: DataFrame, seed: int, one_in: int = 50) -> DataFram
     Each id gets a ticket hashed from the seed, and the lowest tickets win. Tickets are counted in lots of
     consecutive numbers, and only the lots that hold winners are sorted, each on its own.
     """
-    tickets = (
-        rows.where(has_id())
-        .select(defaulted("department"), "employee_id")
-        .distinct()
-        .withColumn("ticket", F.xxhash64(F.lit(seed).cast("long"), "department", "employee_id"))
-        .withColumn("lot", F.shiftright("ticket", 64 - _LOT_BITS))
-    )
+    members = materialize(rows.where(has_id()).select(defaulted("department"), "employee_id").distinct(), "strata")
+    ticket = F.xxhash64(F.lit(seed).cast("long"), "department", "employee_id")
+    tickets = members.withColumns({"ticket": ticket, "lot": F.shiftright(ticket, 64 - _LOT_BITS)})
     department = Window.partitionBy("department")
     stratum_size = F.sum("count").over(department)
     winning_lots = (
@@ -42,7 +40,7 @@ def sample_departments(rows: DataFrame, seed: int, one_in: int = 50) -> DataFram
     )
     place_in_lot = F.row_number().over(Window.partitionBy("department", "lot").orderBy("ticket", "employee_id"))
     return (
-        tickets.join(winning_lots, ["department", "lot"])
+        look_up(tickets, materialize(winning_lots, "winning_lots"), ["department", "lot"])
         .withColumn("place", F.col("in_earlier_lots") + place_in_lot)
         .where(F.col("place") <= F.col("sample_size"))
         .select("department", "employee_id", "stratum_size", "sample_size")
