@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from musterlake.clock import RunClock
 from musterlake.operators.expectations import RuleViolation
@@ -21,8 +23,10 @@ from musterlake.plans.refresh import inventory, refresh, refresh_from_files, ref
 from musterlake.schemas import BRONZE_SCHEMA, FEED_SCHEMA, SchemaMismatch, conform
 from musterlake.session import session_builder
 from musterlake.sources.landing import file_stream
-from musterlake.sources.warehouse import Release, Warehouse
+from musterlake.sources.warehouse import Release, Table, Warehouse
+from musterlake.streaming.current import follow_clean_employees, follow_departments
 from musterlake.streaming.layers import refresh_continuously
+from musterlake.streaming.monitors import follow_rule_counts, follow_weekly_changes
 from musterlake.streaming.runner import drain, stopped_by_rule
 
 Options = argparse.Namespace
@@ -56,6 +60,24 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     drain(refresh_continuously(arriving, warehouse, _clock(options), every=options.every))
 
 
+def _follow(warehouse: Warehouse, options: Options) -> None:
+    """Keep the clean current table, live departments and feed monitors current from arriving feed files."""
+    changes, every = file_stream(warehouse.spark).schema(FEED_SCHEMA).parquet(options.source), options.every
+    drain(
+        follow_clean_employees(changes, warehouse, _clock(options), bucket_count=options.buckets, every=every),
+        follow_departments(changes, warehouse, bucket_count=options.buckets, every=every),
+        follow_rule_counts(changes, warehouse, every=every),
+        follow_weekly_changes(changes, warehouse, every=every),
+    )
+
+
+def _job(warehouse: Warehouse, options: Options) -> None:
+    """Run a ready-made job on a data folder, and publish its result under the job's name."""
+    job = options.name
+    table = Table(job.__name__, inspect.getdoc(job).splitlines()[0], {"made_by": job.__module__})
+    warehouse.replace(table, job(warehouse.spark, options.data))
+
+
 def _merge(warehouse: Warehouse, options: Options) -> None:
     """Merge a Parquet batch of feed changes into the current table and the history."""
     changes = conform(warehouse.spark.read.parquet(options.source), FEED_SCHEMA)
@@ -101,6 +123,16 @@ def _clock(options: Options) -> RunClock:
     return RunClock(options.as_of or run_time.date(), run_time)
 
 
+def _ready_made_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        job = pkgutil.resolve_name(f"{__package__}.{name}")
+    except (ImportError, AttributeError, ValueError):
+        job = None
+    if not inspect.isfunction(job) or list(inspect.signature(job).parameters)[:2] != ["spark", "data_dir"]:
+        raise argparse.ArgumentTypeError(f"{name} is not a ready-made job")
+    return job
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="musterlake", description="Workforce analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -115,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--run-time", type=datetime.fromisoformat, help="UTC unless it names a zone; default: now")
         return own.add_argument
 
+    interval = "keep running at this interval, such as '5 minutes'; default: take what has arrived"
+    buckets = "hash buckets of a current table, about one per million employees; fixed once it exists"
+
     option = command(_refresh, dated=True)
     option("--source", required=True)
     option("--run-id", help="repeat it, with the same run time, to resume a run that stopped")
@@ -125,10 +160,17 @@ def _parser() -> argparse.ArgumentParser:
     option("--json", help="the landing folder of JSON-lines files")
     option = command(_stream, dated=True)
     option("--source", required=True)
-    option("--every", help="keep running at this interval, such as '5 minutes'; default: take what has arrived")
+    option("--every", help=interval)
+    option = command(_follow, dated=True)
+    option("--source", required=True)
+    option("--every", help=interval)
+    option("--buckets", type=int, default=DEFAULT_BUCKETS, help=buckets)
+    option = command(_job)
+    option("name", type=_ready_made_job, help="module and job, such as analytics.pay.salary_percentiles")
+    option("--data", required=True, help="the folder of the raw tables")
     option = command(_merge)
     option("--source", required=True)
-    option("--buckets", type=int, default=DEFAULT_BUCKETS, help="only used when the table is created")
+    option("--buckets", type=int, default=DEFAULT_BUCKETS, help=buckets)
     command(_recluster)
     option = command(_compact)
     option("table")

@@ -61,12 +61,15 @@ def start_stream(
         return writer.start()
 
 
-def drain(query: StreamingQuery) -> None:
-    """Wait until a stream that was started without an interval has finished, and raise its error, if any."""
+def drain(*queries: StreamingQuery) -> None:
+    """Wait until the streams have finished. If one fails, stop the others and raise its error."""
     try:
-        query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def drain_each(deliveries: Iterable[int], start: Callable[[], StreamingQuery]) -> None:

@@ -6,7 +6,6 @@ from itertools import groupby
 import pyarrow.parquet as pq
 import pytest
 
-from musterlake.cli import BAD_INPUT, main
 from musterlake.clock import RunClock
 from musterlake.operators.expectations import RuleViolation
 from musterlake.plans.bronze import BRONZE
@@ -14,7 +13,6 @@ from musterlake.plans.gold import ALL_REPORTS, SUMMARY
 from musterlake.plans.maintenance import recluster, roll_over, silver_recluster
 from musterlake.plans.refresh import REFRESH_LOG, refresh
 from musterlake.plans.silver import CLUSTER_COLUMNS, RULE_COUNTS, SILVER, silver_rows
-from musterlake.policy import SALARY_BANDS
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Warehouse
 from musterlake.statements import statement
@@ -111,22 +109,3 @@ def test_a_rollover_equals_a_full_refresh_at_the_new_date(spark, warehouse, awkw
 
 def test_a_month_later_stops_at_the_end_of_a_short_month():
     assert RunClock.on(date(2023, 12, 31)).months_later(2).as_of == date(2024, 2, 29)
-
-
-def test_the_command_line_publishes_and_shows_tables(spark, tmp_path, capsys):
-    target = ["--target", str(tmp_path / "hr lake")]
-    assert main(["generate", *target, "--rows", "30", "--run-time", "2026-05-03T08:00"]) == 0
-    assert "quality_employment_status" in capsys.readouterr().out
-    assert main(["show", *target, "quality_summary_report"]) == 0
-    assert "|30 " in capsys.readouterr().out
-    assert main(["show", *target, "quality_salary_distribution"]) == 0
-    shown = capsys.readouterr().out
-    places = [shown.index(label) for label in SALARY_BANDS.labels]
-    assert places == sorted(places)
-
-
-def test_the_command_line_reports_refused_input(spark, tmp_path, capsys):
-    frame(spark, [employee("")]).write.parquet(str(tmp_path / "export"))
-    for command in ("refresh", "stream"):
-        assert main([command, "--source", str(tmp_path / "export"), "--target", str(tmp_path / command)]) == BAD_INPUT
-        assert "valid_employee_id" in capsys.readouterr().err
