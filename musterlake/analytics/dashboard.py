@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK
 from musterlake.functions.dates import month_number, month_number_of, month_start
-from musterlake.functions.employee import tenure_category
+from musterlake.functions.employee import status_is, tenure_category
 from musterlake.functions.numbers import each_between, or_zero, percentage
+from musterlake.operators.expectations import drop_violations
 from musterlake.operators.shaping import grand_total, month_rows, union_all
-from musterlake.plans.silver import read_silver, with_finite_pay
-from musterlake.plans.totals import merge_totals, unit_totals
+from musterlake.plans.silver import clean_employees, employee_rules, read_silver, tenure_columns, with_finite_pay
+from musterlake.plans.totals import active_share, mean_salary, mean_tenure, merge_totals, unit_totals
 from musterlake.policy import SALARY_BANDS, TENURE_CATEGORIES
 from musterlake.session import materialize
+from musterlake.sources.inputs import read_input
 
 TREND_START = date(2020, 1, 1)
 CUBE_FILTERS = ("department", "location", "status")
@@ -134,6 +136,16 @@ def hiring_by_month(silver: DataFrame, months: range) -> DataFrame:
     )
 
 
+def departments_by_export(exports: DataFrame) -> DataFrame:
+    """The main figures that the department report showed for each export, as of its date, from one scan."""
+    as_of = F.col("export_date")
+    silver = drop_violations(clean_employees(exports), employee_rules(as_of))
+    silver = silver.withColumns(tenure_columns(as_of) | {"is_active": status_is("active")})
+    return merge_totals(unit_totals(silver), ["export_date", "department"]).select(
+        "export_date", "department", "employee_count", "active_count", active_share(), mean_salary(), mean_tenure()
+    )
+
+
 def _sum_where(condition: Column, amount: str) -> Column:
     return or_zero(F.sum(F.when(condition, F.col(amount))))
 
@@ -160,3 +172,8 @@ def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def hiring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hires per department in each complete month since 2020, from the current export."""
     return hiring_by_month(read_silver(spark, data_dir), _trend_months())
+
+
+def department_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department report over the past exports, which each refresh had overwritten."""
+    return departments_by_export(read_input(spark, data_dir, "employee_exports"))

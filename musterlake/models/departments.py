@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from musterlake.functions.employee import has_department
 from musterlake.functions.text import folded
-from musterlake.models.folds import fold_of, for_other_folds
+from musterlake.models.folds import fold_of, sums_outside_each_fold
 from musterlake.operators.shaping import stack_fields
 from musterlake.operators.skew import look_up
-from musterlake.session import materialize
+from musterlake.session import materialize, shuffle_partitions
 from musterlake.sources.inputs import read_input
 
 CLUES = ("job_title", "location")
@@ -36,8 +36,8 @@ def suggested_departments(bronze: DataFrame) -> DataFrame:
         *[F.coalesce(folded(name), F.lit("")).alias(name) for name in CLUES],
     )
     cases = materialize(rows.groupBy(*_CASE, "department", "is_labelled").count(), "department_cases")
-    taught = for_other_folds(_by_clue(cases.where("is_labelled")))
-    seen = materialize(taught.groupBy(*_CLUE, "department").agg(F.sum("count").alias("together")), "department_clues")
+    seen = sums_outside_each_fold(_by_clue(cases.where("is_labelled")), [*_CLUE[1:], "department"], ["count"])
+    seen = materialize(seen.withColumnRenamed("count", "together"), "department_clues")
 
     sizes = seen.groupBy("fold", "department").agg((F.sum("together") / len(CLUES)).alias("size"))
     one_per_fold = F.broadcast(
@@ -46,7 +46,7 @@ def suggested_departments(bronze: DataFrame) -> DataFrame:
         )
     )
     evidence = _evidence(seen.join(one_per_fold, "fold")).join(sizes, ["fold", "department"])
-    answers = materialize(_likeliest(cases.select(_CASE).distinct(), evidence), "department_answers")
+    answers = materialize(_likeliest(cases.select(_CASE), evidence), "department_answers")
 
     suggestion = F.coalesce("likeliest", "largest").alias("suggested_department")
     answered = look_up(rows, answers, _CASE, "left").join(one_per_fold, "fold", "left")
@@ -68,9 +68,10 @@ def _evidence(seen: DataFrame) -> DataFrame:
 def _likeliest(cases: DataFrame, evidence: DataFrame) -> DataFrame:
     """Scores are rounded so that a tie goes by the department's name, not by the order of additions."""
     without_evidence = F.log("size") - len(CLUES) * F.log(F.col("size") + SMOOTHING)
+    # Each case fans out to many departments, so even a few cases are worth spreading over all tasks.
+    spread = cases.repartition(shuffle_partitions(cases.sparkSession), *_CASE).distinct()
     return (
-        _by_clue(cases)
-        .join(evidence, _CLUE)
+        look_up(_by_clue(spread), materialize(evidence, "department_evidence"), _CLUE)
         .groupBy(*_CASE, "department", "size")
         .agg(F.round(without_evidence + F.sum("evidence"), 9).alias("score"))
         .groupBy(_CASE)

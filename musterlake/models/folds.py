@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,14 @@ def fold_of(training: DataFrame) -> Column:
     return F.when(F.col("employee_id") == smallest, HASH_FOLDS).otherwise(hashed).alias("fold")
 
 
-def for_other_folds(statistics: DataFrame) -> DataFrame:
-    """Hand each fold's additive statistics to the models of all other folds, so training rows are read once."""
-    others = F.array_remove(F.lit(list(range(HASH_FOLDS + 1))), F.col("fold"))
-    return statistics.withColumn("fold", F.explode(others))
+def sums_outside_each_fold(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """For each key and ``fold``, the sums of ``amounts`` over all other folds. One pass serves every fold's model."""
+    outside = [
+        F.struct(
+            F.lit(fold).alias("fold"),
+            *[F.sum(F.when(F.col("fold") != fold, F.col(name))).alias(name) for name in amounts],
+        )
+        for fold in range(HASH_FOLDS + 1)
+    ]
+    sums = rows.groupBy(*keys).agg(F.array(*outside).alias("outside")).select(*keys, F.inline("outside"))
+    return sums.where(F.isnotnull(amounts[0]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from musterlake.functions.numbers import or_zero
 from musterlake.functions.text import folded
-from musterlake.models.folds import fold_of, for_other_folds
+from musterlake.models.folds import fold_of, sums_outside_each_fold
 from musterlake.operators.linear import solve
 from musterlake.operators.shaping import stack_fields
 from musterlake.operators.skew import look_up
@@ -28,6 +28,7 @@ PAY_FACTORS = ("department", "job_title", "location")
 _PRECISION = 1e-10
 
 _LABEL_PAIR = ("factor", "label", "other_factor", "other_label")
+_SUMS = ("rows", "log_pay")
 
 
 def factor_effects(silver: DataFrame, penalty: float = 10.0) -> DataFrame:
@@ -35,8 +36,9 @@ def factor_effects(silver: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     ``penalty`` weighs the squared effects, which draws labels with few employees towards no effect.
     """
-    everyone = with_finite_pay(silver).withColumn("fold", F.lit(0))
-    return _effects(_label_pairs(everyone, PAY_FACTORS), penalty).select(
+    pairs = _label_pairs(with_finite_pay(silver).withColumn("fold", F.lit(0)), PAY_FACTORS)
+    sums = pairs.groupBy("fold", *_LABEL_PAIR).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    return _effects(sums, penalty).select(
         "factor", "label", F.col("rows").alias("employee_count"), F.exp("solution").alias("pay_multiplier")
     )
 
@@ -54,8 +56,8 @@ def expected_salaries(bronze: DataFrame, penalty: float = 1.0) -> DataFrame:
         fold_of(bronze.where(is_training)),
         *[F.coalesce(label, F.lit("")).alias(name) for name, label in factors.items()],
     )
-    seen_by_each_model = for_other_folds(_label_pairs(rows.where("is_training"), list(factors)))
-    effects = materialize(_effects(seen_by_each_model, penalty), "pay_effects")
+    pairs = _label_pairs(rows.where("is_training"), list(factors))
+    effects = materialize(_effects(sums_outside_each_fold(pairs, _LABEL_PAIR, _SUMS), penalty), "pay_effects")
 
     one_per_fold = effects.select("fold", "baseline").dropDuplicates(["fold"])
     scored = rows.join(F.broadcast(one_per_fold), "fold", "left")
@@ -70,24 +72,20 @@ def expected_salaries(bronze: DataFrame, penalty: float = 1.0) -> DataFrame:
 
 
 def _label_pairs(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """The ``rows`` and summed ``log_pay`` of every two labels that occur together in a fold."""
+    """The ``rows`` and summed ``log_pay`` of each fold and combination of labels, once per pair of its labels."""
     cells = rows.groupBy("fold", *factors).agg(F.count("*").alias("rows"), F.sum(F.log("salary")).alias("log_pay"))
     labels = {name: F.col(name) for name in factors}
     singles = stack_fields(cells, labels, keep=cells.columns).toDF(*cells.columns, "factor", "label")
-    return _summed(stack_fields(singles, labels, keep=singles.columns).toDF(*cells.columns, *_LABEL_PAIR))
+    return stack_fields(singles, labels, keep=singles.columns).toDF(*cells.columns, *_LABEL_PAIR)
 
 
-def _summed(label_pairs: DataFrame) -> DataFrame:
-    return label_pairs.groupBy("fold", *_LABEL_PAIR).agg(*[F.sum(name).alias(name) for name in ("rows", "log_pay")])
-
-
-def _effects(label_pairs: DataFrame, penalty: float) -> DataFrame:
+def _effects(pair_sums: DataFrame, penalty: float) -> DataFrame:
     """One model per ``fold``: each label's effect as ``solution``, beside the mean log salary as ``baseline``."""
     unknowns = {
         "unknown": F.xxhash64("fold", "factor", "label"),
         "other": F.xxhash64("fold", "other_factor", "other_label"),
     }
-    equations = materialize(_summed(label_pairs).withColumns(unknowns), "normal_equations")
+    equations = materialize(pair_sums.withColumns(unknowns), "normal_equations")
     is_diagonal = F.col("factor") == F.col("other_factor")
     entries = equations.withColumn("entry", F.col("rows") + F.when(is_diagonal, penalty).otherwise(0.0))
 

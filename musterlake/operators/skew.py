@@ -53,10 +53,10 @@ def group_of(keys: Sequence[str]) -> Column:
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, keys_as_in: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` with a stored ``table`` that has one row per key.
+    """An inner, left, semi or anti join of ``rows`` with a stored ``table`` that has no hot key itself.
 
     A table within the session's broadcast threshold is broadcast. Beyond it both sides are shuffled, with
-    the rows of a hot key dealt out over several tasks, each of which gets a copy of that key's table row.
+    the rows of a hot key dealt out over several tasks, each of which gets a copy of that key's table rows.
     If ``rows`` are costly to compute, hot keys can be sought in ``keys_as_in``, a cheaper frame with the same keys.
     """
     if fits_broadcast(table):

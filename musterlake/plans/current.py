@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterlake.functions.dates import month_start, utc_midnight
 from musterlake.functions.employee import has_id
 from musterlake.operators.shaping import latest_per_key, union_all
 from musterlake.plans.buckets import DEFAULT_BUCKETS, Buckets, buckets_for
@@ -16,6 +15,7 @@ from musterlake.plans.feed import CHANGE_ORDER, arrival_quarter, is_delete, last
 from musterlake.schemas import EMPLOYEE_FIELDS
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
+from musterlake.sources.replay import TableReplay
 from musterlake.sources.warehouse import INTERNAL, Draft, Route, Table, Warehouse
 
 REJECTED_CHANGES = Table("rejected_changes", "Changes that were not applied, and why", {"quality": "quarantine"})
@@ -87,12 +87,8 @@ def merge_batch(warehouse: Warehouse, changes: DataFrame, batch_name: str, bucke
 def employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into an empty table, one quarter of arrivals at a time, and return the table."""
     feed = read_input(spark, data_dir, "employee_feed")
-    rows_by_quarter = dict(feed.groupBy(arrival_quarter()).count().collect())
-    bucket_count = buckets_for(sum(rows_by_quarter.values()))
+    replay, bucket_count = TableReplay(feed, arrival_quarter()), buckets_for(feed.count())
     warehouse = Warehouse.scratch(spark, "current")
-    arrived_at = F.col("ingestion_timestamp")
-    # An empty feed still makes the table, from one empty batch.
-    for quarter in sorted(rows_by_quarter) or [0]:
-        start, end = (utc_midnight(month_start(F.lit(month))) for month in (quarter, quarter + 3))
-        merge_batch(warehouse, feed.where((arrived_at >= start) & (arrived_at < end)), str(quarter), bucket_count)
+    for quarter in replay.deliveries():
+        merge_batch(warehouse, replay.batch(quarter), f"quarter {quarter}", bucket_count)
     return warehouse.read(CURRENT_EMPLOYEES.table)

@@ -20,7 +20,7 @@ from musterlake.functions.scales import label_rank
 from musterlake.operators.expectations import without_failing
 from musterlake.operators.shaping import grand_total
 from musterlake.plans.silver import SILVER, employee_rules, read_silver, stage_silver
-from musterlake.plans.totals import mean_salary, mean_tenure, merge_totals, unit_totals
+from musterlake.plans.totals import active_share, mean_salary, mean_tenure, merge_totals, unit_totals
 from musterlake.policy import NOT_SPECIFIED, SALARY_BANDS, TENURE_CATEGORIES, UNKNOWN
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
@@ -67,7 +67,7 @@ def _summary(totals: DataFrame) -> DataFrame:
         F.col("employee_count").alias("total_employees"),
         F.col("active_count").alias("active_employees"),
         (F.col("employee_count") - F.col("active_count")).alias("inactive_employees"),
-        _active_share(),
+        active_share(),
         mean_salary(),
         mean_tenure(),
         "total_departments",
@@ -81,7 +81,7 @@ def _departments(totals: DataFrame) -> DataFrame:
         "employee_count",
         "active_count",
         "inactive_count",
-        _active_share(),
+        active_share(),
         mean_salary(),
         money(or_zero("salary_min")).alias("min_salary_zar"),
         money(or_zero("salary_max")).alias("max_salary_zar"),
@@ -105,10 +105,6 @@ def workforce_share(groups: DataFrame) -> Column:
     return percentage(F.col("employee_count"), grand_total(groups, "employee_count")).alias("percentage_of_workforce")
 
 
-def _active_share() -> Column:
-    return percentage(F.col("active_count"), F.col("employee_count")).alias("retention_rate_pct")
-
-
 def _gold(name: str, report_type: str, description: str) -> Table:
     return Table(name, description, {"quality": "gold", "report_type": report_type})
 

@@ -71,9 +71,8 @@ def roll_over(warehouse: Warehouse, bronze: DataFrame, clock: RunClock) -> DataF
     if str(clock.as_of) < old_date:
         raise ValueError(f"silver is as of {old_date}; going back to {clock.as_of} needs a full refresh")
 
-    aged = stored.withColumns(
-        {"old_category": F.col("tenure_category"), **tenure_columns(clock), "silver_processed_timestamp": clock.stamp}
-    )
+    renewed = tenure_columns(clock.today) | {"silver_processed_timestamp": clock.stamp}
+    aged = stored.withColumn("old_category", F.col("tenure_category")).withColumns(renewed)
     entering = silver_rows(bronze.where(F.col("hire_date") > F.lit(old_date).cast("date")), clock)
     rolled = union_all([aged.drop("old_category"), entering.hint("rebalance", *CLUSTER_COLUMNS)])
     moves = union_all([aged.where(F.col("old_category") != F.col("tenure_category")), entering]).select(

@@ -48,7 +48,7 @@ def _silver_columns(clock: RunClock) -> tuple[Column | str, ...]:
         *[cleaned[name] for name in ("email", "department", "job_title", "location", "salary")],
         employee.salary_band(F.col("salary")).alias("salary_band"),
         "hire_date",
-        *[value.alias(name) for name, value in tenure_columns(clock).items()],
+        *[value.alias(name) for name, value in tenure_columns(clock.today).items()],
         cleaned["status"],
         employee.status_is("active").alias("is_active"),
         F.col("ingestion_timestamp").alias("bronze_ingestion_timestamp"),
@@ -69,9 +69,9 @@ def _cleaned_columns() -> dict[str, Column]:
     }
 
 
-def tenure_columns(clock: RunClock) -> dict[str, Column]:
+def tenure_columns(as_of: Column) -> dict[str, Column]:
     """The silver columns that depend on the as-of date."""
-    days = F.datediff(clock.today, "hire_date")
+    days = F.datediff(as_of, "hire_date")
     return {"tenure_years": employee.tenure_years(days), "tenure_category": employee.tenure_category(days)}
 
 

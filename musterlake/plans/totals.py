@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterlake.functions.numbers import fixed, money, or_zero
+from musterlake.functions.numbers import fixed, money, or_zero, percentage
 
 # Everything a report groups by. The number of combinations depends on the labels in use, not on the rows.
 REPORT_KEYS = ("department", "location", "status", "is_active", "salary_band", "tenure_category")
@@ -59,6 +59,12 @@ def _merged_columns() -> tuple[Column, ...]:
     )
 
 
+@cache
+def active_share() -> Column:
+    """The percentage of employees who are active; null without employees."""
+    return percentage(F.col("active_count"), F.col("employee_count")).alias("retention_rate_pct")
+
+
 @cache
 def mean_salary() -> Column:
     """0 without employees; null if any salary is not finite."""

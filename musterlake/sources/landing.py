@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import cache
+from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -39,9 +42,6 @@ def bulk_listing(spark: SparkSession) -> AbstractContextManager:
 
 def arriving_lines(spark: SparkSession, folders: Mapping[str, str], batch_bytes: int | None = None) -> DataFrame:
     """A stream of every line of every file in ``folders``, which maps a file format to its folder."""
-    unknown = set(folders) - set(READERS)
-    if unknown or not folders:
-        raise ValueError(f"expected a folder for csv, json or both, got {sorted(folders)}")
     return union_all(
         file_stream(spark, batch_bytes).text(folder, lineSep="\n").select(*_line_columns(file_format))
         for file_format, folder in sorted(folders.items())
@@ -64,9 +64,9 @@ def content_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, file_formats: Iterable[str]) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed employee fields to each line, and ``is_accepted``. Only a rejected line keeps its text."""
-    fields, records = zip(*map(_parsing_steps, file_formats))
+    fields, records = zip(*map(_parsing_steps, READERS))
     is_accepted = F.col("record").isNotNull()
     parsed = lines.select("*", *fields).withColumn("record", F.coalesce(*records))
     return parsed.select(
@@ -90,12 +90,8 @@ def restore_files(archive: DataFrame, folder: str) -> str:
     target.make()
     location = target.path
 
+    # Nested, and calling nothing of this package, so that executors can run it without having the package.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from urllib.parse import quote
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem, LocalFileSystem
-
         if location.startswith("file:"):
             system, root = LocalFileSystem(), location.removeprefix("file:")
         else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +17,30 @@ DELIVERIES = 3
 
 
 class TableReplay:
-    """A table that arrives in a folder as several deliveries of Parquet files.
+    """A table that arrives in a folder as several deliveries of Parquet files. One pass cuts them all.
 
     Deliveries go by the whole number ``delivery``, ascending. By default rows are dealt out at random,
     so that copies of a row and changes to one employee are torn apart and arrive out of order.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column | None = None) -> None:
-        spark = rows.sparkSession
+        self._spark, self._schema = rows.sparkSession, rows.schema
         if delivery is None:
             delivery = F.floor(F.rand(seed=0) * DELIVERIES)
-        self._folder = Folder(spark, work_folder(spark, "replay"))
+        self._folder = Folder(self._spark, work_folder(self._spark, "replay"))
         self._folder.make("arrived")
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._folder / "waiting")
         if not self._waiting():
             rows.write.parquet(self._folder / "waiting/delivery=0")
-        self.stream = file_stream(spark).schema(rows.schema).parquet(self._folder / "arrived")
+
+    @cached_property
+    def stream(self) -> DataFrame:
+        """The rows as they arrive."""
+        return file_stream(self._spark).schema(self._schema).parquet(self._folder / "arrived")
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one delivery that has arrived."""
+        return self._spark.read.schema(self._schema).parquet(self._folder / f"arrived/delivery{number}")
 
     def deliveries(self) -> Iterator[int]:
         """Let one more delivery arrive at each step."""

@@ -13,7 +13,7 @@ from musterlake.operators.shaping import union_all
 from musterlake.plans.bronze import BRONZE
 from musterlake.schemas import LANDED_SCHEMA, schema_of
 from musterlake.sources.inputs import read_archives
-from musterlake.sources.landing import arriving_lines, bulk_listing, content_lines, parse_lines
+from musterlake.sources.landing import READERS, arriving_lines, bulk_listing, content_lines, parse_lines
 from musterlake.sources.replay import ArchiveReplay
 from musterlake.sources.warehouse import Draft, Route, Table, Warehouse
 from musterlake.streaming.runner import drain, start_stream
@@ -37,6 +37,12 @@ def watch_landing_folders(
     ``folders`` maps ``csv``, ``json`` or both to a folder. No business rule applies, and a file sent again
     under a new name is a new file.
     """
+    if not folders or not folders.keys() <= READERS.keys():
+        raise ValueError(f"expected a folder for csv, json or both, got {sorted(folders)}")
+    # A checkpoint fixes the number of sources. Watching an empty folder for a format lets it be added later.
+    warehouse.folder.make("no_uploads")
+    watched = dict.fromkeys(READERS, warehouse.folder / "no_uploads") | dict(folders)
+
     tables = warehouse.draft()
     for table, schema in ((BRONZE, LANDED_SCHEMA), (REJECTED_LINES, REJECTED_SCHEMA), (FILE_LEDGER, LEDGER_SCHEMA)):
         tables.declare(table, schema)
@@ -44,12 +50,12 @@ def watch_landing_folders(
 
     def load(draft: Draft, lines: DataFrame, batch_id: int) -> None:
         accepted, rejected = draft.split(
-            parse_lines(content_lines(lines), folders),
+            parse_lines(content_lines(lines)),
             [Route(BRONZE, LANDED_SCHEMA.names, F.col("is_accepted")), Route(REJECTED_LINES, REJECTED_SCHEMA.names)],
         )
         draft.append(FILE_LEDGER, _ledger(accepted, rejected))
 
-    return start_stream(arriving_lines(warehouse.spark, folders, batch_bytes), warehouse, "uploads", load, every=every)
+    return start_stream(arriving_lines(warehouse.spark, watched, batch_bytes), warehouse, "uploads", load, every=every)
 
 
 def load_landed_files(warehouse: Warehouse, folders: Mapping[str, str], batch_bytes: int | None = None) -> None:

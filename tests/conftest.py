@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -13,6 +14,7 @@ from musterlake.operators import skew
 from musterlake.session import session_builder
 from musterlake.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -78,7 +80,9 @@ def background_runs(request, spark, small_slices) -> Iterator[dict[tuple, Future
     own_session, pool = spark.newSession(), ThreadPoolExecutor(3)
 
     def run(job: Callable, folder: str) -> pa.Table:
-        return job(own_session, folder).toArrow()
+        rows = job(own_session, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows)), "this plan would not scale"
+        return rows.toArrow()
 
     wanted = dict.fromkeys(filter(None, map(_run_of, request.session.items)))
     yield {(job, tables): pool.submit(run, job, request.getfixturevalue(tables)) for job, tables in wanted}

@@ -62,6 +62,7 @@ JOBS = [
     dashboard.band_tenure_matrix,
     dashboard.summary_backfill,
     dashboard.hiring_trend,
+    dashboard.department_trend,
     pay.salary_percentiles,
     pay.pay_position,
     pay.salary_outliers,

@@ -10,9 +10,9 @@ from datetime import date
 import pytest
 
 from musterlake.plans.bronze import BRONZE
-from musterlake.schemas import EMPLOYEE_FIELDS
+from musterlake.schemas import DROP_SCHEMA, EMPLOYEE_FIELDS
 from musterlake.session import settings, small_frame
-from musterlake.sources.landing import parse_lines
+from musterlake.sources.landing import parse_lines, restore_files
 from musterlake.statements import statement
 from musterlake.streaming.drops import FILE_LEDGER, REJECTED_LINES, load_landed_files
 from musterlake.streaming.evolution import WIDENING_BRONZE, stream_schema_evolution, watch_evolving_json
@@ -55,7 +55,7 @@ def parsed(spark) -> dict[int, dict]:
     rows = [(file_format, str(number), None, line) for number, (file_format, line, _) in enumerate(LINES)]
     schema = "file_format string, source_file string, ingestion_timestamp timestamp, line string"
     lines = small_frame(spark, rows, schema)
-    return {int(row["source_file"]): row for row in records(parse_lines(lines.repartition(2), ["csv", "json"]))}
+    return {int(row["source_file"]): row for row in records(parse_lines(lines.repartition(2)))}
 
 
 @pytest.mark.parametrize("number", range(len(LINES)), ids=[line[:40] for _, line, _ in LINES])
@@ -84,6 +84,16 @@ def test_each_file_is_loaded_once_however_old_it_looks(warehouse, tmp_path):
     assert sorted(rejected) == [(name, "not a record") for name, _ in bronze]
 
 
+def test_a_second_format_can_be_added_later_and_restoring_twice_doubles_nothing(spark, warehouse, tmp_path):
+    def restored(file_format: str, text: str) -> str:
+        archive = small_frame(spark, [("same name", utc(2026, 1, 1), text)], DROP_SCHEMA)
+        return restore_files(archive, str(tmp_path / file_format))
+
+    load_landed_files(warehouse, {"csv": restored("csv", f"{HEADER}\n{LINE}")})
+    load_landed_files(warehouse, {"csv": restored("csv", f"{HEADER}\n{LINE}"), "json": restored("json", "{}")})
+    assert sorted(warehouse.read(FILE_LEDGER).collect()) == [("csv", "same name", 1, 0), ("json", "same name", 1, 0)]
+
+
 def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, warehouse, tmp_path):
     (tmp_path / "big.csv").write_text("\n".join(f"E{number},,,,,,,,," for number in range(3_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_096}):
