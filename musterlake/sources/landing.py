@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from musterlake.functions.numbers import each_between, quotient
 from musterlake.functions.records import csv_fields, csv_record, json_fields, json_record
 from musterlake.operators.shaping import union_all
 from musterlake.session import settings
@@ -48,18 +49,22 @@ def arriving_lines(spark: SparkSession, folders: Mapping[str, str], batch_bytes:
     )
 
 
-def content_lines(lines: DataFrame) -> DataFrame:
+def content_lines(lines: DataFrame, lines_per_run: int = 4_096) -> DataFrame:
     """A batch of ``arriving_lines`` without empty lines and without the first line of each CSV file.
 
-    The window runs per file split, so a huge file is still spread over tasks. Its shuffle also merges
-    many tiny files into well-sized partitions for writing.
+    Lines are shuffled in short runs. That spreads a huge file over many tasks, even a compressed one, and
+    merges tiny files into well-sized partitions. The last line of a run is also shown to the next run, so
+    a line with nothing before it in its own run is the first of its file split.
     """
-    in_split = Window.partitionBy("file_key", "split_start").orderBy("position")
-    is_first = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
+    position = F.col("position")
+    own_run, next_lines_run = quotient(position, lines_per_run), quotient(position + 1, lines_per_run)
+    in_run = Window.partitionBy("run", "file_key", "split_start").orderBy(position)
+    is_first = (F.col("split_start") == 0) & (F.row_number().over(in_run) == 1)
     return (
         lines.withColumn("position", F.monotonically_increasing_id())
+        .withColumn("run", each_between(own_run, next_lines_run))
         .withColumn("is_header", is_first & (F.col("file_format") == "csv"))
-        .where(~F.col("is_header") & (F.col("line") != ""))
+        .where((F.col("run") == own_run) & ~F.col("is_header") & (F.col("line") != ""))
         .select("file_format", "source_file", "ingestion_timestamp", "line")
     )
 

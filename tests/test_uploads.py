@@ -12,7 +12,7 @@ import pytest
 from musterlake.plans.bronze import BRONZE
 from musterlake.schemas import DROP_SCHEMA, EMPLOYEE_FIELDS
 from musterlake.session import settings, small_frame
-from musterlake.sources.landing import parse_lines, restore_files
+from musterlake.sources.landing import content_lines, parse_lines, restore_files
 from musterlake.statements import statement
 from musterlake.streaming.drops import FILE_LEDGER, REJECTED_LINES, load_landed_files
 from musterlake.streaming.evolution import WIDENING_BRONZE, stream_schema_evolution, watch_evolving_json
@@ -102,6 +102,15 @@ def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, warehouse,
     assert warehouse.read(FILE_LEDGER).collect() == [("csv", "big.csv", 2_999, 0)]
 
 
+@pytest.mark.parametrize("lines_per_run", [1, 2, 3, 100])
+def test_only_first_lines_are_skipped_wherever_a_file_starts_in_a_run(spark, lines_per_run):
+    files = {name: [f"{name}{number}" for number in range(size)] for name, size in zip("abcde", (3, 1, 2, 7, 4))}
+    rows = [("csv", name, None, name, 0, line) for name, lines in files.items() for line in lines]
+    columns = "file_format string, source_file string, ingestion_timestamp timestamp, file_key string, split_start long"
+    found = content_lines(small_frame(spark, rows, f"{columns}, line string").coalesce(1), lines_per_run)
+    assert sorted(row.line for row in found.collect()) == [line for lines in files.values() for line in lines[1:]]
+
+
 def test_new_keys_widen_the_table_and_misfits_are_rescued(warehouse, tmp_path):
     def land(name: str, *objects: object) -> None:
         (tmp_path / name).write_text("\n".join(map(json.dumps, objects)))
