@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import cache
-from urllib.parse import quote
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -22,9 +21,10 @@ from musterlake.sources.folders import Folder
 
 READERS = {"csv": (csv_fields, csv_record), "json": (json_fields, json_record)}
 
-# A file restored from an archive is named restored~<landing time in microseconds>~<escaped original name>~
-# A name too long for a file system goes on in subfolders.
-_RESTORED = "/restored~"
+# The path of a file restored from an archive holds restored=<landing time in microseconds>~<escaped name>~
+_RESTORED = "restored"
+
+# A name that would be too long for a file system goes on in a subfolder.
 _NAME_LIMIT = 200
 _NAME_BREAK = "/-"
 
@@ -88,34 +88,38 @@ def restore_files(archive: DataFrame, folder: str) -> str:
     """Write each ``file_name, landed_at, file_text`` row of an archive as a file, from the executors.
 
     Object stores cannot set a modification time, and Spark skips or decompresses files by their names.
-    So the landing time and the original name travel inside a neutral file name. A repeated task writes
-    the same files again.
+    So the landing time and the original name travel inside a neutral path.
     """
     target = Folder(archive.sparkSession, folder)
     target.make()
-    location = target.path
+    escaped = F.url_encode("file_name")
+    for character, stand_in in (("+", "%20"), ("*", "%2A"), ("%", "+")):
+        escaped = F.replace(escaped, F.lit(character), F.lit(stand_in))
+    label = F.format_string("%d~%s~", F.unix_micros("landed_at"), escaped).alias(_RESTORED)
+    files = archive.select(label, "file_text")
+    if target.path.startswith("file:"):
+        _write_to_mount(files, target.path.removeprefix("file:"))
+    else:
+        files.write.mode("append").partitionBy(_RESTORED).text(target.path, compression="none")
+    return target.path
+
+
+def _write_to_mount(files: DataFrame, root: str) -> None:
+    """On a mounted folder, plain writes are several times faster than Spark's, which need a folder per file."""
 
     # Nested, and calling nothing of this package, so that executors can run it without having the package.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if location.startswith("file:"):
-            system, root = LocalFileSystem(), location.removeprefix("file:")
-        else:
-            system, root = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
         for batch in batches:
-            for name, micros, content in zip(*(column.to_pylist() for column in batch.columns)):
-                escaped = quote(name, safe="").replace("~", "%7E").replace("%", "+")
-                pieces = [escaped[start : start + _NAME_LIMIT] for start in range(0, len(escaped), _NAME_LIMIT)]
-                hidden, path = f"{root}/.{uuid4().hex}", f"{root}{_RESTORED}{micros}~{_NAME_BREAK.join(pieces)}~"
-                with system.open_output_stream(hidden) as stream:
-                    stream.write(content)
-                if len(pieces) > 1:
-                    system.create_dir(path.rsplit("/", 1)[0])
-                system.move(hidden, path)
+            for name, content in zip(*(column.to_pylist() for column in batch.columns)):
+                unfinished, path = Path(root, f".{uuid4().hex}"), Path(root, f"{_RESTORED}={name}")
+                unfinished.write_bytes(content)
+                path.parent.mkdir(parents=True, exist_ok=True)
+                unfinished.replace(path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    files = archive.select("file_name", F.unix_micros("landed_at").alias("micros"), F.col("file_text").cast("binary"))
-    files.mapInArrow(write_files, "files long").write.format("noop").mode("append").save()
-    return location
+    name = F.regexp_replace(_RESTORED, f".{{{_NAME_LIMIT}}}", f"$0{_NAME_BREAK}").alias("name")
+    written = files.select(name, F.col("file_text").cast("binary")).mapInArrow(write_files, "files long")
+    written.write.format("noop").mode("append").save()
 
 
 @cache
@@ -129,8 +133,8 @@ def _parsing_steps(file_format: str) -> tuple[Column, Column]:
 def _line_columns(file_format: str) -> list[Column]:
     path = F.col("_metadata.file_path")
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    is_restored = path.contains(_RESTORED) & path.endswith("~")
-    carried = F.split(F.replace(F.substring_index(path, _RESTORED, -1), F.lit(_NAME_BREAK)), "~")
+    is_restored = path.contains(f"/{_RESTORED}=") & path.contains("~")
+    carried = F.split(F.replace(F.substring_index(path, f"/{_RESTORED}=", -1), F.lit(_NAME_BREAK)), "~")
     landed_at = F.timestamp_micros(carried[0].cast("long"))
     original_name = F.url_decode(F.replace(carried[1], F.lit("+"), F.lit("%")))
     line = F.col("value")

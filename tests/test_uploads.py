@@ -13,6 +13,7 @@ from musterlake.plans.bronze import BRONZE
 from musterlake.schemas import DROP_SCHEMA, EMPLOYEE_FIELDS
 from musterlake.session import settings, small_frame
 from musterlake.sources.landing import content_lines, parse_lines, restore_files
+from musterlake.sources.warehouse import Warehouse
 from musterlake.statements import statement
 from musterlake.streaming.drops import FILE_LEDGER, REJECTED_LINES, load_landed_files
 from musterlake.streaming.evolution import WIDENING_BRONZE, stream_schema_evolution, watch_evolving_json
@@ -94,6 +95,16 @@ def test_a_second_format_can_be_added_later_and_restoring_twice_doubles_nothing(
     assert sorted(warehouse.read(FILE_LEDGER).collect()) == [("csv", "same name", 1, 0), ("json", "same name", 1, 0)]
 
 
+def test_uploads_are_restored_and_loaded_on_a_file_system_that_only_hadoop_can_reach(spark, tmp_path):
+    uploads = [("_a b+*~%=/é.gz", utc(2026, 1, 1, 0, 0, 0, 1), f"{HEADER}\n{LINE}"), ("empty", utc(1969, 1, 1), "")]
+    with settings(spark, {"fs.viewfs.mounttable.cluster.link./shared": tmp_path.as_uri()}):
+        folder = restore_files(small_frame(spark, uploads, DROP_SCHEMA), "viewfs://cluster/shared/landing")
+        warehouse = Warehouse(spark, "viewfs://cluster/shared/hr")
+        load_landed_files(warehouse, {"csv": folder})
+        (row,) = records(warehouse.read(BRONZE))
+    assert (row["source_file"], row["ingestion_timestamp"], row["employee_id"]) == (*uploads[0][:2], "E1")
+
+
 def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, warehouse, tmp_path):
     (tmp_path / "big.csv").write_text("\n".join(f"E{number},,,,,,,,," for number in range(3_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_096}):
