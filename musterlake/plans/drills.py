@@ -77,7 +77,7 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def seen(moment: str) -> DataFrame:
         tables = inventory(warehouse.latest()).where(F.col("dataset") != "bronze")
-        return tables.select(F.lit(moment).alias("moment"), "dataset", "employees_covered")
+        return materialize(tables.select(F.lit(moment).alias("moment"), "dataset", "employees_covered"), "seen")
 
     with suppress(Interrupted):
         refresh(warehouse, current, REPORTING_CLOCK, run_id="current", on_layer_built=stop_after_silver)
@@ -95,19 +95,18 @@ def refresh_all_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     first_hire = F.coalesce(F.min("hire_date"), REPORTING_CLOCK.today)
     day_before = bronze.agg(F.date_sub(first_hire, 1).cast("string")).first()[0]
     warehouse = Warehouse.scratch(spark, "emptied")
-    releases = [
-        refresh(warehouse, bronze, REPORTING_CLOCK),
-        refresh(warehouse, None, RunClock(day_before, REPORTING_CLOCK.run_time)),
-    ]
-    return union_all(
-        SUMMARY.read(release).select(
+
+    def run(run_no: int, source: DataFrame | None, clock: RunClock) -> DataFrame:
+        refresh(warehouse, source, clock)
+        figures = warehouse.read(SUMMARY.table).select(
             F.lit(run_no).alias("run_no"),
-            release.read(SILVER).agg(F.count("*")).scalar().alias("silver_rows"),
+            warehouse.read(SILVER).agg(F.count("*")).scalar().alias("silver_rows"),
             "total_employees",
             "retention_rate_pct",
             "avg_salary_zar",
             "avg_tenure_years",
-            release.read(DEPARTMENTS.table).agg(F.count("*")).scalar().alias("department_rows"),
+            warehouse.read(DEPARTMENTS.table).agg(F.count("*")).scalar().alias("department_rows"),
         )
-        for run_no, release in enumerate(releases, start=1)
-    )
+        return materialize(figures, "seen")
+
+    return union_all([run(1, bronze, REPORTING_CLOCK), run(2, None, RunClock(day_before, REPORTING_CLOCK.run_time))])

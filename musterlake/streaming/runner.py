@@ -35,6 +35,9 @@ def start_stream(
     what has arrived and stops. The batch number is committed together with the tables, so a batch that
     Spark offers again after a crash is recognised and not applied twice.
     """
+    checkpoint = f"streams/{name}"
+    if name in warehouse.latest().progress and not warehouse.folder.exists(checkpoint):
+        raise RuntimeError(f"the checkpoint of {name} is lost, so it cannot tell which files its tables hold")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = warehouse.draft()
@@ -54,7 +57,7 @@ def start_stream(
     writer = (
         rows.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.folder / f"streams/{name}")
+        .option("checkpointLocation", warehouse.folder / checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with _STARTING, settings(rows.sparkSession, options or {}):
