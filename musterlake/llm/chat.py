@@ -163,7 +163,8 @@ def _windows(turns: Column, budget: WindowBudget) -> Column:
         spare = F.greatest(F.least(room - turn["tokens"], F.lit(budget.history_tokens)), F.lit(0))
         earliest = F.least(F.greatest(position - budget.history_turns, system_turns), position)
         shown = F.filter(between(earliest, position + 1), lambda other: turn["before"] - other["before"] <= spare)[0]
-        return F.struct(position.alias("new"), shown["position"].alias("shown"), (shown["before"] + room).alias("limit"))
+        limit = shown["before"] + room
+        return F.struct(position.alias("new"), shown["position"].alias("shown"), limit.alias("limit"))
 
     def advance(openings: Column, turn: Column) -> Column:
         is_past_limit = turn["before"] + turn["tokens"] > F.element_at(openings, -1)["limit"]

@@ -48,7 +48,7 @@ def near_duplicate_vectors(
     sample_size: int = SAMPLE_SIZE,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """``vec_id, n_links, component_id, kept``, linking each ``embedding`` to those at a cosine of ``threshold`` or more.
+    """``vec_id, n_links, component_id, kept``, linking rows whose ``embedding`` reaches a cosine of ``threshold``.
 
     With ``within``, only rows with the same non-null value in that column are compared. The quantizer is fitted on at
     most ``sample_size`` vectors, and probes enough lists to find a share ``recall`` of the pairs right at the

@@ -29,14 +29,16 @@ from musterlake.llm.words import shingle_sets
 from musterlake.operators.skew import look_up
 from musterlake.session import materialize
 
-# The bytes of shingle hashes on either side of a tile. Each set counts a little extra, so tiles of tiny sets are bounded.
+# The bytes of shingle hashes on either side of a tile. Each set counts a little extra, which bounds their number.
 TILE_BYTES = 1_500_000
 _BYTES_PER_SET = 1024
 
 _ENTRIES_AT_ONCE = 200_000
 
 
-def jaccard_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, *, tile_bytes: int = TILE_BYTES) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, *, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links``, linking texts whose shingle sets reach ``threshold``.
 
     Words lie between ASCII white space, with A-Z lower-cased, and a shingle is ``width`` of them; a shorter text is one
@@ -79,7 +81,7 @@ def _profiles(docs: DataFrame, partitioning: Partitioning, width: int) -> DataFr
             sets = list(shingle_sets(chunk["text"], width))
             sizes = [len(tokens) for tokens in sets]
             high, low = np.stack([set_fingerprint(tokens) for tokens in sets], axis=1)
-            matches = [[partitioning.certain_matches(size, band) for band in partitioning.bands(size)] for size in sizes]
+            matches = [partitioning.certain_matches(size) for size in sizes]
             columns = [chunk["id"], sizes, high, low, pa.array(matches, pa.list_(pa.int64()))]
             yield pa.record_batch(columns, ["id", "n_shingles", "high", "low", "certain_matches"])
 
@@ -155,8 +157,8 @@ def _entries_with_company(sets: DataFrame, partitioning: Partitioning) -> DataFr
 
     schema = "id long, weight long, spare_steps int, segment int, is_deletion boolean, signature long"
     entries = materialize(sets.mapInArrow(expand, schema), "index_entries")
-    subsets, deletions = F.count_if(~F.col("is_deletion")).alias("subsets"), F.count_if("is_deletion").alias("deletions")
-    lists = entries.groupBy("signature").agg(subsets, deletions).where("subsets >= 1 AND subsets + deletions >= 2")
+    lengths = F.count_if(~F.col("is_deletion")).alias("subsets"), F.count_if("is_deletion").alias("deletions")
+    lists = entries.groupBy("signature").agg(*lengths).where("subsets >= 1 AND subsets + deletions >= 2")
     return materialize(look_up(entries, materialize(lists, "list_lengths"), ["signature"]), "matching_entries")
 
 

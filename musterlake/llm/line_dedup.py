@@ -25,7 +25,7 @@ _OUTER_SPACE = " \t\r"
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Delete from ``text`` every run of lines with at least ``min_chars`` characters that also starts at an earlier place.
+    """Delete from ``text`` every run of lines, of ``min_chars`` characters or more, that also starts earlier.
 
     Earlier means under a smaller ``doc_id``, or further up in the same text. Lines are compared without their outer
     spaces, tabs and carriage returns, and each counts one character for its end. A short line thus goes only as part of
@@ -33,8 +33,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     ``start`` and exclusive ``end`` number the original lines from 0.
 
     A null or empty text stays as it is, a long one is read to its end, and a text that loses all its lines becomes
-    empty. Rows without an id are left out, and rows that share one count once. Other columns are kept, unless named like
-    the two added; an empty table stays empty.
+    empty. Rows without an id are left out, and rows that share one count once. Other columns are kept, unless named
+    like the two added; an empty table stays empty.
     """
     if min_chars < 2:
         raise ValueError("a run must have at least 2 characters, counting its line ends")
@@ -46,17 +46,13 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     rows = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
     removed = F.coalesce("runs", F.array())
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("runs")))
-    row = (
-        F.col("row")
-        .withField("text", text)
-        .withField("removed_lines", F.aggregate(removed, F.lit(0), lambda total, run: total + run["end"] - run["start"]))
-        .withField("removed_runs", removed)
-    )
+    count = F.aggregate(removed, F.lit(0), lambda total, run: total + run["end"] - run["start"])
+    row = F.col("row").withField("text", text).withField("removed_lines", count).withField("removed_runs", removed)
     return rows.join(runs.hint("shuffle_hash"), "doc_id", "left").select(row.alias("row")).select("row.*")
 
 
 def _recurring_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The long enough stretches of recurring lines: where each is (``sequence``), its ``symbols`` and their ``chars``."""
+    """Long enough stretches of recurring lines: where each is (``sequence``), its ``symbols`` and their ``chars``."""
     line = F.btrim("line", F.lit(_OUTER_SPACE))
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = split.select("doc_id", "number", fingerprint(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
@@ -71,7 +67,8 @@ def _recurring_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         .groupBy("doc_id", "skipped")
         .agg(F.min("number").alias("start"), F.sum("chars").alias("total"), members.alias("members"))
         .where(F.col("total") >= min_chars)
-        .select(F.struct("doc_id", "start").alias("sequence"), F.col("members.symbol").alias("symbols"), "members.chars")
+        .withColumn("sequence", F.struct("doc_id", "start"))
+        .select("sequence", F.col("members.symbol").alias("symbols"), "members.chars")
     )
     stretches = materialize(stretches, "stretches")
     firsts = stretches.groupBy(fingerprint("symbols")).agg(F.min("sequence").alias("sequence"))
@@ -96,7 +93,7 @@ def _later_runs(stretches: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _shortest_runs(lines: DataFrame, min_chars: int) -> DataFrame:
-    """The runs, by first line and number of ``lines``, that are long enough but not without their first or last line."""
+    """The runs, by start and number of ``lines``, that are long enough but not without their first or last line."""
     along = Window.partitionBy("sequence").orderBy("offset")
     throughout = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     measured = lines.withColumns(

@@ -37,7 +37,7 @@ _TICKETS_PER_ROLL = 4096
 class Mix:
     """A planned mix. Sources appear as ``origin``, a struct around the name, so that null is a source like any other.
 
-    ``sizes`` has ``doc_id, origin, size`` and ``targets`` has ``origin, source_size, target``. ``spans`` has one row for
+    ``sizes`` has ``doc_id, origin, size`` and ``targets`` has ``origin, source_size, target``. ``spans`` has a row for
     each part of a document in a drawn block: ``shard, slot, offset, origin, epoch, doc_id, start, length``, in words.
     """
 
@@ -183,7 +183,8 @@ def _draws(quotas: DataFrame, block_words: int, shard_blocks: int, seed: int) ->
     """The ``block`` that fills each slot, and how many of its ``words`` are wanted at most."""
     counts = _shard_counts(quotas, shard_blocks, seed)
     summed = order_groups(counts, ["origin"], ["shard"]).with_sums({"so_far": F.col("count")}).rows
-    slots = look_up(summed, quotas, ["origin"], keys_as_in=counts).select("*", F.posexplode("slots").alias("nth", "slot"))
+    with_quotas = look_up(summed, quotas, ["origin"], keys_as_in=counts)
+    slots = with_quotas.select("*", F.posexplode("slots").alias("nth", "slot"))
 
     draw = F.col("so_far") - F.col("count") + F.col("nth")
     epoch, turn = quotient(draw, F.col("blocks")), draw % F.col("blocks")

@@ -83,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         _slots(plan_patterns(histogram, capacity)),
         "length long, first_rank long, last_rank long, repeats long, first_sequence long, first_offset long",
     )
-    placed = ranked.join(F.broadcast(slots), "length").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
+    placed = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
     nth = F.col("rank") - F.col("first_rank")
     piece = F.col("piece").withField("sequence_id", F.col("first_sequence") + quotient(nth, F.col("repeats")))
     piece = piece.withField("offset", F.col("first_offset") + nth % F.col("repeats") * F.col("length"))

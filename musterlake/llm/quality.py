@@ -82,7 +82,7 @@ def train_quality_model(
     sample_size: int = SAMPLE_SIZE,
     shard_bytes: int = SHARD_BYTES,
 ) -> QualityModel:
-    """Learn from at most ``sample_size`` documents that have a ``label`` of 0 or 1 under their ``doc_id`` in ``labels``.
+    """Learn from at most ``sample_size`` documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     The same rows give the same model however they are partitioned. Without any labels, every text scores 0.5.
     """
@@ -103,7 +103,7 @@ def vectorize(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         is_repeat[1:-1] = words[1:] == words[:-1]
         is_repeat[bounds] = False
         words[is_repeat[:-1]] = _DITTO
-        buckets = [(hash_shingles(words, width) >> np.uint64(64 - HASH_BITS)).astype(np.int32) for width in NGRAM_WIDTHS]
+        buckets = [(hash_shingles(words, width) >> (64 - HASH_BITS)).astype(np.int32) for width in NGRAM_WIDTHS]
 
         for start, end in pairwise(bounds.tolist()):
             own = [grams[start : max(start, end - width + 1)] for grams, width in zip(buckets, NGRAM_WIDTHS)]

@@ -47,10 +47,13 @@ class Partitioning:
         differences = self._differences(self._tops[band], self._tops[band])
         return differences + differences // 8 + 3
 
-    def certain_matches(self, size: int, band: int) -> int:
-        """In how many segments, at least, a set has the same subset as any partner in ``band``."""
-        partner = min(self._largest_partner(size), self._tops[band])
-        return self.segment_count(band) - self._differences(size, partner)
+    def certain_matches(self, size: int) -> list[int]:
+        """For each of a set's bands, in how many segments at least it has the same subset as any partner there."""
+        partner = self._largest_partner(size)
+        return [
+            self.segment_count(band) - self._differences(size, min(partner, self._tops[band]))
+            for band in self.bands(size)
+        ]
 
     def spare_steps(self, size: int) -> int:
         """How many of its two steps per segment a set may leave out and still find all partners up to its own size.

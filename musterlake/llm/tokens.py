@@ -64,9 +64,8 @@ def _splits_at_words(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, whose tokens never cross the cuts of ``_word_starts``."""
     splitter = definition["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    may_cross = any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,.") for token in definition["added_tokens"]
-    )
+    added = definition["added_tokens"]
+    may_cross = any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,.") for token in added)
     return bool(is_plain) and not may_cross and definition["normalizer"] is None
 
 
@@ -80,7 +79,8 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarra
     encoded = texts.cast(pa.large_binary()).to_pylist()
     joined, text_bounds = b"".join(encoded), bounds_of([len(text) for text in encoded])
     cuts = _word_starts(np.frombuffer(joined, np.uint8), text_bounds)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)).dictionary_encode()
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    words = words.dictionary_encode()
 
     ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
     for start in range(0, len(words.dictionary), _WORDS_AT_ONCE):
