@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from musterlake.sources.folders import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_folders")
 
 # A refresh is many short jobs, and a stream repeats them. These settings trim what each costs to set up.
 SESSION_SETTINGS = {
@@ -57,10 +61,39 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size,
     so a later join broadcasts the result only if it is below the session's threshold.
     """
-    spark = rows.sparkSession
+    return _stored(rows, _intermediate_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread has materialized within the block, once the block has finished without an error."""
+    folders: list[str] = []
+    token = _SHORT_LIVED.set(folders)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+    for folder in folders:
+        shared, _, name = folder.rpartition("/")
+        Folder(spark, shared).remove(name)
+
+
+def materialize_result(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``work`` returns, and remove what it materialized on the way there."""
+    folder = _intermediate_folder(spark, label)
+    with short_lived_intermediates(spark):
+        return _stored(work(), folder)
+
+
+def _intermediate_folder(spark: SparkSession, label: str) -> str:
     folder = work_folder(spark, label)
+    _SHORT_LIVED.get([]).append(folder)
+    return folder
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

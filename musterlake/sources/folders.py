@@ -38,6 +38,11 @@ class Folder:
         if not self._system.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {self / source} to {self / target}")
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder. Callers pass only names that they made up and wrote to in this same run."""
+        if self.exists(name) and not self._system.delete(self._at(name), True):
+            raise OSError(f"could not remove {self / name}")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:
