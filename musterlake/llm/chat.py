@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterlake.llm.frames import once, quotient
+from musterlake.functions.numbers import quotient
+from musterlake.functions.values import once
 from musterlake.operators.ordered import order_groups
 
 TURN_START = "### "

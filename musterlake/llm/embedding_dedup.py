@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from musterlake.llm.frames import fingerprint, one_row_per_id, with_tiles
 from musterlake.llm.linkage import TALLY_SCHEMA, LinkTally, classes_of, with_groups
 from musterlake.llm.quantizer import SUBSPACE_WIDTH, ProductQuantizer
 from musterlake.operators.skew import look_up
-from musterlake.session import materialize
+from musterlake.session import materialize, materialize_result
 
 SAMPLE_SIZE = 32_768
 SAMPLES_PER_LIST = 16
@@ -68,7 +69,11 @@ def near_duplicate_vectors(
     has_direction = is_finite_vector("vector") & F.exists("vector", lambda component: component != 0)
     mark = F.when(has_direction & F.col("scope.group").isNotNull(), fingerprint("scope", "vector"))
     items = one_row_per_id(rows, "id").withColumn("fingerprint", mark)
+    grouping = partial(_groups, items, threshold, recall, sample_size, tile_rows)
+    return materialize_result(vectors.sparkSession, grouping, "vector_groups")
 
+
+def _groups(items: DataFrame, threshold: float, recall: float, sample_size: int, tile_rows: int) -> DataFrame:
     classes = classes_of(items, "scope", "vector")
     if count := classes.count():
         quantizer = _fit(classes, count, sample_size, threshold, recall)

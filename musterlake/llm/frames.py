@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,16 +39,6 @@ def fingerprint(*values: Column | str) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low"))
 
 
-def quotient(dividend: Column | str, divisor: Column | int) -> Column:
-    """Whole-number division that does not pass through floating point."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out a single time, even where ``use`` reads it inside a loop."""
-    return F.transform(F.array(value), lambda held: use(held))[0]
-
-
 def join_narrow(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a unique key with a stored table of fixed-width rows, which is broadcast if its row count allows."""
     return wide.join(F.broadcast(narrow) if narrow.count() <= NARROW_BROADCAST_ROWS else narrow, key, how)

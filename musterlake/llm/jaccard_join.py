@@ -27,7 +27,7 @@ from musterlake.llm.segments import Partitioning
 from musterlake.llm.shared_subsets import owner_of, set_fingerprint, shared_subsets
 from musterlake.llm.words import shingle_sets
 from musterlake.operators.skew import look_up
-from musterlake.session import materialize
+from musterlake.session import materialize, materialize_result
 
 # The bytes of shingle hashes on either side of a tile. Each set counts a little extra, which bounds their number.
 TILE_BYTES = 1_500_000
@@ -50,11 +50,22 @@ def jaccard_groups(
     """
     partitioning = Partitioning(threshold)
     docs = one_row_per_id(id_and_text(docs), "doc_id").withColumnRenamed("doc_id", "id")
+    return materialize_result(docs.sparkSession, lambda: _groups(docs, partitioning, width, tile_bytes), "groups")
+
+
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have the smallest id in their group of ``jaccard_groups``."""
+    docs = one_row_per_id(docs, "doc_id")
+    later = jaccard_groups(docs, threshold, width).where(F.col("doc_id") != F.col("component_id"))
+    return join_narrow(docs, later.select("doc_id"), "doc_id", "left_anti")
+
+
+def _groups(docs: DataFrame, partitioning: Partitioning, width: int, tile_bytes: int) -> DataFrame:
     profiles = _profiles(docs, partitioning, width)
     classes = classes_of(profiles, "certain_matches")
 
     sets = _sets(join_narrow(docs, _unsettled(docs, profiles, classes, partitioning, width), "id"), width)
-    entries = _entries_with_company(sets, partitioning)
+    entries = materialize_result(docs.sparkSession, lambda: _entries_with_company(sets, partitioning), "entries")
     placed = _placed(entries, _allocate_probes(entries))
     tiles = with_tiles(placed, F.col("weight"), tile_bytes).join(sets.select("id", "copies", "tokens"), "id")
 
@@ -66,13 +77,6 @@ def jaccard_groups(
     return grouped.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
 
 
-def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id in their group of ``jaccard_groups``."""
-    docs = one_row_per_id(docs, "doc_id")
-    later = jaccard_groups(docs, threshold, width).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return join_narrow(docs, materialize(later, "later_copies"), "doc_id", "left_anti")
-
-
 def _profiles(docs: DataFrame, partitioning: Partitioning, width: int) -> DataFrame:
     """Each document's set size and fingerprint, and the subsets that it must share to have a partner in each band."""
 
@@ -159,7 +163,7 @@ def _entries_with_company(sets: DataFrame, partitioning: Partitioning) -> DataFr
     entries = materialize(sets.mapInArrow(expand, schema), "index_entries")
     lengths = F.count_if(~F.col("is_deletion")).alias("subsets"), F.count_if("is_deletion").alias("deletions")
     lists = entries.groupBy("signature").agg(*lengths).where("subsets >= 1 AND subsets + deletions >= 2")
-    return materialize(look_up(entries, materialize(lists, "list_lengths"), ["signature"]), "matching_entries")
+    return look_up(entries, materialize(lists, "list_lengths"), ["signature"])
 
 
 def _allocate_probes(entries: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterlake.llm.frames import fingerprint, id_and_text, once, one_row_per_id
+from musterlake.functions.values import once
+from musterlake.llm.frames import fingerprint, id_and_text, one_row_per_id
 from musterlake.llm.suffix_array import suffix_array
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.skew import look_up
 from musterlake.schemas import quoted
-from musterlake.session import materialize
+from musterlake.session import materialize, materialize_result
 
 MIN_RUN_CHARS = 50
 _OUTER_SPACE = " \t\r"
@@ -39,9 +40,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     if min_chars < 2:
         raise ValueError("a run must have at least 2 characters, counting its line ends")
     docs = one_row_per_id(docs, "doc_id")
-    stretches = _recurring_stretches(id_and_text(docs), min_chars)
-    whole = stretches.where(~F.col("is_first")).select("sequence.*", F.size("symbols").alias("lines"))
-    runs = _merged(whole.unionByName(_later_runs(stretches.where("is_first"), min_chars)))
+    runs = materialize_result(docs.sparkSession, lambda: _runs_to_remove(id_and_text(docs), min_chars), "later_runs")
 
     rows = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
     removed = F.coalesce("runs", F.array())
@@ -51,6 +50,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     return rows.join(runs.hint("shuffle_hash"), "doc_id", "left").select(row.alias("row")).select("row.*")
 
 
+def _runs_to_remove(docs: DataFrame, min_chars: int) -> DataFrame:
+    stretches = _recurring_stretches(docs, min_chars)
+    whole = stretches.where(~F.col("is_first")).select("sequence.*", F.size("symbols").alias("lines"))
+    return _merged(whole.unionByName(_later_runs(stretches.where("is_first"), min_chars)))
+
+
 def _recurring_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     """Long enough stretches of recurring lines: where each is (``sequence``), its ``symbols`` and their ``chars``."""
     line = F.btrim("line", F.lit(_OUTER_SPACE))

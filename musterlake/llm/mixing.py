@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterlake.llm.frames import id_and_text, one_row_per_id, quotient
+from musterlake.functions.numbers import quotient
+from musterlake.llm.frames import id_and_text, one_row_per_id
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.skew import look_up
 from musterlake.schemas import quoted

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from musterlake.llm.arrays import GOLDEN, run_starts, text_chunks
 from musterlake.llm.labelled import SAMPLE_SIZE, labelled_sample
 from musterlake.llm.words import PUNCTUATION_APART, hash_shingles, hash_words
+from musterlake.session import short_lived_intermediates
 
 HASH_BITS = 18
 NGRAM_WIDTHS = (1, 2)
@@ -86,12 +87,13 @@ def train_quality_model(
 
     The same rows give the same model however they are partitioned. Without any labels, every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, sample_size)
-    shards = math.ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-    dealt = sample.withColumns({"shard": F.pmod(F.hash("doc_id"), F.lit(shards)), "lot": F.xxhash64("doc_id", "text")})
     state = np.zeros((2, FEATURES))
-    for _ in range(learner.rounds):
-        state = state + _summed_progress(dealt.repartition(4 * shards, "shard"), learner, state) / shards
+    with short_lived_intermediates(docs.sparkSession):
+        sample = labelled_sample(docs, labels, sample_size).withColumn("lot", F.xxhash64("doc_id", "text"))
+        shards = math.ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
+        dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartition(4 * shards, "shard")
+        for _ in range(learner.rounds):
+            state = state + _summed_progress(dealt, learner, state) / shards
     return QualityModel(learner.weights(*state).astype(np.float32))
 
 

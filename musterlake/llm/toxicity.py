@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from musterlake.llm.folding import WordFolder
 from musterlake.llm.labelled import SAMPLE_SIZE, labelled_sample
-from musterlake.session import materialize
+from musterlake.session import materialize, short_lived_intermediates
 
 # Common English abuse, by severity. A closing star matches any ending.
 TERMS_BY_WEIGHT = {
@@ -125,13 +125,18 @@ def learn_lexicon(
     more than chance would give among so many candidates. Its weight is the toxic share of its uses. Without both
     toxic and clean examples, nothing is added.
     """
-    sample = labelled_sample(docs, labels, sample_size)
+    with short_lived_intermediates(docs.sparkSession):
+        learned = _telling_terms(labelled_sample(docs, labels, sample_size))
+    return Lexicon(learned | dict(base.terms), base.exceptions)
+
+
+def _telling_terms(sample: DataFrame) -> dict[str, float]:
     toxic = materialize(_original_uses(sample.where("label = 1")), "toxic_words")
     in_clean = _folded_words(sample.where("label = 0")).select(F.explode(F.array_distinct("words")).alias("word"))
     clean = materialize(in_clean.groupBy("word").count(), "clean_words")
     toxic_total, clean_total = toxic.count(), clean.agg(F.sum("count")).first()[0]
     if not toxic_total or not clean_total:
-        return base
+        return {}
 
     toxic_terms = toxic.select("doc_id", _terms_of("word")).groupBy("term")
     clean_terms = clean.select("count", _terms_of("word")).groupBy("term")
@@ -148,8 +153,7 @@ def learn_lexicon(
     evidence = bad * F.log(share / prior) + F.when(good > 0, good * F.log((1 - share) / (1 - prior))).otherwise(0)
     is_telling = bad / toxic_total >= MIN_LIKELIHOOD_RATIO * good / clean_total
     chosen = counted.where(is_telling & (evidence >= math.log(toxic_total))).orderBy(evidence.desc(), "term")
-    learned = chosen.limit(MAX_LEARNED_TERMS).select("term", bad / (bad + good + 1)).collect()
-    return Lexicon(dict(learned) | dict(base.terms), base.exceptions)
+    return dict(chosen.limit(MAX_LEARNED_TERMS).select("term", bad / (bad + good + 1)).collect())
 
 
 def _terms_of(word: str) -> Column:
