@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterlake.analytics.dashboard import monthly_hires
 from musterlake.clock import REPORTING_CLOCK
 from musterlake.functions.dates import month_number, month_number_of, month_start
-from musterlake.functions.numbers import or_zero
+from musterlake.functions.numbers import each_between, or_zero
 from musterlake.plans.silver import read_silver
 from musterlake.session import materialize
 
-HISTORY_YEARS = 6
-
-# A year's weight in a department's share of hires, relative to the year after it.
+# A year's weight in a department's or a month's share of hires, relative to the year after it.
 YEARLY_FADE = 0.8
 
 # Imagined hires per year, spread evenly, that steady growth and season where there are few real ones.
@@ -24,39 +21,37 @@ STEADYING_HIRES = 24
 def forecast_hires(silver: DataFrame, first_month: int) -> DataFrame:
     """Forecast and actual hires of each department in the twelve months from ``first_month``.
 
-    Only earlier hires are learned from. Most departments hire too few people to show a trend or season of
-    their own, so the whole company is forecast and then shared out by each department's recent hires.
+    All earlier hires are learned from, with weights that fade by the year. Most departments hire too few people to
+    show a trend or season of their own, so the whole company is forecast and then shared out among them.
     """
-    offset = F.col("month") - first_month
-    months = monthly_hires(silver, range(first_month - 12 * HISTORY_YEARS, first_month + 12))
-    months = materialize(
-        months.where(month_number("first_hired") < first_month).select(
-            "department", (-F.floor(offset / 12)).alias("years_back"), F.pmod(offset, 12).alias("season"), "hires"
-        ),
-        "monthly_hires",
-    )
+    offset = month_number("hire_date") - first_month
+    keys = "department", (-F.floor(offset / 12)).alias("years_back"), F.pmod(offset, 12).alias("season")
+    months = materialize(silver.groupBy(*keys).agg(F.count("*").alias("hires")), "monthly_hires")
     years_back, hires = F.col("years_back"), F.col("hires")
     past = months.where(years_back > 0)
-    recent_hires = F.sum(hires * F.pow(YEARLY_FADE, years_back))
+    faded = hires * F.pow(YEARLY_FADE, years_back - 1)
+    recent_hires = F.sum(faded)
 
-    def hires_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, hires))
+    def hires_where(condition: Column, counted: Column = hires) -> Column:
+        return or_zero(F.sum(F.when(condition, counted)))
 
     newer, older = (hires_where(years_back.between(back, back + 1)) + STEADYING_HIRES for back in (1, 2))
     growth = newer / older
     per_recent_hire = or_zero(F.try_divide(hires_where(years_back == 1) * growth, recent_hires))
     seasons = [
-        (hires_where(F.col("season") == season) + STEADYING_HIRES / 12) / (F.sum(hires) + STEADYING_HIRES)
+        (hires_where(F.col("season") == season, faded) + STEADYING_HIRES / 12) / (recent_hires + STEADYING_HIRES)
         for season in range(12)
     ]
     company = past.agg(F.array(*[per_recent_hire * season for season in seasons])).scalar()
     return (
-        months.where(years_back == 0)
-        .join(past.groupBy("department").agg(recent_hires.alias("recent_hires")), "department")
+        past.groupBy("department")
+        .agg(recent_hires.alias("recent_hires"))
+        .withColumn("season", each_between(0, 11))
+        .join(months.where(years_back == 0), ["department", "season"], "left")
         .select(
             "department",
             month_start(F.col("season") + first_month).alias("month_start"),
-            hires.alias("actual_hires"),
+            or_zero(hires).alias("actual_hires"),
             (F.col("recent_hires") * F.get(company, F.col("season"))).alias("forecast_hires"),
         )
     )

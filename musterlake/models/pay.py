@@ -1,46 +1,38 @@
 """Pay as a product of factors: ridge regression of log salary on labels.
 
-One pass counts how often two labels occur together. Those counts are the normal equations, whose size depends
-on the labels in use and not on the rows.
+One pass reduces the rows to one weighted cell per combination of labels, and the regression runs over those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterlake.functions.numbers import or_zero
 from musterlake.functions.text import folded
 from musterlake.models.folds import fold_of, sums_outside_each_fold
-from musterlake.operators.linear import solve
-from musterlake.operators.shaping import stack_fields
+from musterlake.operators.linear import label_effects
 from musterlake.operators.skew import look_up
 from musterlake.plans.silver import read_silver, with_finite_pay
 from musterlake.policy import PLAUSIBLE_SALARY
-from musterlake.session import materialize
+from musterlake.session import materialize, small_frame
 from musterlake.sources.inputs import read_input
 
 PAY_FACTORS = ("department", "job_title", "location")
 
-# The largest error that the solver leaves in any effect.
-_PRECISION = 1e-10
-
-_LABEL_PAIR = ("factor", "label", "other_factor", "other_label")
-_SUMS = ("rows", "log_pay")
-
 
 def factor_effects(silver: DataFrame, penalty: float = 10.0) -> DataFrame:
     """By what each department, title and location multiplies pay when the other two are held equal.
 
     ``penalty`` weighs the squared effects, which draws labels with few employees towards no effect.
     """
-    pairs = _label_pairs(with_finite_pay(silver).withColumn("fold", F.lit(0)), PAY_FACTORS)
-    sums = pairs.groupBy("fold", *_LABEL_PAIR).agg(*[F.sum(name).alias(name) for name in _SUMS])
-    return _effects(sums, penalty).select(
-        "factor", "label", F.col("rows").alias("employee_count"), F.exp("solution").alias("pay_multiplier")
-    )
+    cells = materialize(_cells(with_finite_pay(silver), PAY_FACTORS), "pay_cells")
+    baseline = cells.agg(F.sum("log_pay") / F.sum("weight")).first()[0]
+    effects = label_effects(cells.withColumn("target", _mean_log_pay() - baseline), PAY_FACTORS, penalty)
+    multiplier = F.exp("effect").alias("pay_multiplier")
+    return effects.select("factor", "label", F.col("weight").alias("employee_count"), multiplier)
 
 
 def expected_salaries(bronze: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -56,14 +48,20 @@ def expected_salaries(bronze: DataFrame, penalty: float = 1.0) -> DataFrame:
         fold_of(bronze.where(is_training)),
         *[F.coalesce(label, F.lit("")).alias(name) for name, label in factors.items()],
     )
-    pairs = _label_pairs(rows.where("is_training"), list(factors))
-    effects = materialize(_effects(sums_outside_each_fold(pairs, _LABEL_PAIR, _SUMS), penalty), "pay_effects")
+    per_fold = _cells(rows.where("is_training"), ["fold", *factors])
+    cells = materialize(sums_outside_each_fold(per_fold, list(factors), ["weight", "log_pay"]), "pay_cells")
+    baselines = cells.groupBy("fold").agg((F.sum("log_pay") / F.sum("weight")).alias("baseline"))
+    one_per_fold = F.broadcast(small_frame(bronze.sparkSession, baselines.collect(), baselines.schema))
 
-    one_per_fold = effects.select("fold", "baseline").dropDuplicates(["fold"])
-    scored = rows.join(F.broadcast(one_per_fold), "fold", "left")
+    # With the fold in every label, the folds' models share nothing and are fitted as one.
+    own_labels = {name: F.concat_ws(" ", "fold", name) for name in factors}
+    centred = cells.join(one_per_fold, "fold").withColumns(own_labels | {"target": _mean_log_pay() - F.col("baseline")})
+    effects = materialize(label_effects(centred, list(factors), penalty), "pay_effects")
+
+    scored = rows.join(one_per_fold, "fold", "left").withColumns(own_labels)
     for name in factors:
-        own_effects = effects.where(F.col("factor") == name).select("fold", "label", "solution")
-        scored = look_up(scored, own_effects.toDF("fold", name, f"{name}_effect"), ["fold", name], "left")
+        own_effects = effects.where(F.col("factor") == name).select("label", "effect")
+        scored = look_up(scored, own_effects.toDF(name, f"{name}_effect"), [name], "left")
 
     estimate = F.exp(sum((or_zero(f"{name}_effect") for name in factors), F.col("baseline")))
     lowest, highest = (F.lit(float(limit)) for limit in PLAUSIBLE_SALARY)
@@ -71,29 +69,12 @@ def expected_salaries(bronze: DataFrame, penalty: float = 1.0) -> DataFrame:
     return scored.select("employee_id", "job_title", "salary", "is_training", expected.alias("expected_salary"))
 
 
-def _label_pairs(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """The ``rows`` and summed ``log_pay`` of each fold and combination of labels, once per pair of its labels."""
-    cells = rows.groupBy("fold", *factors).agg(F.count("*").alias("rows"), F.sum(F.log("salary")).alias("log_pay"))
-    labels = {name: F.col(name) for name in factors}
-    singles = stack_fields(cells, labels, keep=cells.columns).toDF(*cells.columns, "factor", "label")
-    return stack_fields(singles, labels, keep=singles.columns).toDF(*cells.columns, *_LABEL_PAIR)
-
-
-def _effects(pair_sums: DataFrame, penalty: float) -> DataFrame:
-    """One model per ``fold``: each label's effect as ``solution``, beside the mean log salary as ``baseline``."""
-    unknowns = {
-        "unknown": F.xxhash64("fold", "factor", "label"),
-        "other": F.xxhash64("fold", "other_factor", "other_label"),
-    }
-    equations = materialize(pair_sums.withColumns(unknowns), "normal_equations")
-    is_diagonal = F.col("factor") == F.col("other_factor")
-    entries = equations.withColumn("entry", F.col("rows") + F.when(is_diagonal, penalty).otherwise(0.0))
-
-    labels = equations.where(is_diagonal).select("unknown", "fold", "factor", "label", "rows", "log_pay")
-    one_per_fold = labels.groupBy("fold").agg((F.sum("log_pay") / F.sum("rows")).alias("baseline"))
-    labels = labels.join(F.broadcast(one_per_fold), "fold")
-    targets = labels.withColumn("target", F.col("log_pay") - F.col("rows") * F.col("baseline"))
-    return labels.join(solve(entries, targets, tolerance=penalty * _PRECISION), "unknown")
+def _cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("weight"), F.sum(F.log("salary")).alias("log_pay"))
+
+
+def _mean_log_pay() -> Column:
+    return F.col("log_pay") / F.col("weight")
 
 
 def pay_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:

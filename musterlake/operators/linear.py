@@ -1,70 +1,98 @@
-"""Solving a sparse, symmetric, positive definite system by preconditioned conjugate gradients."""
+"""Ridge regression on labels, by conjugate gradients in which each step is one Spark job over the cells.
+
+Steps are few, because each is steered by the solution of a bounded stand-in for the problem: the heaviest cells as they
+are, and all others as if their labels never met. The stand-in decides only how soon the answer is reached. The fit ends
+on the size of the residual, which bounds the error of every effect. Spark ML's L-BFGS ends on the loss instead, and on
+heavy cells that hides how the effects divide among the factors.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterlake.session import materialize
+from musterlake.operators.shaping import stack_fields
+
+# The model has one number per label and is sent to every task. More labels than this are refused.
+MAX_LABELS = 2_000_000
+STAND_IN_CELLS = 200_000
+MAX_STEPS = 100_000
 
-# An entry is three 8-byte numbers, so a system of up to about 50 MB is solved in memory.
-MAX_LOCAL_ENTRIES = 2_000_000
-MAX_STEPS = 10_000
+# The largest error that is left in any effect.
+PRECISION = 1e-7
 
+Linear = Callable[[np.ndarray], np.ndarray]
 
-def solve(
-    entries: DataFrame, targets: DataFrame, tolerance: float, max_local_entries: int = MAX_LOCAL_ENTRIES
+
+def label_effects(
+    cells: DataFrame, factors: Sequence[str], penalty: float, stand_in_cells: int = STAND_IN_CELLS
 ) -> DataFrame:
-    """The ``unknown, solution`` that leaves a residual of at most ``tolerance``.
+    """``factor, label, weight, effect``, such that a cell's effects add up to its ``target`` as nearly as they can.
 
-    ``entries`` lists the stored matrix as ``unknown, other, entry``, with both halves and the diagonal.
-    ``targets`` is the right-hand side as ``unknown, target``. Unknowns are 64-bit numbers.
+    The stored ``cells`` have a text in each of ``factors``, a ``target`` and a ``weight``. The effects minimise the
+    weighted squared error plus ``penalty`` times the sum of their squares.
     """
-    solver = _solve_in_memory if entries.count() <= max_local_entries else _solve_on_cluster
-    return solver(entries.select("unknown", "other", "entry"), targets.select("unknown", "target"), tolerance)
+    labels = (
+        stack_fields(cells, {name: F.col(name) for name in factors}, keep=["weight", "target"])
+        .groupBy(F.col("field_name").alias("factor"), F.col("field_value").alias("label"))
+        .agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("target")).alias("total"))
+        .withColumn("key", F.xxhash64("factor", "label"))
+        .limit(MAX_LABELS + 1)
+        .toArrow()
+        .sort_by("key")
+    )
+    if labels.num_rows > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} labels; one of {list(factors)} must hold ids or free text")
 
+    keys = labels["key"].to_numpy()
+    keyed = cells.select(*[F.xxhash64(F.lit(name), name).alias(name) for name in factors], "weight")
+    heaviest = keyed.orderBy(F.desc("weight")).limit(stand_in_cells).toArrow()
+    steer = _stand_in_solver(heaviest, keys, labels["weight"].to_numpy() + penalty)
+    multiply = partial(_normal_product, keyed, keys, penalty)
+    effects = conjugate_gradients(multiply, labels["total"].to_numpy(), penalty * PRECISION, steer)
+    found = labels.select(["factor", "label", "weight"]).append_column("effect", pa.array(effects))
+    return cells.sparkSession.createDataFrame(found)
 
-def _solve_in_memory(entries: DataFrame, targets: DataFrame, tolerance: float) -> DataFrame:
-    matrix, right_side = entries.toArrow(), targets.toArrow().sort_by("unknown")
-    unknowns = right_side["unknown"].to_numpy()
-    row, column = (np.searchsorted(unknowns, matrix[name].to_numpy()) for name in ("unknown", "other"))
-    entry = matrix["entry"].to_numpy()
-    diagonal = np.bincount(row, entry * (row == column), len(unknowns))
 
-    solution, residual = np.zeros(len(unknowns)), right_side["target"].to_numpy()
-    direction, last_energy = np.zeros(len(unknowns)), 1.0
+def conjugate_gradients(multiply: Linear, wanted: np.ndarray, tolerance: float, steer: Linear = np.copy) -> np.ndarray:
+    """What the symmetric, positive ``multiply`` maps to within ``tolerance`` of ``wanted``. ``steer`` preconditions."""
+    solution, residual, direction, last_energy = np.zeros(len(wanted)), wanted, 0.0, 1.0
     for _ in range(MAX_STEPS):
         if np.linalg.norm(residual) <= tolerance:
-            return entries.sparkSession.createDataFrame(pa.table({"unknown": unknowns, "solution": solution}))
-        energy = residual @ (residual / diagonal)
-        direction = residual / diagonal + energy / last_energy * direction
-        product = np.bincount(row, entry * direction[column], len(unknowns))
+            return solution
+        steered = steer(residual)
+        energy = residual @ steered
+        direction = steered + energy / last_energy * direction
+        product = multiply(direction)
         stride = energy / (direction @ product)
         solution, residual, last_energy = solution + stride * direction, residual - stride * product, energy
     raise ArithmeticError(f"no solution within {MAX_STEPS} steps")
 
 
-def _solve_on_cluster(entries: DataFrame, targets: DataFrame, tolerance: float) -> DataFrame:
-    diagonal = entries.where(F.col("unknown") == F.col("other")).select("unknown", F.col("entry").alias("diagonal"))
-    solution, residual, direction = F.col("solution"), F.col("residual"), F.col("direction")
-    scaled = residual / F.col("diagonal")
-    state = targets.toDF("unknown", "residual").join(diagonal, "unknown")
-    state, last_energy = state.withColumns({"solution": F.lit(0.0), "direction": F.lit(0.0)}), 1.0
-    for _ in range(MAX_STEPS):
-        error, energy = state.agg(F.sqrt(F.sum(residual * residual)), F.sum(residual * scaled)).first()
-        if (error or 0.0) <= tolerance:
-            return state.select("unknown", "solution")
-        state = state.withColumn("direction", scaled + energy / last_energy * direction)
-        products = (
-            entries.join(state.select(F.col("unknown").alias("other"), direction), "other")
-            .groupBy("unknown")
-            .agg(F.sum(F.col("entry") * direction).alias("product"))
-        )
-        state = materialize(state.join(products, "unknown"), "solver_step")
-        stride, last_energy = energy / state.agg(F.sum(direction * F.col("product"))).first()[0], energy
-        state = state.withColumns(
-            {"solution": solution + stride * direction, "residual": residual - stride * F.col("product")}
-        ).drop("product")
-    raise ArithmeticError(f"no solution within {MAX_STEPS} steps")
+def _normal_product(keyed: DataFrame, keys: np.ndarray, penalty: float, effects: np.ndarray) -> np.ndarray:
+    """For each label, its penalised effect plus the weighted sum of what ``effects`` predict for its cells."""
+    model, factors = keyed.sparkSession.createDataFrame(pa.table({"key": keys, "effect": effects})), keyed.columns[:-1]
+    for name in factors:
+        keyed = keyed.join(F.broadcast(model.toDF(name, f"{name}_effect")), name)
+    predicted = F.col("weight") * sum(F.col(f"{name}_effect") for name in factors)
+    per_label = keyed.select(F.explode(F.array(*factors)).alias("key"), predicted.alias("amount")).groupBy("key")
+    return per_label.sum("amount").toArrow().sort_by("key")[1].to_numpy() + penalty * effects
+
+
+def _stand_in_solver(heaviest: pa.Table, keys: np.ndarray, diagonal: np.ndarray) -> Linear:
+    *places, weights = (column.to_numpy() for column in heaviest.columns)
+    places = [np.searchsorted(keys, own) for own in places]
+
+    def per_label(amounts: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(own, amounts, len(keys)) for own in places)
+
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        return per_label(weights * sum(effects[own] for own in places)) + rest * effects
+
+    rest = diagonal - per_label(weights)
+    return lambda wanted: conjugate_gradients(multiply, wanted, 1e-14 * np.linalg.norm(wanted), lambda r: r / diagonal)

@@ -156,3 +156,12 @@ def test_the_forecast_does_not_see_the_future(spark, awkward_dir):
     silver, first_month = read_silver(spark, awkward_dir), month_number_of(date(2025, 5, 1))
     past_only = silver.where(F.col("hire_date") < "2025-05-01")
     assert_same_rows(*(forecast_hires(rows, first_month).drop("actual_hires") for rows in (silver, past_only)))
+
+
+def test_old_hires_still_shape_the_forecast_but_less_than_recent_ones(spark):
+    def november_forecast(*years: int) -> float:
+        hires = [employee(hire_date=date(2024, 6, 1))] * 10 + [employee(hire_date=date(year, 11, 1)) for year in years]
+        forecast = forecast_hires(silver_rows(frame(spark, hires), CLOCK), month_number_of(date(2025, 5, 1)))
+        return forecast.where("month(month_start) = 11").first().forecast_hires
+
+    assert november_forecast() < november_forecast(*[1995] * 9) < november_forecast(*[2015] * 9)
