@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from musterlake.functions.employee import has_id
 from musterlake.functions.numbers import each_between
-from musterlake.functions.text import exact_text, names_where
-from musterlake.schemas import EMPLOYEE_TYPES, RECORD_FIELDS
+from musterlake.functions.text import names_where
+from musterlake.schemas import RECORD_FIELDS
 from musterlake.session import small_frame
 from musterlake.sources.inputs import read_input
 
@@ -32,7 +32,7 @@ def changes_between_exports(exports: DataFrame) -> DataFrame:
 
     An id can repeat, so a field differs if its set of values does. No set is ever built: each distinct
     id, field and value gets a bit mask of the exports that hold it, and neighbouring bits are compared.
-    An id with any number of records is therefore spread over all tasks.
+    An id with any number of records is therefore spread over all tasks. Values travel as 64-bit hashes.
     """
     dates = export_dates(exports)
     places = [
@@ -43,7 +43,7 @@ def changes_between_exports(exports: DataFrame) -> DataFrame:
     calendar = F.broadcast(small_frame(exports.sparkSession, places, "export_date date, page int, bit int"))
 
     # Field 0 has one value on every row, so it tells whether an export holds the id at all.
-    values = F.array(F.lit(""), *[exact_text(F.col(name), EMPLOYEE_TYPES[name]) for name in RECORD_FIELDS])
+    values = F.array(F.lit(0), *[F.xxhash64(F.isnull(name), name) for name in RECORD_FIELDS])
     held = (
         exports.where(has_id())
         .join(calendar, "export_date")
