@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timezone
 
@@ -50,5 +51,13 @@ class RunClock:
         return F.lit(self.run_time.isoformat()).cast("timestamp")
 
 
+# A stream is given either a fixed clock, or a function such as ``RunClock.now`` that it asks again and again.
+Clock = RunClock | Callable[[], RunClock]
+
+
+def reading_of(clock: Clock) -> RunClock:
+    return clock() if callable(clock) else clock
+
+
 # The reporting day of the ready-made jobs that take only a data folder.
 REPORTING_CLOCK = RunClock.on(date(2026, 5, 3))

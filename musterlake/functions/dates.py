@@ -36,6 +36,10 @@ def month_number(day: Column | str) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
+def utc_month(instant: Column | str) -> Column:
+    return month_number(utc_date(instant))
+
+
 def month_number_of(day: date) -> int:
     return (day.year - 1970) * 12 + day.month - 1
 

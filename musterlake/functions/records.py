@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from musterlake.functions.text import strict_date, strict_number
+from musterlake.functions.values import once
 from musterlake.schemas import EMPLOYEE_FIELDS
 
 # One RFC 4180 field. Possessive quantifiers keep the match linear on very long fields.
@@ -20,9 +21,13 @@ _CSV_LINE = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "end of line"
 _JSON_FIELDS = ", ".join(f"`{name}`: string" for name in (*EMPLOYEE_FIELDS, _SEAL))
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
-# How the SQL type of a variant begins, for every JSON type but numbers.
-_JSON_TYPES = "STRI:string,BOOL:boolean,VOID:null,OBJE:object,ARRA:array"
+# How a value begins, for every JSON type but numbers.
+_JSON_TYPES = {"string": '"', "boolean": "tf", "null": "n", "object": "{", "array": "["}
+
+# Spark's parser passes a fraction through a double before it gives it as text. Any such text holds one of these.
+_REPRINTED_NUMBER = r"[0-9]\.[0-9]|Infinity"
 
 
 def csv_fields(line: Column) -> Column:
@@ -40,7 +45,16 @@ def csv_record(fields: Column) -> Column:
 
 def json_fields(line: Column) -> Column:
     """The line with the ``texts`` of its employee fields, which are null unless it is exactly one JSON object."""
-    return F.struct(line.alias("line"), _sole_object(line, f"struct<{_JSON_FIELDS}>").alias("texts"))
+
+    def as_sent(members: Column) -> Column:
+        return F.struct(*[json_text(last_value(members, name)).alias(name) for name in EMPLOYEE_FIELDS])
+
+    def with_exact_numbers(texts: Column) -> Column:
+        all_text = F.concat_ws(" ", *[texts[name] for name in EMPLOYEE_FIELDS if name != "salary"])
+        exact = F.when(all_text.rlike(_REPRINTED_NUMBER), once(_members(line), as_sent))
+        return exact.otherwise(texts.dropFields(f"`{_SEAL}`"))
+
+    return F.struct(line.alias("line"), once(_sole_object(line, _JSON_FIELDS), with_exact_numbers).alias("texts"))
 
 
 def json_record(fields: Column) -> Column:
@@ -54,29 +68,73 @@ def json_record(fields: Column) -> Column:
 
 
 def json_members(line: Column) -> Column:
-    """All ``(key, value)`` pairs of a line that is exactly one JSON object, values as variants; otherwise null."""
-    return F.map_entries(_sole_object(line, "map<string,variant>"))
+    """Each ``key`` of a line that is exactly one JSON object, with its ``value`` as written; otherwise null."""
+    return F.when(_sole_object(line, f"`{_SEAL}`: string").isNotNull(), _members(line))
+
+
+def last_value(members: Column, key: str) -> Column:
+    """The value of ``key`` among ``json_members``, null if it is absent. Of a repeated key, the last one counts."""
+    from_the_end = F.array_position(F.reverse(members["key"]), key).cast("int")
+    return F.get(members, F.size(members) - from_the_end)["value"]
 
 
 def json_type(value: Column) -> Column:
-    """How a variant was written: string, number, boolean, null, object or array."""
-    sql_type = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 4)
-    return F.coalesce(F.try_element_at(F.str_to_map(F.lit(_JSON_TYPES)), sql_type), F.lit("number"))
+    """How a value was written: string, number, boolean, null, object or array."""
+    first = F.left(value, F.lit(1))
+    return F.coalesce(*[F.when(first.isin(*starts), name) for name, starts in _JSON_TYPES.items()], F.lit("number"))
+
+
+def json_text(value: Column) -> Column:
+    """A string with its escapes decoded, null for null, and any other value as JSON without optional spaces."""
+    compact = F.regexp_replace(value, rf"({_JSON_STRING})|\s++", "$1")
+    return F.when(value.startswith('"'), _decoded(value)).when(value != "null", compact)
 
 
-def _sole_object(line: Column, object_type: str) -> Column:
+def _sole_object(line: Column, fields: str) -> Column:
     """Parse the line as the first element of an array that ends in a seal made from the line's own hash.
 
     The seal is reached, in second place, only if the line is one complete value with nothing after it.
     """
     seal = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    values = F.from_json(wrapped, f"array<{object_type}>", _STRICT_JSON)
+    values = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)
+    return once(values, lambda parsed: F.when(F.get(parsed, 1)[_SEAL] == seal, F.get(parsed, 0)))
+
+
+def _members(valid_object: Column) -> Column:
+    """Cut an object at its outermost commas. Spark's parsers would reprint numbers or refuse repeated inner keys."""
+    body = F.regexp_extract(valid_object, r"(?s)\A\s*+\{\s*+(.*)\}", 1)
+    pieces = F.regexp_extract_all(body, F.lit(f'(?:{_JSON_STRING}|[^",]++)++'), 0)
+
+    def advance(so_far: Column, piece: Column) -> Column:
+        opened, closed = (F.regexp_replace(piece, f'{_JSON_STRING}|[^"{marks}]++', "") for marks in (r"\[{", r"\]}"))
+        depth, seen = so_far["depth"] + F.length(opened) - F.length(closed), so_far["seen"] + 1
+        starts = F.when(so_far["depth"] == 0, F.array_append(so_far["starts"], seen)).otherwise(so_far["starts"])
+        return F.struct(depth.alias("depth"), seen.alias("seen"), starts.alias("starts"))
+
+    def rejoined(parts: Column) -> Column:
+        def between(starts: Column) -> Column:
+            def member(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(parts) + 1)
+                return F.array_join(F.slice(parts, start, end - start), ",")
+
+            return F.transform(starts, member)
+
+        nothing = F.struct(F.lit(0), F.lit(0), F.array()).cast("struct<depth: int, seen: int, starts: array<int>>")
+        return once(F.aggregate(parts, nothing, advance)["starts"], between)
+
+    def key_and_value(member: Column) -> Column:
+        key = F.regexp_extract(member, _JSON_STRING, 0)
+        value = F.btrim(F.regexp_extract(member, rf"(?s){_JSON_STRING}\s*+:(.*)", 1), F.lit(" \t\r\n"))
+        return F.struct(once(key, _decoded).alias("key"), value.alias("value"))
+
+    is_nested = valid_object.contains("[") | valid_object.like("%{%{%")
+    return F.transform(F.when(is_nested, once(pieces, rejoined)).otherwise(pieces), key_and_value)
 
-    def first_if_sealed(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)[_SEAL].try_cast("string") == seal, F.get(parsed, 0))
 
-    return F.get(F.transform(F.array(values), first_if_sealed), 0)
+def _decoded(string: Column) -> Column:
+    unescaped = F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>")[0]
+    return F.when(string.contains("\\"), unescaped).otherwise(string.substr(F.lit(2), F.length(string) - 2))
 
 
 def _unquoted(field: Column) -> Column:

@@ -3,63 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterlake.functions.employee import has_id
-from musterlake.operators.shaping import latest_per_key, union_all
-from musterlake.plans.buckets import DEFAULT_BUCKETS, Buckets, buckets_for
 from musterlake.plans.feed import CHANGE_ORDER, arrival_quarter, is_delete, last_changes
+from musterlake.plans.latest import LatestRows
 from musterlake.schemas import EMPLOYEE_FIELDS
 from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
 from musterlake.sources.replay import TableReplay
-from musterlake.sources.warehouse import INTERNAL, Draft, Route, Table, Warehouse
+from musterlake.sources.warehouse import Draft, Table, Warehouse
 
 REJECTED_CHANGES = Table("rejected_changes", "Changes that were not applied, and why", {"quality": "quarantine"})
 
 
-@dataclass(frozen=True)
-class CurrentTable:
-    """A table of each employee's latest ``fields``.
+class CurrentTable(LatestRows):
+    """A table of each employee's latest ``fields``, with the position of the change that gave them."""
 
-    Deleted ids move to a side table with the position of their delete. It keeps an older change that
-    arrives later from reviving them, so the outcome does not depend on how batches are cut or ordered.
-    """
-
-    table: Table
-    fields: Sequence[str]
-
-    @property
-    def deletions(self) -> Table:
-        return Table(f"{self.table.name}_deleted", f"Ids deleted from {self.table.name}", INTERNAL)
+    def __init__(self, described: Table, fields: Sequence[str]) -> None:
+        super().__init__(described, ["employee_id"], CHANGE_ORDER, [*fields, "change_id", "changed_at"])
 
-    def merge(self, draft: Draft, changes: DataFrame, bucket_count: int = DEFAULT_BUCKETS) -> list[str]:
-        """Merge ``changes`` into the draft, ignoring rows without an id; return the rewritten buckets.
+    def merge(self, draft: Draft, changes: DataFrame, **tags: object) -> DataFrame:
+        """Append each id's last change, ignoring rows without an id, and return those rows as stored.
 
-        The batch is first reduced to one row per id, which absorbs a hot id. Stored rows are then shuffled
-        once, a bucket to a task, and come out as one file per bucket.
+        The batch is reduced before its shuffle, which absorbs a hot id. Nothing stored is read.
         """
-        buckets = Buckets.of(draft, self.table, bucket_count)
-        touched = buckets.touched_by(changes.where(has_id()))
-        position = ["change_id", "changed_at"]
-        candidates = [last_changes(changes.select(*self.fields, *position, is_delete().alias("is_deleted")))]
-        if draft.has(self.table):
-            candidates.append(draft.read(self.table, touched).withColumn("is_deleted", F.lit(False)))
-            candidates.append(draft.read(self.deletions, touched).withColumn("is_deleted", F.lit(True)))
-        by_bucket = union_all(candidates).withColumn("bucket", buckets.number).repartitionById(buckets.count, "bucket")
-        draft.split(
-            latest_per_key(by_bucket, ["employee_id", "bucket"], CHANGE_ORDER),
-            [
-                Route(self.table.tagged(buckets=buckets.count), [*self.fields, *position], ~F.col("is_deleted")),
-                Route(self.deletions, ["employee_id", *position]),
-            ],
-            part=F.col("bucket"),
-            replacing=touched,
-        )
-        return touched
+        last = last_changes(changes.select(*self.columns, is_delete().alias("is_deleted")))
+        added = draft.append(self.table.tagged(**tags), last)
+        self.fold(draft)
+        return added
 
 
 CURRENT_EMPLOYEES = CurrentTable(
@@ -67,7 +41,7 @@ CURRENT_EMPLOYEES = CurrentTable(
 )
 
 
-def merge_batch(warehouse: Warehouse, changes: DataFrame, batch_name: str, bucket_count: int = DEFAULT_BUCKETS) -> None:
+def merge_batch(warehouse: Warehouse, changes: DataFrame, batch_name: str) -> None:
     """Merge one batch into ``current_employees`` and set its rows without an id aside.
 
     Merging a batch again, under the same name, changes nothing.
@@ -77,7 +51,7 @@ def merge_batch(warehouse: Warehouse, changes: DataFrame, batch_name: str, bucke
     run_together(
         warehouse.spark,
         [
-            lambda: CURRENT_EMPLOYEES.merge(draft, changes, bucket_count),
+            lambda: CURRENT_EMPLOYEES.merge(draft, changes),
             lambda: draft.append(REJECTED_CHANGES, rejected, part=f"batch {batch_name}"),
         ],
     )
@@ -86,9 +60,8 @@ def merge_batch(warehouse: Warehouse, changes: DataFrame, batch_name: str, bucke
 
 def employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into an empty table, one quarter of arrivals at a time, and return the table."""
-    feed = read_input(spark, data_dir, "employee_feed")
-    replay, bucket_count = TableReplay(feed, arrival_quarter()), buckets_for(feed.count())
+    replay = TableReplay(read_input(spark, data_dir, "employee_feed"), arrival_quarter())
     warehouse = Warehouse.scratch(spark, "current")
     for quarter in replay.deliveries():
-        merge_batch(warehouse, replay.batch(quarter), f"quarter {quarter}", bucket_count)
+        merge_batch(warehouse, replay.batch(quarter), f"quarter {quarter}")
     return warehouse.read(CURRENT_EMPLOYEES.table)

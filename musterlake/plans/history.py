@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK
-from musterlake.functions.dates import utc_date, utc_midnight
+from musterlake.functions.dates import utc_midnight, utc_month
 from musterlake.functions.employee import has_id
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.shaping import latest_per_key, union_all
 from musterlake.operators.skew import look_up
 from musterlake.plans.feed import CHANGE_ORDER, is_delete
-from musterlake.session import materialize
+from musterlake.plans.latest import LatestRows
+from musterlake.session import materialize, short_lived_intermediates
+from musterlake.sources.compaction import merge_small_folders
 from musterlake.sources.inputs import read_input
-from musterlake.sources.warehouse import INTERNAL, Route, Table, Warehouse
+from musterlake.sources.warehouse import INTERNAL, Draft, Route, Table, Warehouse
 
 TRACKED_FIELDS = ("department", "job_title", "salary", "location", "status")
 
-HISTORY = Table("employee_history", "Dated versions of each employee's post, pay and status", {"quality": "silver"})
+VERSIONS = LatestRows(
+    Table("employee_history", "Dated versions of each employee's post, pay and status", {"quality": "silver"}),
+    keys=("employee_id", "valid_from", "valid_to"),
+    order=("revision",),
+    columns=("employee_id", "valid_from", "valid_to", "is_current", *TRACKED_FIELDS),
+)
+HISTORY = VERSIONS.table
 HISTORY_CHANGES = Table("employee_history_changes", "Every change behind the history", INTERNAL)
 
 _OPEN = "open"
@@ -58,35 +64,57 @@ def merge_history(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     change. That takes the stored changes, not just the versions: a change that altered nothing opens a
     version once a late change lands just before it.
 
-    Versions are stored by the year in which they ended. Years before the earliest new change are neither
-    read nor rewritten.
+    Changes are stored by the month in which they were made, and versions by the month in which they ended. Months
+    before the earliest new change are not read. Only the rebuilt versions are written, with a deletion for each
+    that no longer holds.
     """
     draft = warehouse.draft()
     arrived = changes.where(has_id()).select("employee_id", *CHANGE_ORDER, "change_type", *TRACKED_FIELDS)
-    arrived = draft.append(HISTORY_CHANGES, arrived)
-    if draft.has(HISTORY):
-        first_year = arrived.agg(F.year(utc_date(F.min("changed_at")))).first()[0] or math.inf
-        touched = [part for part in draft.listings[HISTORY.name].parts if part == _OPEN or int(part) >= first_year]
-        stored = draft.read(HISTORY, touched)
-        restarts = _restarts(stored, arrived)
-        replayed = look_up(draft.read(HISTORY_CHANGES), restarts, ["employee_id"]).where("changed_at >= restart")
-        kept = look_up(stored, restarts, ["employee_id"], "left").where("restart IS NULL OR valid_from < restart")
-        history = kept.drop("restart").unionByName(versions(replayed))
-    else:
-        history, touched = versions(arrived), []
-
-    year_ended = F.coalesce(F.year(utc_date("valid_to")).cast("string"), F.lit(_OPEN))
-    draft.split(history, [Route(HISTORY, history.columns)], part=year_ended, replacing=touched)
+    arrived = _add_by_month(draft, HISTORY_CHANGES, arrived, utc_month("changed_at"))
+
+    def revised(rows: DataFrame, is_deleted: bool) -> DataFrame:
+        revision = F.lit(2 * draft.number - is_deleted).cast("long")
+        return rows.select(*VERSIONS.columns, revision.alias("revision"), F.lit(is_deleted).alias("is_deleted"))
+
+    with short_lived_intermediates(warehouse.spark):
+        if draft.has(HISTORY):
+            outdated, replayed = _affected(draft, arrived)
+            rows = VERSIONS.winners(revised(outdated, True).unionByName(revised(versions(replayed), False)))
+        else:
+            rows = revised(versions(arrived), False)
+        _add_by_month(draft, HISTORY, rows, F.coalesce(utc_month("valid_to").cast("string"), F.lit(_OPEN)))
+    VERSIONS.fold(draft)
+    merge_small_folders(draft, HISTORY_CHANGES.name)
     return draft.commit().read(HISTORY)
 
 
-def _restarts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each id with new changes, the instant from which its versions have to be derived again."""
+def _add_by_month(draft: Draft, table: Table, rows: DataFrame, month: Column) -> DataFrame:
+    gathered = rows.withColumn("month", month).hint("rebalance", "month")
+    return draft.split(gathered, [Route(table, rows.columns)], part=F.col("month"))[0]
+
+
+def _affected(draft: Draft, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored versions that new changes can alter, and the changes from which to derive them again."""
     earliest = materialize(arrived.groupBy("employee_id").agg(F.min("changed_at").alias("earliest")), "earliest")
-    starts = look_up(stored.select("employee_id", "valid_from"), earliest, ["employee_id"])
-    preceding = starts.where("valid_from < earliest")
-    restart = F.coalesce(F.max("valid_from"), F.min("earliest")).alias("restart")
-    return materialize(union_all([earliest, preceding]).groupBy("employee_id").agg(restart), "restarts")
+    first_month = earliest.agg(F.min(utc_month("earliest"))).first()[0]
+
+    def months_from_then(table: Table) -> list[str]:
+        parts = draft.listing(table).parts if first_month is not None else ()
+        return [part for part in parts if part == _OPEN or int(part) >= first_month]
+
+    stored = VERSIONS.winners_of(draft, earliest, months_from_then(HISTORY))
+    outdated = materialize(stored.where("NOT is_deleted AND (valid_to IS NULL OR valid_to >= earliest)"), "outdated")
+    logged = look_up(draft.read(HISTORY_CHANGES, months_from_then(HISTORY_CHANGES)), earliest, ["employee_id"])
+
+    # The version in force just before stands in for all the changes up to then.
+    in_force = outdated.where("valid_from < earliest").select(
+        "employee_id",
+        F.col("valid_from").alias("changed_at"),
+        F.lit(0).alias("change_id"),
+        F.lit("update").alias("change_type"),
+        *TRACKED_FIELDS,
+    )
+    return outdated, union_all([logged.where("changed_at >= earliest"), in_force])
 
 
 def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK, RunClock
-from musterlake.operators.expectations import without_failing
+from musterlake.operators.expectations import Expectation, drop_violations, without_failing
 from musterlake.operators.shaping import union_all
-from musterlake.operators.skew import clustered
-from musterlake.plans.gold import ALL_REPORTS, stage_reports
+from musterlake.plans.bronze import BRONZE
+from musterlake.plans.gold import ALL_REPORTS, Report, stage_reports, totals_are_current
 from musterlake.plans.silver import (
     CLUSTER_COLUMNS,
     SILVER,
     employee_rules,
+    enrich_employees,
+    in_clusters,
     read_silver,
-    silver_rows,
     stage_silver,
     tenure_columns,
 )
 from musterlake.session import run_together
+from musterlake.sources.compaction import Layout, merge_folders, merge_small_folders, well_sized
 from musterlake.sources.inputs import read_input
-from musterlake.sources.warehouse import Table, Warehouse
+from musterlake.sources.warehouse import UNNAMED, Draft, Table, Warehouse
 
 TENURE_MOVES = Table(
     "tenure_moves", "Who entered silver or a new tenure category at the latest rollover", {"quality": "silver"}
@@ -36,15 +40,15 @@ def recluster(warehouse: Warehouse) -> DataFrame:
     Rows, description and tags stay as they are. If rows are appended meanwhile, the rewrite is refused
     with ``PublishConflict`` rather than losing them.
     """
-    draft = warehouse.draft()
-    draft.compact(SILVER.name, lambda rows: clustered(rows, CLUSTER_COLUMNS, rows.count()))
-    return draft.commit().read(SILVER)
+    return compact(warehouse, SILVER.name, in_clusters)
 
 
-def compact(warehouse: Warehouse, name: str) -> DataFrame:
-    """Merge the many small appends of any other table, such as bronze or a log, into well-sized files."""
+def compact(warehouse: Warehouse, name: str, layout: Layout = well_sized) -> DataFrame:
+    """Merge the many small appends of a table, such as bronze or a log, into well-sized files."""
     draft = warehouse.draft()
-    draft.compact(name, lambda rows: rows.hint("rebalance"))
+    for part, folders in draft.listing(name).parts.items():
+        if part == UNNAMED or len(folders) > 1:
+            merge_folders(draft, name, part, folders, layout)
     return draft.commit().read(name)
 
 
@@ -66,6 +70,48 @@ def roll_over(warehouse: Warehouse, bronze: DataFrame, clock: RunClock) -> DataF
     Stored rows just get new tenure columns and keep their clustering, so they are not shuffled.
     """
     draft = warehouse.draft()
+    _stage_new_day(draft, bronze, clock)
+    return draft.commit().read(TENURE_MOVES)
+
+
+def _stage_new_day(draft: Draft, bronze: DataFrame, clock: RunClock) -> None:
+    _stage_tenure(draft, bronze, clock)
+    if published := [report for report in ALL_REPORTS if draft.has(report.table)]:
+        stage_reports(draft, clock, published)
+
+
+def stage_batch(
+    draft: Draft,
+    batch: DataFrame,
+    batch_id: int,
+    clock: RunClock,
+    reports: Sequence[Report] = ALL_REPORTS,
+    rules: Sequence[Expectation] | None = None,
+) -> None:
+    """Add a batch of bronze rows to silver and the ``reports``, after moving those to the clock's date.
+
+    Within a date, a batch costs the same however large silver has grown, because reports come from stored totals.
+    """
+    if _is_out_of_date(draft, clock):
+        _stage_tenure(draft, draft.base.read(BRONZE), clock)
+    can_add = totals_are_current(draft)
+    added = stage_silver(draft, batch, clock, rules, batch_id)
+    merge_small_folders(draft, SILVER.name, in_clusters)
+    if reports:
+        stage_reports(draft, clock, reports, added=added if can_add else None)
+
+
+def follow_date(draft: Draft, clock: RunClock) -> None:
+    """Move silver and the reports to the clock's date, if they are not there yet, by published bronze."""
+    if _is_out_of_date(draft, clock):
+        _stage_new_day(draft, draft.read(BRONZE), clock)
+
+
+def _is_out_of_date(draft: Draft, clock: RunClock) -> bool:
+    return draft.tag(SILVER, "as_of") not in (None, str(clock.as_of))
+
+
+def _stage_tenure(draft: Draft, bronze: DataFrame, clock: RunClock) -> None:
     stored = draft.read(SILVER)
     old_date = draft.tag(SILVER, "as_of")
     if str(clock.as_of) < old_date:
@@ -73,23 +119,19 @@ def roll_over(warehouse: Warehouse, bronze: DataFrame, clock: RunClock) -> DataF
 
     renewed = tenure_columns(clock.today) | {"silver_processed_timestamp": clock.stamp}
     aged = stored.withColumn("old_category", F.col("tenure_category")).withColumns(renewed)
-    entering = silver_rows(bronze.where(F.col("hire_date") > F.lit(old_date).cast("date")), clock)
+    hired_since = enrich_employees(bronze.where(F.col("hire_date") > F.lit(old_date).cast("date")), clock)
+    entering = drop_violations(hired_since, employee_rules(clock.today))
     rolled = union_all([aged.drop("old_category"), entering.hint("rebalance", *CLUSTER_COLUMNS)])
     moves = union_all([aged.where(F.col("old_category") != F.col("tenure_category")), entering]).select(
         "employee_id", "hire_date", "old_category", F.col("tenure_category").alias("new_category"), "tenure_years"
     )
-    _, stored_moves = run_together(
-        warehouse.spark,
+    run_together(
+        draft.warehouse.spark,
         [
             lambda: draft.replace(SILVER.tagged(as_of=clock.as_of), rolled.sortWithinPartitions(*CLUSTER_COLUMNS)),
             lambda: draft.replace(TENURE_MOVES, moves),
         ],
     )
-    published = [report for report in ALL_REPORTS if draft.has(report.table)]
-    if published:
-        stage_reports(draft, clock, published)
-    draft.commit()
-    return stored_moves
 
 
 def silver_recluster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,8 +106,8 @@ def stage_silver(
     The rows replace silver, or are added to it if they are a stream's batch. A broken fail rule raises
     before anything is written. Returns the new rows as stored.
     """
-    enforced = enforce(enrich_employees(bronze, clock), employee_rules(clock.today) if rules is None else rules)
-    rows = clustered(enforced.kept, CLUSTER_COLUMNS, enforced.checked)
+    enforced = enforce(enrich_employees(bronze, clock), _standing_rules(clock) if rules is None else rules)
+    rows = clustered(silver_rows(bronze, clock) if rules is None else enforced.kept, CLUSTER_COLUMNS, enforced.checked)
     write = draft.replace if batch_id is None else draft.append
     stored, _ = run_together(
         bronze.sparkSession,
@@ -128,7 +128,19 @@ def record_counts(draft: Draft, counts: DataFrame, clock: RunClock, batch_id: in
 
 def silver_rows(bronze: DataFrame, clock: RunClock) -> DataFrame:
     """What silver would hold, as an unstored plan. Ids are not checked."""
-    return drop_violations(enrich_employees(bronze, clock), employee_rules(clock.today))
+    # The salary rule implies this filter, but sits on a cast and so would not reach the scan.
+    paid = bronze.where(F.col("salary") > 0)
+    return drop_violations(enrich_employees(paid, clock), _standing_rules(clock))
+
+
+@lru_cache
+def _standing_rules(clock: RunClock) -> tuple[Expectation, ...]:
+    return tuple(employee_rules(clock.today))
+
+
+def in_clusters(silver: DataFrame) -> DataFrame:
+    """Stored silver rows, brought together by department and status for writing."""
+    return clustered(silver, CLUSTER_COLUMNS, silver.count())
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def quarantine_exports(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
         judged,
         [Route(PASSED, exports.columns, F.col("failed_rules") == ""), Route(QUARANTINE, judged.columns)],
         part=F.col("export_date"),
+        replacing=True,
     )
     return draft.commit().read(QUARANTINE)
 

@@ -56,6 +56,7 @@ FEED_SCHEMA = schema_of(
     ingestion_timestamp=TimestampType(),
 )
 DROP_SCHEMA = schema_of(file_name=StringType(), landed_at=TimestampType(), file_text=StringType())
+REQUEST_SCHEMA = schema_of(request_id=LongType(), employee_id=StringType(), requested_at=TimestampType())
 RULE_SCHEMA = schema_of(
     rule_name=StringType(),
     field_name=StringType(),

@@ -1,12 +1,15 @@
 """Published tables under SQL names, with their descriptions and tags, for dashboards and ad-hoc queries.
 
-A table's folders are the partitions of an external table, ``<name>_folders``. Readers use the view ``<name>``,
-which selects the current folders, so a single ``ALTER VIEW`` switches them over. No statement here touches a file.
+A table's folders are the partitions of an external table, ``<name>_folders_<digest of its columns>``. Readers use the
+view ``<name>``, which selects the current folders, so a single ``ALTER VIEW`` switches them over, also to new columns.
+What the view read before stays attached until the switch after that, for queries that were planned just before.
+No statement here touches a file.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,17 +28,19 @@ _FOLDER = "stored_folder"
 @dataclass(frozen=True)
 class Definition:
     schema: StructType
+    folders: Sequence[str]
     description: str
     tags: Mapping[str, str]
-    folders: Sequence[str]
+    shown_as: str | None
 
 
 class Database:
-    """A database of the session's catalog, which is created if it does not exist."""
+    """A database, named as ``hr`` or ``catalog.hr``, which is created if it does not exist."""
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
-        self._spark, self._name, self._location = spark, quoted(name), location
+        self._spark, self._name, self._location = spark, ".".join(map(quoted, name.split("."))), location
         self._defined: dict[str, Definition] = {}
+        self._attached: dict[str, dict[str, set[str]]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {_literal(location)}")
 
     def define(self, definitions: Mapping[str, Definition]) -> None:
@@ -46,59 +51,85 @@ class Database:
     def _define(self, name: str, wanted: Definition) -> None:
         # Forgotten until all statements are through, so that after an error the catalog is asked again.
         known = self._defined.pop(name, None)
-        sql = self._spark.sql
-        view, table = f"{self._name}.{quoted(name)}", f"{self._name}.{quoted(name + '_folders')}"
-        schema, description, attached = self._stored(view, table, known)
-
-        if schema != wanted.schema:
-            if schema is not None:
-                sql(f"DROP TABLE {table}")
-            columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in wanted.schema)
-            sql(
-                f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({_FOLDER} string) "
-                f"LOCATION {_literal(f'{self._location}/{name}')}"
+        attached = self._attached[name] if known else self._stored_backing(name)
+        self._attach(name, wanted, attached)
+        self._switch_view(name, wanted, known)
+        if known:
+            self._detach(name, attached, kept=(known, wanted))
+        self._defined[name], self._attached[name] = wanted, attached
+
+    def _attach(self, name: str, wanted: Definition, attached: dict[str, set[str]]) -> None:
+        table = _backing_name(name, wanted.schema)
+        if table not in attached:
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({_columns(wanted.schema)}) USING parquet "
+                f"PARTITIONED BY ({_FOLDER} string) LOCATION {_literal(f'{self._location}/{table}')}"
             )
-            attached = set()
-
+            attached[table] = set()
         folders = {_key(folder): folder for folder in wanted.folders}
-        if added := sorted(folders.keys() - attached):
+        if added := sorted(folders.keys() - attached[table]):
             places = " ".join(f"{_partition(key)} LOCATION {_literal(folders[key])}" for key in added)
-            sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {places}")
+            self._spark.sql(f"ALTER TABLE {self._qualified(table)} ADD IF NOT EXISTS {places}")
+            attached[table].update(added)
 
-        is_current = f"{_FOLDER} IN ({', '.join(map(_literal, folders))})" if folders else "false"
+    def _switch_view(self, name: str, wanted: Definition, known: Definition | None) -> None:
+        sql, view, table = self._spark.sql, self._qualified(name), self._qualified(_backing_name(name, wanted.schema))
+        keys = ", ".join(_literal(_key(folder)) for folder in wanted.folders)
+        is_current = f"{_FOLDER} IN ({keys})" if keys else "false"
         rows = f"SELECT {', '.join(map(quoted, wanted.schema.names))} FROM {table} WHERE {is_current}"
+        shown = wanted.shown_as.format(rows=f"({rows})") if wanted.shown_as else rows
         pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in wanted.tags.items())
         properties = f"TBLPROPERTIES ({pairs})" if pairs else ""
-        if description != wanted.description:
-            sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_literal(wanted.description)} {properties} AS {rows}")
+        if wanted.description != (known.description if known else self._stored_description(view)):
+            sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_literal(wanted.description)} {properties} AS {shown}")
         else:
-            sql(f"ALTER VIEW {view} AS {rows}")
+            sql(f"ALTER VIEW {view} AS {shown}")
             if properties and (known is None or known.tags != wanted.tags):
                 sql(f"ALTER VIEW {view} SET {properties}")
 
-        if outdated := sorted(attached - folders.keys()):
-            sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(_partition, outdated))}")
-        self._defined[name] = wanted
-
-    def _stored(
-        self, view: str, table: str, known: Definition | None
-    ) -> tuple[StructType | None, str | None, set[str]]:
-        """The schema, description and folder keys that the catalog holds now."""
+    def _detach(self, name: str, attached: dict[str, set[str]], kept: Sequence[Definition]) -> None:
+        for table in list(attached):
+            users = [definition for definition in kept if _backing_name(name, definition.schema) == table]
+            outdated = attached[table] - {_key(folder) for user in users for folder in user.folders}
+            if not users:
+                self._spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+                del attached[table]
+            elif outdated:
+                partitions = ", ".join(map(_partition, sorted(outdated)))
+                self._spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {partitions}")
+                attached[table] -= outdated
+
+    def _stored_backing(self, name: str) -> dict[str, set[str]]:
+        """The tables behind a view that the catalog holds now, with the keys of their folders."""
+        sql, attached = self._spark.sql, {}
+        for row in sql(f"SHOW TABLES IN {self._name} LIKE '{name}_folders_*'").collect():
+            if re.fullmatch(f"{name}_folders_[0-9a-f]{{8}}", row.tableName):
+                table = self._qualified(row.tableName)
+                # Dropping a managed table, or its partitions, would delete somebody else's data.
+                if self._spark.catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"{table} exists and is not an external table")
+                partitions = sql(f"SHOW PARTITIONS {table}").collect()
+                attached[row.tableName] = {partition[0].split("=")[1] for partition in partitions}
+        return attached
+
+    def _stored_description(self, view: str) -> str | None:
         catalog = self._spark.catalog
-        if known:
-            return known.schema, known.description, set(map(_key, known.folders))
-        if not catalog.tableExists(table):
-            return None, None, set()
-        # Dropping a managed table, or its partitions, would delete somebody else's data.
-        if catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        description = catalog.getTable(view).description if catalog.tableExists(view) else None
-        attached = {row.partition.split("=")[1] for row in self._spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        return self._spark.table(table).drop(_FOLDER).schema, description, attached
-
-
-def _key(folder: str) -> str:
-    return hashlib.sha256(folder.encode()).hexdigest()[:20]
+        return catalog.getTable(view).description if catalog.tableExists(view) else None
+
+    def _qualified(self, name: str) -> str:
+        return f"{self._name}.{quoted(name)}"
+
+
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+
+
+def _backing_name(name: str, schema: StructType) -> str:
+    return f"{name}_folders_{_key(_columns(schema))[:8]}"
+
+
+def _key(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
 def _partition(key: str) -> str:

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_TEXT = "content"
+
 
 class Folder:
     """A folder on a Hadoop file system. Methods take paths relative to it."""
@@ -36,29 +38,42 @@ class Folder:
         if self.exists(target):
             raise FileExistsError(self / target)
         if not self._system.rename(self._at(source), self._at(target)):
-            raise OSError(f"could not move {self / source} to {self / target}")
+            problem = FileExistsError if self.exists(target) else OSError
+            raise problem(f"could not move {self / source} to {self / target}")
 
     def remove(self, name: str) -> None:
         """Delete a subfolder. Callers pass only names that they made up and wrote to in this same run."""
         if self.exists(name) and not self._system.delete(self._at(name), True):
             raise OSError(f"could not remove {self / name}")
 
+    def size(self, name: str) -> int:
+        return self._system.getContentSummary(self._at(name)).getLength()
+
+    def has_text(self, name: str) -> bool:
+        return self.exists(f"{name}/{_TEXT}")
+
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._at(name))
+        stream = self._system.open(self._at(f"{name}/{_TEXT}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+        """Store a text that appears whole or not at all. Raises ``FileExistsError`` if the name is taken.
+
+        Renaming a file may replace a rival's file, but renaming a folder never replaces a filled one. So the text
+        lies in a folder of its own, and is read back to see who got there first.
+        """
         unfinished = f"{name}.{uuid.uuid4().hex}.unfinished"
-        stream = self._system.create(self._at(unfinished), False)
+        stream = self._system.create(self._at(f"{unfinished}/{_TEXT}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         self.move(unfinished, name)
+        if self.read_text(name) != text:
+            raise FileExistsError(self / name)
 
     def _at(self, name: str):
         return self._new_path(self / name)

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterlake.schemas import BRONZE_SCHEMA, DROP_SCHEMA, EXPORT_SCHEMA, FEED_SCHEMA, RULE_SCHEMA, conform
+from musterlake.schemas import (
+    BRONZE_SCHEMA,
+    DROP_SCHEMA,
+    EXPORT_SCHEMA,
+    FEED_SCHEMA,
+    REQUEST_SCHEMA,
+    RULE_SCHEMA,
+    conform,
+)
 
 INPUT_SCHEMAS = {
     "bronze_employees": BRONZE_SCHEMA,
@@ -13,6 +21,7 @@ INPUT_SCHEMAS = {
     "csv_drops": DROP_SCHEMA,
     "json_drops": DROP_SCHEMA,
     "quality_rules": RULE_SCHEMA,
+    "erasure_requests": REQUEST_SCHEMA,
 }
 
 

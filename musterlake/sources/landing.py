@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from functools import cache
-from pathlib import Path
-from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,17 +14,10 @@ from musterlake.functions.numbers import each_between, quotient
 from musterlake.functions.records import csv_fields, csv_record, json_fields, json_record
 from musterlake.operators.shaping import union_all
 from musterlake.session import settings
-from musterlake.sources.folders import Folder
+from musterlake.sources.restoring import with_original_names
 
 READERS = {"csv": (csv_fields, csv_record), "json": (json_fields, json_record)}
 
-# The path of a file restored from an archive holds restored=<landing time in microseconds>~<escaped name>~
-_RESTORED = "restored"
-
-# A name that would be too long for a file system goes on in a subfolder.
-_NAME_LIMIT = 200
-_NAME_BREAK = "/-"
-
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """A reader that takes each file once, however old its modification time, in batches of about ``batch_bytes``."""
@@ -49,6 +39,11 @@ def arriving_lines(spark: SparkSession, folders: Mapping[str, str], batch_bytes:
     )
 
 
+def uploaded_lines(batch: DataFrame, folders: Mapping[str, str]) -> DataFrame:
+    """The ``content_lines`` of a batch from ``folders``, each with the name and landing time of its upload."""
+    return with_original_names(content_lines(batch), folders.values(), keys_as_in=batch).drop("file_key")
+
+
 def content_lines(lines: DataFrame, lines_per_run: int = 4_096) -> DataFrame:
     """A batch of ``arriving_lines`` without empty lines and without the first line of each CSV file.
 
@@ -65,7 +60,7 @@ def content_lines(lines: DataFrame, lines_per_run: int = 4_096) -> DataFrame:
         .withColumn("run", each_between(own_run, next_lines_run))
         .withColumn("is_header", is_first & (F.col("file_format") == "csv"))
         .where((F.col("run") == own_run) & ~F.col("is_header") & (F.col("line") != ""))
-        .select("file_format", "source_file", "ingestion_timestamp", "line")
+        .select("file_format", "source_file", "ingestion_timestamp", "file_key", "line")
     )
 
 
@@ -84,44 +79,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(archive: DataFrame, folder: str) -> str:
-    """Write each ``file_name, landed_at, file_text`` row of an archive as a file, from the executors.
-
-    Object stores cannot set a modification time, and Spark skips or decompresses files by their names.
-    So the landing time and the original name travel inside a neutral path.
-    """
-    target = Folder(archive.sparkSession, folder)
-    target.make()
-    escaped = F.url_encode("file_name")
-    for character, stand_in in (("+", "%20"), ("*", "%2A"), ("%", "+")):
-        escaped = F.replace(escaped, F.lit(character), F.lit(stand_in))
-    label = F.format_string("%d~%s~", F.unix_micros("landed_at"), escaped).alias(_RESTORED)
-    files = archive.select(label, "file_text")
-    if target.path.startswith("file:"):
-        _write_to_mount(files, target.path.removeprefix("file:"))
-    else:
-        files.write.mode("append").partitionBy(_RESTORED).text(target.path, compression="none")
-    return target.path
-
-
-def _write_to_mount(files: DataFrame, root: str) -> None:
-    """On a mounted folder, plain writes are several times faster than Spark's, which need a folder per file."""
-
-    # Nested, and calling nothing of this package, so that executors can run it without having the package.
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*(column.to_pylist() for column in batch.columns)):
-                unfinished, path = Path(root, f".{uuid4().hex}"), Path(root, f"{_RESTORED}={name}")
-                unfinished.write_bytes(content)
-                path.parent.mkdir(parents=True, exist_ok=True)
-                unfinished.replace(path)
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    name = F.regexp_replace(_RESTORED, f".{{{_NAME_LIMIT}}}", f"$0{_NAME_BREAK}").alias("name")
-    written = files.select(name, F.col("file_text").cast("binary")).mapInArrow(write_files, "files long")
-    written.write.format("noop").mode("append").save()
-
-
 @cache
 def _parsing_steps(file_format: str) -> tuple[Column, Column]:
     to_fields, to_record = READERS[file_format]
@@ -131,18 +88,12 @@ def _parsing_steps(file_format: str) -> tuple[Column, Column]:
 
 @cache
 def _line_columns(file_format: str) -> list[Column]:
-    path = F.col("_metadata.file_path")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    is_restored = path.contains(f"/{_RESTORED}=") & path.contains("~")
-    carried = F.split(F.replace(F.substring_index(path, f"/{_RESTORED}=", -1), F.lit(_NAME_BREAK)), "~")
-    landed_at = F.timestamp_micros(carried[0].cast("long"))
-    original_name = F.url_decode(F.replace(carried[1], F.lit("+"), F.lit("%")))
     line = F.col("value")
     return [
         F.lit(file_format).alias("file_format"),
-        F.when(is_restored, original_name).otherwise(name).alias("source_file"),
-        F.coalesce(F.when(is_restored, landed_at), "_metadata.file_modification_time").alias("ingestion_timestamp"),
-        path.alias("file_key"),
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("ingestion_timestamp"),
+        F.col("_metadata.file_path").alias("file_key"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     ]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from musterlake.operators.shaping import union_all
 from musterlake.session import run_together, work_folder
 from musterlake.sources.folders import Folder
-from musterlake.sources.landing import file_stream, restore_files
+from musterlake.sources.landing import file_stream
+from musterlake.sources.restoring import restore_files
 
 DELIVERIES = 3
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterlake.clock import REPORTING_CLOCK, RunClock
+from musterlake.clock import REPORTING_CLOCK, Clock, RunClock
 from musterlake.functions.employee import defaulted, has_id, status_is
-from musterlake.functions.numbers import is_positive_finite
+from musterlake.functions.numbers import is_positive_finite, or_zero
 from musterlake.operators.expectations import DROP, FAIL, Expectation, broken_rules, passes_all
-from musterlake.plans.buckets import DEFAULT_BUCKETS, Buckets, buckets_for
+from musterlake.operators.shaping import union_all
 from musterlake.plans.current import REJECTED_CHANGES, CurrentTable
 from musterlake.plans.feed import CHANGE_ORDER, is_delete
 from musterlake.plans.silver import employee_rules, enrich_employees
@@ -23,66 +23,88 @@ from musterlake.session import run_together
 from musterlake.sources.inputs import read_input
 from musterlake.sources.replay import TableReplay
 from musterlake.sources.warehouse import INTERNAL, Draft, Table, Warehouse
-from musterlake.streaming.runner import drain_each, start_stream
+from musterlake.streaming.runner import DatedStream, drain_each, start_stream
+
+_CLEAN_FIELDS = ("full_name", "email", "department", "salary", "hire_date", "status", "is_active")
 
 CLEAN_EMPLOYEES = CurrentTable(
     Table("clean_employees", "The latest valid record of each employee, cleaned", {"quality": "silver"}),
-    ("employee_id", "full_name", "email", "department", "salary", "hire_date", "status", "is_active"),
+    ("employee_id", *_CLEAN_FIELDS),
 )
 PLACEMENTS = CurrentTable(
     Table("placements", "The department and active pay of each employee", INTERNAL),
     ("employee_id", "department", "is_active", "active_pay"),
 )
-BUCKET_TOTALS = Table("placement_totals", "Headcount and payroll per bucket and department", INTERNAL)
+PLACEMENT_TOTALS = Table("placement_totals", "Headcount and payroll per department, in whole numbers", INTERNAL)
 LIVE_DEPARTMENTS = Table(
     "live_departments",
     "Live headcount and payroll per department",
     {"quality": "gold", "report_type": "live_headcount"},
 )
 
-_LIVE_FIGURES = ("employee_count", "active_count", "active_payroll_zar")
+_PAY_DIGITS = 1e15
 
 
 def follow_clean_employees(
-    changes: DataFrame,
-    warehouse: Warehouse,
-    clock: RunClock,
-    *,
-    bucket_count: int = DEFAULT_BUCKETS,
-    every: str | None = None,
-) -> StreamingQuery:
+    changes: DataFrame, warehouse: Warehouse, clock: Clock = RunClock.now, *, every: str | None = None
+) -> DatedStream:
     """Apply valid changes and all deletes to ``clean_employees``, and quarantine the rest as delivered.
 
-    A bad update leaves the employee's earlier record in place.
+    A bad update leaves the employee's earlier record in place. A hire who is keyed in early enters on the day.
+    """
+
+    def apply(draft: Draft, batch: DataFrame, batch_id: int, now: RunClock) -> None:
+        stage_valid_changes(draft, CLEAN_EMPLOYEES, batch, now)
+
+    def new_day(draft: Draft, now: RunClock) -> None:
+        if draft.tag(CLEAN_EMPLOYEES.table, "as_of") != str(now.as_of):
+            stage_valid_changes(draft, CLEAN_EMPLOYEES, None, now)
+
+    return DatedStream(changes, warehouse, "clean_employees", clock, apply, new_day, every)
+
+
+def stage_valid_changes(draft: Draft, target: CurrentTable, batch: DataFrame | None, now: RunClock) -> None:
+    """Merge the changes that count on the clock's date into ``target``, with silver's columns.
+
+    The others are quarantined. Those whose only fault is a start in the future also wait in a table of their own,
+    and are judged again when the date has changed.
     """
+    waiting = Table(f"{target.table.name}_waiting", "Valid changes whose hire date has yet to come", INTERNAL)
+    old_date = draft.tag(target.table, "as_of") or str(now.as_of)
+    if str(now.as_of) < old_date:
+        raise ValueError(f"{target.table.name} is as of {old_date} and cannot go back to {now.as_of}")
+    is_new_day = str(now.as_of) > old_date
+
     rules = [Expectation("valid_employee_id", has_id(), FAIL)] + [
         Expectation(rule.name, is_delete() | rule.predicate, DROP)
-        for rule in employee_rules(clock.today)
+        for rule in employee_rules(now.today)
         if rule.action == DROP
     ]
-    is_valid, failed_rules = passes_all(rules, FAIL, DROP), broken_rules(rules).alias("failed_rules")
+    is_valid = passes_all(rules, FAIL, DROP)
+    is_sound = passes_all([rule for rule in rules if rule.name != "valid_hire_date"], FAIL, DROP)
+    is_early = is_sound & ~is_delete() & (F.col("hire_date") > now.today)
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        return enrich_employees(rows, now, keep=[*CHANGE_ORDER, "change_type", F.struct("*").alias("delivered")])
+
+    arrived = [] if batch is None else [batch]
+    judged = cleaned(union_all([*arrived, draft.read(waiting)] if is_new_day else arrived))
+    keep_waiting = draft.replace if is_new_day else draft.append
+    writes = [
+        lambda: target.merge(draft, judged.where(is_valid), as_of=now.as_of),
+        lambda: keep_waiting(waiting, judged.where(is_early).select("delivered.*")),
+    ]
+    if batch is not None:
+        rejected = cleaned(batch).where(~is_valid.eqNullSafe(True))
+        reasons = broken_rules(rules).alias("failed_rules")
+        writes.append(lambda: draft.append(REJECTED_CHANGES, rejected.select("delivered.*", reasons)))
+    run_together(draft.warehouse.spark, writes)
 
-    def apply(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        cleaned = enrich_employees(batch, clock, keep=[*CHANGE_ORDER, "change_type", F.struct("*").alias("delivered")])
-        rejected = cleaned.where(~is_valid.eqNullSafe(True)).select("delivered.*", failed_rules)
-        run_together(
-            warehouse.spark,
-            [
-                lambda: CLEAN_EMPLOYEES.merge(draft, cleaned.where(is_valid), bucket_count),
-                lambda: draft.append(REJECTED_CHANGES, rejected),
-            ],
-        )
-
-    return start_stream(changes, warehouse, "clean_employees", apply, every=every)
-
-
-def follow_departments(
-    changes: DataFrame, warehouse: Warehouse, *, bucket_count: int = DEFAULT_BUCKETS, every: str | None = None
-) -> StreamingQuery:
+
+def follow_departments(changes: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
     """Keep ``live_departments`` current, taking people out again when they move or are deleted.
 
-    The buckets that a batch rewrites are counted afresh and the others keep their totals. Unlike adding and
-    subtracting salaries, this builds up no rounding error.
+    The ids in a batch are subtracted from the totals as they were, and added as they are now.
     """
     is_active, salary = status_is("active"), F.col("salary")
     placements = changes.select(
@@ -95,35 +117,54 @@ def follow_departments(
     )
 
     def apply(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        touched = PLACEMENTS.merge(draft, batch, bucket_count)
-        bucket = Buckets.of(draft, PLACEMENTS.table, bucket_count).number.cast("string")
-        totals = (
-            draft.read(PLACEMENTS.table, touched)
-            .groupBy(bucket, "department")
-            .agg(F.count("*"), F.count_if("is_active"), F.sum("active_pay"))
-            .toDF("bucket", "department", *_LIVE_FIGURES)
-        )
-        if draft.has(BUCKET_TOTALS):
-            untouched = draft.read(BUCKET_TOTALS).where(~F.col("bucket").isin(touched))
-            totals = totals.unionByName(untouched).hint("rebalance")
-        report = draft.replace(BUCKET_TOTALS, totals).groupBy("department").sum(*_LIVE_FIGURES)
-        draft.replace(LIVE_DEPARTMENTS, report.toDF("department", *_LIVE_FIGURES))
+        arrived = PLACEMENTS.merge(draft, batch)
+        if not draft.has(PLACEMENT_TOTALS):
+            recount_departments(draft)
+            return
+        before = PLACEMENTS.winners_of(draft.base, arrived.select("employee_id"))
+        after = PLACEMENTS.winners(before.unionByName(arrived))
+        _stage_totals(draft, union_all([draft.read(PLACEMENT_TOTALS), _as_totals(before, -1), _as_totals(after, 1)]))
 
     return start_stream(placements, warehouse, "live_departments", apply, every=every)
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, follow: Callable[..., StreamingQuery], *arguments) -> Warehouse:
-    feed = read_input(spark, data_dir, "employee_feed")
-    replay, bucket_count = TableReplay(feed), buckets_for(feed.count())
+def recount_departments(draft: Draft) -> None:
+    """Count the live report afresh from all placements."""
+    _stage_totals(draft, _as_totals(PLACEMENTS.winners(draft.stored(PLACEMENTS.table)), 1))
+
+
+def _stage_totals(draft: Draft, terms: DataFrame) -> None:
+    counts = [F.sum(name).alias(name) for name in ("employee_count", "active_count")]
+    sums = terms.groupBy("department", "magnitude").agg(*counts, F.sum("pay_digits").alias("pay_digits"))
+    totals = draft.replace(PLACEMENT_TOTALS, sums.where("employee_count > 0"))
+    payroll = F.sum(F.col("pay_digits").cast("double") / _PAY_DIGITS * F.pow(10.0, "magnitude"))
+    draft.replace(LIVE_DEPARTMENTS, totals.groupBy("department").agg(*counts, payroll.alias("active_payroll_zar")))
+
+
+def _as_totals(placements: DataFrame, sign: int) -> DataFrame:
+    """Pay is split into a power of ten and whole digits, so even an absurd salary leaves no trace once taken out."""
+    magnitude = F.greatest(F.floor(or_zero(F.log10("active_pay"))), F.lit(-300))
+    digits = F.floor(F.col("active_pay") / F.pow(10.0, magnitude) * _PAY_DIGITS + 0.5)
+    return placements.where(~F.col("is_deleted")).select(
+        "department",
+        magnitude.alias("magnitude"),
+        F.lit(sign).alias("employee_count"),
+        (F.col("is_active").cast("int") * sign).alias("active_count"),
+        (digits * sign).cast("decimal(38, 0)").alias("pay_digits"),
+    )
+
+
+def _replay_feed(spark: SparkSession, data_dir: str, follow: Callable, *arguments) -> Warehouse:
+    replay = TableReplay(read_input(spark, data_dir, "employee_feed"))
     warehouse = Warehouse.scratch(spark, "followed")
-    drain_each(replay.deliveries(), lambda: follow(replay.stream, warehouse, *arguments, bucket_count=bucket_count))
+    drain_each(replay.deliveries(), lambda: follow(replay.stream, warehouse, *arguments))
     return warehouse
 
 
 def stream_current_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, out of order and across restarts, into the clean current table, and return it."""
     employees = _replay_feed(spark, data_dir, follow_clean_employees, REPORTING_CLOCK).read(CLEAN_EMPLOYEES.table)
-    return employees.select("employee_id", "change_id", *CLEAN_EMPLOYEES.fields[1:])
+    return employees.select("employee_id", "change_id", *_CLEAN_FIELDS)
 
 
 def stream_live_departments(spark: SparkSession, data_dir: str) -> DataFrame:

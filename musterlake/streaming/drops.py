@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampType
 
+from musterlake.clock import REPORTING_CLOCK, Clock, RunClock, reading_of
 from musterlake.operators.shaping import union_all
 from musterlake.plans.bronze import BRONZE
+from musterlake.plans.gold import REPORTS, SUMMARY, stage_reports
+from musterlake.plans.maintenance import follow_date, stage_batch
+from musterlake.plans.silver import SILVER, stage_silver
 from musterlake.schemas import LANDED_SCHEMA, schema_of
 from musterlake.sources.inputs import read_archives
-from musterlake.sources.landing import READERS, arriving_lines, bulk_listing, content_lines, parse_lines
+from musterlake.sources.landing import READERS, arriving_lines, bulk_listing, parse_lines, uploaded_lines
 from musterlake.sources.replay import ArchiveReplay
 from musterlake.sources.warehouse import Draft, Route, Table, Warehouse
-from musterlake.streaming.runner import drain, start_stream
+from musterlake.streaming.runner import DatedStream, drain, drain_each, start_stream
 
 REJECTED_LINES = Table("rejected_lines", "Uploaded lines that could not be read", {"quality": "quarantine"})
 FILE_LEDGER = Table("file_ledger", "Accepted and rejected lines of each uploaded file", {"quality": "audit"})
@@ -28,6 +32,11 @@ LEDGER_SCHEMA = schema_of(
     file_format=StringType(), file_name=StringType(), accepted_rows=LongType(), rejected_rows=LongType()
 )
 
+_STREAM = "uploads"
+
+# Bronze has this tag while each of its rows has been offered to silver. Any other write to it drops the tag.
+_IN_SILVER = "passed_to_silver"
+
 
 def watch_landing_folders(
     warehouse: Warehouse, folders: Mapping[str, str], *, every: str | None = None, batch_bytes: int | None = None
@@ -37,25 +46,67 @@ def watch_landing_folders(
     ``folders`` maps ``csv``, ``json`` or both to a folder. No business rule applies, and a file sent again
     under a new name is a new file.
     """
+    lines = _watched_lines(warehouse, folders, batch_bytes)
+
+    def load(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+        _stage_uploads(draft, uploaded_lines(batch, folders), BRONZE)
+
+    return start_stream(lines, warehouse, _STREAM, load, every=every)
+
+
+def publish_landed_files(
+    warehouse: Warehouse,
+    folders: Mapping[str, str],
+    clock: Clock = RunClock.now,
+    *,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+) -> DatedStream:
+    """Take new files all the way: into bronze and silver, and on to all five reports, after each batch.
+
+    A batch with a missing id stops the stream with nothing of it published. If bronze has grown in any other way
+    since the last batch, silver is built again from all of it.
+    """
+    lines = _watched_lines(warehouse, folders, batch_bytes)
+
+    def rebuild(draft: Draft, now: RunClock) -> None:
+        stage_silver(draft, draft.read(BRONZE), now)
+        stage_reports(draft, now)
+
+    def load(draft: Draft, batch: DataFrame, batch_id: int, now: RunClock) -> None:
+        is_in_step = draft.tag(BRONZE, _IN_SILVER) or not draft.listing(BRONZE).parts
+        accepted = _stage_uploads(draft, uploaded_lines(batch, folders), BRONZE.tagged(**{_IN_SILVER: "true"}))
+        if is_in_step:
+            stage_batch(draft, accepted, batch_id, now)
+        else:
+            rebuild(draft, now)
+
+    if not (tables := warehouse.draft()).has(SILVER):
+        rebuild(tables, reading_of(clock))
+        tables.commit()
+    return DatedStream(lines, warehouse, _STREAM, clock, load, follow_date, every)
+
+
+def _watched_lines(warehouse: Warehouse, folders: Mapping[str, str], batch_bytes: int | None) -> DataFrame:
+    """The stream of lines in ``folders``. The tables that it feeds are readable from now on."""
     if not folders or not folders.keys() <= READERS.keys():
         raise ValueError(f"expected a folder for csv, json or both, got {sorted(folders)}")
-    # A checkpoint fixes the number of sources. Watching an empty folder for a format lets it be added later.
-    warehouse.folder.make("no_uploads")
-    watched = dict.fromkeys(READERS, warehouse.folder / "no_uploads") | dict(folders)
-
     tables = warehouse.draft()
     for table, schema in ((BRONZE, LANDED_SCHEMA), (REJECTED_LINES, REJECTED_SCHEMA), (FILE_LEDGER, LEDGER_SCHEMA)):
         tables.declare(table, schema)
     tables.commit()
 
-    def load(draft: Draft, lines: DataFrame, batch_id: int) -> None:
-        accepted, rejected = draft.split(
-            parse_lines(content_lines(lines)),
-            [Route(BRONZE, LANDED_SCHEMA.names, F.col("is_accepted")), Route(REJECTED_LINES, REJECTED_SCHEMA.names)],
-        )
-        draft.append(FILE_LEDGER, _ledger(accepted, rejected))
+    # A checkpoint fixes the number of sources. Watching an empty folder for a format lets it be added later.
+    warehouse.folder.make("no_uploads")
+    watched = dict.fromkeys(READERS, warehouse.folder / "no_uploads") | dict(folders)
+    return arriving_lines(warehouse.spark, watched, batch_bytes)
+
 
-    return start_stream(arriving_lines(warehouse.spark, watched, batch_bytes), warehouse, "uploads", load, every=every)
+def _stage_uploads(draft: Draft, lines: DataFrame, bronze: Table) -> DataFrame:
+    routes = [Route(bronze, LANDED_SCHEMA.names, F.col("is_accepted")), Route(REJECTED_LINES, REJECTED_SCHEMA.names)]
+    accepted, rejected = draft.split(parse_lines(lines), routes)
+    draft.append(FILE_LEDGER, _ledger(accepted, rejected))
+    return accepted
 
 
 def load_landed_files(warehouse: Warehouse, folders: Mapping[str, str], batch_bytes: int | None = None) -> None:
@@ -96,3 +147,26 @@ def stream_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in replay.deliveries():
         load_landed_files(warehouse, replay.folders)
     return warehouse.read(FILE_LEDGER)
+
+
+def stream_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the uploads land over time and run through to the reports; return what SQL readers then see."""
+    replay = ArchiveReplay(read_archives(spark, data_dir, "csv", "json"))
+    warehouse = Warehouse.scratch(spark, "continuous_uploads")
+    with bulk_listing(spark):
+        drain_each(replay.deliveries(), lambda: publish_landed_files(warehouse, replay.folders, REPORTING_CLOCK))
+
+    def by_name(table: Table) -> DataFrame:
+        return spark.sql(f"SELECT * FROM {warehouse.database}.{table.name}")
+
+    everybody = F.lit("all")
+    datasets = [
+        by_name(table).agg(F.lit(name).alias("dataset"), everybody.alias("label"), F.count("*").alias("employee_count"))
+        for name, table in (("bronze", BRONZE), ("silver", SILVER))
+    ]
+    for name, report in REPORTS.items():
+        rows = by_name(report.table).withColumnRenamed(report.headcount_column, "employee_count")
+        label = everybody if report is SUMMARY else rows[0]
+        figures = "employee_count", "avg_salary_zar", "avg_tenure_years"
+        datasets.append(rows.select(F.lit(name).alias("dataset"), label.alias("label"), *figures))
+    return union_all(datasets)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+import re
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, StringType, StructField, TimestampType
 
-from musterlake.functions.records import json_members, json_type
+from musterlake.functions.records import json_members, json_text, json_type, last_value
 from musterlake.functions.text import strict_date
 from musterlake.schemas import EMPLOYEE_TYPES, schema_of
+from musterlake.session import materialize, short_lived_intermediates
 from musterlake.sources.inputs import read_archives
-from musterlake.sources.landing import arriving_lines, bulk_listing, content_lines
+from musterlake.sources.landing import arriving_lines, bulk_listing, uploaded_lines
 from musterlake.sources.replay import ArchiveReplay
 from musterlake.sources.warehouse import Draft, Route, Table, Warehouse
 from musterlake.streaming.drops import REJECTED_LINES, REJECTED_SCHEMA
@@ -23,12 +26,14 @@ WIDENING_BRONZE = Table(
     "bronze_employees_widening", "Uploaded JSON records with every field that senders use", {"quality": "bronze"}
 )
 
-# A sender that invents keys without end must not widen the table without end. Further keys are rescued.
-MAX_FIELDS = 100
+# A sender that uses data as keys would widen the table without end. The stream stops with an error before that.
+MAX_FIELDS = 5_000
+
+# The entry in a column's metadata that holds its key as the senders write it.
+JSON_KEY = "json_key"
 
 _OWN_TYPES = {"ingestion_timestamp": TimestampType(), "source_file": StringType(), "rescued_values": StringType()}
-_RESERVED = (*_OWN_TYPES, *REJECTED_SCHEMA.names, "members", "to_table", "to_part")
-_COLUMN_NAME = r"\A[a-z][a-z0-9_]{0,63}\z"
+_RESERVED = (*_OWN_TYPES, *REJECTED_SCHEMA.names, "members", "to_table", "to_part", "stored_folder")
 _COLUMN_TYPES = {"number": DoubleType(), "boolean": BooleanType()}
 
 
@@ -37,90 +42,103 @@ def watch_evolving_json(
 ) -> StreamingQuery:
     """Append every JSON object that lands in ``folder``, widening the table when new keys appear.
 
-    A new key in snake case becomes a column of its commonest type; objects and arrays are kept as JSON text.
-    Earlier rows read as null there and are not rewritten. Whatever does not fit a column, such as
-    ``"R450 000"`` for pay, is kept in ``rescued_values`` as a JSON object. The stream reads plain lines and
-    takes the columns from the published table, so widening needs neither a restart nor a reload.
+    Every new key that has a value becomes a column of its commonest type; objects and arrays are kept as JSON text.
+    Earlier rows read as null there and are not rewritten. Whatever does not fit its column, such as ``"R450 000"``
+    for pay, is kept as it was sent in ``rescued_values``, a JSON object. The stream reads plain lines and takes the
+    columns from the published table, so widening needs neither a restart nor a reload.
     """
     tables = warehouse.draft()
     tables.declare(WIDENING_BRONZE, schema_of(**EMPLOYEE_TYPES, **_OWN_TYPES))
     tables.commit()
-
-    def load(draft: Draft, lines: DataFrame, batch_id: int) -> None:
-        stored = draft.listings[WIDENING_BRONZE.name].schema
-        fields = {column.name: column.dataType for column in stored if column.name not in _OWN_TYPES}
-        added = new_fields(lines, fields, max_fields)
-        draft.split(
-            _typed(content_lines(lines), fields | added),
-            [
-                Route(WIDENING_BRONZE, [*stored.names, *added], F.isnull("line")),
-                Route(REJECTED_LINES, REJECTED_SCHEMA.names),
-            ],
-        )
-
-    lines = arriving_lines(warehouse.spark, {"json": folder})
-    return start_stream(lines, warehouse, "evolving_uploads", load, every=every)
-
-
-def new_fields(lines: DataFrame, fields: Mapping[str, DataType], max_fields: int) -> dict[str, DataType]:
-    """The keys in these lines that deserve a column and have none yet, most used first."""
-    key = F.col("key")
-    uses = (
-        lines.select(F.inline_outer(json_members(F.col("line"))))
-        .where(~key.isin(*fields, *_RESERVED) & key.rlike(_COLUMN_NAME))
-        .groupBy(key, json_type(F.col("value")).alias("json_type"))
+    folders = {"json": folder}
+
+    def load(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+        stored = draft.listing(WIDENING_BRONZE).schema
+        fields = [column for column in stored if column.name not in _OWN_TYPES]
+        lines = uploaded_lines(batch, folders).withColumn("members", json_members(F.col("line")))
+        with short_lived_intermediates(warehouse.spark):
+            parsed = materialize(lines, "parsed_lines")
+            added = new_fields(parsed, fields, max_fields)
+            widened = Route(WIDENING_BRONZE, [*stored.names, *(field.name for field in added)], F.isnotnull("members"))
+            draft.split(_typed(parsed, fields + added), [widened, Route(REJECTED_LINES, REJECTED_SCHEMA.names)])
+
+    return start_stream(arriving_lines(warehouse.spark, folders), warehouse, "evolving_uploads", load, every=every)
+
+
+def new_fields(parsed: DataFrame, fields: Sequence[StructField], max_fields: int) -> list[StructField]:
+    """A column for each key among the ``members`` of these lines that has none yet, most used first."""
+    room = max(max_fields - len(fields), 0)
+    keys = (
+        parsed.select(F.inline("members"))
+        .where(~F.col("key").isin(*map(_key_of, fields)) & (F.col("value") != "null"))
+        .groupBy("key", json_type(F.col("value")).alias("json_type"))
         .count()
-        .where(F.col("json_type") != "null")
-    )
-    chosen = (
-        uses.groupBy(key)
+        .groupBy("key")
         .agg(F.max_by("json_type", F.struct("count", "json_type")).alias("json_type"), F.sum("count").alias("uses"))
-        .orderBy(F.desc("uses"), key)
-        .limit(max(max_fields - len(fields), 0))
+        .orderBy(F.desc("uses"), "key")
+        .take(room + 1)
     )
-    return {row.key: _COLUMN_TYPES.get(row.json_type, StringType()) for row in chosen.collect()}
+    if len(keys) > room:
+        raise ValueError(f"the uploads use more than {max_fields} keys; mend the sender or raise max_fields")
+    taken, added = {*_RESERVED, *(field.name for field in fields)}, []
+    for key, commonest_type, _ in keys:
+        taken.add(name := column_name(key, taken))
+        added.append(StructField(name, _COLUMN_TYPES.get(commonest_type, StringType()), metadata={JSON_KEY: key}))
+    return added
 
 
-def _typed(lines: DataFrame, fields: Mapping[str, DataType]) -> DataFrame:
-    """One column per field, and ``rescued_values``. Only a line that is no JSON object keeps its text."""
-    members = F.col("members")
+def column_name(key: str, taken: Collection[str]) -> str:
+    """A free key in snake case is its own name. Others are respelled and marked, so ``Grade`` is not ``grade``."""
+    if key not in taken and re.fullmatch("[a-z][a-z0-9_]{0,63}", key):
+        return key
+    words = re.findall("[A-Z]+(?![a-z])|[A-Za-z][a-z0-9]*", key) or ["field"]
+    name = f"{'_'.join(words).lower()[:48]}_{hashlib.sha256(key.encode()).hexdigest()[:6]}"
+    while name in taken:
+        name += "_"
+    return name
+
 
-    def value_of(name: str) -> Column:
-        return F.try_element_at(F.filter(members, lambda member: member["key"] == name), F.lit(-1))["value"]
+def _key_of(field: StructField) -> str:
+    return field.metadata.get(JSON_KEY, field.name)
+
+
+def _typed(parsed: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Add one column per field, and ``rescued_values``."""
+    members = F.col("members")
 
     def is_misfit(member: Column) -> Column:
-        fits = F.lit(False)
-        for data_type in dict.fromkeys(fields.values()):
-            names = [name for name, own_type in fields.items() if own_type == data_type]
-            fits |= member["key"].isin(names) & _fitted(member["value"], data_type).isNotNull()
-        return ~fits & (json_type(member["value"]) != "null")
+        fits = member["value"] == "null"
+        for data_type in dict.fromkeys(field.dataType for field in fields):
+            keys = [_key_of(field) for field in fields if field.dataType == data_type]
+            fits |= member["key"].isin(keys) & _fitted(member["value"], data_type).isNotNull()
+        return ~fits
 
     def as_json(member: Column) -> Column:
-        return F.concat(F.to_json(member["key"].cast("variant")), F.lit(":"), F.to_json(member["value"]))
+        return F.concat(F.to_json(member["key"].cast("variant")), F.lit(":"), member["value"])
 
     misfits = F.array_join(F.transform(F.filter(members, is_misfit), as_json), ",")
-    found = lines.withColumn("members", json_members(F.col("line"))).withColumns(
-        {name: value_of(name) for name in fields}
-        | {"rescued_values": misfits, "line": F.when(members.isNull(), F.col("line"))}
-    )
+    values = {field.name: last_value(members, _key_of(field)) for field in fields}
     rescued = F.col("rescued_values")
-    return found.withColumns(
-        {name: _fitted(F.col(name), data_type) for name, data_type in fields.items()}
-        | {"rescued_values": F.when(rescued != "", F.concat(F.lit("{"), rescued, F.lit("}")))}
+    return parsed.withColumns(values | {"rescued_values": misfits}).select(
+        *parsed.columns,
+        *[_fitted(F.col(field.name), field.dataType).alias(field.name, metadata=field.metadata) for field in fields],
+        F.when(rescued != "", F.concat(F.lit("{"), rescued, F.lit("}"))).alias("rescued_values"),
     )
 
 
 def _fitted(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``; null if it was not written as such. Anything fits into text."""
+    """A value as ``data_type``; null if it was not written as such. Anything fits into text."""
     if isinstance(data_type, DateType):
-        return strict_date(value.try_cast("string"))
+        return strict_date(json_text(value))
     if isinstance(data_type, BooleanType):
-        return F.when(json_type(value) == "boolean", value.try_cast(data_type))
+        return F.when(json_type(value) == "boolean", value == "true")
     if isinstance(data_type, DoubleType):
-        # Beyond 2^53 a double would change the last digits of a whole number, such as a long id.
+        # A double would change the last digits of a long id, or turn a huge or tiny number into another.
         number = value.try_cast(data_type)
-        return F.when((json_type(value) == "number") & (F.abs(number) < 2**53), number)
-    return value.try_cast("string")
+        digits, kept = (F.btrim(F.regexp_replace(text, "[eE].*|[-.]", ""), F.lit("0")) for text in (value, number))
+        is_short = (F.length(digits) <= 15) & F.abs(number).between(1e-300, 1e300)
+        return F.when(is_short | (digits == kept), number)
+    return json_text(value)
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,29 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterlake.clock import REPORTING_CLOCK, RunClock
+from musterlake.clock import REPORTING_CLOCK, Clock, RunClock
 from musterlake.functions.dates import month_number, utc_period
 from musterlake.functions.employee import has_id
 from musterlake.operators.expectations import Expectation, without_failing
 from musterlake.operators.shaping import union_all
 from musterlake.plans.bronze import BRONZE
 from musterlake.plans.feed import arrival_quarter
-from musterlake.plans.gold import (
-    ALL_REPORTS,
-    REPORTS,
-    STATUSES,
-    SUMMARY,
-    Report,
-    stage_reports,
-    totals_are_current,
-    workforce_share,
-)
-from musterlake.plans.silver import SILVER, employee_rules, stage_silver
+from musterlake.plans.gold import ALL_REPORTS, REPORTS, STATUSES, SUMMARY, Report, workforce_share
+from musterlake.plans.maintenance import follow_date, stage_batch
+from musterlake.plans.silver import SILVER, employee_rules
 from musterlake.schemas import BRONZE_SCHEMA, conform
 from musterlake.sources.inputs import read_input
 from musterlake.sources.replay import TableReplay
 from musterlake.sources.warehouse import Draft, Release, Warehouse
-from musterlake.streaming.runner import drain, drain_each, start_stream, stopped_by_rule
+from musterlake.streaming.runner import DatedStream, drain, drain_each, start_stream, stopped_by_rule
 
 
 def append_to_bronze(arriving: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
@@ -49,30 +41,34 @@ def append_to_bronze(arriving: DataFrame, warehouse: Warehouse, *, every: str |
 def refresh_continuously(
     arriving: DataFrame,
     warehouse: Warehouse,
-    clock: RunClock,
+    clock: Clock = RunClock.now,
     *,
     reports: Sequence[Report] = ALL_REPORTS,
     rules: Sequence[Expectation] | None = None,
+    keep_bronze: bool = True,
     every: str | None = None,
-) -> StreamingQuery:
-    """Append each batch of bronze rows to silver, and publish it with its rule counts and ``reports``.
+) -> DatedStream:
+    """Append each batch to bronze and silver, and publish it with its rule counts and ``reports``.
 
-    A batch costs the same however large silver has grown, because reports come from stored totals. A batch
-    that breaks a fail rule stops the stream with nothing of it published. All rows are judged as of one day:
-    to move on, stop the stream, call ``roll_over`` and start it again with the new clock. A stream that keeps
-    running stamps each batch with the time at which it is processed, not with the clock's run time.
+    When the clock's date changes, tenure grows and those who were keyed in early enter from bronze. ``rules`` other
+    than the standing ones, or doing without bronze, therefore need a fixed clock. A batch that breaks a fail rule
+    stops the stream with nothing of it published.
     """
+    if callable(clock) and (rules is not None or not keep_bronze):
+        raise ValueError("a running clock needs bronze and the standing rules")
 
-    def add(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        if draft.tag(SILVER, "as_of") not in (None, str(clock.as_of)):
-            raise ValueError(f"silver is as of {draft.tag(SILVER, 'as_of')}; roll it over to {clock.as_of} first")
-        can_add = totals_are_current(draft)
-        batch_clock = RunClock(clock.as_of, RunClock.now().run_time) if every else clock
-        added = stage_silver(draft, batch, batch_clock, rules, batch_id)
-        if reports:
-            stage_reports(draft, batch_clock, reports, added=added if can_add else None)
+    def add(draft: Draft, batch: DataFrame, batch_id: int, now: RunClock) -> None:
+        stage_batch(draft, draft.append(BRONZE, batch) if keep_bronze else batch, batch_id, now, reports, rules)
 
-    return start_stream(conform(arriving, BRONZE_SCHEMA), warehouse, "silver", add, every=every)
+    return DatedStream(conform(arriving, BRONZE_SCHEMA), warehouse, "silver", clock, add, follow_date, every)
+
+
+def _refine(
+    replay: TableReplay, warehouse: Warehouse, reports: Sequence[Report], rules: Sequence[Expectation] | None = None
+) -> DatedStream:
+    """A replayed table is bronze already, and is judged on the reporting day."""
+    rows = replay.stream
+    return refresh_continuously(rows, warehouse, REPORTING_CLOCK, reports=reports, rules=rules, keep_bronze=False)
 
 
 def _replay_export(
@@ -80,10 +76,7 @@ def _replay_export(
 ) -> Release:
     replay = TableReplay(read_input(spark, data_dir, "bronze_employees"))
     warehouse = Warehouse.scratch(spark, "continuous")
-    drain_each(
-        replay.deliveries(),
-        lambda: refresh_continuously(replay.stream, warehouse, REPORTING_CLOCK, reports=reports, rules=rules),
-    )
+    drain_each(replay.deliveries(), lambda: _refine(replay, warehouse, reports, rules))
     return warehouse.latest()
 
 
@@ -145,7 +138,7 @@ def stream_fail_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def gets_through() -> bool:
         try:
-            drain(refresh_continuously(replay.stream, warehouse, REPORTING_CLOCK, reports=()))
+            drain(_refine(replay, warehouse, reports=()))
         except StreamingQueryException as error:
             if not stopped_by_rule(error):
                 raise

@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterlake.functions.dates import MICROS_PER_DAY, micros_between, utc_date, utc_period
+from musterlake.functions.dates import (
+    MICROS_PER_DAY,
+    micros_between,
+    month_number,
+    month_number_of,
+    utc_date,
+    utc_period,
+)
 from musterlake.functions.employee import defaulted
 from musterlake.operators.expectations import rule_counts
 from musterlake.plans.feed import is_delete
 from musterlake.plans.silver import clean_employees, employee_rules
-from musterlake.session import run_together
+from musterlake.session import materialize, run_together, short_lived_intermediates
 from musterlake.sources.inputs import read_input
 from musterlake.sources.replay import TableReplay
-from musterlake.sources.warehouse import INTERNAL, Draft, Table, Warehouse
+from musterlake.sources.warehouse import INTERNAL, Draft, Route, Table, Warehouse
 from musterlake.streaming.runner import drain_each, start_stream
 
 DAILY_RULE_COUNTS = Table("daily_rule_counts", "Rule outcomes per arrival day of the feed", {"quality": "audit"})
@@ -52,14 +59,13 @@ def follow_weekly_changes(changes: DataFrame, warehouse: Warehouse, *, every: st
     """Count each change once, in the week it was made, and copy late arrivals to a side table.
 
     A watermark would lose changes that are delivered out of order, and without one Spark's state would grow
-    for ever. So the changes already counted are kept in a table. A redelivery repeats its first arrival time,
-    and therefore a batch is compared only with the part of that table that lies in its own span of arrivals.
+    for ever. So the ids already counted are kept in a table, by month and in order of their day of arrival. A
+    redelivery repeats its first arrival time, and therefore a batch is compared only with its own days.
     """
     is_late = micros_between("changed_at", "ingestion_timestamp") > LATE_AFTER_DAYS * MICROS_PER_DAY
     described = changes.select(
         "change_id",
-        # As a number, because Spark by default writes instants without the statistics that let it skip files.
-        F.unix_micros("ingestion_timestamp").alias("arrived"),
+        utc_date("ingestion_timestamp").alias("arrived"),
         utc_period("changed_at", "week").alias("week_start"),
         defaulted("department"),
         F.when(~is_late, F.col("change_type")).alias("timely_type"),
@@ -67,19 +73,28 @@ def follow_weekly_changes(changes: DataFrame, warehouse: Warehouse, *, every: st
     )
 
     def publish(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        new = draft.append(COUNTED_CHANGES, _not_yet_counted(draft, batch))
-        late = new.where(F.isnotnull("late_change")).select("late_change.*")
-        run_together(warehouse.spark, [lambda: _add_counts(draft, new), lambda: draft.append(LATE_CHANGES, late)])
+        with short_lived_intermediates(warehouse.spark):
+            new = materialize(_not_yet_counted(draft, batch), "new_changes")
+            late = new.where(F.isnotnull("late_change")).select("late_change.*")
+            writes = [lambda: _add_ids(draft, new), lambda: _add_counts(draft, new)]
+            run_together(warehouse.spark, [*writes, lambda: draft.append(LATE_CHANGES, late)])
 
     return start_stream(described, warehouse, "weekly_changes", publish, every=every)
 
 
 def _not_yet_counted(draft: Draft, batch: DataFrame) -> DataFrame:
+    once_each = batch.dropDuplicates(["change_id"])
     if not draft.has(COUNTED_CHANGES):
-        return batch.distinct()
-    span = batch.agg(F.min("arrived"), F.max("arrived")).first()
-    counted = draft.read(COUNTED_CHANGES).where(F.col("arrived").between(*span))
-    return batch.distinct().join(counted, "change_id", "left_anti")
+        return once_each
+    days = batch.agg(F.collect_set("arrived")).first()[0]
+    counted = draft.read(COUNTED_CHANGES, {str(month_number_of(day)) for day in days})
+    return once_each.join(counted.where(F.col("arrived").isin(days)), "change_id", "left_anti")
+
+
+def _add_ids(draft: Draft, new: DataFrame) -> None:
+    ids = new.select("change_id", "arrived", month_number("arrived").alias("month")).hint("rebalance", "month")
+    route = Route(COUNTED_CHANGES, ["change_id", "arrived"])
+    draft.split(ids.sortWithinPartitions("month", "arrived"), [route], part=F.col("month"))
 
 
 def _add_counts(draft: Draft, new: DataFrame) -> None:

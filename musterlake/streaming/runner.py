@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from musterlake.clock import Clock, RunClock, reading_of
 from musterlake.operators.expectations import RuleViolation
 from musterlake.session import settings
+from musterlake.sources.compaction import merge_small_folders
 from musterlake.sources.warehouse import Draft, Warehouse
 
 BatchStep = Callable[[Draft, DataFrame, int], object]
@@ -28,12 +31,13 @@ def start_stream(
     every: str | None = None,
     output_mode: str = "append",
     options: Mapping[str, object] | None = None,
+    turn: AbstractContextManager = nullcontext(),
 ) -> StreamingQuery:
     """Call ``step(draft, batch, batch_id)`` for each batch of ``rows`` and commit the draft.
 
     With an interval such as ``"5 minutes"`` in ``every`` the stream keeps running; without one it takes
     what has arrived and stops. The batch number is committed together with the tables, so a batch that
-    Spark offers again after a crash is recognised and not applied twice.
+    Spark offers again after a crash is recognised and not applied twice. Each batch runs inside ``turn``.
     """
     checkpoint = f"streams/{name}"
     if name in warehouse.latest().progress and not warehouse.folder.exists(checkpoint):
@@ -51,11 +55,18 @@ def start_stream(
         # Spark may turn adaptive execution off for a stream, but the step's own queries rely on it.
         with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             step(draft, batch, batch_id)
+            for table, listing in list(draft.listings.items()):
+                if listing != draft.base.listings.get(table):
+                    merge_small_folders(draft, table)
         draft.progress[name] = batch_id
         draft.commit()
 
+    def publish_in_turn(batch: DataFrame, batch_id: int) -> None:
+        with turn:
+            publish(batch, batch_id)
+
     writer = (
-        rows.writeStream.foreachBatch(publish)
+        rows.writeStream.foreachBatch(publish_in_turn)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.folder / checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -64,7 +75,55 @@ def start_stream(
         return writer.start()
 
 
-def drain(*queries: StreamingQuery) -> None:
+class DatedStream:
+    """A stream whose tables depend on the date, and follow it past midnight even if no row arrives.
+
+    ``step(draft, batch, batch_id, now)`` gets a fresh reading of the clock with each batch. Spark runs no batch without
+    rows, so while somebody waits on the stream, ``new_day(draft, now)`` is called whenever the date has changed.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        warehouse: Warehouse,
+        name: str,
+        clock: Clock,
+        step: Callable[[Draft, DataFrame, int, RunClock], object],
+        new_day: Callable[[Draft, RunClock], object],
+        every: str | None = None,
+    ) -> None:
+        self._warehouse, self._name, self._clock, self._new_day = warehouse, name, clock, new_day
+        self._turn, self._date = threading.Lock(), None
+
+        def dated_step(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+            now = reading_of(clock)
+            step(draft, batch, batch_id, now)
+            self._date = now.as_of
+
+        self.query = start_stream(rows, warehouse, name, dated_step, every=every, turn=self._turn)
+
+    def awaitTermination(self, timeout: float) -> bool:
+        has_ended = self.query.awaitTermination(timeout)
+        self._follow_date()
+        return has_ended
+
+    def processAllAvailable(self) -> None:
+        self.query.processAllAvailable()
+        self._follow_date()
+
+    def stop(self) -> None:
+        self.query.stop()
+
+    def _follow_date(self) -> None:
+        with self._turn:
+            now = reading_of(self._clock)
+            if now.as_of != self._date and self._name in (draft := self._warehouse.draft()).progress:
+                self._new_day(draft, now)
+                draft.commit()
+                self._date = now.as_of
+
+
+def drain(*queries: StreamingQuery | DatedStream) -> None:
     """Wait until the streams have finished. If one fails, stop the others and raise its error."""
     try:
         running = list(queries)
@@ -75,7 +134,7 @@ def drain(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def drain_each(deliveries: Iterable[int], start: Callable[[], StreamingQuery]) -> None:
+def drain_each(deliveries: Iterable[int], start: Callable[[], StreamingQuery | DatedStream]) -> None:
     """Run the stream after each delivery, so that it stops midway and restarts from its saved progress."""
     for _ in deliveries:
         drain(start())
