@@ -12,28 +12,34 @@ from datetime import date, datetime, timezone
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from musterlake.clock import RunClock
+from musterlake.clock import Clock, RunClock
 from musterlake.operators.expectations import RuleViolation
 from musterlake.plans.bronze import BRONZE
-from musterlake.plans.buckets import DEFAULT_BUCKETS
 from musterlake.plans.current import merge_batch
 from musterlake.plans.history import merge_history
 from musterlake.plans.maintenance import compact, recluster, roll_over
-from musterlake.plans.refresh import inventory, refresh, refresh_from_files, refresh_generated
-from musterlake.schemas import BRONZE_SCHEMA, FEED_SCHEMA, SchemaMismatch, conform
+from musterlake.plans.refresh import inventory, refresh, refresh_generated
+from musterlake.privacy.erasure import erase_employees
+from musterlake.quality.corrections import replay_corrections
+from musterlake.quality.rules import quarantine_exports
+from musterlake.schemas import BRONZE_SCHEMA, EXPORT_SCHEMA, FEED_SCHEMA, SchemaMismatch, conform
 from musterlake.session import session_builder
-from musterlake.sources.landing import file_stream
+from musterlake.sources.landing import bulk_listing, file_stream
 from musterlake.sources.warehouse import Release, Table, Warehouse
 from musterlake.streaming.current import follow_clean_employees, follow_departments
+from musterlake.streaming.drops import publish_landed_files
 from musterlake.streaming.layers import refresh_continuously
 from musterlake.streaming.monitors import follow_rule_counts, follow_weekly_changes
 from musterlake.streaming.runner import drain, stopped_by_rule
+from musterlake.streaming.workforce import follow_workforce
 
 Options = argparse.Namespace
 
 # The exit status when the input is refused. Retrying cannot help until somebody mends it.
 BAD_INPUT = 3
 
+DEFAULT_BATCH_BYTES = 16 << 30
+
 
 def _refresh(warehouse: Warehouse, options: Options) -> None:
     """Refresh bronze, silver and the reports from a Parquet export."""
@@ -47,30 +53,56 @@ def _generate(warehouse: Warehouse, options: Options) -> None:
 
 
 def _load(warehouse: Warehouse, options: Options) -> None:
-    """Add newly landed CSV and JSON files to bronze, then refresh silver and the reports."""
+    """Keep bronze, silver and the reports current from landing CSV and JSON files."""
     folders = {name: folder for name, folder in (("csv", options.csv), ("json", options.json)) if folder}
     if not folders:
         raise SystemExit("load needs --csv, --json or both")
-    _list(refresh_from_files(warehouse, folders, _clock(options)))
+    pace = {"every": options.every, "batch_bytes": options.batch_bytes}
+    with bulk_listing(warehouse.spark):
+        drain(publish_landed_files(warehouse, folders, _running_clock(options), **pace))
+    _list(warehouse.latest())
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
-    """Keep silver and the reports current from a folder of arriving Parquet files."""
-    arriving = file_stream(warehouse.spark).schema(BRONZE_SCHEMA).parquet(options.source)
-    drain(refresh_continuously(arriving, warehouse, _clock(options), every=options.every))
+    """Keep bronze, silver and the reports current from a folder of arriving Parquet files."""
+    arriving = file_stream(warehouse.spark, options.batch_bytes).schema(BRONZE_SCHEMA).parquet(options.source)
+    drain(refresh_continuously(arriving, warehouse, _running_clock(options), every=options.every))
 
 
 def _follow(warehouse: Warehouse, options: Options) -> None:
     """Keep the clean current table, live departments and feed monitors current from arriving feed files."""
-    changes, every = file_stream(warehouse.spark).schema(FEED_SCHEMA).parquet(options.source), options.every
+    changes, every = _arriving_changes(warehouse, options), options.every
     drain(
-        follow_clean_employees(changes, warehouse, _clock(options), bucket_count=options.buckets, every=every),
-        follow_departments(changes, warehouse, bucket_count=options.buckets, every=every),
+        follow_clean_employees(changes, warehouse, _running_clock(options), every=every),
+        follow_departments(changes, warehouse, every=every),
         follow_rule_counts(changes, warehouse, every=every),
         follow_weekly_changes(changes, warehouse, every=every),
     )
 
 
+def _workforce(warehouse: Warehouse, options: Options) -> None:
+    """Keep silver, with one row per employee, and the reports current from arriving feed files."""
+    changes = _arriving_changes(warehouse, options)
+    drain(follow_workforce(changes, warehouse, _running_clock(options), every=options.every))
+
+
+def _quarantine(warehouse: Warehouse, options: Options) -> None:
+    """Sort dated exports into passing and quarantined rows."""
+    quarantine_exports(warehouse, conform(warehouse.spark.read.parquet(options.source), EXPORT_SCHEMA))
+
+
+def _mend(warehouse: Warehouse, options: Options) -> None:
+    """Release the quarantined export rows that a Parquet batch of feed changes corrects."""
+    tried = replay_corrections(warehouse, conform(warehouse.spark.read.parquet(options.source), FEED_SCHEMA))
+    tried.groupBy("released").count().show()
+
+
+def _erase(warehouse: Warehouse, options: Options) -> None:
+    """Erase the employees in a Parquet list from all tables, and print the folders that are left to delete."""
+    for folder in erase_employees(warehouse, warehouse.spark.read.parquet(options.source), _clock(options)):
+        print(folder)
+
+
 def _job(warehouse: Warehouse, options: Options) -> None:
     """Run a ready-made job on a data folder, and publish its result under the job's name."""
     job = options.name
@@ -81,7 +113,7 @@ def _job(warehouse: Warehouse, options: Options) -> None:
 def _merge(warehouse: Warehouse, options: Options) -> None:
     """Merge a Parquet batch of feed changes into the current table and the history."""
     changes = conform(warehouse.spark.read.parquet(options.source), FEED_SCHEMA)
-    merge_batch(warehouse, changes, options.source, options.buckets)
+    merge_batch(warehouse, changes, options.source)
     merge_history(warehouse, changes)
 
 
@@ -117,6 +149,15 @@ def _list(release: Release) -> None:
     inventory(release).drop("dataset").show(truncate=False)
 
 
+def _arriving_changes(warehouse: Warehouse, options: Options) -> DataFrame:
+    return file_stream(warehouse.spark, options.batch_bytes).schema(FEED_SCHEMA).parquet(options.source)
+
+
+def _running_clock(options: Options) -> Clock:
+    """Whatever the options do not pin is read anew each time."""
+    return lambda: _clock(options)
+
+
 def _clock(options: Options) -> RunClock:
     run_time = options.run_time or datetime.now(timezone.utc)
     run_time = run_time.astimezone(timezone.utc) if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc)
@@ -137,40 +178,36 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="musterlake", description="Workforce analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[Warehouse, Options], None], *, dated: bool = False) -> Callable:
+    def command(run: Callable[[Warehouse, Options], None], *, dated: bool = False, streams: bool = False) -> Callable:
         own = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         own.add_argument("--target", required=True, help="the folder of the published tables")
-        own.add_argument("--database", help="a catalog database in which to name the tables")
-        if dated:
+        own.add_argument("--database", help="a database, or catalog.database, in which to name the tables")
+        if dated or streams:
             own.add_argument("--as-of", type=date.fromisoformat, help="default: the UTC date of the run time")
             own.add_argument("--run-time", type=datetime.fromisoformat, help="UTC unless it names a zone; default: now")
+        if streams:
+            own.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: drain, stop")
+            own.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="the input of one batch")
         return own.add_argument
 
-    interval = "keep running at this interval, such as '5 minutes'; default: take what has arrived"
-    buckets = "hash buckets of a current table, about one per million employees; fixed once it exists"
-
     option = command(_refresh, dated=True)
     option("--source", required=True)
     option("--run-id", help="repeat it, with the same run time, to resume a run that stopped")
     option = command(_generate, dated=True)
     option("--rows", type=int, default=200)
-    option = command(_load, dated=True)
+    option = command(_load, streams=True)
     option("--csv", help="the landing folder of CSV files")
     option("--json", help="the landing folder of JSON-lines files")
-    option = command(_stream, dated=True)
-    option("--source", required=True)
-    option("--every", help=interval)
-    option = command(_follow, dated=True)
-    option("--source", required=True)
-    option("--every", help=interval)
-    option("--buckets", type=int, default=DEFAULT_BUCKETS, help=buckets)
+    for run in (_stream, _follow, _workforce):
+        command(run, streams=True)("--source", required=True)
+    for run in (_merge, _quarantine, _mend):
+        command(run)("--source", required=True)
+    option = command(_erase, dated=True)
+    option("--source", required=True, help="the requests, with a column employee_id")
     option = command(_job)
     option("name", type=_ready_made_job, help="module and job, such as analytics.pay.salary_percentiles")
     option("--data", required=True, help="the folder of the raw tables")
-    option = command(_merge)
-    option("--source", required=True)
-    option("--buckets", type=int, default=DEFAULT_BUCKETS, help=buckets)
     command(_recluster)
     option = command(_compact)
     option("table")
