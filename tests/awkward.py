@@ -63,6 +63,7 @@ BROKEN_JSON_LINES = [
     '{"employee_id":"E1"},{"employee_id":"E2"}',
     '{"employee_id":"E1"}]',
     ' {"employee_id":7,"first_name":true,"last_name":{"b":[1],"a":null},"Salary":"x","salary":1e5} ',
+    '{"employee_id":"E1","k":{"a":1,"a":2}, "list" : [ "],{", {"x":[1,2]} ] ,"z":"\\\\"}',
     '{"employee_id":"E\\u00e9\\n","\\u0073tatus":"","a.b":[],"":1}',
     *[f'{{"employee_id":"E1","salary":{pay}}}' for pay in ('"1"', '""', '"NaN"', "true", "[1]", "01")],
     *[f'{{"employee_id":"E1","hire_date":{day}}}' for day in ('""', '"2023-02-29"', '"2020-1-1"', "20200101")],
@@ -88,8 +89,9 @@ RULES = [
 ]
 
 
-def write_empty_tables(folder: Path) -> str:
-    return _write(folder, dict.fromkeys(INPUT_SCHEMAS, []))
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """A data folder with these rows, and with all other tables empty."""
+    return _write(folder, dict.fromkeys(INPUT_SCHEMAS, []) | tables)
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
@@ -109,6 +111,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             "employee_feed": _feed(random, staff + not_finite),
             "csv_drops": _drops(random, staff, _csv_line, BROKEN_CSV_LINES[2:] + [" "], ",".join(EMPLOYEE_FIELDS)),
             "json_drops": _drops(random, staff, _json_line, BROKEN_JSON_LINES, ""),
+            "erasure_requests": [
+                {"request_id": number, "employee_id": employee_id, "requested_at": utc(2024, 1, 1)}
+                for number, employee_id in enumerate([None, "", "never issued", "EMP00000", *ODD_IDS, *ids[5:60:5]])
+            ],
             "quality_rules": [dict(zip(RULE_SCHEMA.names, rule)) for rule in RULES],
         },
     )

@@ -8,12 +8,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from musterlake.operators import skew
 from musterlake.session import session_builder
 from musterlake.sources.warehouse import Warehouse
-from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.awkward import write_awkward_tables, write_tables
 from tests.helpers import plan_of
 
 
@@ -44,6 +44,25 @@ def small_slices() -> Iterator[None]:
         yield
 
 
+def assert_scales(rows: DataFrame) -> None:
+    """No join that pairs all rows, and no Python that is called once per row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows)), "this plan would not scale"
+
+
+@pytest.fixture(scope="session", autouse=True)
+def guarded_writes() -> Iterator[None]:
+    """Most of a job's work ends in a stored table or intermediate, so every plan that is written is checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -56,7 +75,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
@@ -75,13 +94,13 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def background_runs(request, spark, small_slices) -> Iterator[dict[tuple, Future]]:
+def background_runs(request, spark, small_slices, guarded_writes) -> Iterator[dict[tuple, Future]]:
     """The jobs of the selected tests, a few at a time: on small tables a single job leaves most cores idle."""
     own_session, pool = spark.newSession(), ThreadPoolExecutor(3)
 
     def run(job: Callable, folder: str) -> pa.Table:
         rows = job(own_session, folder)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows)), "this plan would not scale"
+        assert_scales(rows)
         return rows.toArrow()
 
     wanted = dict.fromkeys(filter(None, map(_run_of, request.session.items)))

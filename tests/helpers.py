@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from itertools import product
 
@@ -17,6 +19,7 @@ from musterlake.clock import REPORTING_CLOCK
 from musterlake.schemas import BRONZE_SCHEMA, FEED_SCHEMA, RECORD_FIELDS
 from musterlake.session import small_frame
 from musterlake.sources.inputs import INPUT_SCHEMAS
+from musterlake.sources.warehouse import Release
 
 CLOCK = REPORTING_CLOCK
 
@@ -114,3 +117,22 @@ def _is_same(value: object, wanted: object) -> bool:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def months_read(monkeypatch: pytest.MonkeyPatch) -> Iterator[dict[str, list[set[str]]]]:
+    """For each table that is kept by month, the months of the files behind each read of it."""
+    read, stored = defaultdict(list), Release.stored
+
+    def month_of(file: str) -> str:
+        part = file.split("/")[-2].removeprefix("to_part=")
+        return f"{1970 + int(part) // 12}-{int(part) % 12 + 1:02d}" if part.isdigit() else part
+
+    def watched(release: Release, table, folders=None) -> DataFrame:
+        rows = stored(release, table, folders)
+        read[getattr(table, "name", table)].append(set(map(month_of, rows.inputFiles())))
+        return rows
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Release, "stored", watched)
+        yield read

@@ -31,7 +31,7 @@ def test_the_command_line_reports_refused_input(spark, tmp_path, capsys):
 def test_four_streams_publish_side_by_side_to_one_folder(spark, tmp_path):
     feed, target = str(tmp_path / "feed"), str(tmp_path / "hr")
     feed_frame(spark, [change(1, "A", utc(2026, 3, 2))]).write.parquet(feed)
-    assert main(["follow", "--source", feed, "--target", target, "--buckets", "2", "--as-of", "2026-05-03"]) == 0
+    assert main(["follow", "--source", feed, "--target", target, "--as-of", "2026-05-03"]) == 0
     release = Warehouse(spark, target).latest()
     expected = {"clean_employees": 1, "live_departments": 1, "daily_rule_counts": 8, "weekly_changes": 1}
     assert {name: release.read(name).count() for name in expected} == expected

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from itertools import combinations, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -22,12 +23,12 @@ from musterlake.operators.expectations import (
     rule_counts,
     without_failing,
 )
-from musterlake.operators.linear import solve
+from musterlake.operators.linear import label_effects
 from musterlake.operators.near_matches import within_one_edit
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.quantiles import exact_quantiles, histogram
 from musterlake.operators.skew import clustered, look_up
-from musterlake.session import settings, small_frame
+from musterlake.session import materialize, materialize_result, settings, small_frame
 from tests.helpers import assert_same_rows, plan_of
 
 
@@ -143,16 +144,33 @@ def test_near_matches_equal_comparing_all_pairs(spark):
     assert sorted(found.collect()) == sorted((*pair, distance) for pair, distance in expected.items())
 
 
-@pytest.mark.parametrize("max_local_entries", [1_000, 0])
-def test_both_solvers_equal_numpy(spark, max_local_entries):
+@pytest.mark.parametrize("heaviest, stand_in_cells", [(10, 55), (10**9, 60), (10**9, 50)])
+def test_label_effects_equal_a_dense_ridge_regression_at_any_weight(spark, heaviest, stand_in_cells):
     random = np.random.default_rng(5)
-    half, targets = random.normal(size=(4, 4)), random.normal(size=4)
-    matrix = half @ half.T + np.eye(4)
-    cells = [(*at, entry) for at, entry in np.ndenumerate(matrix)]
-    entries = small_frame(spark, cells, "unknown long, other long, entry double")
-    right_side = small_frame(spark, enumerate(targets), "unknown long, target double")
-    found = solve(entries, right_side, 1e-9, max_local_entries)
-    assert [row.solution for row in sorted(found.collect())] == pytest.approx(np.linalg.solve(matrix, targets))
+    labels = [(str(number % 12), str(number % 12 // 3 + number % 5 // 4), "") for number in range(60)]
+    targets, weights = random.normal(size=60), np.ceil(heaviest ** random.random(60))
+    rows = [(*own, target, weight) for own, target, weight in zip(labels, targets, weights)]
+    cells = small_frame(spark, rows, "a string, b string, c string, target double, weight double").coalesce(1)
+    found = label_effects(cells, ["a", "b", "c"], 10, stand_in_cells).collect()
+
+    design = np.array([[own["abc".index(row.factor)] == row.label for row in found] for own in labels], float)
+    expected = np.linalg.solve(design.T * weights @ design + 10 * np.eye(len(found)), design.T * weights @ targets)
+    assert [row.effect for row in found] == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_plan_that_pairs_all_rows_is_caught_when_it_is_stored(spark):
+    with pytest.raises(AssertionError, match="would not scale"):
+        materialize(spark.range(2).join(spark.range(2).toDF("other")), "pairs")
+
+
+def test_intermediates_go_once_their_result_is_stored(spark):
+    def work():
+        inner.extend((step := materialize(spark.range(3), "step")).inputFiles())
+        return step
+
+    inner, outer = [], materialize(spark.range(1), "earlier")
+    assert materialize_result(spark, work, "result").count() == 3 and outer.count() == 1
+    assert inner and not any(Path(name.removeprefix("file:")).exists() for name in inner)
 
 
 def test_each_rule_sees_every_row_and_null_is_a_violation(spark):

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from musterlake.analytics import careers, dashboard, headcount, pay
+from musterlake.analytics import careers, dashboard, headcount, pay, rosters
 from musterlake.plans import bronze, current, drills, exports, gold, history, maintenance, refresh, silver
-from musterlake.quality import configured, drift, identity, mending, profile, reconcile, rules
+from musterlake.privacy import erasure
+from musterlake.quality import configured, corrections, drift, identity, mending, profile, reconcile, rules
 from musterlake.statements import statement
 from musterlake.streaming import current as live
-from musterlake.streaming import drops, layers, monitors
+from musterlake.streaming import drops, layers, monitors, workforce
 from tests.helpers import assert_same_rows, query, runs
 
 JOBS = [
@@ -75,6 +76,12 @@ JOBS = [
     careers.leave_spells,
     careers.department_transfers,
     careers.salary_changes,
+    rosters.employees_as_of,
+    rosters.payroll_accrual,
+    corrections.quarantine_replay,
+    erasure.employee_erasure,
+    drops.stream_files_to_reports,
+    workforce.stream_advancing_date,
 ]
 
 # A drained stream equals its batch counterpart, so the two share a statement.

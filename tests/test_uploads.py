@@ -8,20 +8,32 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from musterlake.operators.expectations import RuleViolation
 from musterlake.plans.bronze import BRONZE
+from musterlake.plans.refresh import files_to_reports
 from musterlake.schemas import DROP_SCHEMA, EMPLOYEE_FIELDS
 from musterlake.session import settings, small_frame
-from musterlake.sources.landing import content_lines, parse_lines, restore_files
+from musterlake.sources.landing import content_lines, parse_lines
+from musterlake.sources.restoring import restore_files
 from musterlake.sources.warehouse import Warehouse
 from musterlake.statements import statement
-from musterlake.streaming.drops import FILE_LEDGER, REJECTED_LINES, load_landed_files
-from musterlake.streaming.evolution import WIDENING_BRONZE, stream_schema_evolution, watch_evolving_json
+from musterlake.streaming.drops import (
+    FILE_LEDGER,
+    REJECTED_LINES,
+    load_landed_files,
+    publish_landed_files,
+    stream_files_to_reports,
+)
+from musterlake.streaming.evolution import JSON_KEY, WIDENING_BRONZE, stream_schema_evolution, watch_evolving_json
 from musterlake.streaming.runner import drain
-from tests.helpers import query, records, runs, utc
+from tests.awkward import write_tables
+from tests.helpers import CLOCK, query, records, runs, utc
 
 HEADER = ",".join(EMPLOYEE_FIELDS)
 LINE = "E1,Ada,Quill,a@b.c,Billing,Clerk,500000,2020-01-01,Northtown,Active"
+LONG_NUMBER = "12345678901234567890.123456789"
 
 # A line's format and text, and the fields it must give; None if it is rejected.
 LINES = [
@@ -41,6 +53,9 @@ LINES = [
     ("json", '{"status":"","salary":null,"Email":"x"}', {"status": "", "salary": None, "email": None}),
     ("json", '{"salary":4.5e5,"status":[1,{"b":2,"a":3}]}', {"salary": 450_000.0, "status": '[1,{"b":2,"a":3}]'}),
     ("json", '{"salary":"n/a","salary":7,"end of line":"1"}', {"salary": 7.0}),
+    ("json", f'{{"status":{LONG_NUMBER},"email":"\\u00e9"}}', {"status": LONG_NUMBER, "email": "é", "location": None}),
+    ("json", '{"status":0,"status":[1e999, {"a, b": 0.10}],"email":null}', {"status": '[1e999,{"a, b":0.10}]'}),
+    ("json", '{"status":"a","k":{"a":1,"a":2}}', {"status": "a"}),
     ("json", '{"salary":"7"}', None),
     ("json", '{"salary":NaN}', None),
     ("json", '{"salary":{"a":1,"a":2}}', None),
@@ -95,16 +110,57 @@ def test_a_second_format_can_be_added_later_and_restoring_twice_doubles_nothing(
     assert sorted(warehouse.read(FILE_LEDGER).collect()) == [("csv", "same name", 1, 0), ("json", "same name", 1, 0)]
 
 
-def test_uploads_are_restored_and_loaded_on_a_file_system_that_only_hadoop_can_reach(spark, tmp_path):
+def test_uploads_are_restored_and_loaded_once_on_a_file_system_that_only_hadoop_can_reach(spark, tmp_path):
     uploads = [("_a b+*~%=/é.gz", utc(2026, 1, 1, 0, 0, 0, 1), f"{HEADER}\n{LINE}"), ("empty", utc(1969, 1, 1), "")]
     with settings(spark, {"fs.viewfs.mounttable.cluster.link./shared": tmp_path.as_uri()}):
-        folder = restore_files(small_frame(spark, uploads, DROP_SCHEMA), "viewfs://cluster/shared/landing")
         warehouse = Warehouse(spark, "viewfs://cluster/shared/hr")
-        load_landed_files(warehouse, {"csv": folder})
+        for _ in range(2):
+            folder = restore_files(small_frame(spark, uploads, DROP_SCHEMA), "viewfs://cluster/shared/landing")
+            load_landed_files(warehouse, {"csv": folder})
         (row,) = records(warehouse.read(BRONZE))
     assert (row["source_file"], row["ingestion_timestamp"], row["employee_id"]) == (*uploads[0][:2], "E1")
 
 
+def test_a_restore_that_broke_off_is_completed_without_a_folder_per_upload(spark, tmp_path):
+    archive = small_frame(spark, [(f"{n}.json", utc(2026, 1, 1), f"{n}\n") for n in range(40)], DROP_SCHEMA)
+    restore_files(archive, str(tmp_path))
+    for never_written in list(tmp_path.glob("restored-*/part-*"))[:5]:
+        never_written.unlink()
+    restore_files(archive, str(tmp_path))
+    texts = [text for path in tmp_path.glob("restored-*/part-*") if (text := path.read_text())]
+    assert sorted(map(int, texts)) == list(range(40)) and len(list(tmp_path.glob("restored-*"))) == 2
+
+
+def test_a_missing_id_in_an_upload_fails_the_run(spark, tmp_path):
+    upload = {"file_name": "a.csv", "landed_at": utc(2026, 1, 1), "file_text": f"{HEADER}\n{LINE}\n,,,,,,,,,"}
+    data_dir = write_tables(tmp_path, csv_drops=[upload])
+    with pytest.raises(RuleViolation, match="valid_employee_id"):
+        files_to_reports(spark, data_dir)
+    with pytest.raises(StreamingQueryException, match="valid_employee_id"):
+        stream_files_to_reports(spark, data_dir)
+
+
+def test_a_running_load_extends_every_layer_and_takes_over_what_only_reached_bronze(spark, warehouse, tmp_path):
+    def land(name: str) -> None:
+        (tmp_path / f".{name}").write_text(f"{HEADER}\n{LINE}\nE2,,,,,,,,,")
+        (tmp_path / f".{name}").rename(tmp_path / name)
+
+    folders = {"csv": str(tmp_path)}
+    land("0.csv")
+    load_landed_files(warehouse, folders)
+    running = publish_landed_files(warehouse, folders, CLOCK, every="200 milliseconds")
+    try:
+        for batch_id in (1, 2):
+            land(f"{batch_id}.csv")
+            while warehouse.latest().progress["uploads"] < batch_id:
+                running.processAllAvailable()
+            running.processAllAvailable()
+            summary = spark.table(f"{warehouse.database}.quality_summary_report").first()
+            assert (warehouse.read(BRONZE).count(), summary.total_employees) == (2 * batch_id + 2, batch_id + 1)
+    finally:
+        running.stop()
+
+
 def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, warehouse, tmp_path):
     (tmp_path / "big.csv").write_text("\n".join(f"E{number},,,,,,,,," for number in range(3_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_096}):
@@ -125,12 +181,12 @@ def test_only_first_lines_are_skipped_wherever_a_file_starts_in_a_run(spark, lin
 def test_new_keys_widen_the_table_and_misfits_are_rescued(warehouse, tmp_path):
     def land(name: str, *objects: object) -> None:
         (tmp_path / name).write_text("\n".join(map(json.dumps, objects)))
-        drain(watch_evolving_json(warehouse, str(tmp_path), max_fields=len(EMPLOYEE_FIELDS) + 3))
+        drain(watch_evolving_json(warehouse, str(tmp_path)))
 
     land("1.json", {"employee_id": "A", "salary": 5, "hire_date": "2020-01-01", "grade": None}, "no object")
     first_files = set(warehouse.read(WIDENING_BRONZE).inputFiles())
     land("2.json", {"employee_id": "B", "grade": 3, "remote": True, "shifts": {"night": [1]}})
-    misfits = {"grade": 2**60 + 1, "salary": "R5", "hire_date": "soon", 'A "Key"': 1, "source_file": "x", "more": 1}
+    misfits = {"grade": 2**60 + 1, "salary": "R5", "hire_date": "soon", "remote": "yes"}
     land("3.json", {"employee_id": "C", **misfits})
 
     table = warehouse.read(WIDENING_BRONZE)
@@ -143,6 +199,22 @@ def test_new_keys_widen_the_table_and_misfits_are_rescued(warehouse, tmp_path):
     assert [row.line for row in warehouse.read(REJECTED_LINES).collect()] == ['"no object"']
 
 
+def test_every_key_gets_a_column_and_numbers_are_rescued_as_sent(warehouse, tmp_path):
+    keys = [f"key_{n}" for n in range(150)] + ["costCentre", "cost-centre", "Grade", "grade", "source_file", ""]
+    misfits = f'{{"salary":1e999,"key_0":{LONG_NUMBER},"key_1":{"9" * 45},"key_2":{{"a":1,"a":2}}}}'
+    wide = json.dumps({key: number for number, key in enumerate(keys)})
+    (tmp_path / "1.json").write_text("\n".join([wide, wide, misfits]))
+    with pytest.raises(StreamingQueryException, match="more than 100 keys"):
+        drain(watch_evolving_json(warehouse, str(tmp_path), max_fields=100))
+
+    drain(watch_evolving_json(warehouse, str(tmp_path)))
+    table = warehouse.read(WIDENING_BRONZE)
+    names = {field.metadata.get(JSON_KEY): field.name for field in table.schema}
+    fitting, _, rescued = table.orderBy("rescued_values").collect()
+    assert [fitting[names[key]] for key in keys] == list(range(len(keys)))
+    assert names["costCentre"].startswith("cost_centre_") and rescued.rescued_values == misfits
+
+
 @runs(stream_schema_evolution, on=["sample_dir", "empty_dir"])
 def test_every_uploaded_object_can_be_rebuilt_from_the_widened_table(result, data_dir):
     def canonical(pairs: dict) -> str:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from itertools import groupby
 from types import SimpleNamespace
 
 import pytest
@@ -18,6 +19,11 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
+def backing_tables(warehouse) -> list[str]:
+    found = warehouse.spark.sql(f"SHOW TABLES IN {warehouse.database} LIKE 'numbers_*'").collect()
+    return [f"{warehouse.database}.{row.tableName}" for row in found]
+
+
 def test_a_draft_is_invisible_until_all_of_it_is_committed(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(1))
     draft = warehouse.draft()
@@ -50,7 +56,7 @@ def test_sql_users_see_the_rows_description_and_tags(spark, warehouse):
     assert dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) == {"quality": "test", "step": "1"}
 
 
-@pytest.mark.parametrize("name", ["numbers", "numbers_folders"])
+@pytest.mark.parametrize("name", ["numbers", "numbers_folders_0123abcd"])
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, name):
     spark.range(3).write.saveAsTable(f"{warehouse.database}.{name}")
     with pytest.raises((ValueError, PySparkException), match=name):
@@ -60,12 +66,43 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, name):
 
 def test_a_later_process_takes_over_the_sql_names_and_no_file_is_lost(spark, warehouse):
     earlier = warehouse.replace(NUMBERS, spark.range(1))
-    Warehouse(spark, warehouse.folder.path, warehouse.database).replace(NUMBERS, spark.range(5, 7))
+    later = Warehouse(spark, warehouse.folder.path, warehouse.database.removeprefix("spark_catalog."))
+    for start in (3, 5):
+        later.replace(NUMBERS, spark.range(start, 7))
     assert ids(spark.table(f"{warehouse.database}.numbers")) == [5, 6]
-    assert spark.sql(f"SHOW PARTITIONS {warehouse.database}.numbers_folders").count() == 1
+    (backing,) = backing_tables(warehouse)
+    assert ids(spark.table(backing)) == [3, 4, 5, 5, 6, 6]
     assert ids(earlier) == [0]
 
 
+def test_sql_readers_see_old_or_new_rows_after_every_statement_of_a_schema_change(spark, warehouse, monkeypatch):
+    def run_and_read(statement: str):
+        outcome = run(statement)
+        seen.append(ids(spark.table(f"{warehouse.database}.numbers")))
+        return outcome
+
+    run, seen = spark.sql, []
+    warehouse.replace(NUMBERS, spark.range(1))
+    with monkeypatch.context() as patched:
+        patched.setattr(spark, "sql", run_and_read)
+        for size in (2, 3):
+            warehouse.replace(NUMBERS, spark.range(size).withColumn("note", F.lit("new")))
+    assert [rows for rows, _ in groupby(seen)] == [[0], [0, 1], [0, 1, 2]]
+    assert len(backing_tables(warehouse)) == 1
+
+
+def test_a_rival_that_is_not_seen_in_time_keeps_its_release(spark, warehouse, monkeypatch):
+    rival, draft = Warehouse(spark, warehouse.folder.path), warehouse.draft()
+    draft.replace(NUMBERS, spark.range(1))
+    rival.replace(OTHERS, spark.range(2))
+
+    # Both looks before the rename miss the rival's release, as if it had come just after them.
+    misses, exists = iter([True, True]), warehouse.folder.exists
+    monkeypatch.setattr(warehouse.folder, "exists", lambda name: not next(misses, False) and exists(name))
+    assert draft.commit().number == 2
+    assert [sorted(rival.release(number).listings) for number in (1, 2)] == [["others"], ["numbers", "others"]]
+
+
 def test_names_and_tags_that_the_catalog_would_refuse_are_refused_before_any_write():
     with pytest.raises(ValueError, match="owner"):
         NUMBERS.tagged(owner="people team")
@@ -95,8 +132,9 @@ def test_concurrent_runs_conflict_only_on_the_same_table(spark, warehouse):
 def test_a_split_replaces_its_parts_in_every_table(spark, warehouse):
     draft = warehouse.draft()
     tens = F.floor(F.col("id") / 10)
-    draft.split(spark.range(8, 12), [Route(NUMBERS, ["id"], F.col("id") % 2 == 0), Route(OTHERS, ["id"])], part=tens)
-    draft.split(spark.range(12, 13), [Route(NUMBERS, ["id"], F.col("id") % 2 == 0), Route(OTHERS, ["id"])], part=tens)
+    routes = [Route(NUMBERS, ["id"], F.col("id") % 2 == 0), Route(OTHERS, ["id"])]
+    draft.split(spark.range(8, 12), routes, part=tens)
+    draft.split(spark.range(12, 13), routes, part=tens, replacing=True)
     assert (ids(draft.read(NUMBERS)), ids(draft.read(OTHERS))) == ([8, 12], [9])
 
 
