@@ -59,4 +59,5 @@ def test_chains_and_stars_lead_to_their_smallest_id(spark):
     links = [*zip(chain, chain[1:]), *[(500, leaf) for leaf in range(100, 400)], (700, 700)]
     found = records(smallest_reachable(small_frame(spark, links, "id long, parent long")))
     expected = groups_of({each for link in links for each in link}, links)
-    assert {row["id"]: row["parent"] for row in found} == {key: root for key, (_, root) in expected.items() if key != root}
+    roots = {key: root for key, (_, root) in expected.items() if key != root}
+    assert {row["id"]: row["parent"] for row in found} == roots

@@ -65,17 +65,21 @@ def test_windows_are_greedy_and_read_back_exactly_even_for_an_endless_conversati
 
     for turns, (_, group) in zip(conversations, groupby(found, lambda window: window["conv_id"]), strict=True):
         windows = list(group)
-        assert [(row["first_turn"], row["repeated_turns"], row["n_tokens"]) for row in windows] == greedy_windows(turns, budget)
+        layout = [(row["first_turn"], row["repeated_turns"], row["n_tokens"]) for row in windows]
+        answers = [text for role, text in turns if role == "assistant"]
+        assert layout == greedy_windows(turns, budget)
         assert [tuple(turn.values()) for row in windows for turn in row["turns"]] == turns
-        assert [text for row in windows for text in row["targets"]] == [text for role, text in turns if role == "assistant"]
+        assert [text for row in windows for text in row["targets"]] == answers
         for row in windows:
             assert row["text"].count("###") == row["text"].count("</turn>") == row["new_turns"] + row["repeated_turns"]
 
 
 def test_odd_rows(spark):
     long = "word " * 200_000
-    rows = [(1, None, "user", "last"), (1, 2, None, None), *[(1, 1, "assistant", "twice")] * 2, (None, 0, "assistant", long)]
+    rows = [(1, None, "user", "last"), (1, 2, None, None), *[(1, 1, "assistant", "twice")] * 2]
+    rows.append((None, 0, "assistant", long))
     nameless, named = read_back(chat_windows(with_clashing_columns(table(spark, rows))))
     assert nameless["over_budget"] and nameless["targets"] == [long] and not named["over_budget"]
-    assert [tuple(turn.values()) for turn in named["turns"]] == [*[("assistant", "twice")] * 2, ("", ""), ("user", "last")]
+    turns = [tuple(turn.values()) for turn in named["turns"]]
+    assert turns == [*[("assistant", "twice")] * 2, ("", ""), ("user", "last")]
     assert read_back(chat_windows(table(spark, []))) == []

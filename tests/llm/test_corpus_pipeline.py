@@ -42,14 +42,16 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     polite, unrepeated, distinct, mixed, pieces = kept
 
     assert Counter(row["doc_id"] for row in polite) == Counter([2, 2, 3, 4, 5, 6, 7, 8, None])
-    assert {row["doc_id"]: row["text"] for row in unrepeated} == {key: texts[key] for key in (2, 4, 5, 7, 8)} | {6: other}
+    untouched = {key: texts[key] for key in (2, 4, 5, 7, 8)}
+    assert {row["doc_id"]: row["text"] for row in unrepeated} == untouched | {6: other}
     assert sorted(row["doc_id"] for row in distinct) == [2, 5, 6, 7, 8]
     assert sum(len(words_of(row["text"])) for row in mixed) == 1.5 * 20_560
     assert all(row["n_chars"] == len(row["text"]) for row in mixed)
 
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
     packed = Counter((row["doc_id"], token) for row in pieces for token in np.frombuffer(row["ids"], "<u4").tolist())
-    assert packed == Counter((row["doc_id"], token) for row in mixed for token in [*tokenizer.encode(row["text"]).ids, 1])
+    expected = [(row["doc_id"], token) for row in mixed for token in [*tokenizer.encode(row["text"]).ids, 1]]
+    assert packed == Counter(expected)
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):

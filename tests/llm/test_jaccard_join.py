@@ -36,8 +36,8 @@ def outcome(rows) -> dict[int, tuple]:
 
 def families(chance: random.Random) -> list[str]:
     """Edited, shortened and exact copies of texts of many lengths, one family being a third of all."""
-    texts = []
-    for length, members in [(60, 120), *[(length, 12) for length in (3, 6, 9, 10, 14, 18, 25, 36, 52, 76, 112, 400)] * 2]:
+    texts, lengths = [], (3, 6, 9, 10, 14, 18, 25, 36, 52, 76, 112, 400) * 2
+    for length, members in [(60, 120), *[(length, 12) for length in lengths]]:
         original = invented_words(chance, length)
         for _ in range(members):
             words = original[: length - chance.randint(0, length // 4)]
@@ -95,7 +95,8 @@ def test_similar_sets_share_the_promised_subsets(shared, seed):
 
 def test_odd_rows(spark):
     long = prose(random.Random(2), 150_000)
-    texts = {-5: "One two", 1: "one\tTWO\n", 2: None, 3: "", 4: " \n", 5: "", 6: "Ä b", 7: "ä b", 8: long, 9: f"x {long}"}
+    texts = {-5: "One two", 1: "one\tTWO\n", 2: None, 3: "", 4: " \n", 5: "", 6: "Ä b", 7: "ä b"}
+    texts |= {8: long, 9: f"x {long}"}
     docs = with_clashing_columns(with_ids(spark, [*texts.items(), (1, texts[1]), (None, "one two")]))
     assert outcome(jaccard_groups(docs)) == brute_force(texts)
     kept = without_near_duplicates(docs.where("doc_id < 8"))

@@ -48,7 +48,8 @@ def test_embedding_dedup(result, data_dir):
     ids, points, labels = (np.array(list(values)) for values in (vectors, vectors.values(), labels.values()))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     links = ids[np.argwhere(np.triu((points @ points.T >= 0.93) & (labels[:, None] == labels), 1))]
-    assert {row.vec_id: (row.n_links, row.component_id) for row in rows_of(result)} == groups_of(vectors, links.tolist())
+    found = {row.vec_id: (row.n_links, row.component_id) for row in rows_of(result)}
+    assert found == groups_of(vectors, links.tolist())
 
 
 @runs(jobs.license_scan, on=SAMPLE)

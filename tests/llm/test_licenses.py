@@ -16,7 +16,7 @@ def shingles(text: str) -> set[tuple]:
 
 def test_every_standard_template_is_told_from_its_relatives_at_any_offset(spark):
     chance, templates = random.Random(1), standard_templates()
-    texts = [f"{prose(chance, number)}\n{text.upper()}\n{prose(chance, 9)}" for number, (_, text) in enumerate(templates)]
+    texts = [f"{prose(chance, n)}\n{text.upper()}\n{prose(chance, 9)}" for n, (_, text) in enumerate(templates)]
     found = by_id(scan_licenses(documents(spark, texts)))
     for number, template in enumerate(templates):
         (match,) = found[number]["matches"]

@@ -36,7 +36,8 @@ def cleaned(rows) -> dict[int, str | None]:
 def test_the_suffix_array_and_its_common_prefixes_match_sorting(spark):
     chance = random.Random(1)
     base = "".join(chance.choices("abc", k=40))
-    strings = ["a" * 60, "ab" * 20, base, base, base[7:] + "c", *["".join(chance.choices("aab", k=9)) for _ in range(60)]]
+    strings = ["a" * 60, "ab" * 20, base, base, base[7:] + "c"]
+    strings += ["".join(chance.choices("aab", k=9)) for _ in range(60)]
     rows = [(key, offset, symbol) for key, string in enumerate(strings) for offset, symbol in enumerate(string)]
     found = records(suffix_array(small_frame(spark, rows, "sequence long, offset int, symbol string")).orderBy("rank"))
 

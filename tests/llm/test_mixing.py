@@ -32,7 +32,7 @@ def reshared(sizes: dict, volume: float = 1.5) -> dict:
 
 def test_every_source_gives_its_target_and_no_word_comes_thrice(spark):
     chance = random.Random(1)
-    sources = chance.choices(["hot", "B", "a", "é", "𝄞", "￿", "", None], [9, 1, 3, 1, 3, 1, 2, 1], k=900)
+    sources = chance.choices(["hot", "B", "a", "é", "𝄞", "\uffff", "", None], [9, 1, 3, 1, 3, 1, 2, 1], k=900)
     rows = [
         (key, "\n".join(f"{key}:{place} " for place in range(chance.randint(0, 60))), source)
         for key, source in enumerate(sources)

@@ -20,7 +20,7 @@ def labels(spark, rows):
 
 
 @pytest.mark.parametrize(
-    "text", ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔｓ", "ídïöt", "id​iot", "id!ot", "1oser", "$cum", "p@thet1c", "scum$$$"]
+    "text", ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔｓ", "ídïöt", "id\u200biot", "id!ot", "1oser", "$cum", "p@thet1c", "scum$$$"]
 )
 def test_disguises_are_seen_through(text):
     assert Matcher(ENGLISH).score(f"what a {text} today")[1:] == (1, 4)
@@ -36,7 +36,7 @@ def test_harmless_words_and_exception_phrases_do_not_count(text):
 def test_the_automaton_matches_a_word_by_word_search(words):
     def places(phrase: str) -> list[range]:
         size = len(phrase.split())
-        return [range(start, start + size) for start in range(len(words)) if words[start : start + size] == phrase.split()]
+        return [range(at, at + size) for at in range(len(words)) if words[at : at + size] == phrase.split()]
 
     excused = {place for span in places("c a") for place in span}
     starts = {span[0] for term in ("a", "a b", "b c", "ab", "abc") for span in places(term) if not excused >= set(span)}
@@ -60,7 +60,8 @@ def test_a_learned_lexicon_finds_held_out_abuse_and_is_not_misled_by_copies(spar
     truth = [number % 8 == 0 for number in range(600)]
     texts = [*map(written, truth), *[f"a harmless rarity here {written(True)}"] * 60]
     docs = documents(spark, texts)
-    lexicon = learn_lexicon(docs, labels(spark, [*enumerate(map(int, truth[:400])), *[(600 + n, 1) for n in range(60)]]))
+    known = [*enumerate(map(int, truth[:400])), *[(key, 1) for key in range(600, 660)]]
+    lexicon = learn_lexicon(docs, labels(spark, known))
     assert "grux*" in lexicon.terms and "rarity" not in lexicon.terms
     assert [Matcher(lexicon).score(text)[0] >= 0.3 for text in texts[400:600]] == truth[400:]
 
