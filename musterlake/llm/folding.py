@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # For each Latin letter, the digits, signs, and Cyrillic, Greek and other small letters that stand in for it. A 1 may
 # mean i or l, so those two letters are folded together.
@@ -36,36 +37,50 @@ LOOKALIKES = {
 # Greek capitals that resemble another Latin letter than their small forms do.
 CAPITAL_LOOKALIKES = {"Η": "h", "Μ": "m", "Ν": "n", "Υ": "y"}
 
+_PLAIN = {lookalike: letter for letter, lookalikes in LOOKALIKES.items() for lookalike in lookalikes}
+
 # Each pattern starts with the rare character itself and only then looks back, which lets the search skip ahead.
 _NUMBER = re.compile(r"[0-9](?<![\w@].)[0-9]*+(?![\w@$])")
 _INNER_BAR = re.compile(r"[!|](?<=\w.)(?=\w)")
 _DECORATION = re.compile(r"[@$](?:[@$]{2,}+|(?<![\w@$].)[@$]*+(?!\w))")
 
 
-class _Folds(dict):
+class _Table(dict):
     """What each code point becomes, worked out when it is first met."""
 
-    def __init__(self) -> None:
+    def __init__(self, convert: Callable[[str], str | None]) -> None:
         super().__init__()
-        self._plain = {lookalike: letter for letter, lookalikes in LOOKALIKES.items() for lookalike in lookalikes}
+        self._convert = convert
 
     def __missing__(self, code: int) -> str | None:
-        parts = "".join(CAPITAL_LOOKALIKES.get(part, part) for part in unicodedata.normalize("NFKD", chr(code)))
-        visible = [part for part in parts.casefold() if unicodedata.category(part) not in ("Mn", "Me", "Cf")]
-        self[code] = "".join(self._plain.get(part, part if part.isalnum() else " ") for part in visible) or None
-        return self[code]
+        return self.setdefault(code, self._convert(chr(code)))
+
+
+def _folded(character: str) -> str | None:
+    parts = "".join(CAPITAL_LOOKALIKES.get(part, part) for part in unicodedata.normalize("NFKD", character))
+    plain = unicodedata.normalize("NFC", "".join(_PLAIN.get(part, part) for part in parts.casefold()))
+    visible = [part for part in plain if unicodedata.category(part) not in ("Mn", "Me", "Cf")]
+    return "".join(part if unicodedata.category(part)[0] in "LMN" else " " for part in visible) or None
+
+
+def _unaccented(character: str) -> str:
+    return unicodedata.normalize("NFD", character)[0] if "LATIN" in unicodedata.name(character, "") else character
 
 
 class WordFolder:
-    """Splits texts into folded words. Case, accents, invisible characters, punctuation and plain numbers go."""
+    """Splits texts into folded words. Case, invisible characters, punctuation and plain numbers go."""
 
     def __init__(self) -> None:
-        self._folds = _Folds()
+        self._folds, self._bases = _Table(_folded), _Table(_unaccented)
 
     def words(self, text: str | None) -> list[str]:
-        text = _NUMBER.sub(" ", text or "")
+        text = _NUMBER.sub(" ", unicodedata.normalize("NFC", text or ""))
         if "!" in text or "|" in text:
             text = _INNER_BAR.sub("i", text)
         if "@" in text or "$" in text:
             text = _DECORATION.sub(" ", text)
         return text.translate(self._folds).split()
+
+    def without_accents(self, folded: str) -> str:
+        """Letter for letter, so that places in the two texts agree."""
+        return folded if folded.isascii() else folded.translate(self._bases)

@@ -48,14 +48,17 @@ EXCEPTIONS = [
     "keep it simple stupid",
 ]
 
-# One term of weight 1 in this many words scores 1 - 1/e. Every text counts as a little longer than it is.
+# One term of weight 1 in this many words scores 1 - 1/e.
 TYPICAL_SPACING = 100
-LENGTH_PRIOR = 10
+
+# Every text counts this many words more, so that one doubtful term does not condemn a short one.
+LENGTH_PRIOR = 100
 
 MAX_LEARNED_TERMS = 5000
 STEM_LETTERS = (4, 5, 6, 7)
 MIN_TOXIC_DOCUMENTS = 2
-MIN_LIKELIHOOD_RATIO = 30
+MIN_WORDS_PER_STEM = 3
+MIN_LIKELIHOOD_RATIO = 10
 
 
 @dataclass(frozen=True)
@@ -88,15 +91,20 @@ def toxicity(text: Column | str, lexicon: Lexicon = ENGLISH) -> Column:
 
 
 class Matcher:
-    """The automaton of a lexicon. Its patterns begin and end with a space, so that only whole words match."""
+    """The automaton of a lexicon. Its patterns begin and end with a space, so that only whole words match.
+
+    Accents are a disguise in one language and part of the spelling in another. So they are ignored in the search, and
+    then checked for those phrases that are written with them.
+    """
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._folder, self._automaton = WordFolder(), ahocorasick.Automaton()
-        lightest_first = sorted(lexicon.terms.items(), key=lambda term: term[1])
-        for phrase, weight in [*lightest_first, *dict.fromkeys(lexicon.exceptions).items()]:
-            if folded := " ".join(self._folder.words(phrase)):
-                pattern = f" {folded}" if phrase.endswith("*") else f" {folded} "
-                self._automaton.add_word(pattern, (len(pattern), len(folded), weight))
+        for phrase, weight in [*lexicon.terms.items(), *dict.fromkeys(lexicon.exceptions).items()]:
+            if spelling := " ".join(self._folder.words(phrase)):
+                bare = self._folder.without_accents(spelling)
+                pattern = f" {bare}" if phrase.endswith("*") else f" {bare} "
+                entry = (len(pattern), len(bare), "" if spelling == bare else spelling, weight)
+                self._automaton.add_word(pattern, [*self._automaton.get(pattern, []), entry])
         self._automaton.make_automaton()
 
     def score(self, text: str | None) -> tuple[float, int, int]:
@@ -107,12 +115,14 @@ class Matcher:
 
     def _weights(self, folded: str) -> list[float]:
         is_excused, found = bytearray(len(folded)), []
-        for last, (pattern_length, letters, weight) in self._automaton.iter(folded):
-            start = last - pattern_length + 2
-            if weight is None:
-                is_excused[start : start + letters] = b"\1" * letters
-            else:
-                found.append((weight, start, start + letters))
+        for last, entries in self._automaton.iter(self._folder.without_accents(folded)):
+            for pattern_length, letters, spelling, weight in entries:
+                if not folded.startswith(spelling, start := last - pattern_length + 2):
+                    continue
+                if weight is None:
+                    is_excused[start : start + letters] = b"\1" * letters
+                else:
+                    found.append((weight, start, start + letters))
         return list({start: weight for weight, start, end in sorted(found) if not all(is_excused[start:end])}.values())
 
 
@@ -122,38 +132,43 @@ def learn_lexicon(
     """Extend ``base`` with the words and stems that mark toxic documents among at most ``sample_size`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``. A term is taken if it is far likelier in toxic text than in clean text, by
-    more than chance would give among so many candidates. Its weight is the toxic share of its uses. Without both
-    toxic and clean examples, nothing is added.
+    more than chance would give among so many candidates. Its weight follows from the toxic share of its uses, and so
+    does a discount for words of ``base`` that are harmless in this corpus. Without both toxic and clean examples,
+    ``base`` stays as it is.
     """
     with short_lived_intermediates(docs.sparkSession):
-        learned = _telling_terms(labelled_sample(docs, labels, sample_size))
-    return Lexicon(learned | dict(base.terms), base.exceptions)
+        return Lexicon(_learned_terms(labelled_sample(docs, labels, sample_size), base.terms), base.exceptions)
 
 
-def _telling_terms(sample: DataFrame) -> dict[str, float]:
+def _learned_terms(sample: DataFrame, given: Mapping[str, float]) -> Mapping[str, float]:
     toxic = materialize(_original_uses(sample.where("label = 1")), "toxic_words")
     in_clean = _folded_words(sample.where("label = 0")).select(F.explode(F.array_distinct("words")).alias("word"))
     clean = materialize(in_clean.groupBy("word").count(), "clean_words")
     toxic_total, clean_total = toxic.count(), clean.agg(F.sum("count")).first()[0]
     if not toxic_total or not clean_total:
-        return {}
+        return given
 
-    toxic_terms = toxic.select("doc_id", _terms_of("word")).groupBy("term")
-    clean_terms = clean.select("count", _terms_of("word")).groupBy("term")
-    counted = (
-        toxic_terms.agg(F.count("*").alias("bad"), F.count_distinct("doc_id").alias("documents"))
-        .where(F.col("documents") >= MIN_TOXIC_DOCUMENTS)
-        .join(clean_terms.agg(F.sum("count").alias("good")), "term", "left")
-        .fillna(0, ["good"])
-    )
+    spread = F.count_distinct("doc_id").alias("documents"), F.count_distinct("word").alias("words")
+    toxic_terms = toxic.select("*", _terms_of("word")).groupBy("term").agg(F.count("*").alias("bad"), *spread)
+    clean_terms = clean.select("count", _terms_of("word")).groupBy("term").agg(F.sum("count").alias("good"))
+    counted = materialize(toxic_terms.join(clean_terms, "term", "full").fillna(0), "term_counts")
 
     # The log-likelihood ratio against an even spread must beat that of the luckiest of all candidates.
     bad, good, prior = F.col("bad"), F.col("good"), toxic_total / (toxic_total + clean_total)
     share = bad / (bad + good)
     evidence = bad * F.log(share / prior) + F.when(good > 0, good * F.log((1 - share) / (1 - prior))).otherwise(0)
     is_telling = bad / toxic_total >= MIN_LIKELIHOOD_RATIO * good / clean_total
-    chosen = counted.where(is_telling & (evidence >= math.log(toxic_total))).orderBy(evidence.desc(), "term")
-    return dict(chosen.limit(MAX_LEARNED_TERMS).select("term", bad / (bad + good + 1)).collect())
+    is_general = F.col("words") >= F.when(F.col("term").endswith("*"), MIN_WORDS_PER_STEM).otherwise(1)
+    candidates = counted.where((F.col("documents") >= MIN_TOXIC_DOCUMENTS) & is_general & is_telling)
+    chosen = candidates.where(evidence >= math.log(toxic_total)).orderBy(evidence.desc(), "term")
+    learned = dict(chosen.limit(MAX_LEARNED_TERMS).select("term", (bad / (bad + good + 1)) ** 2).collect())
+
+    folder = WordFolder()
+    as_counted = {term: " ".join(folder.words(term)) + "*" * term.endswith("*") for term in given}
+    seen = counted.where(F.col("term").isin(*as_counted.values()))
+    trust = dict(seen.select("term", (bad + 1) / (bad + good + 1)).collect())
+    discounted = {term: weight * trust.get(as_counted[term], 1) for term, weight in given.items()}
+    return learned | {term: max(weight, learned.get(term, weight)) for term, weight in discounted.items()}
 
 
 def _terms_of(word: str) -> Column:

@@ -20,7 +20,7 @@ def labels(spark, rows):
 
 
 @pytest.mark.parametrize(
-    "text", ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔｓ", "ídïöt", "id\u200biot", "id!ot", "1oser", "$cum", "p@thet1c", "scum$$$"]
+    "text", "IDIOT!! 1d10t іdіоt ｉｄｉｏｔｓ ídïöt id\u200biot id!ot 1oser $cum p@thet1c scum$$$".split()
 )
 def test_disguises_are_seen_through(text):
     assert Matcher(ENGLISH).score(f"what a {text} today")[1:] == (1, 4)
@@ -44,6 +44,11 @@ def test_the_automaton_matches_a_word_by_word_search(words):
     assert matcher.score(" ".join(words))[1] == len(starts)
 
 
+def test_a_term_that_is_written_with_accents_needs_them():
+    matcher = Matcher(Lexicon({"grüx": 1}))
+    assert [matcher.score(text)[1] for text in ("GRÜX", "gru\u0308x", "grux", "grúx")] == [1, 1, 0, 0]
+
+
 def test_scores_rise_with_weight_and_fall_with_length():
     score = Matcher(ENGLISH).score
     assert score("jerk " + "fine " * 50)[0] < score("moron " + "fine " * 50)[0] < score("moron fine")[0] <= 1
@@ -55,14 +60,14 @@ def test_a_learned_lexicon_finds_held_out_abuse_and_is_not_misled_by_copies(spar
 
     def written(is_toxic: bool) -> str:
         words = invented_words(chance, 100) + [f"grux{word}" for word in invented_words(chance, 3 * is_toxic)]
-        return " ".join(chance.sample(words, len(words)))
+        return " ".join([*chance.sample(words, len(words)), "clown"])
 
     truth = [number % 8 == 0 for number in range(600)]
     texts = [*map(written, truth), *[f"a harmless rarity here {written(True)}"] * 60]
     docs = documents(spark, texts)
     known = [*enumerate(map(int, truth[:400])), *[(key, 1) for key in range(600, 660)]]
     lexicon = learn_lexicon(docs, labels(spark, known))
-    assert "grux*" in lexicon.terms and "rarity" not in lexicon.terms
+    assert "grux*" in lexicon.terms and "rarity" not in lexicon.terms and lexicon.terms["clown"] < 0.1
     assert [Matcher(lexicon).score(text)[0] >= 0.3 for text in texts[400:600]] == truth[400:]
 
 
