@@ -19,7 +19,7 @@ from musterlake.plans.gold import ALL_REPORTS, stage_reports
 from musterlake.plans.history import HISTORY, merge_history
 from musterlake.plans.silver import SILVER, employee_rules, in_clusters, stage_silver
 from musterlake.quality.rules import QUARANTINE, quarantine_exports
-from musterlake.session import materialize, run_together, short_lived_intermediates
+from musterlake.session import materialize, materialize_result, run_together, short_lived_intermediates
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import UNNAMED, Draft, Release, Route, Table, Warehouse
 from musterlake.streaming.current import PLACEMENTS, recount_departments
@@ -57,6 +57,10 @@ def erase_employees(warehouse: Warehouse, requests: DataFrame, clock: RunClock)
 
 def rows_per_request(release: Release, requests: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     """The stored ``dataset, request_id, rows`` that each request matches. A null request stands for all rows."""
+    return materialize_result(requests.sparkSession, partial(_count_rows, release, requests, tables), "request_rows")
+
+
+def _count_rows(release: Release, requests: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     people, counts = _people(requests), []
     asking = requests.select("request_id", folded("employee_id").alias(_PERSON))
     for dataset, table in tables.items():
@@ -64,7 +68,7 @@ def rows_per_request(release: Release, requests: DataFrame, tables: Mapping[str,
         per_person = materialize(_rows_of(stored, people).groupBy(_PERSON).count(), "rows_per_person")
         both = union_all([look_up(asking, per_person, [_PERSON], "left"), stored.groupBy().count()])
         counts.append(both.select(F.lit(dataset).alias("dataset"), "request_id", or_zero("count").alias("rows")))
-    return materialize(union_all(counts), "rows_per_request")
+    return union_all(counts)
 
 
 def _people(requests: DataFrame) -> DataFrame:

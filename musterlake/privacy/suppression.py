@@ -81,7 +81,7 @@ class Outline:
         self.cells, self._numbers = list(numbers), numbers
         self.is_small = np.array([len(self._members[number]) < min_size for number in range(len(numbers))], bool)
         self._covers = np.array(covers, int).reshape(len(covers), 2 ** len(CUBE_FILTERS))
-        # The more finest cells a cell sums up, the more a reader misses it. The grand total is the last to go.
+        # The more finest cells a cell sums up, the more a reader misses it.
         openness = np.array([cell.count(None) for cell in self.cells])
         self._worth = self._totals(np.ones(len(covers))) + openness / (len(CUBE_FILTERS) + 1)
 
@@ -108,13 +108,19 @@ class Outline:
                 hidden[min((cell for cell in (*parts, whole) if not hidden[cell]), key=self._worth.__getitem__)] = True
 
     def _hide_around(self, exposed: np.ndarray, hidden: np.ndarray) -> None:
-        """For each exposed cell, hide the least valuable shown cell that overlaps it."""
+        """For each exposed cell, hide the least valuable shown cell that overlaps it, other than the grand total.
+
+        Once there is no such cell, it needs company under the total, so cells are hidden over whatever has fewest left.
+        """
         worth = np.where(hidden, np.inf, self._worth)
+        worth[self._covers[0, -1]] = np.inf
         cheapest = np.take_along_axis(self._covers, worth[self._covers].argmin(axis=1)[:, None], axis=1)[:, 0]
+        left = np.isfinite(worth[self._covers]).sum(axis=1)
+        company = cheapest[np.where(left > 0, left, np.inf).argmin()]
         choices = defaultdict(list)
-        for finest, way in zip(*np.nonzero(np.isin(self._covers, exposed))):
+        for finest, way in zip(*np.nonzero(np.isin(self._covers, exposed) & (left > 0)[:, None])):
             choices[self._covers[finest, way]].append(cheapest[finest])
-        hidden[[min(cells, key=worth.__getitem__) for cells in choices.values()]] = True
+        hidden[[min(choices[cell], key=worth.__getitem__, default=company) for cell in exposed]] = True
 
     def _leeway(self, hidden: np.ndarray) -> np.ndarray:
         """How far each cell's total moves under a random change of pay that leaves every shown total as it is.
@@ -122,12 +128,15 @@ class Outline:
         A total that the shown ones determine cannot move. The change is found by conjugate gradients, which take out of
         random noise all that shown cells would notice.
         """
-        weights = np.where(hidden, 0, 1 / self._worth)
+        is_free = hidden[self._covers[:, 0]]
+        finest, way = np.nonzero(is_free[:, None] & ~hidden[self._covers])
+        shown = self._covers[finest, way]
+        sizes = np.bincount(shown)[shown]
 
         def noticed(change: np.ndarray) -> np.ndarray:
-            return (weights * self._totals(change))[self._covers].sum(axis=1)
+            return np.bincount(finest, np.bincount(shown, change[finest])[shown] / sizes, len(change))
 
-        noise = np.random.default_rng(0).normal(size=len(self._covers))
+        noise = np.random.default_rng(0).normal(size=len(is_free)) * is_free
         return self._totals(noise - conjugate_gradients(noticed, noticed(noise), _AUDIT_TOLERANCE))
 
     def _totals(self, amounts: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from musterlake.plans.history import HISTORY, merge_history
 from musterlake.plans.refresh import refresh
 from musterlake.plans.silver import silver_rows
 from musterlake.privacy.erasure import erase_employees
-from musterlake.privacy.suppression import protected_cube, small_group_suppression
+from musterlake.privacy.suppression import Outline, protected_cube, small_group_suppression
 from musterlake.session import small_frame
 from musterlake.sources.warehouse import Table, Warehouse
 from musterlake.statements import statement
@@ -83,6 +83,15 @@ def test_no_small_group_can_be_read_or_derived_from_the_published_cube(result, d
     assert np.linalg.norm(unexplained, axis=0).min() > 1e-3
 
 
+def test_a_lone_small_cell_in_a_full_cube_is_protected_without_losing_the_grand_total():
+    cells = list(product("abc", repeat=3))
+    outline = Outline({cell: range(9 * n, 9 * n + (5 if n else 1)) for n, cell in enumerate(cells)}, 5)
+    shown = [cell for cell, is_hidden in zip(outline.cells, outline.suppressed()) if not is_hidden]
+    known = [[all(label in (own, None) for label, own in zip(cell, each)) for each in cells] for cell in shown]
+    assert np.linalg.matrix_rank([*known, np.eye(27)[0]]) == np.linalg.matrix_rank(np.array(known, float)) + 1
+    assert (None, None, None) in shown and len(shown) > 45
+
+
 def test_the_smallest_allowed_group_is_a_parameter(spark):
     staff = [employee(f"{name}{n}", department=name) for name, size in zip("ABC", (2, 3, 9)) for n in range(size)]
     silver = silver_rows(frame(spark, staff * 2), CLOCK)
