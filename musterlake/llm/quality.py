@@ -1,6 +1,6 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal (McMahan et al., 2013).
 
-Executors each run the per-coordinate updates over a shard of the training sample, and after every round the shards'
+Executors each run the per-coordinate updates over a shard of the training sample, and every few passes the shards'
 states are averaged. The model is one weight per hash bucket, whatever the corpus, and a score is a sparse dot product.
 """
 
@@ -35,13 +35,13 @@ _DITTO = GOLDEN
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate (``alpha``, ``beta``), the penalties, and ``passes`` over a shard in each of ``rounds``."""
+    """The learning rate (``alpha``, ``beta``), the penalties, and ``passes`` over a shard before each merge."""
 
     alpha: float = 2.0
     beta: float = 0.5
     l1: float = 0.02
     l2: float = 0.01
-    rounds: int = 2
+    merges: int = 2
     passes: int = 3
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -92,7 +92,7 @@ def train_quality_model(
         sample = labelled_sample(docs, labels, sample_size).withColumn("lot", F.xxhash64("doc_id", "text"))
         shards = math.ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
         dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartition(4 * shards, "shard")
-        for _ in range(learner.rounds):
+        for _ in range(learner.merges):
             state = state + _summed_progress(dealt, learner, state) / shards
     return QualityModel(learner.weights(*state).astype(np.float32))
 

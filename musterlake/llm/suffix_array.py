@@ -1,7 +1,7 @@
 """The suffix array and longest-common-prefix array of many sequences, in DataFrame functions only.
 
 Suffixes are sorted by prefix doubling (Manber and Myers, 1990). A suffix's rank is the first place of the group that
-it still ties with, so a round reorders only within groups (Larsson and Sadakane, 1999), and sequences without ties
+it still ties with, so a step reorders only within groups (Larsson and Sadakane, 1999), and sequences without ties
 drop out. Every sequence ends in a mark of its own, so no common prefix runs on into another.
 
 Common prefixes are measured only where they cannot be extended to the left, which takes O(n log n) comparisons in
