@@ -12,11 +12,23 @@ from musterlake.session import materialize
 # A table of a few numbers per row is broadcast up to this many rows, to spare shuffling the texts that it joins.
 NARROW_BROADCAST_ROWS = 2_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless a size has been chosen for it.
+
+    A batch is held several times over outside the executor's heap, and by default it may have tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Only the columns that an operator reads, so that no other can clash with the names it works with."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)

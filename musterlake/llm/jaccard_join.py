@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterlake.llm.arrays import bounds_of, distinct, find_all, flat_values, list_lengths, ranges, text_chunks
-from musterlake.llm.frames import id_and_text, join_narrow, one_row_per_id, with_tiles
+from musterlake.llm.frames import id_and_text, join_narrow, one_row_per_id, prefer_small_batches, with_tiles
 from musterlake.llm.linkage import TALLY_SCHEMA, LinkTally, classes_of, with_groups
 from musterlake.llm.segments import Partitioning
 from musterlake.llm.shared_subsets import owner_of, set_fingerprint, shared_subsets
@@ -49,6 +49,7 @@ def jaccard_groups(
     left out, and rows that share one count once. Other columns are ignored; an empty table gives no rows.
     """
     partitioning = Partitioning(threshold)
+    prefer_small_batches(docs.sparkSession)
     docs = one_row_per_id(id_and_text(docs), "doc_id").withColumnRenamed("doc_id", "id")
     return materialize_result(docs.sparkSession, lambda: _groups(docs, partitioning, width, tile_bytes), "groups")
 

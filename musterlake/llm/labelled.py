@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterlake.llm.frames import id_and_text
+from musterlake.llm.frames import id_and_text, prefer_small_batches
 from musterlake.session import materialize
 
 SAMPLE_SIZE = 20_000
@@ -23,6 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_size: int) -> Dat
 
     ``labels`` has ``doc_id`` and ``label``. Anything but 0 or 1 is no label, and an id with both counts as 1.
     """
+    prefer_small_batches(docs.sparkSession)
     usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     known = materialize(usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")), "labels")
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))

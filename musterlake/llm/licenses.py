@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from musterlake.llm.arrays import GOLDEN, distinct, find_all, scramble, text_chunks
-from musterlake.llm.frames import id_and_text
+from musterlake.llm.frames import id_and_text, prefer_small_batches
 from musterlake.llm.license_texts import Template, standard_templates
 from musterlake.llm.words import WITHOUT_PUNCTUATION, hash_shingles, hash_words
 
@@ -69,6 +69,7 @@ def scan_licenses(
         for chunk in text_chunks(batches):
             yield pa.record_batch([chunk["doc_id"], pa.array(scanner.scan(chunk["text"]), matches_type)], schema.names)
 
+    prefer_small_batches(docs.sparkSession)
     licenses = F.array_sort(F.array_distinct("matches.license"))
     return id_and_text(docs).mapInArrow(scan, schema).select("doc_id", licenses.alias("licenses"), "matches")
 

@@ -5,23 +5,25 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from musterlake.llm.arrays import bounds_of, ranges, text_chunks
-from musterlake.llm.frames import id_and_text
+from musterlake.llm.arrays import bounds_of, distinct, ranges, text_chunks
+from musterlake.llm.frames import id_and_text, prefer_small_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-# The more text is taken at once, the more often a word in it repeats.
-_CHUNK_BYTES = 12 << 20
-_WORDS_AT_ONCE = 20_000
+MAX_REMEMBERED_WORDS = 1_000_000
+_CHUNK_BYTES = 3 << 20
+_WORDS_AT_ONCE = 500
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
@@ -36,68 +38,115 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: st
     """
     path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = path.read_text(encoding="utf-8")
-    encode = _encode_by_word if _splits_at_words(json.loads(definition)) else _encode_by_text
+    parsed = json.loads(definition)
+    token_sizes = _token_sizes(parsed) if _splits_at_words(parsed) else None
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        encoder = None
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            tokenizer = tokenizer or _load(definition)
+            if encoder is None:
+                encoder = TextEncoder(definition) if token_sizes is None else WordEncoder(definition, token_sizes)
             pieces = []
-            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(tokenizer, chunk["text"].fill_null(""))):
+            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"].fill_null(""))):
                 ids = np.append(ids, end_id).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     pieces.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
             yield pa.record_batch(list(map(list, zip(*pieces))), _PIECES)
 
+    prefer_small_batches(docs.sparkSession)
     return id_and_text(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+class TextEncoder:
+    def __init__(self, definition: str) -> None:
+        # A task owns one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return (np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist())
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class WordEncoder(TextEncoder):
+    """The same ids several times faster: a word goes through the tokenizer once and is then remembered."""
+
+    def __init__(self, definition: str, token_sizes: np.ndarray) -> None:
+        super().__init__(definition)
+        self._token_sizes = token_sizes
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        joined, text_bounds = _joined(texts)
+        cuts = _word_starts(joined, text_bounds)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+        words = words.dictionary_encode()
+        numbers = self._numbers_of(words.dictionary)
+        starts, counts = self._bounds[numbers], self._bounds[numbers + 1] - self._bounds[numbers]
+        in_order = np.asarray(words.indices)
+        for first, end in pairwise(np.searchsorted(cuts, text_bounds).tolist()):
+            own = in_order[first:end]
+            yield self._ids[ranges(starts[own], counts[own])]
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._bounds = pa.array([], pa.large_string()), np.empty(0, np.uint32), bounds_of([])
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        if len(self._words) > MAX_REMEMBERED_WORDS:
+            self._forget()
+        asked_as = np.asarray(pc.index_in(self._words, words).fill_null(-1))
+        numbers = np.full(len(words), -1)
+        numbers[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        is_new = numbers < 0
+        numbers[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._learn(words.filter(is_new))
+        return numbers
+
+    def _learn(self, words: pa.Array) -> None:
+        """Words that stay apart when joined are encoded together, and parted again by the sizes of their tokens."""
+        joined, bounds = _joined(words)
+        fusing = np.flatnonzero(~np.isin(bounds, _word_starts(joined, bounds[[0, -1]]), kind="table"))
+        breaks = np.concatenate([fusing - 1, fusing, np.arange(0, len(words), _WORDS_AT_ONCE), [len(words)]])
+        runs = (joined[start:end].decode() for start, end in pairwise(bounds[distinct(breaks)].tolist()))
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, runs)), np.uint32)
+        ends = len(self._ids) + np.searchsorted(bounds_of(self._token_sizes[ids]), bounds[1:])
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._bounds = np.append(self._ids, ids), np.append(self._bounds, ends)
 
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, whose tokens never cross the cuts of ``_word_starts``."""
-    splitter = definition["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    added = definition["added_tokens"]
-    may_cross = any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,.") for token in added)
-    return bool(is_plain) and not may_cross and definition["normalizer"] is None
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    return bool(
+        definition["normalizer"] is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex")
+        and not (splitter["add_prefix_space"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,.") for token in added)
+    )
 
 
-def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    for text in texts.to_pylist():
-        yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+def _token_sizes(definition: dict) -> np.ndarray:
+    """The bytes of text behind each id of a byte-level tokenizer."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The same ids several times faster: each distinct word goes through the tokenizer once."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    joined, text_bounds = b"".join(encoded), bounds_of([len(text) for text in encoded])
-    cuts = _word_starts(np.frombuffer(joined, np.uint8), text_bounds)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
-    words = words.dictionary_encode()
+def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return b"".join(encoded), bounds_of(list(map(len, encoded)))
 
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for start in range(0, len(words.dictionary), _WORDS_AT_ONCE):
-        some = words.dictionary.slice(start, _WORDS_AT_ONCE).to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    ids, counts = np.concatenate(ids), np.concatenate(counts)
 
-    starts, in_order = bounds_of(counts), np.asarray(words.indices)
-    for first, end in pairwise(np.searchsorted(cuts, text_bounds).tolist()):
-        own = in_order[first:end]
-        yield ids[ranges(starts[own], counts[own])]
-
-
-def _word_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_starts(joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Cuts at a space or line end beside a visible ASCII character, and between a small letter and a comma or stop."""
+    data = np.frombuffer(joined, np.uint8)
     is_visible, is_space = (data > ord(" ")) & (data <= ord("~")), data == ord(" ")
     is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(",")) | (data == ord("."))
     is_cut = np.zeros(len(data) + 1, bool)
