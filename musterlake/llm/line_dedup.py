@@ -17,7 +17,6 @@ from musterlake.functions.values import once
 from musterlake.llm.frames import fingerprint, id_and_text, one_row_per_id
 from musterlake.llm.suffix_array import suffix_array
 from musterlake.operators.ordered import order_groups
-from musterlake.operators.skew import look_up
 from musterlake.schemas import quoted
 from musterlake.session import materialize, materialize_result
 
@@ -62,12 +61,15 @@ def _recurring_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = split.select("doc_id", "number", fingerprint(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
     lines = materialize(lines.select("doc_id", "number", "symbol.*", "chars"), "line_ids")
-    recurring = materialize(lines.groupBy("high", "low").count().where("count > 1").drop("count"), "recurring_lines")
+    # Single lines are taken out by their place. A join on the line itself would bring all copies of one to one task.
+    place = ["doc_id", "number"]
+    counted = lines.groupBy("high", "low").agg(*[F.min(name).alias(name) for name in place], F.count("*").alias("n"))
+    singles = counted.where("n = 1").select(place).hint("shuffle_hash")
 
     skipped = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
     members = F.sort_array(F.collect_list(F.struct("number", F.struct("high", "low").alias("symbol"), "chars")))
     stretches = (
-        look_up(lines, recurring, ["high", "low"], "left_semi")
+        lines.join(singles, place, "left_anti")
         .withColumn("skipped", skipped)
         .groupBy("doc_id", "skipped")
         .agg(F.min("number").alias("start"), F.sum("chars").alias("total"), members.alias("members"))
