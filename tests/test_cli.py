@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from musterlake.cli import BAD_INPUT, main
@@ -38,6 +40,18 @@ def test_four_streams_publish_side_by_side_to_one_folder(spark, tmp_path):
     assert list(release.progress.values()) == [0] * 4
 
 
+def test_uploads_are_loaded_and_a_person_is_erased_from_the_command_line(spark, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    lines = [json.dumps(employee(name), default=str) for name in "AB"]
+    (tmp_path / "landing" / "staff.json").write_text("\n".join(lines))
+    frame(spark, [employee("a")]).write.parquet(str(tmp_path / "requests"))
+    target = ["--target", str(tmp_path / "hr"), "--as-of", "2026-05-03"]
+    assert main(["load", "--json", str(tmp_path / "landing"), *target]) == 0
+    assert main(["erase", "--source", str(tmp_path / "requests"), *target]) == 0
+    assert "tables/bronze_employees-" in capsys.readouterr().out
+    assert Warehouse(spark, target[1]).read("quality_summary_report").first().total_employees == 1
+
+
 def test_a_ready_made_job_is_published_under_its_name(spark, tmp_path, awkward_dir):
     assert main(["job", "quality.profile.label_variants", "--data", awkward_dir, "--target", str(tmp_path)]) == 0
     published = Warehouse(spark, str(tmp_path)).read("label_variants")

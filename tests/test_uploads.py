@@ -6,10 +6,13 @@ import gzip
 import json
 import os
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from musterlake.functions.records import json_members
 from musterlake.operators.expectations import RuleViolation
 from musterlake.plans.bronze import BRONZE
 from musterlake.plans.refresh import files_to_reports
@@ -81,6 +84,23 @@ def test_line(parsed, number):
     assert {name: parsed[number][name] for name in expected} == expected
 
 
+def test_members_of_random_objects_are_those_that_python_reads(spark):
+    random = Random(1)
+
+    def text() -> str:
+        return "".join(random.choices('a é𝄞"\\,:{}[]\n\u2028', k=random.randrange(5)))
+
+    def value(depth: int) -> object:
+        children = [value(depth - 1) for _ in range(random.randrange(4) if depth else 0)]
+        return random.choice([text(), None, True, -1.5e-7, 10**30, children, {text(): child for child in children}])
+
+    objects = [{text(): value(3) for _ in range(number % 5)} for number in range(400)]
+    styles = [{"separators": (",", ":")}, {"separators": (" ,\t", " : "), "ensure_ascii": False}]
+    lines = [(f" {json.dumps(each, **random.choice(styles))} ",) for each in objects]
+    found = records(small_frame(spark, lines, "line string").select(json_members(F.col("line")).alias("members")))
+    assert [{pair["key"]: json.loads(pair["value"]) for pair in row["members"]} for row in found] == objects
+
+
 def test_each_file_is_loaded_once_however_old_it_looks(warehouse, tmp_path):
     def land(name: str, content: bytes, year: int) -> None:
         (tmp_path / name).write_bytes(content)
