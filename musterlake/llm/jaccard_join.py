@@ -5,7 +5,7 @@
    just those and find nothing, so it has no partner and drops out. That is most of a corpus.
 3. The other sets are indexed by their subsets and by those subsets with one token deleted. Each then allocates its
    probes to the segments with the shortest lists, which steers it around boilerplate.
-4. Sets that are sought under the same key reside in one cell, and a probing set visits each cell once. There its
+4. Sets that are sought under the same keys reside together, and a probing set visits each such cell once. There its
    candidates are verified by their exact overlap, and only link counts and a spanning forest leave the task.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterlake.functions.numbers import quotient
 from musterlake.llm.arrays import bounds_of, distinct, find_all, flat_values, list_lengths, ranges, text_chunks
 from musterlake.llm.frames import id_and_text, join_narrow, one_row_per_id, prefer_small_batches, with_tiles
 from musterlake.llm.linkage import TALLY_SCHEMA, LinkTally, classes_of, with_groups
@@ -27,12 +28,17 @@ from musterlake.llm.segments import Partitioning
 from musterlake.llm.shared_subsets import owner_of, set_fingerprint, shared_subsets
 from musterlake.llm.words import shingle_sets
 from musterlake.operators.skew import look_up
+from musterlake.schemas import quoted
 from musterlake.session import materialize, materialize_result
 
 # The bytes of shingle hashes on either side of a tile. Each set counts a little extra, which bounds their number.
 TILE_BYTES = 1_500_000
 _BYTES_PER_SET = 1024
 
+# Sets are dealt into cells by hash, so a cell is planned with room for chance.
+_CELL_FILL = 0.8
+_SHELF_CELLS = 64
+
 _ENTRIES_AT_ONCE = 200_000
 
 
@@ -58,7 +64,7 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int
     """The rows of ``docs``, with all their columns, that have the smallest id in their group of ``jaccard_groups``."""
     docs = one_row_per_id(docs, "doc_id")
     later = jaccard_groups(docs, threshold, width).where(F.col("doc_id") != F.col("component_id"))
-    return join_narrow(docs, later.select("doc_id"), "doc_id", "left_anti")
+    return join_narrow(docs, later.select("doc_id"), "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def _groups(docs: DataFrame, partitioning: Partitioning, width: int, tile_bytes: int) -> DataFrame:
@@ -67,7 +73,7 @@ def _groups(docs: DataFrame, partitioning: Partitioning, width: int, tile_bytes:
 
     sets = _sets(join_narrow(docs, _unsettled(docs, profiles, classes, partitioning, width), "id"), width)
     entries = materialize_result(docs.sparkSession, lambda: _entries_with_company(sets, partitioning), "entries")
-    placed = _placed(entries, _allocate_probes(entries))
+    placed = _placed(entries, _allocate_probes(entries), tile_bytes)
     tiles = with_tiles(placed, F.col("weight"), tile_bytes).join(sets.select("id", "copies", "tokens"), "id")
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -196,18 +202,45 @@ def _allocate_probes(entries: DataFrame) -> DataFrame:
     return materialize(taken.select("id", "weight", F.explode("keys").alias("key")), "probes")
 
 
-def _placed(entries: DataFrame, probes: DataFrame) -> DataFrame:
-    """``cell, id, weight, is_visitor, keys``. A set resides under the most probed of the keys that list it."""
+def _placed(entries: DataFrame, probes: DataFrame, tile_bytes: int) -> DataFrame:
+    """``cell, id, weight, is_visitor, keys``: each sought set in its cell, and each probing set where it must look."""
     key = F.when(F.col("is_deletion"), F.bitwise_not("signature")).otherwise(F.col("signature"))
     demand = materialize(probes.groupBy("key").count(), "probe_demand")
-    sought = look_up(entries.select("id", "weight", key.alias("key")), demand, ["key"])
-    keys = F.collect_list("key").alias("keys")
-    homes = sought.groupBy("id", "weight").agg(F.max(F.struct("count", "key"))["key"].alias("cell"), keys)
-    residents = materialize(homes.withColumn("is_visitor", F.lit(False)), "residents")
-
-    directory = materialize(residents.select(F.explode("keys").alias("key"), "cell").distinct(), "directory")
-    visits = look_up(probes, directory, ["key"]).groupBy("id", "weight", "cell").agg(keys)
-    return residents.unionByName(materialize(visits.withColumn("is_visitor", F.lit(True)), "visits"))
+    residents = _residents(look_up(entries.select("id", "weight", key.alias("key")), demand, ["key"]), tile_bytes)
+
+    # The directory names the 64 cells of a shelf by the bits of one number, so a popular key seldom has several rows.
+    listed = residents.select(F.explode("keys").alias("key"), "shelf", F.expr("shiftleft(1L, place)").alias("places"))
+    places = F.bit_or("places").alias("places")
+    directory = materialize(listed.groupBy("key", "shelf").agg(places), "directory")
+    wanted = F.filter(F.sequence(F.lit(0), F.lit(_SHELF_CELLS - 1)), lambda place: F.bit_get("places", place) == 1)
+    visits = (
+        look_up(probes, directory, ["key"])
+        .groupBy("id", "weight", "shelf")
+        .agg(places, F.collect_list("key").alias("keys"))
+        .select("id", "weight", "shelf", F.explode(wanted).alias("place"), "keys")
+    )
+    visitors = materialize(visits, "visits").withColumn("is_visitor", F.lit(True))
+    everybody = visitors.unionByName(residents.withColumn("is_visitor", F.lit(False)))
+    return everybody.withColumn("cell", F.xxhash64("shelf", "place")).drop("shelf", "place")
+
+
+def _residents(sought: DataFrame, tile_bytes: int) -> DataFrame:
+    """Give each set a cell, as a ``place`` on a ``shelf``. A family fills few cells, and none outgrows a tile.
+
+    A set's anchor is the most probed of its ``keys``. It follows the most probed anchor of any set that it lists.
+    """
+    anchor = F.max(F.struct("count", "key")).alias("anchor")
+    anchored = sought.groupBy("id", "weight").agg(anchor, F.collect_list("key").alias("keys"))
+    anchored = materialize(anchored.withColumn("key", F.col("anchor.key")), "anchored_sets")
+
+    listings = anchored.select(F.explode("keys").alias("key"), "anchor")
+    leaders = listings.groupBy("key").agg(F.max("anchor")["key"].alias("leader"))
+    parts = F.ceil(F.sum("weight").over(Window.partitionBy("leader")) / (_CELL_FILL * tile_bytes))
+    anchors = anchored.groupBy("key").agg(F.sum("weight").alias("weight")).join(leaders, "key")
+    led = look_up(anchored, materialize(anchors.select("key", "leader", parts.alias("parts")), "anchors"), ["key"])
+    part = F.pmod(F.hash("id"), F.col("parts"))
+    shelf, place = F.xxhash64("leader", quotient(part, _SHELF_CELLS)), (part % _SHELF_CELLS).cast("int")
+    return materialize(led.select("id", "weight", shelf.alias("shelf"), place.alias("place"), "keys"), "residents")
 
 
 def _verify_tile(tile: pa.Table, partitioning: Partitioning) -> pa.Table:
