@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterlake.operators.skew import look_up
@@ -56,6 +58,22 @@ def join_narrow(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner"
     return wide.join(F.broadcast(narrow) if narrow.count() <= NARROW_BROADCAST_ROWS else narrow, key, how)
 
 
+def with_running_sum(
+    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` up to each row under its non-null ``keys``.
+
+    ``rows`` are read twice, and have a ``lane`` that never falls along ``order``. Each lane of a group is summed on its
+    own, starting from the total of the lanes before it, so a group of any size is shared among tasks.
+    """
+    lane, total = [*keys, "lane"], F.col("_total")
+    ahead = F.sum(total).over(Window.partitionBy(*keys).orderBy("lane")) - total
+    starts = rows.groupBy(lane).agg(F.sum(amount).alias("_total")).select(*lane, ahead.alias("_ahead"))
+    so_far = Window.partitionBy(lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = rows.join(starts.hint("shuffle_hash"), lane)
+    return started.withColumn(name, F.col("_ahead") + F.sum(amount).over(so_far)).drop("lane", "_ahead")
+
+
 def with_tiles(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
     """Add ``tile``, so that each visitor of a ``cell`` meets each of its residents in exactly one tile.
 

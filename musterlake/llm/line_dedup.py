@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterlake.functions.numbers import quotient
 from musterlake.functions.values import once
-from musterlake.llm.frames import fingerprint, id_and_text, one_row_per_id
+from musterlake.llm.frames import fingerprint, id_and_text, one_row_per_id, with_running_sum
 from musterlake.llm.suffix_array import suffix_array
-from musterlake.operators.ordered import order_groups
 from musterlake.schemas import quoted
-from musterlake.session import materialize, materialize_result
+from musterlake.session import materialize, materialize_result, shuffle_partitions
 
 MIN_RUN_CHARS = 50
 _OUTER_SPACE = " \t\r"
@@ -93,7 +93,9 @@ def _later_runs(stretches: DataFrame, min_chars: int) -> DataFrame:
 
     # All copies of a listed run are listed too, and stand together. A shorter common prefix opens the next interval.
     opens = (F.col("lcp") < F.col("lines")).cast("long")
-    numbered = order_groups(runs, ["symbol", "lines"], ["rank"]).with_sums({"interval": opens}).rows
+    lane_ranks = (runs.agg(F.max("rank")).first()[0] or 0) // shuffle_partitions(runs.sparkSession) + 1
+    in_lanes = runs.withColumn("lane", quotient("rank", lane_ranks))
+    numbered = with_running_sum(in_lanes, "interval", opens, ["symbol", "lines"], ["rank"])
     numbered, interval = materialize(numbered.drop("rank", "lcp"), "intervals"), ["symbol", "lines", "interval"]
     earliest = numbered.groupBy(*interval).agg(F.min("place").alias("place"))
     return numbered.join(earliest, ["place", "lines"], "left_anti").select("place.*", "lines")

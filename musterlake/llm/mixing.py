@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterlake.functions.numbers import quotient
-from musterlake.llm.frames import id_and_text, one_row_per_id
+from musterlake.llm.frames import id_and_text, one_row_per_id, with_running_sum
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.skew import look_up
 from musterlake.schemas import quoted
-from musterlake.session import materialize
+from musterlake.session import materialize, shuffle_partitions
 
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -200,7 +200,8 @@ def _draws(quotas: DataFrame, block_words: int, shard_blocks: int, seed: int) ->
 def _blocks(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The parts of documents that make up each block of each source."""
     shuffled = sizes.where(F.col("size") > 0).withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-    laid = order_groups(shuffled, ["origin"], ["lot", "doc_id"]).with_sums({"end": F.col("size")}).rows
+    lane = F.shiftright("lot", 64 - shuffle_partitions(sizes.sparkSession).bit_length())
+    laid = with_running_sum(shuffled.withColumn("lane", lane), "end", F.col("size"), ["origin"], ["lot", "doc_id"])
     begin, end = F.col("end") - F.col("size"), F.col("end")
     touched = F.sequence(quotient(begin, block_words), quotient(end - 1, block_words))
     block_start = F.col("block") * block_words
