@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterlake.functions.numbers import quotient
+from musterlake.functions.values import once
 from musterlake.llm.frames import id_and_text, one_row_per_id, with_running_sum
 from musterlake.operators.ordered import order_groups
 from musterlake.operators.skew import look_up
@@ -103,13 +104,16 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         spans.withColumn("skipped", skipped)
         .groupBy("doc_id", "epoch", "skipped")
         .agg(F.min("start").cast("int").alias("start"), F.sum("length").cast("int").alias("length"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("epoch", "start", "length"))).alias("stretches"))
         .join(mix.sizes.select("doc_id", "size"), "doc_id")
     )
     rows = one_row_per_id(docs, "doc_id").select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
-    words = F.regexp_extract_all("row.text", F.lit(f"{NOT_SPACE}+{SPACE}*"), 0)
-    part = F.array_join(F.slice(words, F.col("start") + 1, F.col("length")), "")
-    text = F.when(F.col("length") == F.col("size"), F.col("row.text")).otherwise(part)
-    return rows.join(stretches, "doc_id").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    texts = F.explode(_cut_out(F.col("row.text"), F.col("size"), F.col("stretches"))).alias("text")
+    # The other columns are set apart first, or each stretch would carry a copy of the whole text.
+    joined = rows.join(stretches, "doc_id").withColumn("others", F.col("row").withField("text", F.lit("")))
+    row = F.col("others").withField("text", F.col("text"))
+    return joined.select("others", texts).select(row.alias("row")).select("row.*")
 
 
 def permuted(index: Column, count: Column, key: Column) -> Column:
@@ -122,6 +126,20 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
 
 
+def _cut_out(text: Column, size: Column, stretches: Column) -> Column:
+    """The text of each stretch. A text is split into words once, and not at all if it is only taken whole."""
+
+    def parts(words: Column) -> Column:
+        def part(stretch: Column) -> Column:
+            joined = F.array_join(F.slice(words, stretch["start"] + 1, stretch["length"]), "")
+            return F.when(stretch["length"] == size, text).otherwise(joined)
+
+        return F.transform(stretches, part)
+
+    is_cut = F.array_min(stretches["length"]) < size
+    return once(F.when(is_cut, F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+{SPACE}*"), 0)), parts)
+
+
 def _with_sums(
     rows: DataFrame, order: Sequence[str], running: Mapping[str, Column], whole: Mapping[str, Column] | None = None
 ) -> DataFrame:

@@ -82,6 +82,17 @@ def test_odd_rows(spark):
     assert mixed.columns == docs.columns and sorted(row["text"] for row in records(mixed)) == [" x y "] * 2 + [long] * 2
 
 
+def test_a_long_text_is_taken_once_whole_and_once_in_many_stretches(spark):
+    long = " ".join(map(str, range(200_000)))
+    docs = table(spark, [(1, long, "a")])
+    mix = mix_sources(docs, cycled_weights(docs, (1,)), volume=1.5, block_words=16)
+    *stretches, whole = sorted((row["text"] for row in records(mixed_documents(docs, mix))), key=len)
+    numbers = [list(map(int, stretch.split())) for stretch in stretches]
+    assert whole == long and len(stretches) > 2000
+    assert all(run == list(range(run[0], run[-1] + 1)) for run in numbers)
+    assert sum(map(len, numbers)) == len({number for run in numbers for number in run}) == 100_000
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, [])
     mix = mix_sources(docs, cycled_weights(docs, (1,)))
