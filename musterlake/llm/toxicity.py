@@ -127,20 +127,26 @@ class Matcher:
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, base: Lexicon = ENGLISH, *, sample_size: int = SAMPLE_SIZE
+    docs: DataFrame,
+    labels: DataFrame,
+    base: Lexicon = ENGLISH,
+    *,
+    sample_size: int = SAMPLE_SIZE,
+    max_terms: int = MAX_LEARNED_TERMS,
 ) -> Lexicon:
     """Extend ``base`` with the words and stems that mark toxic documents among at most ``sample_size`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``. A term is taken if it is far likelier in toxic text than in clean text, by
     more than chance would give among so many candidates. Its weight follows from the toxic share of its uses, and so
-    does a discount for words of ``base`` that are harmless in this corpus. Without both toxic and clean examples,
-    ``base`` stays as it is.
+    does a discount for words of ``base`` that are harmless in this corpus. Every task gets the lexicon, so only the
+    ``max_terms`` best attested are added. Without both toxic and clean examples, ``base`` stays as it is.
     """
     with short_lived_intermediates(docs.sparkSession):
-        return Lexicon(_learned_terms(labelled_sample(docs, labels, sample_size), base.terms), base.exceptions)
+        sample = labelled_sample(docs, labels, sample_size)
+        return Lexicon(_learned_terms(sample, base.terms, max_terms), base.exceptions)
 
 
-def _learned_terms(sample: DataFrame, given: Mapping[str, float]) -> Mapping[str, float]:
+def _learned_terms(sample: DataFrame, given: Mapping[str, float], max_terms: int) -> Mapping[str, float]:
     toxic = materialize(_original_uses(sample.where("label = 1")), "toxic_words")
     in_clean = _folded_words(sample.where("label = 0")).select(F.explode(F.array_distinct("words")).alias("word"))
     clean = materialize(in_clean.groupBy("word").count(), "clean_words")
@@ -161,7 +167,7 @@ def _learned_terms(sample: DataFrame, given: Mapping[str, float]) -> Mapping[str
     is_general = F.col("words") >= F.when(F.col("term").endswith("*"), MIN_WORDS_PER_STEM).otherwise(1)
     candidates = counted.where((F.col("documents") >= MIN_TOXIC_DOCUMENTS) & is_general & is_telling)
     chosen = candidates.where(evidence >= math.log(toxic_total)).orderBy(evidence.desc(), "term")
-    learned = dict(chosen.limit(MAX_LEARNED_TERMS).select("term", (bad / (bad + good + 1)) ** 2).collect())
+    learned = dict(chosen.limit(max_terms).select("term", (bad / (bad + good + 1)) ** 2).collect())
 
     folder = WordFolder()
     as_counted = {term: " ".join(folder.words(term)) + "*" * term.endswith("*") for term in given}

@@ -69,6 +69,7 @@ def test_a_learned_lexicon_finds_held_out_abuse_and_is_not_misled_by_copies(spar
     lexicon = learn_lexicon(docs, labels(spark, known))
     assert "grux*" in lexicon.terms and "rarity" not in lexicon.terms and lexicon.terms["clown"] < 0.1
     assert [Matcher(lexicon).score(text)[0] >= 0.3 for text in texts[400:600]] == truth[400:]
+    assert learn_lexicon(docs, labels(spark, known), max_terms=1).terms.keys() - ENGLISH.terms.keys() == {"grux*"}
 
 
 def test_the_labelled_sample_is_bounded_and_ignores_unusable_labels(spark):
