@@ -69,9 +69,14 @@ def look_up(
     return _salted(rows, keys, hot).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def clustered(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
-    """Bring equal values of ``columns`` together for writing. ``row_count`` may be a rough figure."""
-    hot = _hot_keys(rows, columns, row_count, MIN_SPLIT_CLUSTER_ROWS)
+def clustered(
+    rows: DataFrame, columns: Sequence[str], row_count: int, *, keys_as_in: DataFrame | None = None
+) -> DataFrame:
+    """Bring equal values of ``columns`` together for writing. ``row_count`` may be a rough figure.
+
+    Large clusters can be sought in ``keys_as_in``, a frame with about the same values that is cheaper to read.
+    """
+    hot = _hot_keys(rows if keys_as_in is None else keys_as_in, columns, row_count, MIN_SPLIT_CLUSTER_ROWS)
     if hot is None:
         return rows.hint("rebalance", *columns).sortWithinPartitions(*columns)
     return _salted(rows, columns, hot).hint("rebalance", *columns, _SALT).drop(_SALT).sortWithinPartitions(*columns)

@@ -106,8 +106,11 @@ def stage_silver(
     The rows replace silver, or are added to it if they are a stream's batch. A broken fail rule raises
     before anything is written. Returns the new rows as stored.
     """
-    enforced = enforce(enrich_employees(bronze, clock), _standing_rules(clock) if rules is None else rules)
-    rows = clustered(silver_rows(bronze, clock) if rules is None else enforced.kept, CLUSTER_COLUMNS, enforced.checked)
+    enriched = enrich_employees(bronze, clock)
+    enforced = enforce(enriched, _standing_rules(clock) if rules is None else rules)
+    kept = silver_rows(bronze, clock) if rules is None else enforced.kept
+    # Sampling before the drop rules reads only the two cluster columns, and not all that the rules check.
+    rows = clustered(kept, CLUSTER_COLUMNS, enforced.checked, keys_as_in=enriched)
     write = draft.replace if batch_id is None else draft.append
     stored, _ = run_together(
         bronze.sparkSession,

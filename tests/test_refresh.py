@@ -5,18 +5,21 @@ from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from musterlake.clock import RunClock
+from musterlake.operators import skew
 from musterlake.operators.expectations import RuleViolation
 from musterlake.plans.bronze import BRONZE
 from musterlake.plans.gold import ALL_REPORTS, SUMMARY
 from musterlake.plans.maintenance import recluster, roll_over, silver_recluster
 from musterlake.plans.refresh import REFRESH_LOG, refresh
-from musterlake.plans.silver import CLUSTER_COLUMNS, RULE_COUNTS, SILVER, silver_rows
+from musterlake.plans.silver import CLUSTER_COLUMNS, RULE_COUNTS, SILVER, silver_rows, stage_silver
+from musterlake.session import materialize
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import Warehouse
 from musterlake.statements import statement
-from tests.helpers import CLOCK, assert_same_rows, employee, frame, query, records, runs
+from tests.helpers import CLOCK, assert_same_rows, employee, frame, plan_of, query, records, runs
 
 PUBLISHED = [BRONZE, SILVER, *[report.table for report in ALL_REPORTS]]
 
@@ -41,6 +44,20 @@ def test_a_refresh_is_described_clustered_and_repeatable(spark, warehouse, awkwa
     assert_clustered(second.read(SILVER))
 
 
+def test_large_clusters_are_found_by_reading_only_their_columns(spark, warehouse, monkeypatch):
+    samples, sample_slices = {}, skew.sample_slices
+
+    def sample_and_note(rows, keys, *rest):
+        samples[tuple(keys)] = sampled = sample_slices(rows, keys, *rest)
+        return sampled
+
+    monkeypatch.setattr(skew, "sample_slices", sample_and_note)
+    people = frame(spark, [employee(), employee(salary=0.0)])
+    copies = people.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60_000)))).drop("copy")
+    assert stage_silver(warehouse.draft(), materialize(copies, "bronze"), CLOCK).count() == 60_000
+    assert "ReadSchema: struct<department:string,status:string>" in plan_of(samples[CLUSTER_COLUMNS][0])
+
+
 def test_a_bad_id_fails_the_run_even_on_a_dropped_row_and_changes_no_table(spark, warehouse):
     good = refresh(warehouse, frame(spark, [employee(), employee(" ")]), CLOCK)
     for months, bad_row in enumerate([employee(""), employee(None, salary=0.0, first_name=None)], start=1):
