@@ -6,6 +6,8 @@ interval in which the longest common prefix stays at least as long as the run. T
 
 A maximal repeat is covered by its shortest qualifying runs from each start and to each end, so only their intervals
 are listed, about two per line. Texts are shuffled once, to meet their deletions.
+
+Short runs, such as headers and footers, need no index: if a run is frequent, so is each of its lines.
 """
 
 from __future__ import annotations
@@ -20,17 +22,23 @@ from musterlake.llm.suffix_array import suffix_array
 from musterlake.schemas import quoted
 from musterlake.session import materialize, materialize_result, shuffle_partitions
 
+# A repeat is taken for chance only if it is both shorter and rarer than this.
 MIN_RUN_CHARS = 50
+MIN_COPIES = 5
+
 _OUTER_SPACE = " \t\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_copies: int = MIN_COPIES) -> DataFrame:
     """Delete from ``text`` every run of lines, of ``min_chars`` characters or more, that also starts earlier.
 
+    A line that occurs ``min_copies`` times or more loses its later copies however short it is, unless it is blank. With
+    ``min_copies=2``, only blank lines are left to repeat.
+
     Earlier means under a smaller ``doc_id``, or further up in the same text. Lines are compared without their outer
-    spaces, tabs and carriage returns, and each counts one character for its end. A short line thus goes only as part of
-    a longer run, and the first occurrence of a line always stays. Adds ``removed_lines`` and ``removed_runs``, whose
-    ``start`` and exclusive ``end`` number the original lines from 0.
+    spaces, tabs and carriage returns, and each counts one character for its end. A blank or rare short line thus goes
+    only as part of a longer run, and the first occurrence of a line always stays. Adds ``removed_lines`` and
+    ``removed_runs``, whose ``start`` and exclusive ``end`` number the original lines from 0.
 
     A null or empty text stays as it is, a long one is read to its end, and a text that loses all its lines becomes
     empty. Rows without an id are left out, and rows that share one count once. Other columns are kept, unless named
@@ -38,8 +46,11 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     """
     if min_chars < 2:
         raise ValueError("a run must have at least 2 characters, counting its line ends")
+    if min_copies < 2:
+        raise ValueError("a repeated line has at least 2 copies, counting the first")
     docs = one_row_per_id(docs, "doc_id")
-    runs = materialize_result(docs.sparkSession, lambda: _runs_to_remove(id_and_text(docs), min_chars), "later_runs")
+    texts = id_and_text(docs)
+    runs = materialize_result(docs.sparkSession, lambda: _runs_to_remove(texts, min_chars, min_copies), "later_runs")
 
     rows = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
     removed = F.coalesce("runs", F.array())
@@ -49,18 +60,41 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     return rows.join(runs.hint("shuffle_hash"), "doc_id", "left").select(row.alias("row")).select("row.*")
 
 
-def _runs_to_remove(docs: DataFrame, min_chars: int) -> DataFrame:
-    stretches = _recurring_stretches(docs, min_chars)
+def _runs_to_remove(docs: DataFrame, min_chars: int, min_copies: int) -> DataFrame:
+    lines = _line_ids(docs)
+    stretches = _recurring_stretches(lines, min_chars)
     whole = stretches.where(~F.col("is_first")).select("sequence.*", F.size("symbols").alias("lines"))
-    return _merged(whole.unionByName(_later_runs(stretches.where("is_first"), min_chars)))
+    long_runs = whole.unionByName(_later_runs(stretches.where("is_first"), min_chars))
+    return _merged(long_runs.unionByName(_later_short_lines(lines, min_chars, min_copies)))
 
 
-def _recurring_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Long enough stretches of recurring lines: where each is (``sequence``), its ``symbols`` and their ``chars``."""
+def _line_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``number`` of every line, the ``high`` and ``low`` half of its id, and its ``chars``."""
     line = F.btrim("line", F.lit(_OUTER_SPACE))
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = split.select("doc_id", "number", fingerprint(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
-    lines = materialize(lines.select("doc_id", "number", "symbol.*", "chars"), "line_ids")
+    return materialize(lines.select("doc_id", "number", "symbol.*", "chars"), "line_ids")
+
+
+def _later_short_lines(lines: DataFrame, min_chars: int, min_copies: int) -> DataFrame:
+    """``doc_id, start, lines`` of the later copies of frequent lines that are neither blank nor a run by themselves."""
+    # The copies of a line are dealt into lanes, so that a footer on every page is shared among tasks.
+    lane = F.pmod(F.xxhash64("doc_id", "number"), F.lit(shuffle_partitions(lines.sparkSession))).alias("lane")
+    place = F.struct("doc_id", F.col("number").alias("start")).alias("place")
+    short = lines.where(F.col("chars").between(2, min_chars - 1)).select("high", "low", lane, place)
+    keys, all_lanes = ["high", "low", "lane"], Window.partitionBy("high", "low")
+    frequent = (
+        short.groupBy(keys)
+        .agg(F.count("*").alias("copies"), F.min("place").alias("first"))
+        .select(*keys, F.sum("copies").over(all_lanes).alias("copies"), F.min("first").over(all_lanes).alias("first"))
+        .where(F.col("copies") >= min_copies)
+    )
+    later = short.join(frequent.hint("shuffle_hash"), keys).where(F.col("place") > F.col("first"))
+    return later.select("place.*", F.lit(1).alias("lines"))
+
+
+def _recurring_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
+    """Long enough stretches of recurring lines: where each is (``sequence``), its ``symbols`` and their ``chars``."""
     # Single lines are taken out by their place. A join on the line itself would bring all copies of one to one task.
     place = ["doc_id", "number"]
     counted = lines.groupBy("high", "low").agg(*[F.min(name).alias(name) for name in place], F.count("*").alias("n"))

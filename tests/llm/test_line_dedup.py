@@ -1,20 +1,25 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
 
-from musterlake.llm.line_dedup import remove_repeated_lines
+from musterlake.llm.line_dedup import MIN_COPIES, remove_repeated_lines
 from musterlake.llm.suffix_array import suffix_array
 from musterlake.session import small_frame
 from tests.helpers import records
 from tests.llm.helpers import by_id, documents, with_clashing_columns, with_ids
 
 
-def brute_force(texts: dict[int, str | None], min_chars: int) -> dict[int, str | None]:
-    """Walk every suffix through a trie of all earlier ones, and delete the longest match if it is long enough."""
+def brute_force(texts: dict[int, str | None], min_chars: int, min_copies: int = MIN_COPIES) -> dict[int, str | None]:
+    """Walk every suffix through a trie of all earlier ones, and delete the longest match if it is long enough.
+
+    Of a shorter match, the first line goes if it is frequent and not blank.
+    """
     trie, kept = {}, {}
+    copies = Counter(line.strip(" \t\r") for text in texts.values() for line in (text or "").split("\n"))
     for key, text in sorted(texts.items()):
         lines = [] if text is None else text.split("\n")
         plain, removed = [line.strip(" \t\r") for line in lines], set()
@@ -25,6 +30,8 @@ def brute_force(texts: dict[int, str | None], min_chars: int) -> dict[int, str |
                 node = node.setdefault(line, {})
             if sum(len(line) + 1 for line in plain[start:end]) >= min_chars:
                 removed.update(range(start, end))
+            elif end > start and plain[start] and copies[plain[start]] >= min_copies:
+                removed.add(start)
         kept[key] = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
     return kept
 
@@ -47,8 +54,8 @@ def test_the_suffix_array_and_its_common_prefixes_match_sorting(spark):
     assert [tuple(row.values()) for row in found] == expected
 
 
-@pytest.mark.parametrize("min_chars", [7, 19])
-def test_random_texts_match_brute_force(spark, min_chars):
+@pytest.mark.parametrize("min_chars, min_copies", [(7, 10**9), (19, 10**9), (19, MIN_COPIES)])
+def test_random_texts_match_brute_force(spark, min_chars, min_copies):
     chance = random.Random(min_chars)
     common = ["", "a", "a", "a", " a\r", "bb", "cccc", "a line that is long by itself"]
 
@@ -57,8 +64,20 @@ def test_random_texts_match_brute_force(spark, min_chars):
 
     texts = ["\n".join(line() for _ in range(chance.randint(0, 25))) for _ in range(120)]
     texts = chance.sample(texts + texts[:1] * 60 + ["a\n" * 14], 181)
-    found = remove_repeated_lines(documents(spark, texts), min_chars)
-    assert cleaned(found) == brute_force(dict(enumerate(texts)), min_chars)
+    found = remove_repeated_lines(documents(spark, texts), min_chars, min_copies)
+    assert cleaned(found) == brute_force(dict(enumerate(texts)), min_chars, min_copies)
+
+
+def test_short_headers_and_footers_go_but_blank_lines_and_rare_repeats_stay(spark):
+    # These pages are made up for this test.
+    first = "title\nintro\nHome\nstory\nYes.\nend\nContact\nLegal"
+    pages = [f" Home\r\ntop {n}\n\nbottom {n}\nContact\nLegal" for n in range(4)]
+    book = "\n".join(f"Draft\npage {n}" for n in range(5))
+    answers = [f"question {n}\nYes." for n in range(3)]
+    found = cleaned(remove_repeated_lines(documents(spark, [first, *pages, book, *answers])))
+
+    bodies = [f"top {n}\n\nbottom {n}" for n in range(4)]
+    assert found == dict(enumerate([first, *bodies, "Draft\npage 0\npage 1\npage 2\npage 3\npage 4", *answers]))
 
 
 def test_odd_rows(spark):
