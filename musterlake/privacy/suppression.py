@@ -1,24 +1,24 @@
 """The dashboard cube without the cells from which a few people's pay could be read or worked out.
 
-Spark reduces silver to the cube, and to a few ids per cell that show whether it is small. Which further cells must go
-depends only on that outline, whose size follows the labels in use and not the rows. It is decided in two steps. No
+Silver is reduced to the cube, and to a few ids per cell that show whether it is small. Which further cells must go
+depends only on that outline, which stays in DataFrames however many labels are in use. It is decided in two steps. No
 subtraction within one split may leave a small remainder, and an audit by linear algebra then closes every longer way.
+
+A ``cell`` is a struct of the cube's filters, in which null stands for all values.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
 from itertools import product
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterlake.analytics.dashboard import CUBE_FILTERS, filter_cube
-from musterlake.operators.linear import conjugate_gradients
+from musterlake.operators.skew import look_up
 from musterlake.plans.silver import read_silver, with_finite_pay
-from musterlake.session import small_frame
+from musterlake.privacy.audit import unmoved
+from musterlake.session import materialize, materialize_result
 from musterlake.sources.warehouse import Table, Warehouse
 
 PUBLIC_CUBE = Table(
@@ -27,24 +27,15 @@ PUBLIC_CUBE = Table(
 
 MIN_GROUP_SIZE = 5
 
-# A cube with more combinations of all filters than this is no dashboard, and is refused.
-MAX_FINEST_CELLS = 500_000
-
-# Far above the rounding left by the audit, and far below the leeway of any cell that has some.
-_NO_LEEWAY = 1e-5
-_AUDIT_TOLERANCE = 1e-11
-
-Cell = tuple[str | None, ...]
+# Among this many safe cells, one may stay unmoved by chance. The rest are then audited again before anything is hidden.
+_MANY_CLEARED = 5_000
 
 
 def protected_cube(silver: DataFrame, min_size: int = MIN_GROUP_SIZE) -> DataFrame:
     """``filter_cube`` with ``is_small`` and ``suppressed``, and with nulls for the figures of suppressed cells."""
     if min_size < 1:
         raise ValueError("the smallest allowed group must have at least one member")
-    outline = Outline(_some_members(with_finite_pay(silver), min_size), min_size)
-    verdicts = zip(outline.cells, outline.is_small.tolist(), outline.suppressed().tolist())
-    labels = ", ".join(f"{name}: string" for name in CUBE_FILTERS)
-    flags = small_frame(silver.sparkSession, verdicts, f"cell struct<{labels}>, is_small boolean, suppressed boolean")
+    flags = materialize_result(silver.sparkSession, lambda: _flags(with_finite_pay(silver), min_size), "cell_flags")
 
     cube = filter_cube(silver)
     figures = [F.when(~F.col("suppressed"), F.col(name)).alias(name) for name in cube.columns[len(CUBE_FILTERS) :]]
@@ -52,95 +43,84 @@ def protected_cube(silver: DataFrame, min_size: int = MIN_GROUP_SIZE) -> DataFra
     return flagged.select(*CUBE_FILTERS, "is_small", "suppressed", *figures)
 
 
-def _some_members(silver: DataFrame, count: int) -> dict[Cell, list[int]]:
+def _flags(silver: DataFrame, min_size: int) -> DataFrame:
+    """``cell, is_small, suppressed`` for every occupied cell."""
+    above = [_opened("finest", *names) for names in product(*[(name, None) for name in CUBE_FILTERS])]
+    members = _some_members(silver, min_size).withColumn("cell", F.explode(F.array(*above)))
+    members = materialize(members, "cell_members")
+    covers = members.where("place = 1").select("finest", "cell")
+
+    is_small = (F.count_distinct("member") < min_size).alias("is_small")
+    cells = members.groupBy("cell").agg(is_small, F.count_if(F.col("place") == 1).alias("size"))
+    cells = materialize(cells.withColumn("suppressed", F.col("is_small")), "cells")
+    small = cells.where("is_small").select("cell")
+    small_members = materialize(look_up(members, small, ["cell"]).select("cell", "member"), "small_members")
+    for name in CUBE_FILTERS:
+        cells = _hiding(cells, _beside_small_remainders(cells, small_members, name, min_size))
+
+    # Hiding more never exposes a cell, so one that has moved once is cleared for good.
+    suspects, left, seed = small, small.count(), 0
+    while left:
+        suspects = unmoved(suspects, cells, covers, seed)
+        before, left, seed = left, suspects.count(), seed + 1
+        if left and before - left < _MANY_CLEARED:
+            cells = _hiding(cells, _around(suspects, cells, covers))
+    return cells.select("cell", "is_small", "suppressed")
+
+
+def _some_members(silver: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` hashed ids of each finest cell, which is enough to tell if any union of cells has that many."""
     members = silver.select(*CUBE_FILTERS, F.xxhash64("employee_id").alias("member")).distinct()
     place = F.row_number().over(Window.partitionBy(*CUBE_FILTERS).orderBy("member"))
     few = members.withColumn("place", place).where(F.col("place") <= count)
-    cells = few.groupBy(*CUBE_FILTERS).agg(F.collect_list("member")).take(MAX_FINEST_CELLS + 1)
-    if len(cells) > MAX_FINEST_CELLS:
-        raise ValueError(f"the cube has more than {MAX_FINEST_CELLS} cells; one of {CUBE_FILTERS} must be free text")
-    return {tuple(labels): ids for *labels, ids in cells}
-
-
-class Outline:
-    """All cells of a cube, and which of them lie over each finest cell. None in a cell stands for all values."""
-
-    def __init__(self, members: Mapping[Cell, Sequence[int]], min_size: int) -> None:
-        self._min_size = min_size
-        numbers: dict[Cell, int] = {}
-        self._members: dict[int, set[int]] = defaultdict(set)
-        covers = []
-        for finest in sorted(members):
-            above = product(*[(label, None) for label in finest])
-            covers.append([numbers.setdefault(cell, len(numbers)) for cell in above])
-            for number in covers[-1]:
-                if len(self._members[number]) < min_size:
-                    self._members[number].update(members[finest])
-
-        self.cells, self._numbers = list(numbers), numbers
-        self.is_small = np.array([len(self._members[number]) < min_size for number in range(len(numbers))], bool)
-        self._covers = np.array(covers, int).reshape(len(covers), 2 ** len(CUBE_FILTERS))
-        # The more finest cells a cell sums up, the more a reader misses it.
-        openness = np.array([cell.count(None) for cell in self.cells])
-        self._worth = self._totals(np.ones(len(covers))) + openness / (len(CUBE_FILTERS) + 1)
-
-    def suppressed(self) -> np.ndarray:
-        hidden = self.is_small.copy()
-        self._hide_beside_small_remainders(hidden)
-        while (exposed := self.is_small & (np.abs(self._leeway(hidden)) < _NO_LEEWAY)).any():
-            self._hide_around(np.flatnonzero(exposed), hidden)
-        return hidden
-
-    def _splits(self) -> dict[tuple[int, int], list[int]]:
-        """For each cell and each filter that it leaves open, its parts."""
-        splits = defaultdict(list)
-        for number, cell in enumerate(self.cells):
-            for axis in (axis for axis, label in enumerate(cell) if label is not None):
-                splits[self._numbers[(*cell[:axis], None, *cell[axis + 1 :])], axis].append(number)
-        return splits
-
-    def _hide_beside_small_remainders(self, hidden: np.ndarray) -> None:
-        """One pass is enough: a cell hidden here is not small, so it cannot leave a small remainder elsewhere."""
-        for (whole, _), parts in sorted(self._splits().items(), key=lambda split: self._worth[split[0][0]]):
-            remainder = set().union(*(self._members[part] for part in parts if hidden[part]))
-            if not hidden[whole] and 0 < len(remainder) < self._min_size:
-                hidden[min((cell for cell in (*parts, whole) if not hidden[cell]), key=self._worth.__getitem__)] = True
-
-    def _hide_around(self, exposed: np.ndarray, hidden: np.ndarray) -> None:
-        """For each exposed cell, hide the least valuable shown cell that overlaps it, other than the grand total.
-
-        Once there is no such cell, it needs company under the total, so cells are hidden over whatever has fewest left.
-        """
-        worth = np.where(hidden, np.inf, self._worth)
-        worth[self._covers[0, -1]] = np.inf
-        cheapest = np.take_along_axis(self._covers, worth[self._covers].argmin(axis=1)[:, None], axis=1)[:, 0]
-        left = np.isfinite(worth[self._covers]).sum(axis=1)
-        company = cheapest[np.where(left > 0, left, np.inf).argmin()]
-        choices = defaultdict(list)
-        for finest, way in zip(*np.nonzero(np.isin(self._covers, exposed) & (left > 0)[:, None])):
-            choices[self._covers[finest, way]].append(cheapest[finest])
-        hidden[[min(choices[cell], key=worth.__getitem__, default=company) for cell in exposed]] = True
-
-    def _leeway(self, hidden: np.ndarray) -> np.ndarray:
-        """How far each cell's total moves under a random change of pay that leaves every shown total as it is.
-
-        A total that the shown ones determine cannot move. The change is found by conjugate gradients, which take out of
-        random noise all that shown cells would notice.
-        """
-        is_free = hidden[self._covers[:, 0]]
-        finest, way = np.nonzero(is_free[:, None] & ~hidden[self._covers])
-        shown = self._covers[finest, way]
-        sizes = np.bincount(shown)[shown]
-
-        def noticed(change: np.ndarray) -> np.ndarray:
-            return np.bincount(finest, np.bincount(shown, change[finest])[shown] / sizes, len(change))
-
-        noise = np.random.default_rng(0).normal(size=len(is_free)) * is_free
-        return self._totals(noise - conjugate_gradients(noticed, noticed(noise), _AUDIT_TOLERANCE))
-
-    def _totals(self, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(self._covers.ravel(), np.repeat(amounts, self._covers.shape[1]), len(self.cells))
+    return few.select(F.struct(*CUBE_FILTERS).alias("finest"), "member", "place")
+
+
+def _opened(cell: str, *names: str | None) -> Column:
+    """The cell over ``cell`` that leaves the named filters open too."""
+    labels = {name: F.lit(None).cast("string") if name in names else F.col(cell)[name] for name in CUBE_FILTERS}
+    return F.struct(*[label.alias(name) for name, label in labels.items()])
+
+
+def _openness() -> Column:
+    return sum(F.col("cell")[name].isNull().cast("int") for name in CUBE_FILTERS)
+
+
+def _worth() -> Column:
+    """The more finest cells a cell sums up, the more a reader misses it. Its labels settle ties."""
+    return F.struct("size", _openness().alias("openness"), "cell")
+
+
+def _hiding(cells: DataFrame, chosen: DataFrame) -> DataFrame:
+    marked = cells.join(chosen.distinct().withColumn("chosen", F.lit(True)), "cell", "left")
+    return materialize(marked.withColumn("suppressed", F.coalesce("chosen", "suppressed")).drop("chosen"), "cells")
+
+
+def _beside_small_remainders(cells: DataFrame, small_members: DataFrame, name: str, min_size: int) -> DataFrame:
+    """The least valuable shown part of each shown cell whose split by the filter ``name`` leaves a small remainder.
+
+    One pass is enough: a cell hidden here is not small, so it cannot leave a small remainder elsewhere.
+    """
+    whole, is_part = _opened("cell", name).alias("whole"), F.col("cell")[name].isNotNull()
+    remainders = small_members.where(is_part).groupBy(whole).agg(F.count_distinct("member").alias("people"))
+    splits = cells.where("NOT is_small").groupBy(whole).agg(
+        F.bool_or("suppressed").alias("is_safe"), F.min_by("cell", F.when(is_part, _worth())).alias("cell")
+    )
+    return splits.where("NOT is_safe").join(remainders.where(F.col("people") < min_size), "whole").select("cell")
+
+
+def _around(exposed: DataFrame, cells: DataFrame, covers: DataFrame) -> DataFrame:
+    """For each exposed cell, the least valuable shown cell that overlaps it, other than the grand total.
+
+    Once there is no such cell, it needs company under the total, so cells are hidden over whatever has fewest left.
+    """
+    shown = cells.where(~F.col("suppressed") & (_openness() < len(CUBE_FILTERS)))
+    offers = look_up(covers, shown.select("cell", _worth().alias("worth")), ["cell"]).groupBy("finest")
+    offers = materialize(offers.agg(F.min("worth").alias("worth"), F.count("*").alias("left")), "offers")
+    company = offers.agg(F.min_by("worth", F.struct("left", "finest"))).scalar()
+    choices = look_up(covers, exposed, ["cell"]).join(offers, "finest", "left")
+    cheapest = choices.groupBy("cell").agg(F.min("worth").alias("cheapest"))
+    return cheapest.select(F.coalesce("cheapest", company)["cell"].alias("cell"))
 
 
 def small_group_suppression(spark: SparkSession, data_dir: str) -> DataFrame:

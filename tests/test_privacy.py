@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from musterlake.analytics.dashboard import CUBE_FILTERS
 from musterlake.plans.current import merge_batch
@@ -15,8 +16,9 @@ from musterlake.plans.gold import SUMMARY
 from musterlake.plans.history import HISTORY, merge_history
 from musterlake.plans.refresh import refresh
 from musterlake.plans.silver import silver_rows
+from musterlake.privacy import audit
 from musterlake.privacy.erasure import erase_employees
-from musterlake.privacy.suppression import Outline, protected_cube, small_group_suppression
+from musterlake.privacy.suppression import protected_cube, small_group_suppression
 from musterlake.session import small_frame
 from musterlake.sources.warehouse import Table, Warehouse
 from musterlake.statements import statement
@@ -83,15 +85,43 @@ def test_no_small_group_can_be_read_or_derived_from_the_published_cube(result, d
     assert np.linalg.norm(unexplained, axis=0).min() > 1e-3
 
 
-def test_a_lone_small_cell_in_a_full_cube_is_protected_without_losing_the_grand_total():
+def test_a_lone_small_cell_in_a_full_cube_is_protected_without_losing_the_grand_total(spark):
     cells = list(product("abc", repeat=3))
-    outline = Outline({cell: range(9 * n, 9 * n + (5 if n else 1)) for n, cell in enumerate(cells)}, 5)
-    shown = [cell for cell, is_hidden in zip(outline.cells, outline.suppressed()) if not is_hidden]
+    members = {cell: range(9 * n, 9 * n + (5 if n else 1)) for n, cell in enumerate(cells)}
+    staff = [employee(f"E{n}", **dict(zip(CUBE_FILTERS, cell))) for cell, ids in members.items() for n in ids]
+    cube = protected_cube(silver_rows(frame(spark, staff), CLOCK))
+    shown = [row[:3] for row in cube.where("NOT suppressed").collect()]
     known = [[all(label in (own, None) for label, own in zip(cell, each)) for each in cells] for cell in shown]
     assert np.linalg.matrix_rank([*known, np.eye(27)[0]]) == np.linalg.matrix_rank(np.array(known, float)) + 1
     assert (None, None, None) in shown and len(shown) > 45
 
 
+def test_a_cube_of_free_text_labels_is_protected_without_collecting_its_cells(spark, monkeypatch):
+    silver = silver_rows(frame(spark, [employee(f"E{n}", department=f"team {n}") for n in range(300)]), CLOCK)
+    collect = type(silver).collect
+
+    def collect_a_few(rows) -> list:
+        assert len(found := collect(rows)) <= 2
+        return found
+
+    monkeypatch.setattr(type(silver), "collect", collect_a_few)
+    kinds = protected_cube(silver).groupBy(F.isnull("department"), "is_small", "suppressed", "employee_count").count()
+    assert set(kinds.collect()) == {(False, True, True, None, 4 * 300), (True, False, False, 300, 4)}
+
+
+@pytest.mark.parametrize("block_cells", [2, audit.BLOCK_CELLS])
+def test_the_audit_finds_a_cell_that_takes_several_subtractions_to_derive(spark, monkeypatch, block_cells):
+    monkeypatch.setattr(audit, "BLOCK_CELLS", block_cells)
+    # Pay can circle within either square, but not through the one cell that links them.
+    hidden = [*product("ab", "wx"), *product("cd", "yz"), ("b", "y")]
+    pairs = [(finest, cell) for finest in hidden for cell in product(*[(label, None) for label in finest])]
+    labels = "struct<department: string, location: string>"
+    covers = small_frame(spark, pairs, f"finest {labels}, cell {labels}")
+    cells = small_frame(spark, {(cell, cell in hidden) for _, cell in pairs}, f"cell {labels}, suppressed boolean")
+    exposed = audit.unmoved(cells.where("suppressed").select("cell"), cells, covers, seed=0)
+    assert [tuple(row.cell) for row in exposed.collect()] == [("b", "y")]
+
+
 def test_the_smallest_allowed_group_is_a_parameter(spark):
     staff = [employee(f"{name}{n}", department=name) for name, size in zip("ABC", (2, 3, 9)) for n in range(size)]
     silver = silver_rows(frame(spark, staff * 2), CLOCK)
