@@ -14,7 +14,7 @@ from musterlake.operators.skew import look_up
 from musterlake.plans.feed import CHANGE_ORDER, is_delete
 from musterlake.plans.latest import LatestRows
 from musterlake.session import materialize, short_lived_intermediates
-from musterlake.sources.compaction import merge_small_folders
+from musterlake.sources.compaction import rewrite_crowded_parts
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import INTERNAL, Draft, Route, Table, Warehouse
 
@@ -84,7 +84,7 @@ def merge_history(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
             rows = revised(versions(arrived), False)
         _add_by_month(draft, HISTORY, rows, F.coalesce(utc_month("valid_to").cast("string"), F.lit(_OPEN)))
     VERSIONS.fold(draft)
-    merge_small_folders(draft, HISTORY_CHANGES.name)
+    rewrite_crowded_parts(draft, HISTORY_CHANGES.name)
     return draft.commit().read(HISTORY)
 
 

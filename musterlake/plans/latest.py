@@ -1,7 +1,7 @@
 """Tables that are only ever appended to, and show each key's latest row.
 
 A change to such a table costs what the changed rows cost, and its tasks follow the data. Readers resolve the keys with
-one aggregate, and superseded rows go whenever folders are merged.
+one aggregate, and superseded rows go when a part has gathered enough folders to be written anew as a whole.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from musterlake.operators.shaping import latest_per_key
 from musterlake.operators.skew import look_up
-from musterlake.sources.compaction import merge_small_folders
+from musterlake.sources.compaction import rewrite_crowded_parts
 from musterlake.sources.warehouse import Draft, Release, Table
 
 
@@ -48,4 +48,4 @@ class LatestRows:
         return self.winners(look_up(rows, employees, ["employee_id"]))
 
     def fold(self, draft: Draft) -> None:
-        merge_small_folders(draft, self.table.name, self.winners)
+        rewrite_crowded_parts(draft, self.table.name, self.winners)

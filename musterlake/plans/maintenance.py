@@ -23,7 +23,7 @@ from musterlake.plans.silver import (
     tenure_columns,
 )
 from musterlake.session import run_together
-from musterlake.sources.compaction import Layout, merge_folders, merge_small_folders, well_sized
+from musterlake.sources.compaction import Layout, merge_folders, rewrite_crowded_parts, well_sized
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import UNNAMED, Draft, Table, Warehouse
 
@@ -96,7 +96,7 @@ def stage_batch(
         _stage_tenure(draft, draft.base.read(BRONZE), clock)
     can_add = totals_are_current(draft)
     added = stage_silver(draft, batch, clock, rules, batch_id)
-    merge_small_folders(draft, SILVER.name, in_clusters)
+    rewrite_crowded_parts(draft, SILVER.name, in_clusters)
     if reports:
         stage_reports(draft, clock, reports, added=added if can_add else None)
 

@@ -25,15 +25,8 @@ def merge_folders(draft: Draft, name: str, part: str, folders: Sequence[str], la
     draft.unlist(table, folders)
 
 
-def merge_small_folders(draft: Draft, name: str, layout: Layout = well_sized) -> None:
-    """In each part that has reached ``MAX_FOLDERS``, merge the smaller half and any others that those outweigh.
-
-    A large folder is left alone until as much again has been added, so a row is rewritten only a few times.
-    """
+def rewrite_crowded_parts(draft: Draft, name: str, layout: Layout = well_sized) -> None:
+    """Read each part that has reached ``MAX_FOLDERS``, and write all of it anew as ``layout`` returns it."""
     for part, folders in draft.listing(name).parts.items():
         if len(folders) >= MAX_FOLDERS:
-            sizes, smallest_first = zip(*sorted((draft.warehouse.folder.size(path), path) for path in folders))
-            taken = len(folders) // 2
-            while taken < len(folders) and sizes[taken] <= sum(sizes[:taken]):
-                taken += 1
-            merge_folders(draft, name, part, smallest_first[:taken], layout)
+            merge_folders(draft, name, part, folders, layout)

@@ -46,9 +46,6 @@ class Folder:
         if self.exists(name) and not self._system.delete(self._at(name), True):
             raise OSError(f"could not remove {self / name}")
 
-    def size(self, name: str) -> int:
-        return self._system.getContentSummary(self._at(name)).getLength()
-
     def has_text(self, name: str) -> bool:
         return self.exists(f"{name}/{_TEXT}")
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from musterlake.clock import Clock, RunClock, reading_of
 from musterlake.operators.expectations import RuleViolation
 from musterlake.session import settings
-from musterlake.sources.compaction import merge_small_folders
+from musterlake.sources.compaction import rewrite_crowded_parts
 from musterlake.sources.warehouse import Draft, Warehouse
 
 BatchStep = Callable[[Draft, DataFrame, int], object]
@@ -57,7 +57,7 @@ def start_stream(
             step(draft, batch, batch_id)
             for table, listing in list(draft.listings.items()):
                 if listing != draft.base.listings.get(table):
-                    merge_small_folders(draft, table)
+                    rewrite_crowded_parts(draft, table)
         draft.progress[name] = batch_id
         draft.commit()
 
