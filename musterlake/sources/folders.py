@@ -21,6 +21,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def mounted_at(self) -> str | None:
+        """The folder's path in the operating system; None if only Hadoop can reach it."""
+        location = self._new_path(self.path).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 

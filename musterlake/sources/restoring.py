@@ -7,9 +7,11 @@ landing folder, which file streams pass over, says which upload each file is and
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ _MANIFEST = "_restored"
 _MANIFEST_SCHEMA = "restored_as string, file_name string, landed_at timestamp"
 
 # A restored file is known by the call that wrote it, the task, and its number within that task.
-_RESTORED_PATH = r"\A(restored-[0-9a-f]{32})/part-0*([0-9]+)-[^/]*-c0*([0-9]+)\.txt\z"
+_RESTORED_PATH = r"\A(restored-[0-9a-f]{32})/part-0*([0-9]+)-(?:[^/]*-)?c0*([0-9]+)\.txt\z"
 
 
 def restore_files(archive: DataFrame, folder: str) -> str:
@@ -47,11 +49,39 @@ def restore_files(archive: DataFrame, folder: str) -> str:
     manifest.hint("rebalance").write.mode("append").parquet(target / _MANIFEST)
 
     text = F.col("file_text")
-    files = dealt.sortWithinPartitions(*order).select(F.left(text, F.length(text) - text.endswith("\n").cast("int")))
-    files.write.option("maxRecordsPerFile", 1).text(target / call, compression="none")
+    body = F.left(text, F.length(text) - text.endswith("\n").cast("int"))
+    if target.mounted_at:
+        name = F.format_string("part-%d-c%d.txt", "task", number)
+        _write_mounted(dealt.select(name.alias("name"), body.cast("binary").alias("body")), target, call)
+    else:
+        files = dealt.sortWithinPartitions(*order).select(body)
+        files.write.option("maxRecordsPerFile", 1).text(target / call, compression="none")
     return target.path
 
 
+def _write_mounted(files: DataFrame, target: Folder, subfolder: str) -> None:
+    """Let the tasks write each ``name, body`` row as a file, and show all files at once by renaming their folder.
+
+    On a mounted file system, Hadoop without its native library starts two ``chmod`` processes for each file, and then
+    moves the files into place one after another. That costs many times more than writing a small upload.
+    """
+    hidden = f"_{subfolder}"
+    target.make(hidden)
+    folder = Path(target.mounted_at, hidden)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A second attempt at the same task only ever replaces a whole file by an equal one.
+        unfinished = folder / f".{uuid4().hex}"
+        for batch in batches:
+            for name, body in zip(batch["name"].to_pylist(), batch["body"]):
+                unfinished.write_bytes((body.as_py() or b"") + b"\n")
+                unfinished.replace(folder / name)
+            yield batch.select(["name"])
+
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    target.move(hidden, subfolder)
+
+
 def with_original_names(lines: DataFrame, folders: Iterable[str], keys_as_in: DataFrame) -> DataFrame:
     """Set ``source_file`` and ``ingestion_timestamp`` of lines whose ``file_key`` is the path of a restored file."""
     spark = lines.sparkSession
