@@ -18,6 +18,9 @@ from musterlake.sources.restoring import with_original_names
 
 READERS = {"csv": (csv_fields, csv_record), "json": (json_fields, json_record)}
 
+# What opening an upload is taken to cost. Spark's own 4 MB would give a task 32 files at most, however small.
+OPEN_COST_BYTES = 32 * 1024
+
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """A reader that takes each file once, however old its modification time, in batches of about ``batch_bytes``."""
@@ -26,9 +29,14 @@ def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStre
 
 
 def bulk_listing(spark: SparkSession) -> AbstractContextManager:
-    """While this holds, a stream looks up its new files in one task per core, not one task per file."""
-    tasks = spark.sparkContext.defaultParallelism
-    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    """While this holds, a stream looks up its new files in one task per core, and reads many small ones per task."""
+    return settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+        },
+    )
 
 
 def arriving_lines(spark: SparkSession, folders: Mapping[str, str], batch_bytes: int | None = None) -> DataFrame:

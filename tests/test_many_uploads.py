@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterlake.schemas import DROP_SCHEMA
 from musterlake.session import settings, small_frame
+from musterlake.sources.landing import arriving_lines, bulk_listing
 from musterlake.sources.restoring import restore_files
+from musterlake.streaming.runner import drain, start_stream
 from tests.helpers import utc
 
 
@@ -23,3 +25,16 @@ def test_a_mounted_folder_gets_the_same_files_as_any_other_and_nothing_beside_th
     mounted = sorted(path.read_bytes() for path in tmp_path.glob("*mount/restored-*/*"))
     remote = sorted(filter(None, (path.read_bytes() for path in tmp_path.glob("remote/restored-*/part-*"))))
     assert mounted == remote == [b"\n", b"\n", b"1\n\n", b"no line end\n", "é\r\n".encode()]
+
+
+def test_hundreds_of_small_uploads_share_one_task(spark, warehouse, tmp_path):
+    for number in range(300):
+        (tmp_path / f"{number}.json").write_text("{}")
+    seen = []
+
+    def look(draft, batch: DataFrame, batch_id: int) -> None:
+        seen.append((batch.rdd.getNumPartitions(), batch.count()))
+
+    with settings(spark, {"spark.sql.files.minPartitionNum": 1}), bulk_listing(spark):
+        drain(start_stream(arriving_lines(spark, {"json": str(tmp_path)}), warehouse, "look", look))
+    assert seen == [(1, 300)]
