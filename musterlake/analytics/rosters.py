@@ -57,6 +57,8 @@ def accrued_payroll(changes: DataFrame, until: Column) -> DataFrame:
 
     A day goes by the id's last change up to its end. Days are never listed: changes become stretches, which are cut at
     month ends. An id keeps one change per day, so the calendar bounds even a shared one.
+
+    An id is counted by the first of its stretches that reaches a month in a department, so the totals hold no ids.
     """
     is_employed = ~is_delete() & ~status_is("terminated")
     salary = F.col("salary")
@@ -76,13 +78,16 @@ def accrued_payroll(changes: DataFrame, until: Column) -> DataFrame:
 
     month, days = F.col("month"), F.col("days")
     cost = F.col("daily_cost") * days
+    last_month = month_number(F.date_sub("end", 1))
+    in_department = Window.partitionBy("employee_id", "department").orderBy("start")
     return (
         stretches.where(F.col("is_employed") & (F.col("start") < F.col("end")))
-        .withColumn("month", each_between(month_number("start"), month_number(F.date_sub("end", 1))))
+        .withColumn("counted_month", F.lag(last_month).over(in_department))
+        .withColumn("month", each_between(month_number("start"), last_month))
         .withColumn("days", F.datediff(F.least("end", month_start(month + 1)), F.greatest("start", month_start(month))))
         .groupBy(month_start(month).alias("month_start"), "department")
         .agg(
-            F.count_distinct("employee_id").alias("employees"),
+            F.count_if(~month.eqNullSafe(F.col("counted_month"))).alias("employees"),
             F.sum(days).alias("employee_days"),
             or_zero(F.sum(F.when(cost.isNull(), days))).alias("unpriced_days"),
             or_zero(F.sum(cost)).alias("payroll_zar"),
