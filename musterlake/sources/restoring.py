@@ -12,7 +12,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterlake.operators.skew import look_up
@@ -36,7 +36,7 @@ def restore_files(archive: DataFrame, folder: str) -> str:
     spark, target = archive.sparkSession, Folder(archive.sparkSession, folder)
     target.make()
     if target.exists(_MANIFEST):
-        archive = archive.join(_landed(spark, target), "file_name", "left_anti")
+        archive = _missing(archive, target)
     if not (count := archive.count()):
         return target.path
 
@@ -98,11 +98,20 @@ def with_original_names(lines: DataFrame, folders: Iterable[str], keys_as_in: Da
     return named.withColumns(originals).select(lines.columns)
 
 
-def _landed(spark: SparkSession, target: Folder) -> DataFrame:
-    """The manifest is written first, so an entry counts only if its file followed."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(target.path)
+def _missing(archive: DataFrame, target: Folder) -> DataFrame:
+    """The manifest is written first, so an entry counts only if its file followed.
+
+    Only the files of calls that were given one of these uploads are listed, so new uploads need no listing at all.
+    """
+    spark = archive.sparkSession
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(target / _MANIFEST)
-    return manifest.join(files.select(_restored_as("path").alias("restored_as")), "restored_as", "left_semi")
+    entries = manifest.join(archive.select("file_name"), "file_name", "left_semi")
+    calls = entries.select(F.substring_index("restored_as", " ", 1)).distinct().collect()
+    if not (subfolders := [target / call for (call,) in calls if target.exists(call)]):
+        return archive
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(subfolders)
+    landed = manifest.join(files.select(_restored_as("path").alias("restored_as")), "restored_as", "left_semi")
+    return archive.join(landed, "file_name", "left_anti")
 
 
 def _restored_as(path: str) -> Column:

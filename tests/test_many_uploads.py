@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from musterlake.schemas import DROP_SCHEMA
 from musterlake.session import settings, small_frame
@@ -38,3 +38,18 @@ def test_hundreds_of_small_uploads_share_one_task(spark, warehouse, tmp_path):
     with settings(spark, {"spark.sql.files.minPartitionNum": 1}), bulk_listing(spark):
         drain(start_stream(arriving_lines(spark, {"json": str(tmp_path)}), warehouse, "look", look))
     assert seen == [(1, 300)]
+
+
+def test_new_uploads_land_without_listing_the_earlier_ones(spark, tmp_path, monkeypatch):
+    listed, load = [], DataFrameReader.load
+
+    def watched(reader: DataFrameReader, *arguments, **options) -> DataFrame:
+        files = load(reader, *arguments, **options)
+        listed.extend(path for path in files.inputFiles() if str(tmp_path) in path)
+        return files
+
+    monkeypatch.setattr(DataFrameReader, "load", watched)
+    for name, files_listed in (("a", 0), ("b", 0), ("b", 1)):
+        restore_files(archive(spark, {name: name}), str(tmp_path))
+        assert len(listed) == files_listed
+    assert sorted(path.read_text() for path in tmp_path.glob("restored-*/part-*")) == ["a\n", "b\n"]
