@@ -49,7 +49,7 @@ def arriving_lines(spark: SparkSession, folders: Mapping[str, str], batch_bytes:
 
 def uploaded_lines(batch: DataFrame, folders: Mapping[str, str]) -> DataFrame:
     """The ``content_lines`` of a batch from ``folders``, each with the name and landing time of its upload."""
-    return with_original_names(content_lines(batch), folders.values(), keys_as_in=batch).drop("file_key")
+    return with_original_names(content_lines(batch), folders.values()).drop("file_key")
 
 
 def content_lines(lines: DataFrame, lines_per_run: int = 4_096) -> DataFrame:

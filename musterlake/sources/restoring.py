@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterlake.operators.skew import look_up
+from musterlake.session import fits_broadcast, materialize
 from musterlake.sources.folders import Folder
 
 FILES_PER_TASK = 2_000
@@ -82,19 +83,24 @@ def _write_mounted(files: DataFrame, target: Folder, subfolder: str) -> None:
     target.move(hidden, subfolder)
 
 
-def with_original_names(lines: DataFrame, folders: Iterable[str], keys_as_in: DataFrame) -> DataFrame:
-    """Set ``source_file`` and ``ingestion_timestamp`` of lines whose ``file_key`` is the path of a restored file."""
+def with_original_names(lines: DataFrame, folders: Iterable[str]) -> DataFrame:
+    """Set ``source_file`` and ``ingestion_timestamp`` of lines whose ``file_key`` is the path of a restored file.
+
+    Joining a large manifest takes three passes over the lines. They are then stored first, so each file is opened once.
+    """
     spark = lines.sparkSession
     manifests = [folder / _MANIFEST for path in folders if (folder := Folder(spark, path)).exists(_MANIFEST)]
     if not manifests:
         return lines
-    keyed, cheaper = (rows.withColumn("restored_as", _restored_as("file_key")) for rows in (lines, keys_as_in))
+    keyed = lines.withColumn("restored_as", _restored_as("file_key"))
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(*set(manifests))
+    if not fits_broadcast(manifest):
+        keyed = materialize(keyed, "landed_lines")
     originals = {
         "source_file": F.coalesce("file_name", "source_file"),
         "ingestion_timestamp": F.coalesce("landed_at", "ingestion_timestamp"),
     }
-    named = look_up(keyed, manifest, ["restored_as"], "left", keys_as_in=cheaper)
+    named = look_up(keyed, manifest, ["restored_as"], "left")
     return named.withColumns(originals).select(lines.columns)
 
 

@@ -16,6 +16,7 @@ from musterlake.plans.gold import REPORTS, SUMMARY, stage_reports
 from musterlake.plans.maintenance import follow_date, stage_batch
 from musterlake.plans.silver import SILVER, stage_silver
 from musterlake.schemas import LANDED_SCHEMA, schema_of
+from musterlake.session import short_lived_intermediates
 from musterlake.sources.inputs import read_archives
 from musterlake.sources.landing import READERS, arriving_lines, bulk_listing, parse_lines, uploaded_lines
 from musterlake.sources.replay import ArchiveReplay
@@ -49,7 +50,7 @@ def watch_landing_folders(
     lines = _watched_lines(warehouse, folders, batch_bytes)
 
     def load(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        _stage_uploads(draft, uploaded_lines(batch, folders), BRONZE)
+        _stage_uploads(draft, batch, folders, BRONZE)
 
     return start_stream(lines, warehouse, _STREAM, load, every=every)
 
@@ -75,7 +76,7 @@ def publish_landed_files(
 
     def load(draft: Draft, batch: DataFrame, batch_id: int, now: RunClock) -> None:
         is_in_step = draft.tag(BRONZE, _IN_SILVER) or not draft.listing(BRONZE).parts
-        accepted = _stage_uploads(draft, uploaded_lines(batch, folders), BRONZE.tagged(**{_IN_SILVER: "true"}))
+        accepted = _stage_uploads(draft, batch, folders, BRONZE.tagged(**{_IN_SILVER: "true"}))
         if is_in_step:
             stage_batch(draft, accepted, batch_id, now)
         else:
@@ -102,9 +103,10 @@ def _watched_lines(warehouse: Warehouse, folders: Mapping[str, str], batch_bytes
     return arriving_lines(warehouse.spark, watched, batch_bytes)
 
 
-def _stage_uploads(draft: Draft, lines: DataFrame, bronze: Table) -> DataFrame:
+def _stage_uploads(draft: Draft, batch: DataFrame, folders: Mapping[str, str], bronze: Table) -> DataFrame:
     routes = [Route(bronze, LANDED_SCHEMA.names, F.col("is_accepted")), Route(REJECTED_LINES, REJECTED_SCHEMA.names)]
-    accepted, rejected = draft.split(parse_lines(lines), routes)
+    with short_lived_intermediates(draft.warehouse.spark):
+        accepted, rejected = draft.split(parse_lines(uploaded_lines(batch, folders)), routes)
     draft.append(FILE_LEDGER, _ledger(accepted, rejected))
     return accepted
 

@@ -8,6 +8,7 @@ from musterlake.schemas import DROP_SCHEMA
 from musterlake.session import settings, small_frame
 from musterlake.sources.landing import arriving_lines, bulk_listing
 from musterlake.sources.restoring import restore_files
+from musterlake.streaming.evolution import WIDENING_BRONZE, watch_evolving_json
 from musterlake.streaming.runner import drain, start_stream
 from tests.helpers import utc
 
@@ -53,3 +54,12 @@ def test_new_uploads_land_without_listing_the_earlier_ones(spark, tmp_path, monk
         restore_files(archive(spark, {name: name}), str(tmp_path))
         assert len(listed) == files_listed
     assert sorted(path.read_text() for path in tmp_path.glob("restored-*/part-*")) == ["a\n", "b\n"]
+
+
+def test_uploads_are_read_once_even_if_their_names_cannot_be_broadcast(spark, warehouse, tmp_path):
+    folder = restore_files(archive(spark, {name: f'{{"employee_id":"{name}"}}' for name in "ABC"}), str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        drain(stream := watch_evolving_json(warehouse, folder))
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 3
+    loaded = warehouse.read(WIDENING_BRONZE).select("employee_id", "source_file")
+    assert sorted(loaded.collect()) == [(name, name) for name in "ABC"]
