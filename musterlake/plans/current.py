@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterlake.functions.employee import has_id
@@ -25,13 +25,20 @@ class CurrentTable(LatestRows):
     def __init__(self, described: Table, fields: Sequence[str]) -> None:
         super().__init__(described, ["employee_id"], CHANGE_ORDER, [*fields, "change_id", "changed_at"])
 
-    def merge(self, draft: Draft, changes: DataFrame, **tags: object) -> DataFrame:
+    def merge(
+        self, draft: Draft, changes: DataFrame, renewed: Mapping[str, Column] | None = None, **tags: object
+    ) -> DataFrame:
         """Append each id's last change, ignoring rows without an id, and return those rows as stored.
 
-        The batch is reduced before its shuffle, which absorbs a hot id. Nothing stored is read.
+        The batch is reduced before its shuffle, which absorbs a hot id. Nothing stored is read, unless some columns
+        are to be ``renewed`` in every row. Then stored and new rows share one shuffle, without those columns, and the
+        whole table is written and returned with one row per id.
         """
-        last = last_changes(changes.select(*self.columns, is_delete().alias("is_deleted")))
-        added = draft.append(self.table.tagged(**tags), last)
+        table, rows = self.table.tagged(**tags), changes.select(*self.columns, is_delete().alias("is_deleted"))
+        if renewed:
+            last = last_changes(draft.stored(table).unionByName(rows).drop(*renewed))
+            return draft.replace(table, last.withColumns(dict(renewed)).select(rows.columns))
+        added = draft.append(table, last_changes(rows))
         self.fold(draft)
         return added
 

@@ -144,14 +144,20 @@ def totals_are_current(release: Release) -> bool:
 
 
 def stage_reports(
-    draft: Draft, clock: RunClock, reports: Sequence[Report] = ALL_REPORTS, *, added: DataFrame | None = None
+    draft: Draft,
+    clock: RunClock,
+    reports: Sequence[Report] = ALL_REPORTS,
+    *,
+    added: DataFrame | None = None,
+    whole: DataFrame | None = None,
 ) -> None:
     """Write reports into the draft from one scan of its silver table.
 
     If the totals were current until the rows ``added`` joined silver, pass those, and only they are read.
+    If all of silver is at hand in a form that is cheaper to read than the table, pass it as ``whole``.
     """
     if added is None:
-        totals = unit_totals(draft.read(SILVER))
+        totals = unit_totals(draft.read(SILVER) if whole is None else whole)
     else:
         stored = draft.read(TOTALS)
         totals = unit_totals(added).select(*stored.columns).unionByName(stored)

@@ -5,9 +5,9 @@ The state lives in the published tables, not behind a watermark, so no change is
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,11 +63,17 @@ def follow_clean_employees(
     return DatedStream(changes, warehouse, "clean_employees", clock, apply, new_day, every)
 
 
-def stage_valid_changes(draft: Draft, target: CurrentTable, batch: DataFrame | None, now: RunClock) -> None:
+def stage_valid_changes(
+    draft: Draft,
+    target: CurrentTable,
+    batch: DataFrame | None,
+    now: RunClock,
+    renewed: Mapping[str, Column] | None = None,
+) -> None:
     """Merge the changes that count on the clock's date into ``target``, with silver's columns.
 
     The others are quarantined. Those whose only fault is a start in the future also wait in a table of their own,
-    and are judged again when the date has changed.
+    and are judged again when the date has changed. Columns in ``renewed`` are set anew in every stored row.
     """
     waiting = Table(f"{target.table.name}_waiting", "Valid changes whose hire date has yet to come", INTERNAL)
     old_date = draft.tag(target.table, "as_of") or str(now.as_of)
@@ -91,7 +97,7 @@ def stage_valid_changes(draft: Draft, target: CurrentTable, batch: DataFrame | N
     judged = cleaned(union_all([*arrived, draft.read(waiting)] if is_new_day else arrived))
     keep_waiting = draft.replace if is_new_day else draft.append
     writes = [
-        lambda: target.merge(draft, judged.where(is_valid), as_of=now.as_of),
+        lambda: target.merge(draft, judged.where(is_valid), renewed, as_of=now.as_of),
         lambda: keep_waiting(waiting, judged.where(is_early).select("delivered.*")),
     ]
     if batch is not None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from musterlake.clock import REPORTING_CLOCK, Clock, RunClock
 from musterlake.functions.dates import utc_date
+from musterlake.functions.employee import full_name
 from musterlake.functions.numbers import or_zero
 from musterlake.operators.shaping import union_all
 from musterlake.plans.current import CurrentTable
@@ -49,12 +50,14 @@ def follow_workforce(
         return draft.tag(SILVER, "as_of") not in (None, str(now.as_of))
 
     def apply(draft: Draft, batch: DataFrame | None, batch_id: int | None, now: RunClock) -> None:
-        has_aged = is_out_of_date(draft, now)
-        stage_valid_changes(draft, silver, batch, now)
-        if has_aged:
-            renewed = tenure_columns(now.today) | {"silver_processed_timestamp": now.stamp}
-            draft.replace(draft.table(SILVER.name), silver.winners(draft.stored(SILVER)).withColumns(renewed))
-        stage_reports(draft, now)
+        if is_out_of_date(draft, now):
+            # The full name does not age, but is cheaper to join together again than to shuffle.
+            renewed = {"silver_processed_timestamp": now.stamp, "full_name": full_name("first_name", "last_name")}
+            stage_valid_changes(draft, silver, batch, now, tenure_columns(now.today) | renewed)
+            stage_reports(draft, now, whole=draft.stored(SILVER).where(~F.col("is_deleted")))
+        else:
+            stage_valid_changes(draft, silver, batch, now)
+            stage_reports(draft, now)
         _log_figures(draft, now)
 
     def new_day(draft: Draft, now: RunClock) -> None:

@@ -5,10 +5,35 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from musterlake.analytics.rosters import accrued_payroll
-from tests.helpers import change, feed_frame, plan_of, utc
+from musterlake.clock import RunClock
+from musterlake.plans.gold import SUMMARY
+from musterlake.plans.silver import SILVER, enrich_employees
+from musterlake.schemas import FEED_SCHEMA
+from musterlake.sources.landing import file_stream
+from musterlake.sources.warehouse import Warehouse
+from musterlake.streaming.runner import drain
+from musterlake.streaming.workforce import follow_workforce
+from tests.helpers import CLOCK, assert_same_rows, change, days_ago, feed_frame, plan_of, utc
+
+
+@pytest.fixture
+def watched(spark, tmp_path, monkeypatch) -> tuple[Warehouse, list[str]]:
+    """A warehouse in a session of its own, and the plan of each table or intermediate that is written there."""
+    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("tests.watched_by", str(tmp_path))
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        if writer._df.sparkSession.conf.get("tests.watched_by", None) == str(tmp_path):
+            plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return Warehouse(session, str(tmp_path / "warehouse")), plans
 
 
 def test_payroll_counts_a_returning_employee_once_without_keeping_ids_per_month(spark):
@@ -23,3 +48,24 @@ def test_payroll_counts_a_returning_employee_once_without_keeping_ids_per_month(
         (3, "Billing", 1, 2),
         (3, "Sales", 1, 2),
     ]
+
+
+def test_a_batch_on_a_new_day_shuffles_the_employees_once(watched, tmp_path):
+    warehouse, plans = watched
+    spark, folder, tomorrow = warehouse.spark, str(tmp_path / "feed"), RunClock.on(days_ago(-1))
+
+    def deliver(clock: RunClock, *changes: dict) -> None:
+        feed_frame(spark, changes).write.mode("append").parquet(folder)
+        plans.clear()
+        drain(follow_workforce(file_stream(spark).schema(FEED_SCHEMA).parquet(folder), warehouse, clock))
+
+    march, april = utc(2026, 3, 1), utc(2026, 4, 1)
+    ageing, early = change(1, "A", april, hire_date=days_ago(729)), change(2, "B", march, hire_date=days_ago(-1))
+    renamed = change(5, "C", april, last_name="Reed")
+    deliver(CLOCK, ageing, early, change(3, "C", march), change(4, "D", march))
+    deliver(tomorrow, renamed, change(6, "D", april, "delete"), change(7, "A", march))
+
+    assert sum(plan.count("Exchange hashpartitioning(employee_id") for plan in plans) == 1
+    expected = enrich_employees(feed_frame(spark, [ageing, early, renamed]), tomorrow, ["change_id", "changed_at"])
+    assert_same_rows(warehouse.read(SILVER), expected)
+    assert warehouse.read(SUMMARY.table).first().total_employees == 3
