@@ -26,20 +26,31 @@ def rosters(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     start, end = utc_date("valid_from"), utc_date("valid_to")
     calendar = F.lit([str(day) for day in dates]).cast("array<date>")
     covered = F.filter(calendar, lambda day: (start <= day) & (end.isNull() | (day < end)))
-    return history.select(F.explode(covered).alias("roster_date"), "employee_id", "valid_from", *TRACKED_FIELDS)
+    # Unlike the explode, this filter is applied before the stored history is shuffled to resolve its revisions.
+    in_force = history.where(F.size(covered) > 0)
+    return in_force.select(F.explode(covered).alias("roster_date"), "employee_id", "valid_from", *TRACKED_FIELDS)
 
 
 def exports_against_history(history: DataFrame, exports: DataFrame) -> DataFrame:
     """Each id on the roster or in the export of each export date, and the fields in which the two disagree.
 
-    An id's rows all agree with a value exactly if their lowest and highest do, so they are reduced to those first.
+    An id's rows all agree with a value exactly if none lacks it and their lowest and highest agree, and with null
+    exactly if they have no lowest. So they are reduced to those figures first.
     """
     keys = ["export_date", "employee_id"]
-    extremes = [F.array(F.min(F.struct(name)), F.max(F.struct(name))).alias(name) for name in TRACKED_FIELDS]
+
+    def ends(name: str) -> Column:
+        return F.struct(F.min(name).alias("low"), F.max(name).alias("high"), F.bool_or(F.isnull(name)).alias("gaps"))
+
+    def differs(name: str) -> Column:
+        value, found = F.col(name), F.col(f"ends.{name}")
+        return ~value.eqNullSafe(found["low"]) | ~value.eqNullSafe(found["high"]) | (value.isNotNull() & found["gaps"])
+
+    extremes = [ends(name).alias(name) for name in TRACKED_FIELDS]
     exported = exports.where(has_id()).groupBy(keys).agg(F.count("*").alias("rows"), F.struct(*extremes).alias("ends"))
     on_roster = rosters(history, export_dates(exports)).withColumnRenamed("roster_date", "export_date")
 
-    fields = names_where({name: F.col(f"ends.{name}") != F.array_repeat(F.struct(name), 2) for name in TRACKED_FIELDS})
+    fields = names_where({name: differs(name) for name in TRACKED_FIELDS})
     one_sided = F.when(F.isnull("rows"), "only_history").when(F.isnull("valid_from"), "only_export")
     differing = F.when(one_sided.isNull(), F.nullif(fields, F.lit("")))
     return on_roster.join(exported, keys, "full").select(

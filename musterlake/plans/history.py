@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from musterlake.clock import REPORTING_CLOCK
 from musterlake.functions.dates import utc_midnight, utc_month
 from musterlake.functions.employee import has_id
-from musterlake.operators.ordered import order_groups
-from musterlake.operators.shaping import latest_per_key, union_all
+from musterlake.operators.shaping import union_all
 from musterlake.operators.skew import look_up
-from musterlake.plans.feed import CHANGE_ORDER, is_delete
+from musterlake.plans.feed import CHANGE_ORDER, in_change_order, is_delete
 from musterlake.plans.latest import LatestRows
 from musterlake.session import materialize, short_lived_intermediates
 from musterlake.sources.compaction import rewrite_crowded_parts
@@ -36,13 +35,13 @@ def versions(changes: DataFrame) -> DataFrame:
     """The versions that a complete set of changes describes. ``valid_to`` is exclusive, and null while current.
 
     A version starts where a tracked field changes, and ends at the next version or delete. Of several
-    changes to an id in one instant, only the last counts.
+    changes to an id in one instant, only the last counts. ``changes`` is read several times, so pass stored rows.
     """
     state = F.when(~is_delete(), F.struct(*TRACKED_FIELDS)).alias("state")
-    narrow = changes.where(has_id()).select("employee_id", *CHANGE_ORDER, state)
-    per_instant = latest_per_key(narrow, ["employee_id", "changed_at"], ["change_id"]).drop("change_id")
     turning_points = (
-        order_groups(materialize(per_instant, "instants"), ["employee_id"], ["changed_at"])
+        in_change_order(changes, state)
+        .with_next("following", "changed_at")
+        .where(~F.col("following").eqNullSafe(F.struct("changed_at")))
         .with_previous("before", "state")
         .where(~F.col("state").eqNullSafe(F.col("before.state")))
         .with_next("after", "changed_at")
@@ -114,7 +113,7 @@ def _affected(draft: Draft, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit("update").alias("change_type"),
         *TRACKED_FIELDS,
     )
-    return outdated, union_all([logged.where("changed_at >= earliest"), in_force])
+    return outdated, materialize(union_all([logged.where("changed_at >= earliest"), in_force]), "replayed")
 
 
 def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:

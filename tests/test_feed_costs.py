@@ -9,16 +9,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from musterlake.analytics.rosters import accrued_payroll
+from musterlake.analytics.rosters import accrued_payroll, exports_against_history, rosters
 from musterlake.clock import RunClock
 from musterlake.plans.gold import SUMMARY
+from musterlake.plans.history import merge_history
 from musterlake.plans.silver import SILVER, enrich_employees
-from musterlake.schemas import FEED_SCHEMA
+from musterlake.schemas import EXPORT_SCHEMA, FEED_SCHEMA
 from musterlake.sources.landing import file_stream
 from musterlake.sources.warehouse import Warehouse
 from musterlake.streaming.runner import drain
 from musterlake.streaming.workforce import follow_workforce
-from tests.helpers import CLOCK, assert_same_rows, change, days_ago, feed_frame, plan_of, utc
+from tests.helpers import CLOCK, assert_same_rows, change, days_ago, employee, feed_frame, frame, plan_of, utc
 
 
 @pytest.fixture
@@ -69,3 +70,17 @@ def test_a_batch_on_a_new_day_shuffles_the_employees_once(watched, tmp_path):
     expected = enrich_employees(feed_frame(spark, [ageing, early, renamed]), tomorrow, ["change_id", "changed_at"])
     assert_same_rows(warehouse.read(SILVER), expected)
     assert warehouse.read(SUMMARY.table).first().total_employees == 3
+
+
+def test_rosters_shuffle_each_change_once_and_only_the_versions_in_force(watched):
+    warehouse, plans = watched
+    spark, day = warehouse.spark, date(2026, 1, 31)
+    changes = [change(number, name, utc(2026, 1, 1), status=None) for number, name in enumerate("ABC")]
+    history = merge_history(warehouse, feed_frame(spark, changes))
+    assert sum(plan.count("Exchange hashpartitioning(employee_id") for plan in plans) == 1
+    assert "lambdafunction" in plan_of(rosters(history, [day])).partition("Exchange")[2]
+
+    rows = [employee(name, status=None) for name in "AABC"] + [employee("B"), employee("C", status=None, salary=None)]
+    exports = frame(spark, [row | {"export_date": day} for row in rows], EXPORT_SCHEMA)
+    compared = exports_against_history(history, exports).select("employee_id", "differing_fields")
+    assert dict(compared.collect()) == {"A": None, "B": "status", "C": "salary"}
