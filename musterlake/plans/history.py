@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from musterlake.operators.shaping import union_all
 from musterlake.operators.skew import look_up
 from musterlake.plans.feed import CHANGE_ORDER, in_change_order, is_delete
 from musterlake.plans.latest import LatestRows
-from musterlake.session import materialize, short_lived_intermediates
+from musterlake.session import fits_broadcast, materialize, short_lived_intermediates
 from musterlake.sources.compaction import rewrite_crowded_parts
 from musterlake.sources.inputs import read_input
 from musterlake.sources.warehouse import INTERNAL, Draft, Route, Table, Warehouse
@@ -30,6 +32,9 @@ HISTORY_CHANGES = Table("employee_history_changes", "Every change behind the his
 
 _OPEN = "open"
 
+# Bounds what a merge broadcasts about its ids, however many they are.
+_ID_BUCKETS = 262_144
+
 
 def versions(changes: DataFrame) -> DataFrame:
     """The versions that a complete set of changes describes. ``valid_to`` is exclusive, and null while current.
@@ -69,7 +74,8 @@ def merge_history(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """
     draft = warehouse.draft()
     arrived = changes.where(has_id()).select("employee_id", *CHANGE_ORDER, "change_type", *TRACKED_FIELDS)
-    arrived = _add_by_month(draft, HISTORY_CHANGES, arrived, utc_month("changed_at"))
+    # Each task logs its own changes by month. Gathering the months first would shuffle every change once more.
+    (arrived,) = draft.split(arrived, [Route(HISTORY_CHANGES, arrived.columns)], part=utc_month("changed_at"))
 
     def revised(rows: DataFrame, is_deleted: bool) -> DataFrame:
         revision = F.lit(2 * draft.number - is_deleted).cast("long")
@@ -101,9 +107,18 @@ def _affected(draft: Draft, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         parts = draft.listing(table).parts if first_month is not None else ()
         return [part for part in parts if part == _OPEN or int(part) >= first_month]
 
-    stored = VERSIONS.winners_of(draft, earliest, months_from_then(HISTORY))
-    outdated = materialize(stored.where("NOT is_deleted AND (valid_to IS NULL OR valid_to >= earliest)"), "outdated")
-    logged = look_up(draft.read(HISTORY_CHANGES, months_from_then(HISTORY_CHANGES)), earliest, ["employee_id"])
+    bounds = None if fits_broadcast(earliest) else materialize(_bucket_bounds(earliest), "bounds")
+
+    def since_earliest(table: Table, reaches: Callable[[Column], Column]) -> DataFrame:
+        rows = draft.stored(table, draft.listing(table).folders(months_from_then(table)))
+        if bounds is not None:
+            is_candidate = (_id_bucket() == F.col("bucket")) & reaches(F.col("bound"))
+            rows = rows.join(F.broadcast(bounds), is_candidate, "left_semi")
+        return look_up(rows, earliest, ["employee_id"]).where(reaches(F.col("earliest")))
+
+    stored = since_earliest(HISTORY, lambda instant: F.isnull("valid_to") | (F.col("valid_to") >= instant))
+    outdated = materialize(VERSIONS.winners(stored).where("NOT is_deleted"), "outdated")
+    logged = since_earliest(HISTORY_CHANGES, lambda instant: F.col("changed_at") >= instant)
 
     # The version in force just before stands in for all the changes up to then.
     in_force = outdated.where("valid_from < earliest").select(
@@ -113,7 +128,16 @@ def _affected(draft: Draft, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit("update").alias("change_type"),
         *TRACKED_FIELDS,
     )
-    return outdated, materialize(union_all([logged.where("changed_at >= earliest"), in_force]), "replayed")
+    return outdated, materialize(union_all([logged.drop("earliest"), in_force]), "replayed")
+
+
+def _bucket_bounds(earliest: DataFrame) -> DataFrame:
+    """The earliest new change in each bucket of ids. Stored rows from before it need not be shuffled to a join."""
+    return earliest.groupBy(_id_bucket().alias("bucket")).agg(F.min("earliest").alias("bound"))
+
+
+def _id_bucket() -> Column:
+    return F.pmod(F.xxhash64("employee_id"), F.lit(_ID_BUCKETS))
 
 
 def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from musterlake.analytics.rosters import accrued_payroll, exports_against_history, rosters
 from musterlake.clock import RunClock
+from musterlake.operators.skew import look_up
 from musterlake.plans.gold import SUMMARY
-from musterlake.plans.history import merge_history
+from musterlake.plans.history import merge_history, versions
 from musterlake.plans.silver import SILVER, enrich_employees
 from musterlake.schemas import EXPORT_SCHEMA, FEED_SCHEMA
 from musterlake.sources.landing import file_stream
@@ -84,3 +85,24 @@ def test_rosters_shuffle_each_change_once_and_only_the_versions_in_force(watched
     exports = frame(spark, [row | {"export_date": day} for row in rows], EXPORT_SCHEMA)
     compared = exports_against_history(history, exports).select("employee_id", "differing_fields")
     assert dict(compared.collect()) == {"A": None, "B": "status", "C": "salary"}
+
+
+def test_one_very_late_change_does_not_send_everybodys_past_through_the_merge(watched, monkeypatch):
+    warehouse, plans = watched
+    spark, joined = warehouse.spark, []
+
+    def counted(rows, *arguments):
+        if rows.sparkSession is spark:
+            joined.append(rows.count())
+        return look_up(rows, *arguments)
+
+    monkeypatch.setattr("musterlake.plans.history.look_up", counted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    years = (2023, 2024, 2025, 2026)
+    changes = [change(year, f"E{n}", utc(year, 3, 1), salary=float(year)) for year in years for n in range(20)]
+    changes.append(change(1, "E7", utc(2023, 1, 1)))
+    merge_history(warehouse, feed_frame(spark, changes[:60]))
+    assert "Exchange" not in plans[0]
+    history = merge_history(warehouse, feed_frame(spark, changes[60:]))
+    assert joined == [19 + 3, 19 + 5]
+    assert_same_rows(history, versions(feed_frame(spark, changes)))
